@@ -1,0 +1,173 @@
+"""Encoding events as framed Avro messages, and decoding them again.
+
+Both directions are plain column expressions. They run in generated JVM code, on batches and
+streams alike, and need neither Python workers nor the optional Avro connector.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+
+from viewmill.functions import wire
+from viewmill.operators.shaping import computed_once
+from viewmill.layouts import Layout, WireField
+
+
+def require_fields(events: DataFrame, layout: Layout) -> None:
+    """Refuse a table whose columns are not exactly the fields of `layout`, by name and kind."""
+    expected = sorted(field.name for field in layout)
+    if sorted(events.columns) != expected:
+        raise ValueError(f"expected the columns {expected}, found {sorted(events.columns)}")
+    for field in layout:
+        found = events.schema[field.name].dataType
+        if not isinstance(found, StringType if field.is_text else IntegralType):
+            raise ValueError(f"column {field.name} cannot be written from {found.simpleString()}")
+
+
+def is_encodable(layout: Layout) -> Column:
+    """Whether a row has a value for every field that `layout` requires."""
+    required = (field.name for field in layout if field.null_branch is None)
+    return reduce(and_, (F.col(name).isNotNull() for name in required), F.lit(True))
+
+
+def encode_events(events: DataFrame, layout: Layout, schema_id: int) -> DataFrame:
+    """Turn encodable events into `kafka_key` and `kafka_value`.
+
+    The key is the user id in decimal, which keeps one user's views in one log partition.
+    """
+    key = F.col("user_id").cast("string").cast("binary")
+    value = F.concat(wire.frame_header(schema_id), *map(_encode_field, layout))
+    return events.select(key.alias("kafka_key"), value.alias("kafka_value"))
+
+
+def decode_records(
+    rows: DataFrame,
+    body: Column,
+    schema_id: Column,
+    layouts: Mapping[int, Layout],
+    wanted: StructType,
+) -> DataFrame:
+    """Add the `wanted` fields of each Avro `body`, read by the layout of its `schema_id`.
+
+    The added column `readable` is false, and all fields are null, if the body is null, the id has
+    no layout, or a field is cut off, oversized or not UTF-8. Bytes after the last field are
+    ignored. A wanted field that the writer lacks, or wrote as another kind, is null.
+
+    All layouts are decoded in one pass, one field position at a time, so the plan grows with the
+    widest layout and not with their number.
+    """
+    choice = _LayoutChoice(schema_id, layouts)
+    cursor = _Cursor(rows, F.when(schema_id.isin(list(layouts)), body))
+    for at in range(choice.width):
+        present = choice.has(at, lambda field: True)
+        if choice.ids(at, lambda field: field.null_branch is not None):
+            null_branch = choice.null_branch(at)
+            cursor.read_branch(f"_branch{at}", null_branch.isNotNull())
+            present &= null_branch.isNull() | (F.col(f"_branch{at}") != null_branch)
+        is_text = choice.has(at, lambda field: field.is_text)
+        cursor.read_value(f"_number{at}", f"_text{at}", present, is_text)
+
+    fields = [
+        F.when(F.col("readable"), choice.value_of(field)).alias(field.name) for field in wanted
+    ]
+    return cursor.finish().select(*rows.columns, "readable", *fields)
+
+
+def _encode_field(field: WireField) -> Column:
+    value = wire.encode_text(field.name) if field.is_text else wire.encode_number(field.name)
+    if field.null_branch is None:
+        return value
+    branch_bytes = (b"\x00", b"\x02")
+    return F.when(F.col(field.name).isNull(), F.lit(branch_bytes[field.null_branch])).otherwise(
+        F.concat(F.lit(branch_bytes[1 - field.null_branch]), value)
+    )
+
+
+class _LayoutChoice:
+    """Answers, as column expressions, what a row's own layout holds at a field position."""
+
+    def __init__(self, schema_id: Column, layouts: Mapping[int, Layout]) -> None:
+        self._schema_id = schema_id
+        self._layouts = layouts
+        self.width = max(map(len, layouts.values()), default=0)
+
+    def ids(self, at: int, test: Callable[[WireField], bool]) -> list[int]:
+        layouts = self._layouts.items()
+        return [schema_id for schema_id, layout in layouts if at < len(layout) and test(layout[at])]
+
+    def has(self, at: int, test: Callable[[WireField], bool]) -> Column:
+        ids = self.ids(at, test)
+        if len(ids) in (0, len(self._layouts)):
+            return F.lit(bool(ids))
+        return self._schema_id.isin(ids)
+
+    def null_branch(self, at: int) -> Column:
+        null_first = self.has(at, lambda field: field.null_branch == 0)
+        null_second = self.has(at, lambda field: field.null_branch == 1)
+        return F.when(null_first, 0).when(null_second, 1)
+
+    def value_of(self, wanted: StructField) -> Column:
+        is_text = isinstance(wanted.dataType, StringType)
+
+        def matches(field: WireField) -> bool:
+            return (field.name, field.is_text) == (wanted.name, is_text)
+
+        sources = [
+            F.when(self.has(at, matches), F.col(f"_text{at}" if is_text else f"_number{at}"))
+            for at in range(self.width)
+            if self.ids(at, matches)
+        ]
+        return F.coalesce(*sources, F.lit(None).cast(wanted.dataType))
+
+
+class _Cursor:
+    """Builds the plan that takes one value after another off the front of each row's body.
+
+    `_rest` holds the unread bytes. It turns null at the first fault and stays null.
+    """
+
+    def __init__(self, rows: DataFrame, body: Column) -> None:
+        self._kept = list(rows.columns)
+        self._texts: list[str] = []
+        self._rows = rows.select("*", computed_once(_rest=body))
+        self._varint_steps = (
+            wire.varint_width("_rest").alias("_width"),
+            wire.varint_word("_rest", "_width").alias("_word"),
+            wire.varint_value("_rest", "_width", "_word").alias("_number"),
+        )
+
+    def read_branch(self, name: str, present: Column) -> None:
+        """Read which side of a two-sided union follows."""
+        taken = F.expr("if(_number IN (0, 1), _width, NULL)")
+        self._advance(present, taken, {name: F.col("_number")})
+
+    def read_value(self, number: str, text: str, present: Column, is_text: Column) -> None:
+        """Read a number and, where `is_text`, the string of that length behind it."""
+        length = "if(_number >= 0 AND _number <= length(_rest) - _width, int(_number), NULL)"
+        taken = F.when(is_text, F.expr(f"_width + {length}")).otherwise(
+            F.expr("if(_number IS NULL, NULL, _width)")
+        )
+        content = F.when(is_text, F.expr(f"string(substr(_rest, _width + 1, {length}))"))
+        self._advance(present, taken, {number: F.col("_number"), text: content})
+        self._texts.append(text)
+
+    def finish(self) -> DataFrame:
+        """The values read so far, and whether all of them were `readable`."""
+        checks = [f"({text} IS NULL OR is_valid_utf8({text}))" for text in self._texts]
+        readable = F.expr(" AND ".join(["_rest IS NOT NULL", *checks]))
+        return self._rows.select("*", computed_once(readable=readable))
+
+    def _advance(self, present: Column, taken: Column, values: dict[str, Column]) -> None:
+        rows = self._rows
+        for step in self._varint_steps:
+            rows = rows.select("*", step)
+        rest = F.when(present, F.substr(F.col("_rest"), taken + 1)).otherwise(F.col("_rest"))
+        read = {name: F.when(present, value) for name, value in values.items()}
+        self._rows = rows.select(*self._kept, computed_once(_rest=rest, **read))
+        self._kept += values
