@@ -1,3 +1,3 @@
-"""Product-view analytics on Spark: from a message log through bronze, silver and gold to serving."""
+"""Product-view analytics on Spark: from a message log through three layers to serving tables."""
 
 __version__ = "0.1.0"

@@ -25,6 +25,9 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def is_on_local_disk(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
     def names(self) -> list[str]:
         """The sorted names in this folder, but for those that Spark treats as hidden."""
         if not self.exists():

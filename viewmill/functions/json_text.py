@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from viewmill.model import schema_of
 
 _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_MARK = "s"
 
 
 def is_json_object(text: Column) -> Column:
@@ -30,15 +32,20 @@ def object_names(text: Column) -> Column:
     return F.when(is_json_object(text), F.json_object_keys(text))
 
 
-def untyped_members(text: Column, schema: StructType) -> Column:
-    """The members that `schema` names, as variants that remember their JSON type.
+def marked_members(text: Column, schema: StructType) -> Column:
+    """The members of a JSON object that `schema` names, for `typed_member` to pick from.
 
-    Of a repeated name, the last value counts.
+    `from_json` reads 7 and "7" as the same string. So every string in the text, names included,
+    first gets a mark that no other JSON value starts with. Of a repeated name, the last counts.
     """
-    return F.from_json(text, schema_of(**dict.fromkeys(schema.names, VariantType())))
+    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
+    names = [_STRING_MARK + name for name in schema.names]
+    return F.from_json(marked, schema_of(**dict.fromkeys(names, StringType())))
 
 
-def typed_member(member: Column, kind: DataType) -> Column:
-    """The value of a variant that has exactly this type, else null. Nothing is coerced."""
-    name = kind.simpleString()
-    return F.when(F.schema_of_variant(member) == name.upper(), F.try_variant_get(member, "$", name))
+def typed_member(members: Column, field: StructField) -> Column:
+    """A string or integer member if it has exactly that JSON type and fits, else null."""
+    value = members[_STRING_MARK + field.name]
+    if isinstance(field.dataType, StringType):
+        return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(len(_STRING_MARK) + 1)))
+    return F.when(value.rlike(r"\A-?\d+\z"), value.try_cast(field.dataType))

@@ -1,11 +1,4 @@
-"""The bytes of a message: a five-byte frame header, then Avro numbers and strings.
-
-The header is a zero byte and a big-endian schema id. A number is a zigzag varint: seven bits per
-byte, lowest first, with the top bit set on every byte but the last. A string is its length in
-bytes, as a number, followed by UTF-8.
-
-The bit arithmetic is written as SQL text over named columns, where it reads best.
-"""
+"""The frame of a message: a zero byte and a big-endian schema id, followed by the Avro body."""
 
 from __future__ import annotations
 
@@ -15,9 +8,6 @@ from pyspark.sql import functions as F
 MAGIC = b"\x00"
 HEADER_BYTES = 5
 
-_LONG_BYTES = 10
-_INT_BYTES = 5
-
 
 def frame_header(schema_id: int) -> Column:
     """The header that announces a body written with this schema."""
@@ -47,54 +37,3 @@ def strip_frame(value: Column) -> Column:
 def byte_count(value: Column | str) -> Column:
     """The length of a binary value, with null counting as empty."""
     return F.coalesce(F.length(value), F.lit(0)).cast("long")
-
-
-def encode_number(column: str) -> Column:
-    """The shortest Avro encoding of an integer column."""
-    number = f"bigint(`{column}`)"
-    return _varint(f"(({number} << 1) ^ ({number} >> 63))", _LONG_BYTES)
-
-
-def encode_text(column: str) -> Column:
-    """The Avro encoding of a string column."""
-    length = _varint(f"(bigint(octet_length(`{column}`)) << 1)", _INT_BYTES)
-    return F.concat(length, F.col(column).cast("binary"))
-
-
-def varint_width(data: str) -> Column:
-    """Bytes in the number that `data` starts with; null if it would exceed 64 bits.
-
-    A number that is cut off gets a width beyond the length of `data`.
-    """
-    ends = [f"WHEN substr({data}, {at}, 1) < X'80' THEN {at}" for at in range(1, _LONG_BYTES)]
-    ends.append(f"WHEN substr({data}, {_LONG_BYTES}, 1) < X'02' THEN {_LONG_BYTES}")
-    return F.expr(f"CASE {' '.join(ends)} END")
-
-
-def varint_word(data: str, width: str) -> Column:
-    """Up to eight bytes of a number as one long, first byte on top; null if it is cut off."""
-    taken = f"least({width}, 8)"
-    return F.expr(
-        f"""CASE WHEN {width} > length({data}) THEN NULL
-                 WHEN {width} = 1 THEN bigint(ascii(string(substr({data}, 1, 1))))
-                 WHEN {width} > 1 THEN bigint(conv(hex(substr({data}, 1, {taken})), 16, -10))
-            END << (64 - 8 * {taken})"""
-    )
-
-
-def varint_value(data: str, width: str, word: str) -> Column:
-    """The signed value of the number that `data` starts with, given its width and word."""
-    groups = [f"(({word} >>> {56 - 8 * at} & 127) << {7 * at})" for at in range(8)]
-    for at in range(8, _LONG_BYTES):
-        byte = f"bigint(conv(hex(substr({data}, {at + 1}, 1)), 16, 10))"
-        groups.append(f"if({width} > {at}, ({byte} & 127) << {7 * at}, 0)")
-    return F.expr(f"(({' | '.join(groups)}) >>> 1) ^ ({word} << 7 >> 63)")
-
-
-def _varint(unsigned: str, max_bytes: int) -> Column:
-    digits = []
-    for at in range(max_bytes):
-        rest = f"({unsigned} >>> {7 * at})"
-        byte = f"lpad(hex({rest} & 127 | if({rest} >>> 7 = 0, 0, 128)), 2, '0')"
-        digits.append(f"if({rest} = 0, '', {byte})" if at else byte)
-    return F.expr(f"unhex(concat({', '.join(digits)}))")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewmill.operators.joins import join_salted
 from viewmill.operators.journeys import closest_products
 from viewmill.operators.ordering import top_per_group
 from viewmill.operators.shaping import stack
@@ -18,7 +19,7 @@ _RANKS_PER_CHUNK = 10_000
 _TIE_BUCKETS = 256
 
 
-def recommend(views: DataFrame, limit: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend(views: DataFrame, limit: int = 10, neighbours: int = 10) -> DataFrame:
     """For each user, the `limit` best products that they have not viewed, with their `score`.
 
     Each viewed product votes for its `neighbours`: those that users most often view right before
@@ -27,7 +28,7 @@ def recommend(views: DataFrame, limit: int = 10, neighbours: int = 20) -> DataFr
     distinct user and product pairs.
     """
     seen = materialize(views.groupBy("user_id", "product_id").agg(F.count("*").alias("views")))
-    votes = seen.join(_affinities(views, neighbours), "product_id").select(
+    votes = join_salted(seen, _affinities(views, neighbours), "product_id", "user_id").select(
         "user_id",
         F.col("other_product_id").alias("product_id"),
         (F.log1p("views") * F.col("affinity")).alias("score"),
@@ -55,17 +56,17 @@ def _popular_candidates(seen: DataFrame, limit: int) -> DataFrame:
     The ranks are dealt out in chunks, because a crawler's list is as long as the catalogue.
     """
     first, depth = F.col("first_rank"), F.col("depth")
+    last = F.least(first + (_RANKS_PER_CHUNK - 1), depth)
     wanted = (
         seen.groupBy("user_id")
         .agg((F.count("*") + limit).alias("depth"))
         .withColumn("first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_CHUNK))))
         .repartition("user_id", "first_rank")
-        .withColumn(
-            "rank", F.explode(F.sequence(first, F.least(first + (_RANKS_PER_CHUNK - 1), depth)))
-        )
+        .select("user_id", F.explode(F.sequence(first, last)).alias("rank"))
     )
     score = (_POPULARITY_WEIGHT / F.col("rank")).alias("score")
-    return wanted.join(_popularity_ranks(seen), "rank").select("user_id", "product_id", score)
+    offered = join_salted(materialize(wanted), _popularity_ranks(seen), "rank", "user_id")
+    return offered.select("user_id", "product_id", score)
 
 
 def _popularity_ranks(seen: DataFrame) -> DataFrame:

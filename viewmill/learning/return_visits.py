@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from operator import mul
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -20,7 +22,7 @@ def predict_returns(views: DataFrame, cut: Column, regularization: float = 0.05)
     """For each user seen before the midnight `cut`, the `probability` of a view in the next day.
 
     The model is trained on the same question asked one day earlier, so nothing from the cut on
-    reaches it; `came_back` is there to judge it by. If that earlier day does not show both
+    reaches it; `came_back` is only there for comparison. If that earlier day does not show both
     outcomes, there is nothing to fit, and the probability simply rises with `past_views`.
     """
     hour = (period_number("event_time", HOUR) - period_number(cut, HOUR)).alias("hour")
@@ -46,7 +48,7 @@ def predict_returns(views: DataFrame, cut: Column, regularization: float = 0.05)
         )
         model = LogisticRegression(regParam=regularization, tol=1e-4).fit(examples)
         features = _features(hours_observed + _HORIZON_HOURS)
-        terms = (x * weight for x, weight in zip(features, model.coefficients.tolist(), strict=True))
+        terms = map(mul, features, model.coefficients.tolist())
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return known.select("user_id", "past_views", "came_back", probability.alias("probability"))
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from viewmill.functions.utc import HOUR, hour_of_day, period_number, period_start, utc_date
-from viewmill.model import BRONZE, CATEGORY_METRICS, LOG_POSITION, schema_of
+from viewmill.model import BRONZE, CATEGORY_METRICS, schema_of
 from viewmill.operators.gold import count_views
 from viewmill.operators.messages import bronze_events
+from viewmill.operators.offsets import messages_missing_from
 from viewmill.sources.atomic import AtomicTable
 
 BACKFILLED_BRONZE = schema_of(BRONZE, backfilled=BooleanType())
@@ -20,13 +21,13 @@ REPAIRABLE_GOLD = schema_of(
 
 def backfill_bronze(messages: DataFrame, bronze: AtomicTable) -> int:
     """Add the messages whose log position `bronze` lacks, and return their number."""
-    missing = messages.join(bronze.read(), list(LOG_POSITION), "left_anti")
+    missing = messages_missing_from(messages, bronze.read())
     return bronze.append(bronze_events(missing).withColumn("backfilled", F.lit(True)))
 
 
-def repairable_gold(spark: SparkSession, path: str) -> AtomicTable:
+def repairable_gold(spark: SparkSession, root: str) -> AtomicTable:
     """A category gold table with one partition per hour, so that hours can be replaced singly."""
-    return AtomicTable(spark, path, REPAIRABLE_GOLD, partition_by="event_hour")
+    return AtomicTable(spark, f"{root}/gold_by_hour", REPAIRABLE_GOLD, partition_by="event_hour")
 
 
 def hourly_partitioned_counts(views: DataFrame, rewritten: bool) -> DataFrame:

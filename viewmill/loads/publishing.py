@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from viewmill.layouts import Layout, load_layout
@@ -9,6 +11,8 @@ from viewmill.operators import codec
 from viewmill.sources.atomic import AtomicTable
 from viewmill.sources.message_log import MessageLog
 
+logger = logging.getLogger(__name__)
+
 # The id under which the packaged product view schema is registered.
 BASE_SCHEMA_ID = 11
 
@@ -29,4 +33,5 @@ def publish_events(
     encodable = codec.is_encodable(layout)
     set_aside = unpublished.append(events.where(~encodable))
     log.publish(codec.encode_events(events.where(encodable), layout, schema_id))
+    logger.info("published to %s; %d incomplete events were set aside", log.topic, set_aside)
     return set_aside

@@ -12,12 +12,16 @@ from pyspark.sql.types import StringType
 from viewmill.functions.utc import instant
 from viewmill.model import Metric, schema_of
 from viewmill.operators.gold import check_keys, count_views, new_windows, serving_rows
+from viewmill.operators.joins import join_null_safe
 from viewmill.operators.silver import having
 from viewmill.sources.atomic import AtomicTable, Load
 from viewmill.sources.jdbc import Database, JdbcTable
 
 logger = logging.getLogger(__name__)
 
+# Every load reads its table for the mark, so frequent small loads are compacted now and then.
+_MAX_FOLDERS = 32
+
 
 @dataclass(frozen=True)
 class ServingTarget:
@@ -36,7 +40,8 @@ def serving_target(
     if database:
         table = JdbcTable(spark, database, metric.name, schema, metric.key)
     else:
-        table = AtomicTable(spark, f"{root}/serving/{metric.name}", schema)
+        path = f"{root}/serving/{metric.name}"
+        table = AtomicTable(spark, path, schema, max_folders=_MAX_FOLDERS)
     rejected_schema = schema_of(schema, problem=StringType())
     rejected = AtomicTable(spark, f"{root}/rejected/{metric.name}", rejected_schema)
     return ServingTarget(metric, table, rejected)
@@ -96,7 +101,5 @@ def _screen(gold: DataFrame, metric: Metric) -> tuple[DataFrame, DataFrame]:
     keys = check_keys(rows, metric)
     sound = F.col("problem").isNull() | (F.col("problem") == "repeat")
     loadable = keys.where(sound).select(*metric.key, F.col("max_count").alias("event_count"))
-    # Inside a struct, nulls compare as equal.
-    whole_key = F.struct(*metric.key).alias("key")
-    broken = keys.where(~sound).select(whole_key, "problem")
-    return loadable, rows.select("*", whole_key).join(broken, "key").drop("key")
+    broken = keys.where(~sound).select(*metric.key, "problem")
+    return loadable, join_null_safe(rows, broken, metric.key)

@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from viewmill.functions import wire
-from viewmill.operators.shaping import computed_once
+from viewmill.functions import varint, wire
 from viewmill.layouts import Layout, WireField
+from viewmill.operators.shaping import computed_once
+
+_ALWAYS, _NEVER = "true", "false"
 
 
 def require_fields(events: DataFrame, layout: Layout) -> None:
@@ -41,89 +43,89 @@ def encode_events(events: DataFrame, layout: Layout, schema_id: int) -> DataFram
 
     The key is the user id in decimal, which keeps one user's views in one log partition.
     """
-    key = F.col("user_id").cast("string").cast("binary")
-    value = F.concat(wire.frame_header(schema_id), *map(_encode_field, layout))
-    return events.select(key.alias("kafka_key"), value.alias("kafka_value"))
+    # One step per field, or the generated method would be too large for the JIT compiler.
+    for field in layout:
+        lead = f"octet_length({field.name})" if field.is_text else field.name
+        encoded = computed_once(**{f"_{field.name}_bytes": F.expr(_field_bytes(field, "_lead"))})
+        led = events.selectExpr("*", f"{varint.zigzag(lead)} AS _lead")
+        events = led.select(*events.columns, encoded)
+    body = (f"_{field.name}_bytes" for field in layout)
+    return events.select(
+        F.col("user_id").cast("string").cast("binary").alias("kafka_key"),
+        F.concat(wire.frame_header(schema_id), *body).alias("kafka_value"),
+    )
 
 
 def decode_records(
-    rows: DataFrame,
-    body: Column,
-    schema_id: Column,
-    layouts: Mapping[int, Layout],
-    wanted: StructType,
+    rows: DataFrame, body: Column, schema_id: str, layouts: Mapping[int, Layout], wanted: StructType
 ) -> DataFrame:
-    """Add the `wanted` fields of each Avro `body`, read by the layout of its `schema_id`.
+    """Add the `wanted` fields of each Avro `body`, read by the layout that `schema_id` selects.
 
-    The added column `readable` is false, and all fields are null, if the body is null, the id has
-    no layout, or a field is cut off, oversized or not UTF-8. Bytes after the last field are
-    ignored. A wanted field that the writer lacks, or wrote as another kind, is null.
+    `schema_id` is a column name or a constant. The added column `readable` is false, and all
+    fields are null, if the body is null, the id has no layout, or a field is cut off, oversized or
+    not UTF-8. Bytes after the last field are ignored. A wanted field that the writer lacks, or
+    wrote as another kind, is null.
 
     All layouts are decoded in one pass, one field position at a time, so the plan grows with the
     widest layout and not with their number.
     """
     choice = _LayoutChoice(schema_id, layouts)
-    cursor = _Cursor(rows, F.when(schema_id.isin(list(layouts)), body))
+    cursor = _Cursor(rows, F.when(F.expr(schema_id).isin(list(layouts)), body))
     for at in range(choice.width):
         present = choice.has(at, lambda field: True)
-        if choice.ids(at, lambda field: field.null_branch is not None):
-            null_branch = choice.null_branch(at)
-            cursor.read_branch(f"_branch{at}", null_branch.isNotNull())
-            present &= null_branch.isNull() | (F.col(f"_branch{at}") != null_branch)
+        is_union = choice.has(at, lambda field: field.null_branch is not None)
+        if is_union != _NEVER:
+            cursor.read_branch(f"_branch{at}", is_union)
+            null_first = choice.has(at, lambda field: field.null_branch == 0)
+            present = f"if({is_union}, _branch{at} = if({null_first}, 1, 0), {present})"
         is_text = choice.has(at, lambda field: field.is_text)
         cursor.read_value(f"_number{at}", f"_text{at}", present, is_text)
 
-    fields = [
-        F.when(F.col("readable"), choice.value_of(field)).alias(field.name) for field in wanted
-    ]
-    return cursor.finish().select(*rows.columns, "readable", *fields)
+    fields = [f"if(readable, {choice.value_of(field)}, NULL) AS {field.name}" for field in wanted]
+    return cursor.finish().selectExpr(*rows.columns, "readable", *fields)
 
 
-def _encode_field(field: WireField) -> Column:
-    value = wire.encode_text(field.name) if field.is_text else wire.encode_number(field.name)
+def _field_bytes(field: WireField, lead: str) -> str:
+    """A field starts with the number in `lead`: its value, or the byte length of its text."""
+    if field.is_text:
+        value = f"concat({varint.encode(lead, varint.INT_BYTES)}, binary({field.name}))"
+    else:
+        value = varint.encode(lead)
     if field.null_branch is None:
         return value
-    branch_bytes = (b"\x00", b"\x02")
-    return F.when(F.col(field.name).isNull(), F.lit(branch_bytes[field.null_branch])).otherwise(
-        F.concat(F.lit(branch_bytes[1 - field.null_branch]), value)
-    )
+    absent, present = ("X'00'", "X'02'") if field.null_branch == 0 else ("X'02'", "X'00'")
+    return f"if({field.name} IS NULL, {absent}, concat({present}, {value}))"
 
 
 class _LayoutChoice:
-    """Answers, as column expressions, what a row's own layout holds at a field position."""
+    """Says in SQL what a row's own layout holds at a field position."""
 
-    def __init__(self, schema_id: Column, layouts: Mapping[int, Layout]) -> None:
+    def __init__(self, schema_id: str, layouts: Mapping[int, Layout]) -> None:
         self._schema_id = schema_id
         self._layouts = layouts
         self.width = max(map(len, layouts.values()), default=0)
 
-    def ids(self, at: int, test: Callable[[WireField], bool]) -> list[int]:
-        layouts = self._layouts.items()
-        return [schema_id for schema_id, layout in layouts if at < len(layout) and test(layout[at])]
-
-    def has(self, at: int, test: Callable[[WireField], bool]) -> Column:
-        ids = self.ids(at, test)
-        if len(ids) in (0, len(self._layouts)):
-            return F.lit(bool(ids))
-        return self._schema_id.isin(ids)
-
-    def null_branch(self, at: int) -> Column:
-        null_first = self.has(at, lambda field: field.null_branch == 0)
-        null_second = self.has(at, lambda field: field.null_branch == 1)
-        return F.when(null_first, 0).when(null_second, 1)
-
-    def value_of(self, wanted: StructField) -> Column:
+    def has(self, at: int, test: Callable[[WireField], bool]) -> str:
+        """Whether there is a field at position `at` that passes `test`."""
+        ids = [key for key, layout in self._layouts.items() if any(map(test, layout[at : at + 1]))]
+        if not ids:
+            return _NEVER
+        if len(ids) == len(self._layouts):
+            return _ALWAYS
+        return f"{self._schema_id} IN ({', '.join(map(str, ids))})"
+
+    def value_of(self, wanted: StructField) -> str:
+        """The value that was read for the `wanted` field, wherever the layout puts it."""
         is_text = isinstance(wanted.dataType, StringType)
 
         def matches(field: WireField) -> bool:
             return (field.name, field.is_text) == (wanted.name, is_text)
 
-        sources = [
-            F.when(self.has(at, matches), F.col(f"_text{at}" if is_text else f"_number{at}"))
-            for at in range(self.width)
-            if self.ids(at, matches)
-        ]
-        return F.coalesce(*sources, F.lit(None).cast(wanted.dataType))
+        value = f"CAST(NULL AS {wanted.dataType.simpleString()})"
+        for at in range(self.width):
+            if (here := self.has(at, matches)) != _NEVER:
+                value = f"if({here}, {'_text' if is_text else '_number'}{at}, {value})"
+        return value
 
 
 class _Cursor:
@@ -136,25 +138,17 @@ class _Cursor:
         self._kept = list(rows.columns)
         self._texts: list[str] = []
         self._rows = rows.select("*", computed_once(_rest=body))
-        self._varint_steps = (
-            wire.varint_width("_rest").alias("_width"),
-            wire.varint_word("_rest", "_width").alias("_word"),
-            wire.varint_value("_rest", "_width", "_word").alias("_number"),
-        )
 
-    def read_branch(self, name: str, present: Column) -> None:
-        """Read which side of a two-sided union follows."""
-        taken = F.expr("if(_number IN (0, 1), _width, NULL)")
-        self._advance(present, taken, {name: F.col("_number")})
+    def read_branch(self, name: str, present: str) -> None:
+        """Where `present`, read which side of a two-sided union follows."""
+        self._advance(present, "if(_number IN (0, 1), _width, NULL)", {name: "_number"})
 
-    def read_value(self, number: str, text: str, present: Column, is_text: Column) -> None:
-        """Read a number and, where `is_text`, the string of that length behind it."""
+    def read_value(self, number: str, text: str, present: str, is_text: str) -> None:
+        """Where `present`, read a number and, where `is_text`, the string of that length."""
         length = "if(_number >= 0 AND _number <= length(_rest) - _width, int(_number), NULL)"
-        taken = F.when(is_text, F.expr(f"_width + {length}")).otherwise(
-            F.expr("if(_number IS NULL, NULL, _width)")
-        )
-        content = F.when(is_text, F.expr(f"string(substr(_rest, _width + 1, {length}))"))
-        self._advance(present, taken, {number: F.col("_number"), text: content})
+        taken = f"_width + if({is_text}, {length}, if(_number IS NULL, NULL, 0))"
+        content = f"if({is_text}, string(substr(_rest, _width + 1, {length})), NULL)"
+        self._advance(present, taken, {number: "_number", text: content})
         self._texts.append(text)
 
     def finish(self) -> DataFrame:
@@ -163,11 +157,13 @@ class _Cursor:
         readable = F.expr(" AND ".join(["_rest IS NOT NULL", *checks]))
         return self._rows.select("*", computed_once(readable=readable))
 
-    def _advance(self, present: Column, taken: Column, values: dict[str, Column]) -> None:
-        rows = self._rows
-        for step in self._varint_steps:
-            rows = rows.select("*", step)
-        rest = F.when(present, F.substr(F.col("_rest"), taken + 1)).otherwise(F.col("_rest"))
-        read = {name: F.when(present, value) for name, value in values.items()}
-        self._rows = rows.select(*self._kept, computed_once(_rest=rest, **read))
+    def _advance(self, present: str, taken: str, values: dict[str, str]) -> None:
+        rest = F.expr(f"if({present}, substr(_rest, 1 + {taken}), _rest)")
+        read = {name: F.expr(f"if({present}, {value}, NULL)") for name, value in values.items()}
+        self._rows = (
+            self._rows.selectExpr("*", f"{varint.width('_rest')} AS _width")
+            .selectExpr("*", f"{varint.word('_rest', '_width')} AS _word")
+            .selectExpr("*", f"{varint.value('_rest', '_width', '_word')} AS _number")
+            .select(*self._kept, computed_once(_rest=rest, **read))
+        )
         self._kept += values

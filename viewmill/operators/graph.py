@@ -6,7 +6,7 @@ plans do not grow from one to the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.operators.joins import HotKeys, join_salted
@@ -18,37 +18,36 @@ from viewmill.workspace import cached, checkpoint, materialize
 def product_pagerank(views: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product's steps in and out, and its PageRank weighted by steps. Scores add up to 1.
 
-    A score has two parts: what the product receives along steps, and an even share of the rest,
-    which is the undamped part plus all that dead ends hold. Only the first part is a table.
+    A score is what the product receives along steps plus an even share of all the rest, which is
+    the undamped part and what dead ends hold. The links are partitioned once, with hubs split by
+    salts, so an iteration moves only scores.
     """
     edges = materialize(product_steps(views).groupBy("source", "target").count())
     products = materialize(_step_counts(views, edges))
     size = max(products.count(), 1)
     hot = HotKeys(edges, "source")
     senders = products.select(F.col("product_id").alias("source"), "out_steps")
+    # An empty link to itself keeps a product in the scores even if nothing leads to it.
+    loops = senders.select("source", F.col("source").alias("target"), F.lit(0).alias("count"))
+    share = damping * F.col("count") / F.greatest("out_steps", F.lit(1))
     links = (
-        hot.spread(edges, "target")
+        hot.spread(edges.unionByName(loops), by="target")
         .repartition(*hot.join_keys)
         .join(hot.copy(senders), hot.join_keys)
-        .select(*hot.join_keys, "target", (damping * F.expr("count / out_steps")).alias("share"))
+        .select(*hot.join_keys, "target", share.alias("share"))
     )
 
-    score = F.zeroifnull("received") + F.col("even")
-    received, even = senders.select("source", F.lit(0.0).alias("received")), 1 / size
+    scores = senders.select("source", F.lit(1 / size).alias("score"))
     with cached(links):
         for _ in range(iterations):
             received = checkpoint(
-                links.join(hot.copy(received).hint("shuffle_hash"), hot.join_keys, "left")
-                .withColumn("even", F.lit(even))
+                links.join(hot.copy(scores).hint("shuffle_hash"), hot.join_keys)
                 .groupBy(F.col("target").alias("source"))
-                .agg(F.sum(score * F.col("share")).alias("received"))
+                .agg(F.expr("sum(score * share) AS score"))
             )
-            even = (1 - received.agg(F.zeroifnull(F.sum("received"))).first()[0]) / size
-    return (
-        products.join(received.withColumnRenamed("source", "product_id"), "product_id", "left")
-        .withColumn("even", F.lit(even))
-        .select(*products.columns, score.alias("score"))
-    )
+            rest = 1 - received.agg(F.zeroifnull(F.sum("score"))).first()[0]
+            scores = received.withColumn("score", F.col("score") + rest / size)
+    return products.join(scores.withColumnRenamed("source", "product_id"), "product_id")
 
 
 def product_families(views: DataFrame, partners: int = 5, min_users: int = 2) -> DataFrame:
@@ -104,7 +103,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(node: str):
+    def ranked(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
     return (

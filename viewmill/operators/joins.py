@@ -13,6 +13,17 @@ MAX_HOT_KEYS = 1_000
 _LOOKUP_SALTS = 64
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join on `keys`, with null matching null.
+
+    This also suits two branches of one input. A plain join pushes a different not-null filter into
+    each, after which Spark no longer sees that they share their scan.
+    """
+    twins = {key: f"_right_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), same).drop(*twins.values())
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -21,6 +21,7 @@ from viewmill.functions.utc import (
 )
 from viewmill.operators.ordering import with_preceding_max
 from viewmill.operators.shaping import fan_out
+from viewmill.workspace import materialize
 
 CANDIDATE_DELAY_SECONDS = (0, 60, 300, 1_800, 3_600, 21_600, 86_400)
 
@@ -39,7 +40,7 @@ def losses_by_delay(
         floor_time("event_time", MINUTE).alias("minute"),
     ).agg(F.count("*").alias("views"), F.max("event_time").alias("newest"))
     judged = with_preceding_max(
-        arrivals,
+        materialize(arrivals),
         "horizon",
         F.col("newest"),
         keys=[],

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from viewmill.functions import wire
 from viewmill.functions.utc import parse_event_time
+from viewmill.layouts import Layout, load_layout
 from viewmill.model import ENVELOPE, EVENT, LOG_POSITION, schema_of
 from viewmill.operators import codec
 from viewmill.operators.shaping import computed_once
-from viewmill.layouts import Layout, load_layout
 
 # The base fields and those that later versions of the schema have added.
 EVOLVED_EVENT = schema_of(
@@ -34,15 +34,16 @@ def bronze_events(
     A null or unreadable value gives null event fields. With `strict`, an unreadable one fails the
     job instead and names its log position.
     """
-    layouts = {0: layout or load_layout()}
-    decoded = codec.decode_records(
-        project_envelope(messages), F.col("body"), F.lit(0), layouts, EVENT
-    )
-    if strict:
-        complaint = F.format_string("unreadable message at %s/%d/%d", *LOG_POSITION)
-        sound = F.col("readable") | F.col("body").isNull()
-        decoded = decoded.where(F.assert_true(sound, complaint).isNull())
-    return with_event_time(decoded.select(*ENVELOPE.names, *EVENT.names))
+    decoded = _decode_by_fixed_schema(messages, layout)
+    return _bronze_rows(decoded, F.col("readable"), strict)
+
+
+def bronze_events_by_schema(
+    messages: DataFrame, layouts: Mapping[int, Layout], strict: bool = False
+) -> DataFrame:
+    """Like `bronze_events`, but each message is decoded by the writer schema in its header."""
+    decoded = decode_by_writer_schema(messages, layouts, EVENT)
+    return _bronze_rows(decoded, F.col("reason").isNull(), strict)
 
 
 def with_event_time(events: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def decode_by_writer_schema(
     """Add `schema_id`, the `wanted` fields as that schema wrote them, and any failure `reason`."""
     value, schema_id = F.col("kafka_value"), F.col("schema_id")
     framed = messages.select("*", computed_once(schema_id=wire.frame_schema_id(value)))
-    decoded = codec.decode_records(framed, wire.strip_frame(value), schema_id, layouts, wanted)
+    decoded = codec.decode_records(framed, wire.strip_frame(value), "schema_id", layouts, wanted)
     body_fault = F.when(schema_id.isin(list(layouts)), "bad_body").otherwise("unknown_schema")
     reason = F.when(~F.col("readable"), F.coalesce(wire.frame_fault(value), body_fault))
     return decoded.withColumn("reason", reason).drop("readable")
@@ -73,3 +74,39 @@ def dead_letters(messages: DataFrame, layouts: Mapping[int, Layout]) -> DataFram
     checked = decode_by_writer_schema(messages, layouts, wanted=StructType())
     failed = checked.where(F.col("reason").isNotNull())
     return failed.select(*ENVELOPE.names, "reason", "schema_id", "kafka_key", "kafka_value")
+
+
+def fixed_schema_misreads(messages: DataFrame, layouts: Mapping[int, Layout]) -> DataFrame:
+    """Per writer schema, what reading its sound messages by the base schema does to them.
+
+    A message is `lost` if the base schema cannot read it, and `garbled` if it reads other values.
+    Appending fields causes neither; reordering or retyping them does.
+    """
+    event = F.struct(*EVENT.names)
+    sound = (
+        decode_by_writer_schema(messages, layouts, EVENT)
+        .where(F.col("reason").isNull())
+        .select("schema_id", "kafka_value", event.alias("written"))
+    )
+    return (
+        _decode_by_fixed_schema(sound)
+        .groupBy("schema_id")
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_if(~F.col("readable")).alias("lost_count"),
+            F.count_if(F.col("readable") & (event != F.col("written"))).alias("garbled_count"),
+        )
+    )
+
+
+def _decode_by_fixed_schema(messages: DataFrame, layout: Layout | None = None) -> DataFrame:
+    body = wire.strip_frame(F.col("kafka_value"))
+    return codec.decode_records(messages, body, "0", {0: layout or load_layout()}, EVENT)
+
+
+def _bronze_rows(decoded: DataFrame, readable: Column, strict: bool) -> DataFrame:
+    if strict:
+        complaint = F.format_string("unreadable message at %s/%d/%d", *LOG_POSITION)
+        sound = readable | F.col("kafka_value").isNull()
+        decoded = decoded.where(F.assert_true(sound, complaint).isNull())
+    return with_event_time(decoded.select(*ENVELOPE.names, *EVENT.names))

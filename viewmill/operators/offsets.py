@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.aggregates import sum_where
+from viewmill.functions.offset_bits import WORD_BITS, holds_offset, offset_bit, offset_word
 from viewmill.functions.utc import MINUTE, micros, micros_between
 from viewmill.functions.wire import byte_count
 from viewmill.model import ENVELOPE, LOG_PARTITION, LOG_POSITION
@@ -30,6 +31,19 @@ def messages_after(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     return marked.where(_is_pending()).select(messages.columns)
 
 
+def messages_missing_from(messages: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The messages whose log position occurs in no row of `bronze`."""
+    stored = bronze.groupBy(*LOG_PARTITION, offset_word().alias("word")).agg(
+        F.bit_or(offset_bit()).alias("stored")
+    )
+    return (
+        messages.withColumn("word", offset_word())
+        .join(stored, [*LOG_PARTITION, "word"], "left")
+        .where(~holds_offset("stored"))
+        .select(messages.columns)
+    )
+
+
 def consumer_lag(messages: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per log partition, where bronze and the log end, and the messages in between."""
     stored = materialize(last_offsets(bronze))
@@ -51,47 +65,38 @@ def consumer_lag(messages: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(
-    bronze: DataFrame, messages: DataFrame, block_size: int = OFFSETS_PER_BLOCK
-) -> DataFrame:
+def offset_gaps(bronze: DataFrame, messages: DataFrame) -> DataFrame:
     """The ranges of offsets that bronze skipped, and how many of each the log still holds.
 
-    Every offset of either table is labelled with the stored offset before it. A gap and the
-    messages inside it then share that label, which saves a range join.
+    Only the ends of stored runs and the unstored messages matter. Each is labelled with the stored
+    offset before it. A gap and the messages inside it then share that label, which saves a range
+    join.
     """
-    stored, offset, before = F.col("stored"), F.col("kafka_offset"), F.col("stored_before")
-    positions = (
-        stack(
-            rows.select(*LOG_POSITION, F.lit(rows is bronze).alias("stored"))
-            for rows in (bronze, messages)
-        )
-        .groupBy(*LOG_POSITION)
-        .agg(F.max("stored").alias("stored"))
-    )
+    role, offset, before = F.col("role"), F.col("kafka_offset"), F.col("stored_before")
     labelled = with_preceding_max(
-        positions,
+        materialize(_gap_landmarks(bronze, messages)),
         "stored_before",
-        F.when(stored, offset),
+        F.when(role != "unstored", offset),
         keys=LOG_PARTITION,
         position="kafka_offset",
-        block_size=block_size,
+        block_size=OFFSETS_PER_BLOCK,
     )
-    last_missing = F.max(F.when(stored, offset - 1))
+    last_missing = F.max(F.when(role == "run_start", offset - 1))
     return (
-        labelled.where(before.isNotNull() & (~stored | (offset > before + 1)))
+        having(labelled, "stored_before")
         .groupBy(*LOG_PARTITION, before)
         .agg(
             (before + 1).alias("first_missing"),
             last_missing.alias("last_missing"),
             (last_missing - before).alias("missing_count"),
-            F.count_if(~stored).alias("recoverable_count"),
+            sum_where(role == "unstored", "messages").alias("recoverable_count"),
         )
-        .where(F.col("last_missing").isNotNull())
+        .where(F.col("missing_count") > 0)
         .drop("stored_before")
     )
 
 
-def out_of_order(bronze: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> DataFrame:
+def out_of_order(bronze: DataFrame) -> DataFrame:
     """Per log partition, how often and how far event time falls behind an earlier offset's."""
     rows = having(bronze, "event_time").select(*LOG_POSITION, "event_time").distinct()
     compared = with_preceding_max(
@@ -100,7 +105,7 @@ def out_of_order(bronze: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> Data
         F.col("event_time"),
         keys=LOG_PARTITION,
         position="kafka_offset",
-        block_size=block_size,
+        block_size=OFFSETS_PER_BLOCK,
     )
     setback = F.greatest(micros_between("event_time", "newest_before"), F.lit(0))
     return compared.groupBy(*LOG_PARTITION).agg(
@@ -113,3 +118,35 @@ def out_of_order(bronze: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> Data
 
 def _is_pending() -> Column:
     return F.col("last_offset").isNull() | (F.col("kafka_offset") > F.col("last_offset"))
+
+
+def _gap_landmarks(bronze: DataFrame, messages: DataFrame) -> DataFrame:
+    """The offsets whose `role` is `run_start`, `run_end` or `unstored`. Runs end with their word.
+
+    A word without any stored offset lies wholly in one gap, so one row stands for its `messages`.
+    """
+    sources = {"stored": bronze, "logged": messages}
+    words = (
+        stack(
+            rows.select(*LOG_PARTITION, offset_word().alias("word"), offset_bit().alias(name))
+            for name, rows in sources.items()
+        )
+        .groupBy(*LOG_PARTITION, "word")
+        .agg(*(F.zeroifnull(F.bit_or(name)).alias(name) for name in sources))
+    )
+    roles = {
+        "run_start": F.expr("stored & ~(stored << 1)"),
+        "run_end": F.expr("stored & ~(stored >>> 1)"),
+        "unstored": F.expr("if(stored = 0, 1L, logged & ~stored)"),
+    }
+    first = F.col("word") * WORD_BITS
+    landmarks = (
+        words.withColumns(roles)
+        .withColumn("kafka_offset", F.explode(F.sequence(first, first + (WORD_BITS - 1))))
+        .select(
+            *LOG_POSITION,
+            F.coalesce(*(F.when(holds_offset(role), role) for role in roles)).alias("role"),
+            F.expr("if(stored = 0, bit_count(logged), 1)").alias("messages"),
+        )
+    )
+    return having(landmarks, "role")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from viewmill.operators.joins import join_null_safe
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], limit: int
@@ -41,20 +43,18 @@ def with_preceding_max(
     """Add the greatest `value` among the group's rows at a strictly smaller integer `position`.
 
     Groups are cut into blocks of `block_size` positions that are scanned independently. Only one
-    summary row per block meets the rest of its group. `keys` must not be null.
+    summary row per block meets the rest of its group.
     """
     block = [*keys, "_block"]
     blocked = rows.withColumn("_block", _block_start(F.col(position), block_size))
+    inside = blocked.withColumn("_inside", F.max(value).over(_up_to(block, position, -1)))
     carried = (
         blocked.groupBy(block)
         .agg(F.max(value).alias("_peak"))
         .select(*block, F.max("_peak").over(_up_to(keys, "_block", -1)).alias("_carried"))
     )
-    return (
-        blocked.withColumn("_inside", F.max(value).over(_up_to(block, position, -1)))
-        .join(carried, block)
-        .select(*rows.columns, F.greatest("_inside", "_carried").alias(name))
-    )
+    joined = join_null_safe(inside, carried, block)
+    return joined.select(*rows.columns, F.greatest("_inside", "_carried").alias(name))
 
 
 def with_trailing_sum(
@@ -92,6 +92,6 @@ def _block_start(position: Column, block_size: int) -> Column:
     return position - F.pmod(position, F.lit(block_size))
 
 
-def _up_to(keys: Sequence[str], position: str, distance: int):
+def _up_to(keys: Sequence[str], position: str, distance: int) -> WindowSpec:
     ordered = Window.partitionBy(*keys).orderBy(position)
     return ordered.rangeBetween(Window.unboundedPreceding, distance)

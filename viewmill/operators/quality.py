@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.aggregates import leading_label
+from viewmill.functions.offset_bits import offset_bit, offset_word
 from viewmill.functions.utc import MINUTE, micros, micros_between, utc_date
 from viewmill.model import EVENT, LOG_PARTITION, LOG_POSITION
 from viewmill.operators.silver import has_event_id, having
@@ -14,8 +15,7 @@ from viewmill.operators.silver import has_event_id, having
 def faults_by_day(bronze: DataFrame) -> DataFrame:
     """Per topic and day of arrival, the number of rows with each kind of fault.
 
-    Offsets are nearly dense, so distinct ones are counted as bits in words of 64. That shuffles
-    one row per word where an exact distinct count would shuffle one per offset.
+    Distinct offsets are counted as bits, which shuffles one row per word and not per offset.
     """
     null_fields = sum(F.col(name).isNull().cast("int") for name in EVENT.names)
     delay = micros_between("event_time", "kafka_timestamp")
@@ -27,12 +27,10 @@ def faults_by_day(bronze: DataFrame) -> DataFrame:
         "future_rows": delay < -micros(MINUTE),
     }
     words = bronze.groupBy(
-        *LOG_PARTITION,
-        utc_date("kafka_timestamp").alias("arrival_date"),
-        F.shiftright("kafka_offset", 6),
+        *LOG_PARTITION, utc_date("kafka_timestamp").alias("arrival_date"), offset_word()
     ).agg(
         F.count("*").alias("row_count"),
-        F.bit_count(F.bit_or(F.expr("1L << int(kafka_offset & 63)"))).alias("positions"),
+        F.bit_count(F.bit_or(offset_bit())).alias("positions"),
         *(F.count_if(fault).alias(name) for name, fault in faults.items()),
     )
     return words.groupBy("topic", "arrival_date").agg(

@@ -45,11 +45,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     fractional ids and numbers beyond 64 bits.
     """
     well_named = F.col("status") == "ok"
-    members = F.when(well_named, json_text.untyped_members(F.col("record_json"), EVENT))
-    typed = {
-        field.name: json_text.typed_member(F.col("_members")[field.name], field.dataType)
-        for field in EVENT
-    }
+    members = F.when(well_named, json_text.marked_members(F.col("record_json"), EVENT))
+    typed = {field.name: json_text.typed_member(F.col("_members"), field) for field in EVENT}
     mistyped = reduce(or_, (F.col(name).isNull() for name in EVENT.names))
     reason = F.when(~well_named, F.col("status")).when(mistyped, "wrong_types")
     return (

@@ -83,7 +83,9 @@ def heavy_products(views: DataFrame, min_share: float = 0.002) -> DataFrame:
     )
     merged = f"approx_top_k_combine(sketch, {counters})"
     return (
-        lanes.agg(
+        # Grouping by a constant skips empty partitions, on which the merge function fails.
+        lanes.groupBy(F.lit(True))
+        .agg(
             F.expr(f"approx_top_k_estimate({merged}, {most_possible})").alias("leaders"),
             F.sum("views").alias("total_events"),
         )

@@ -6,22 +6,25 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from viewmill.layouts import registered_layouts
 from viewmill.loads.maintenance import BACKFILLED_BRONZE, backfill_bronze
 from viewmill.loads.publishing import publish_events
-from viewmill.model import ENVELOPE, EVENT, LOG_POSITION
-from viewmill.operators import messages, records
+from viewmill.model import ENVELOPE, EVENT, LOG_POSITION, PRODUCER_RECORD, schema_of
+from viewmill.operators import messages, records, synthetic
 from viewmill.operators.offsets import last_offsets
 from viewmill.sources.atomic import AtomicTable, store
-from viewmill.sources.inputs import input_path, read_input
-from viewmill.sources.message_log import FileLog, stream_after
+from viewmill.sources.inputs import input_path, read_input, stream_input
+from viewmill.sources.message_log import FileLog, Start, stream_after
 from viewmill.streaming.medallion import Medallion
 from viewmill.streaming.sinks import AVAILABLE_NOW, AppendSink, await_all
 from viewmill.workspace import cached, job_folder
 
 logger = logging.getLogger(__name__)
 
+QUARANTINED_RECORD = schema_of(PRODUCER_RECORD, reason=StringType())
+
 
 def check_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each producer record whether it has exactly the five event fields."""
@@ -36,12 +39,18 @@ def json_records_ingest(
     root = job_folder(spark, work_dir)
     fits = F.col("reason").isNull()
     with cached(records.parse_records(read_input(spark, data_dir, "producer_records"))) as parsed:
-        unfit = parsed.where(~fits).select("record_id", "record_json", "reason")
+        unfit = parsed.where(~fits).select(QUARANTINED_RECORD.names)
         store(unfit, f"{root}/quarantine")
         events = messages.with_event_time(parsed.where(fits).select("record_id", *EVENT.names))
         return store(events, f"{root}/events")
 
 
+def synthetic_load_events(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
+    """Make one artificial event per logged message: the log's real rhythm, without user data."""
+    log = read_input(spark, data_dir, "view_messages")
+    return synthetic.synthetic_events(log, LOG_POSITION, F.col("kafka_timestamp"), seed)
+
+
 def publish_view_messages(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -63,20 +72,32 @@ def bronze_ingest_stream(
     data_dir: str,
     work_dir: str | None = None,
     *,
-    from_latest: bool = False,
+    start: Start = "earliest",
     strict: bool = False,
     trigger: str | None = AVAILABLE_NOW,
 ) -> DataFrame:
     """Stream the log into the bronze table, one row per message.
 
-    `from_latest` skips what the log held at the first start, `strict` stops at an unreadable
+    `start="latest"` skips what the log held at the first start, `strict` stops at an unreadable
     message, and `trigger=None` keeps running every ten seconds.
     """
     lake = Medallion(spark, job_folder(spark, work_dir), strict=strict)
     log = FileLog(spark, input_path(data_dir, "view_messages"))
-    checkpoint = lake.bronze.checkpoint
-    stream = log.stream_from_latest(checkpoint) if from_latest else log.stream_from_earliest()
-    await_all(lake.start_bronze(stream, trigger))
+    await_all(lake.start_bronze(log.read_stream(start, lake.bronze.checkpoint), trigger))
+    return lake.bronze.table.read()
+
+
+def bronze_ingest_by_schema_stream(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    trigger: str | None = AVAILABLE_NOW,
+) -> DataFrame:
+    """Stream the log into bronze by each message's own schema, so that a rollout loses nothing."""
+    layouts = registered_layouts(read_input(spark, data_dir, "schema_versions"))
+    lake = Medallion(spark, job_folder(spark, work_dir), writer_layouts=layouts)
+    await_all(lake.start_bronze(stream_input(spark, data_dir, "view_messages"), trigger))
     return lake.bronze.table.read()
 
 

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmill.functions.utc import DAY, utc_date
+from viewmill.loads.maintenance import hourly_partitioned_counts, repair_late_hours, repairable_gold
 from viewmill.model import CATEGORY_METRICS, EVENTS_PER_MINUTE, Metric
 from viewmill.operators.audit import date_summary
 from viewmill.operators.gold import count_views, flatten_window, stack_metrics
-from viewmill.operators.silver import clean_events, first_copies, silver_events
+from viewmill.operators.silver import (
+    clean_events,
+    first_copies,
+    newest_arrival_day,
+    silver_events,
+    timed_views,
+)
 from viewmill.sources.atomic import store
 from viewmill.sources.inputs import read_input, read_silver, read_timed_views, stream_input
 from viewmill.streaming.medallion import Medallion
@@ -106,6 +113,22 @@ def category_metrics_rebuild(
     return _rebuild_gold(spark, data_dir, work_dir, CATEGORY_METRICS)
 
 
+def gold_repair_late_hours(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Recount the hours of the gold table in `work_dir` that the newest day's arrivals touch.
+
+    The first run finds no table there and counts everything.
+    """
+    bronze = read_input(spark, data_dir, "bronze_views")
+    views, gold = timed_views(bronze), repairable_gold(spark, job_folder(spark, work_dir))
+    if gold.exists():
+        repair_late_hours(views, gold, newest_arrival_day(bronze))
+    else:
+        gold.replace(hourly_partitioned_counts(views, rewritten=False))
+    return flatten_window(gold.read()).drop("event_hour")
+
+
 def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count views per minute as a stream would that got half a day's arrivals per batch."""
     views = read_timed_views(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Jobs that learn from the views. Predictions hold out the newest day, to be judged against it."""
+"""Jobs that learn from the views. Predictions hold out the newest day for comparison."""
 
 from __future__ import annotations
 

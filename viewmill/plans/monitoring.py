@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewmill.layouts import registered_layouts
 from viewmill.model import CATEGORY_METRICS, EVENTS_PER_MINUTE, METRICS, Metric
-from viewmill.operators import audit, lateness, log_health, offsets, quality
+from viewmill.operators import audit, lateness, log_health, messages, offsets, quality
 from viewmill.operators.gold import stack_metrics
-from viewmill.operators.messages import bronze_events
 from viewmill.operators.shaping import stack
 from viewmill.operators.silver import timed_views
 from viewmill.sources.inputs import GOLD_INPUT, SERVED_INPUT, read_input
@@ -36,6 +36,12 @@ def schema_usage_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.schema_usage(_messages(spark, data_dir), registry)
 
 
+def fixed_schema_misreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per writer schema, the sound messages that ingesting by one fixed schema damages."""
+    layouts = registered_layouts(read_input(spark, data_dir, "schema_versions"))
+    return messages.fixed_schema_misreads(_messages(spark, data_dir), layouts)
+
+
 def trigger_batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size the streams by the batches that 10 and 30 second triggers would get, hour by hour."""
     return log_health.trigger_batch_sizes(_messages(spark, data_dir))
@@ -95,7 +101,7 @@ def layer_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_to_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every message: filtered, without a time, still withheld, or counted in gold."""
-    return audit.message_fates(bronze_events(_messages(spark, data_dir)))
+    return audit.message_fates(messages.bronze_events(_messages(spark, data_dir)))
 
 
 def first_gold_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def producer_to_serving_flow(
     root = job_folder(spark, work_dir)
     publish_view_messages(spark, data_dir, root)
     lake = Medallion(spark, root)
-    lake.catch_up(FileLog(spark, f"{root}/log").stream_from_earliest())
+    lake.catch_up(FileLog(spark, f"{root}/log").read_stream())
 
     def load(metric: Metric) -> tuple[Metric, DataFrame]:
         target = serving_target(spark, root, metric)

@@ -8,6 +8,7 @@ up the table. A job that dies before the commit has changed nothing that a reade
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
@@ -42,20 +43,27 @@ class AtomicTable:
     """A table for one writer at a time and any number of readers.
 
     With `partition_by`, each value of that column has its own folder, and changes to some
-    partitions leave the files of all others alone.
+    partitions leave the files of all others alone. With `max_folders`, an append that exceeds that
+    number rewrites the table as one, which suits small tables that a stream appends to.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        max_folders: int | None = None,
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.partition_by = partition_by
+        self.max_folders = max_folders
         self._root = Location(spark, path)
         self._commits = self._root / "commits"
 
     def exists(self) -> bool:
-        return bool(self._commits.names())
+        return self._has_version(1)
 
     def read(self) -> DataFrame:
         """The rows as of now, unaffected by later changes. An absent table reads as empty."""
@@ -83,10 +91,13 @@ class AtomicTable:
         draft = self._write(rows)
         added = self._folders_in(draft)
         count = 0 if head.includes(load) else self._read(added).count()
-        if count:
-            self._commit(head, head.folders + added, load)
-        else:
+        if not count:
             draft.remove()
+            return 0
+        folders = head.folders + added
+        if self.max_folders and len(folders) > self.max_folders:
+            folders = self._folders_in(self._write(self._read(folders).hint("rebalance")))
+        self._commit(head, folders, load)
         return count
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -123,15 +134,22 @@ class AtomicTable:
         return [f"{self._root.uri}/{name}" for name in writes if name not in in_use]
 
     def _head(self) -> _Commit:
-        names = self._commits.names()
-        if not names:
+        """The newest commit. Versions have no gaps, so bisecting finds it without a listing."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        newest = bisect_left(range(1, beyond), True, key=lambda at: not self._has_version(at))
+        if not newest:
             return _Commit()
-        return _Commit(**json.loads((self._commits / names[-1]).read_text()))
+        return _Commit(**json.loads((self._commits / _file_name(newest)).read_text()))
+
+    def _has_version(self, version: int) -> bool:
+        return (self._commits / _file_name(version)).exists()
 
     def _commit(self, head: _Commit, folders: list[str], load: Load | None = None) -> None:
         loads = head.loads | ({load.source: load.sequence} if load else {})
         commit = _Commit(head.version + 1, folders, loads)
-        self._commits.publish_text(f"{commit.version:012d}.json", json.dumps(asdict(commit)))
+        self._commits.publish_text(_file_name(commit.version), json.dumps(asdict(commit)))
 
     def _write(self, rows: DataFrame) -> OwnFolder:
         draft = self._root.new_folder("write=w")
@@ -165,6 +183,10 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFr
     return table.read()
 
 
+def _file_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 def _split_by_overlap(stored: list[str], fresh: list[str]) -> tuple[list[str], list[str]]:
     """The `stored` folders that share a partition with a `fresh` one, and the others."""
     partitions = {folder.partition("/")[2] for folder in fresh}

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from viewmill.sources.atomic import Combine, Load
@@ -85,7 +85,7 @@ class JdbcTable:
         return self._load(rows, load)
 
     def merge(self, rows: DataFrame, combine: Combine, load: Load | None = None) -> None:
-        """Upsert `rows`. `combine` reduces them and the stored rows of their keys to one per key."""
+        """Upsert `rows`. `combine` reduces the new and the stored rows of a key to one."""
         stored = self.read().join(rows, self.key, "left_semi")
         same_key = " AND ".join(f"s.{key} = {self._table}.{key}" for key in map(_quoted, self.key))
         replaced = f"EXISTS (SELECT 1 FROM {{staging}} s WHERE {same_key})"
@@ -144,7 +144,7 @@ class JdbcTable:
         finally:
             connection.close()
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(
             url=self.database.url, preferTimestampNTZ="true", **self.database.properties
         )

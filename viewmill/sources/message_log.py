@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewmill.files import Location
 from viewmill.model import LOG_PARTITION, MESSAGE
 from viewmill.operators.joins import join_lookup
 from viewmill.operators.offsets import last_offsets, messages_after
-from viewmill.files import Location
-from viewmill.sources.tables import Table
+from viewmill.sources.tables import Reader, Table
 from viewmill.workspace import materialize, scratch_folder
 
 DEFAULT_TOPIC = "product-views"
 DEFAULT_PARTITIONS = 12
 
+Start = Literal["earliest", "latest"]
+
 
 @dataclass(frozen=True)
 class FileLog:
@@ -35,12 +38,12 @@ class FileLog:
         """Every retained message."""
         return self._table().read()
 
-    def stream_from_earliest(self) -> DataFrame:
-        """Every retained message, then each new one."""
-        return self._table().read_stream()
-
-    def stream_from_latest(self, checkpoint: str) -> DataFrame:
-        """The messages published after the stream with this `checkpoint` first started."""
+    def read_stream(self, start: Start = "earliest", checkpoint: str | None = None) -> DataFrame:
+        """The messages from `start` on. `latest` is fixed in `checkpoint` at the first start."""
+        if start == "earliest":
+            return self._table().read_stream()
+        if start != "latest" or checkpoint is None:
+            raise ValueError("start at 'earliest', or at 'latest' with the stream's checkpoint")
         return stream_after(self, last_offsets(self.read()), checkpoint)
 
     def publish(self, records: DataFrame) -> None:
@@ -88,20 +91,16 @@ class KafkaLog:
         """Every retained message."""
         return self._subscribe(self.spark.read, "earliest")
 
-    def stream_from_earliest(self) -> DataFrame:
-        """Every retained message, then each new one."""
-        return self._subscribe(self.spark.readStream, "earliest")
-
-    def stream_from_latest(self, checkpoint: str) -> DataFrame:
-        """New messages only. The connector notes the starting point in `checkpoint` by itself."""
-        return self._subscribe(self.spark.readStream, "latest")
+    def read_stream(self, start: Start = "earliest", checkpoint: str | None = None) -> DataFrame:
+        """The messages from `start` on. The connector fixes `latest` in `checkpoint` by itself."""
+        return self._subscribe(self.spark.readStream, start)
 
     def publish(self, records: DataFrame) -> None:
         """Send rows of `kafka_key` and `kafka_value`, each at least once."""
         keyed = records.select(F.col("kafka_key").alias("key"), F.col("kafka_value").alias("value"))
         keyed.write.format("kafka").options(topic=self.topic, **self._connection()).save()
 
-    def _subscribe(self, reader, start: str) -> DataFrame:
+    def _subscribe(self, reader: Reader, start: Start) -> DataFrame:
         options = {"subscribe": self.topic, "startingOffsets": start, **self._connection()}
         return from_kafka_columns(reader.format("kafka").options(**options).load())
 
@@ -131,7 +130,7 @@ def stream_after(log: MessageLog, offsets: DataFrame, checkpoint: str) -> DataFr
         offsets.write.parquet(draft.uri)
         draft.move_to(saved)
     starting_offsets = Table(log.spark, saved.uri, offsets.schema).read()
-    return messages_after(log.stream_from_earliest(), starting_offsets)
+    return messages_after(log.read_stream(), starting_offsets)
 
 
 def _with_offsets(staged: DataFrame, log_ends: DataFrame) -> DataFrame:

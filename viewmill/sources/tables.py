@@ -6,11 +6,14 @@ import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from viewmill.files import Location
 
+Reader = DataFrameReader | DataStreamReader
+
 
 @dataclass(frozen=True)
 class Table:
@@ -35,7 +38,7 @@ class Table:
             path = posixpath.join(folder, f"{{{name}}}")
         return self._load(self.spark.readStream, path)
 
-    def _load(self, reader, path: str) -> DataFrame:
+    def _load(self, reader: Reader, path: str) -> DataFrame:
         reader = reader.format(self.table_format).options(**self.options)
         # Delta tables carry their schema and refuse a declared one.
         if self.table_format != "delta":

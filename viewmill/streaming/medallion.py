@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from viewmill.layouts import load_layout
+from viewmill.layouts import Layout, load_layout
 from viewmill.model import BRONZE, CATEGORY_METRICS, EVENTS_PER_MINUTE, METRICS, Metric
 from viewmill.operators.gold import DEFAULT_DELAY, count_views
-from viewmill.operators.messages import bronze_events
+from viewmill.operators.messages import bronze_events, bronze_events_by_schema
 from viewmill.operators.silver import silver_events
 from viewmill.streaming.sinks import AVAILABLE_NOW, BACK_TO_BACK, AppendSink, await_all, running
 
@@ -24,6 +24,9 @@ class Medallion:
 
     The streams are linked only through the stored tables, and each has its own checkpoint. They
     can run in one application or in several, and any of them can stop and resume on its own.
+
+    Bronze reads every message by the schema in `schema_file`, or, given `writer_layouts`, by the
+    one that its header names. With `strict`, it stops at a message that it cannot read.
     """
 
     def __init__(
@@ -34,6 +37,7 @@ class Medallion:
         metrics: Sequence[Metric] = METRICS,
         delay: str = DEFAULT_DELAY,
         schema_file: str | None = None,
+        writer_layouts: Mapping[int, Layout] | None = None,
         strict: bool = False,
         table_format: str = "parquet",
     ) -> None:
@@ -47,6 +51,7 @@ class Medallion:
         }
         self._delay = delay
         self._layout = load_layout(schema_file)
+        self._writer_layouts = writer_layouts
         self._strict = strict
 
     def layers(self) -> dict[str, AppendSink]:
@@ -56,7 +61,10 @@ class Medallion:
 
     def start_bronze(self, messages: DataFrame, trigger: str | None = None) -> StreamingQuery:
         """Decode a stream of log messages into the bronze table."""
-        events = bronze_events(messages, self._layout, self._strict)
+        if self._writer_layouts is None:
+            events = bronze_events(messages, self._layout, self._strict)
+        else:
+            events = bronze_events_by_schema(messages, self._writer_layouts, self._strict)
         return self.bronze.start(events, trigger or BRONZE_TRIGGER)
 
     def start_silver(

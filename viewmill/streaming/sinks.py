@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from viewmill.files import Location
 from viewmill.session import runs_locally, session_settings, unless_set
 from viewmill.sources.atomic import Load
 from viewmill.sources.tables import Table
@@ -105,10 +106,22 @@ def _start(
     settings: Settings | None,
 ) -> StreamingQuery:
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-    wishes = dict(settings or {})
-    if runs_locally(spark):
-        # Every state partition commits files in every batch; the default 200 swamp one machine.
-        wishes["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    wishes = {**_single_machine_settings(spark, checkpoint), **(settings or {})}
     # A query copies the session's settings as it starts, so they need not stay.
     with session_settings(spark, unless_set(spark, wishes)):
         return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
+
+
+def _single_machine_settings(spark: SparkSession, checkpoint: str) -> Settings:
+    """Replacements for two defaults that suit a cluster but slow down a stream on a local disk."""
+    if not (runs_locally(spark) and Location(spark, checkpoint).is_on_local_disk()):
+        return {}
+    return {
+        # Every state partition commits files in every batch, and there are 200 by default.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # The default manager starts several shell processes for each local file that it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
+    }

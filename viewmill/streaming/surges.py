@@ -33,7 +33,7 @@ def surges(gold: DataFrame, history: DataFrame, factor: int = 3, min_views: int
     count = F.col("event_count")
     usual = history.where(count > 0).groupBy("category").agg(F.sum(count).alias("usual"))
     baseline = usual.withColumn("usual_total", overall(usual, F.sum("usual")))
-    surging = _exact(count) * F.col("usual_total") >= _exact(F.col("usual")) * F.col("total") * factor
+    surging = _product("event_count", "usual_total") >= _product("usual", "total") * factor
     return (
         flatten_window(gold)
         .withColumn("total", F.sum(count).over(Window.partitionBy("window_start")))
@@ -65,5 +65,6 @@ def start_surge_alerts(
     return start_batch_writer(counts, raise_alerts, checkpoint, trigger)
 
 
-def _exact(count: Column) -> Column:
-    return count.cast("decimal(19, 0)")
+def _product(count: str, other: str) -> Column:
+    """Two large counts multiply to more than 64 bits."""
+    return F.col(count).cast("decimal(19, 0)") * F.col(other)
