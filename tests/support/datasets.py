@@ -25,6 +25,8 @@ MINUTE = timedelta(minutes=1)
 WRITER_FIELDS = {
     11: plain.BASE_FIELDS,
     14: plain.BASE_FIELDS | {"referrer": ["null", "string"], "dwell_seconds": ["int", "null"]},
+    20: dict(reversed(plain.BASE_FIELDS.items())),
+    21: {"category": "string", "user_id": "long", "product_id": "long"} | plain.BASE_FIELDS,
     2**32 - 1: {"device": "string", "user_id": "int", "category": ["string", "null"]},
 }
 
@@ -49,7 +51,8 @@ def view(time: datetime | None = NOON, **columns) -> dict:
 
 def message(value: bytes | None, **columns) -> dict:
     """A log message at a new log position."""
-    return _envelope(NOON) | {"timestamp_type": 0, "kafka_key": b"1", "kafka_value": value} | columns
+    content = {"timestamp_type": 0, "kafka_key": b"1", "kafka_value": value}
+    return _envelope(NOON) | content | columns
 
 
 def gold_row(start: datetime, event_count: int, **dimensions) -> dict:
@@ -100,6 +103,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         if random.random() < 0.9
     ]
     schemas = {**WRITER_FIELDS, 99: {"price": "double"}}
+    categories = [{"category": name} for name in ("rugs", "Rugs", "", None)]
     return {
         "bronze_views": bronze + random.sample(bronze, 50),
         "view_messages": [entry for entry in log[500:] if entry["topic"] != "Shop"]
@@ -114,7 +118,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for version, (key, fields) in enumerate(schemas.items())
         ],
         **_awkward_counts(random, "minute", [{}]),
-        **_awkward_counts(random, "category", [{"category": c} for c in ("rugs", "Rugs", "", None)]),
+        **_awkward_counts(random, "category", categories),
     }
 
 
@@ -157,20 +161,27 @@ def _awkward_log(random: Random, events: list[dict]) -> list[dict]:
     for arrival, fields in sorted(arrivals, key=lambda pair: pair[0]):
         place = (random.choice(["shop", "shop", "Shop"]), random.choice([0, 0, 0, 11]))
         ends[place] = ends.get(place, 2**32 - 100) + random.choice([*[1] * 30, 2, 70_000])
-        schema_id = random.choice([11, 11, 11, 14])
-        extras = {"referrer": random.choice([None, "mail"]), "dwell_seconds": random.choice([None, 3])}
+        schema_id = random.choice([11, 11, 11, 11, 14, 14, 20, 21])
+        extras = {
+            "referrer": random.choice([None, "mail"]),
+            "dwell_seconds": random.choice([None, 3]),
+        }
         value = None
         if None not in fields.values():
             value = plain.encode(fields | extras, WRITER_FIELDS[schema_id], schema_id)
-            # Deliberately damaged now and then: cut, padded, unframed or of another schema.
-            damaged = [value[:3], value[:-1], value + b"!", b"{" + value[1:], b"\0\0\0\0c" + value[5:]]
-            value = random.choice(damaged) if random.random() < 0.1 else value
+            value = _damaged(random, value) if random.random() < 0.1 else value
         key = random.choice([None, b"", b"\xff", *[str(fields["user_id"]).encode()] * 9])
         position = {"topic": place[0], "kafka_partition": place[1], "kafka_offset": ends[place]}
         log.append(message(value, kafka_key=key, kafka_timestamp=arrival, **position) | fields)
     return log
 
 
+def _damaged(random: Random, value: bytes) -> bytes:
+    """Deliberately cut, padded, unframed, or labelled with a schema that is not flat."""
+    relabelled = (99).to_bytes(5, "big") + value[5:]
+    return random.choice([value[:3], value[:-1], value + b"!", b"{" + value[1:], relabelled])
+
+
 def _awkward_counts(random: Random, kind: str, dimensions: list[dict]) -> dict[str, list[dict]]:
     """Gold and serving rows in the hour that the clocks of the tests' time zone skip."""
     keys = [(at("01:50", 30) + step * MINUTE, each) for step in range(45) for each in dimensions]

@@ -1,9 +1,10 @@
-"""One-row-at-a-time versions of the wire format, time text and JSON rules, to check Spark's by."""
+"""The library's rules once more, one row at a time in plain Python, to check its results by."""
 
 from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 from io import BytesIO
 
@@ -108,3 +109,36 @@ def bronze_row(message: dict) -> dict:
     event = decode(message["kafka_value"]) or dict.fromkeys(BASE_FIELDS)
     time = parse_time(event["event_timestamp"])
     return {name: message[name] for name in envelope} | event | {"event_time": time}
+
+
+def minute_of(time: datetime) -> datetime:
+    return time.replace(second=0, microsecond=0)
+
+
+def closed_gold_rows(bronze: list[dict]) -> list[tuple]:
+    """The rows of both gold tables, each led by its table's name."""
+    views, minute = [row for row in bronze if row["event_time"]], timedelta(minutes=1)
+    newest = max((row["event_time"] for row in views), default=None)
+    counts = Counter()
+    for row in views:
+        start = minute_of(row["event_time"])
+        if start + minute <= newest - minute:
+            counts["events_per_minute", start, start + minute, None] += 1
+            counts["category_metrics", start, start + minute, row["category"]] += 1
+    return [(*key, count) for key, count in counts.items()]
+
+
+def user_views(bronze: list[dict]) -> list[dict]:
+    needed = ("user_id", "product_id", "event_time")
+    return [row for row in bronze if all(row[name] is not None for name in needed)]
+
+
+def product_steps(bronze: list[dict], reach: int) -> list[tuple[int, int, int]]:
+    """User, earlier and later product of all views at most `reach` places and 30 minutes apart."""
+    entries = sorted({(v["user_id"], v["event_time"], v["product_id"]) for v in user_views(bronze)})
+    return [
+        (user, earlier_product, product)
+        for place, (user, time, product) in enumerate(entries)
+        for earlier_user, earlier_time, earlier_product in entries[max(place - reach, 0) : place]
+        if earlier_user == user and time - earlier_time <= timedelta(minutes=30)
+    ]
