@@ -100,6 +100,15 @@ def test_a_session_survives_a_restart_and_a_pause_of_exactly_thirty_minutes(spar
     assert state_rows(finished) == 1
 
 
+def test_a_session_closes_when_the_watermark_reaches_its_end(spark, tmp_path):
+    views = [view(at("12:00")), view(at("12:00:00.000001"), user_id=2)]
+    newest = view(at("12:31:00.000999"), user_id=3)
+
+    _, sessions = run_once(spark, tmp_path, windows.closed_sessions, [*views, newest])
+
+    assert rows_of(sessions) == [(1, at("12:00"), at("12:30"), 1)]
+
+
 def test_a_batch_rewrites_only_the_buckets_of_its_products(spark, tmp_path):
     table = upserts.product_totals_table(spark, f"{tmp_path}/totals")
 

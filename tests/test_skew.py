@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tests.support import datasets, plain
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, query, rows_of
 from tests.support.datasets import frame
 from viewmill.model import schema_of
 from viewmill.operators.joins import HotKeys, join_lookup
 from viewmill.operators.journeys import steps
 from viewmill.operators.ordering import with_preceding_max, with_trailing_sum
-from viewmill.sources.inputs import read_user_views
+from viewmill.operators.quality import duplicate_events
+from viewmill.plans import plain_sql
+from viewmill.sources.inputs import read_input, read_user_views
 
 SCHEMA = schema_of(key=LongType(), position=LongType(), value=LongType())
 
@@ -65,11 +67,11 @@ def test_steps_with_any_time_slice(spark, awkward_dir, reach, slice_seconds):
     assert_same_rows(found, plain.product_steps(datasets.read(awkward_dir, "bronze_views"), reach))
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 10], ids=["salted", "broadcast"])
-def test_a_lookup_joins_the_same_either_way(spark, rows, readings, max_broadcast_rows):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1_000], ids=["salted", "broadcast"])
+def test_a_lookup_joins_the_same_either_way(spark, rows, readings, max_broadcast_bytes):
     lookup = spark.sql("SELECT 1L AS key, 'one' AS name")
 
-    joined = join_lookup(rows, lookup, ["key"], "position", max_broadcast_rows)
+    joined = join_lookup(rows, lookup, ["key"], "position", max_broadcast_bytes)
 
     assert_same_rows(joined, [(*row, {1: "one"}.get(row[0])) for row in readings])
 
@@ -83,3 +85,10 @@ def test_a_hot_key_is_split_over_salts_and_keeps_every_match(spark, rows, readin
     assert_same_rows(joined.select(SCHEMA.names), readings)
     salts = dict(rows_of(joined.groupBy("name").agg(F.count_distinct("salt"))))
     assert salts == {"hot": 3, "mild": 1}
+
+
+def test_hot_event_ids_are_reported_like_any_other(spark, awkward_dir):
+    report = duplicate_events(read_input(spark, awkward_dir, "bronze_views"), hot_rows=2)
+
+    assert {2, 3} <= {count for (count,) in rows_of(report.select("row_count"))}
+    assert_same_rows(report, query(awkward_dir, plain_sql("duplicate_event_report")))

@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, query, rows_of
 from tests.support.datasets import at, frame, view
 from viewmill.files import Location
 from viewmill.loads.maintenance import hourly_partitioned_counts, repair_late_hours, repairable_gold
 from viewmill.model import schema_of
-from viewmill.plans import layers
+from viewmill.plans import layers, plain_sql
 from viewmill.session import session_settings
 from viewmill.sources.atomic import AtomicTable, Load
 from viewmill.workspace import checkpoint, materialize, shared_folder
@@ -64,6 +64,16 @@ def test_a_load_is_applied_once(spark, table):
     assert table.read().where("shelf = 'b'").count() == 1
 
 
+def test_many_appends_are_compacted_without_losing_a_row(spark, tmp_path):
+    table = AtomicTable(spark, str(tmp_path), SCHEMA, max_folders=2)
+
+    for items in range(5):
+        table.append(shelves(spark, ("a", items)))
+
+    assert_same_rows(table.read(), [("a", items) for items in range(5)])
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
     folder = Location(spark, str(tmp_path))
     folder.publish_text("commit", "first")
@@ -97,6 +107,18 @@ def test_a_repair_recounts_touched_hours_and_leaves_other_files_alone(spark, tmp
     assert len(untouched) == 2 and untouched < set(gold.read().inputFiles())
 
 
+def test_the_nightly_repair_builds_its_table_first_and_then_keeps_it_whole(
+    spark, awkward_dir, tmp_path
+):
+    rebuilt = query(awkward_dir, plain_sql("category_metrics_rebuild"))
+
+    for rewritten in ({False}, {False, True}):
+        gold = layers.gold_repair_late_hours(spark, awkward_dir, str(tmp_path))
+
+        assert_same_rows(gold.drop("rewritten"), rebuilt)
+        assert {flag for (flag,) in rows_of(gold.select("rewritten"))} == rewritten
+
+
 def test_compaction_writes_one_file_per_date_and_can_be_repeated(spark, sample_dir, tmp_path):
     first = rows_of(layers.silver_compact_by_date(spark, sample_dir, str(tmp_path)))
     second = layers.silver_compact_by_date(spark, sample_dir, str(tmp_path))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 200_000
 MAX_HOT_KEYS = 1_000
 _LOOKUP_SALTS = 64
@@ -29,14 +30,14 @@ def join_lookup(
     lookup: DataFrame,
     keys: Sequence[str],
     spread_by: str,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Left-join a stored `lookup` of narrow rows to `rows`, which may be a stream.
+    """Left-join a stored `lookup` to `rows`, which may be a stream.
 
-    The lookup is counted first. A small one is broadcast, so `rows` stay where they are. A larger
+    The lookup is measured first. A small one is broadcast, so `rows` stay where they are. A larger
     one is copied once per salt, and each key's rows are spread over the copies by `spread_by`.
     """
-    if lookup.count() <= max_broadcast_rows:
+    if _size_in_bytes(lookup) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), "left")
     salts = F.lit(_LOOKUP_SALTS)
     salted = rows.withColumn("salt", _one_salt(spread_by, salts))
@@ -44,6 +45,12 @@ def join_lookup(
     return salted.join(copies, [*keys, "salt"], "left").drop("salt")
 
 
+def largest_keys(counts: DataFrame, above: int) -> dict[object, int]:
+    """Of a table of key and `count`, the `MAX_HOT_KEYS` largest that lie `above` a count."""
+    large = counts.where(F.col("count") > above)
+    return dict(large.orderBy(F.desc("count"), counts.columns[0]).take(MAX_HOT_KEYS))
+
+
 class HotKeys:
     """Salts for joining stored `rows` on `key` to a table that is too large to copy as a whole.
 
@@ -52,12 +59,10 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> None:
-        sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-        hot = sizes.where(F.col("salts") > 1).orderBy(F.desc("salts"), key).take(MAX_HOT_KEYS)
         self.join_keys = [key, "salt"]
         self._salts = F.lit(1)
-        if hot:
-            keys, salts = map(list, zip(*hot, strict=True))
+        if hot := largest_keys(rows.groupBy(key).count(), rows_per_salt):
+            keys, salts = list(hot), [ceil(count / rows_per_salt) for count in hot.values()]
             salts_of_key = F.map_from_arrays(F.lit(keys), F.lit(salts))[F.col(key)]
             self._salts = F.when(F.col(key).isin(keys), salts_of_key).otherwise(1)
 
@@ -76,6 +81,13 @@ def join_salted(rows: DataFrame, other: DataFrame, key: str, spread_by: str) ->
     return hot.spread(rows, spread_by).join(hot.copy(other), hot.join_keys).drop("salt")
 
 
+def _size_in_bytes(rows: DataFrame) -> int:
+    """Counts each value's length as text, plus the eight bytes of its slot in a row."""
+    texts = [F.col(name).cast("string") for name in rows.columns]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * (len(texts) + 1)
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+
+
 def _one_salt(column: str, salts: Column) -> Column:
     return F.pmod(F.xxhash64(column), salts).cast("int")
 

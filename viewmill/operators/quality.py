@@ -9,7 +9,9 @@ from viewmill.functions.aggregates import leading_label
 from viewmill.functions.offset_bits import offset_bit, offset_word
 from viewmill.functions.utc import MINUTE, micros, micros_between, utc_date
 from viewmill.model import EVENT, LOG_PARTITION, LOG_POSITION
+from viewmill.operators.joins import ROWS_PER_SALT, largest_keys
 from viewmill.operators.silver import has_event_id, having
+from viewmill.workspace import materialize
 
 
 def faults_by_day(bronze: DataFrame) -> DataFrame:
@@ -40,15 +42,12 @@ def faults_by_day(bronze: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_events(bronze: DataFrame) -> DataFrame:
+def duplicate_events(bronze: DataFrame, hot_rows: int = ROWS_PER_SALT) -> DataFrame:
     """The event ids with several rows, and the `cause`.
 
     A `replay` stored one message twice, a `resend` put one event into the log twice, and a
-    `conflict` gave one id to differing content. Few ids repeat, so a pass over their hashes picks
-    the rows that are worth the distinct counts.
+    `conflict` gave one id to differing content. The result does not depend on `hot_rows`.
     """
-    identified = bronze.where(has_event_id()).withColumn("id_hash", F.xxhash64("event_id"))
-    repeated = identified.groupBy("id_hash").count().where(F.col("count") > 1)
     content = [name for name in EVENT.names if name != "event_id"]
     cause = (
         F.when(F.col("version_count") > 1, "conflict")
@@ -56,7 +55,7 @@ def duplicate_events(bronze: DataFrame) -> DataFrame:
         .otherwise("replay")
     )
     return (
-        identified.join(repeated, "id_hash", "left_semi")
+        _rows_with_repeated_id_hash(bronze.where(has_event_id()), hot_rows)
         .groupBy("event_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -83,3 +82,15 @@ def category_conflicts(bronze: DataFrame) -> DataFrame:
         )
         .where(F.col("category_count") > 1)
     )
+
+
+def _rows_with_repeated_id_hash(rows: DataFrame, hot_rows: int) -> DataFrame:
+    """Few ids repeat, so a narrow pass over their hashes picks the rows worth distinct counts.
+
+    The ids with more than `hot_rows` rows go around the join, which would gather each in one task.
+    """
+    hashed = rows.withColumn("id_hash", F.xxhash64("event_id"))
+    repeated = materialize(hashed.groupBy("id_hash").count().where(F.col("count") > 1))
+    is_hot = F.col("id_hash").isin(list(largest_keys(repeated, hot_rows)))
+    others = hashed.where(~is_hot).join(repeated, "id_hash", "left_semi")
+    return others.unionByName(hashed.where(is_hot))
