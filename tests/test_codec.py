@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import cycle
 from random import Random
 
 import pytest
@@ -20,11 +21,10 @@ from viewmill.layouts import (
     registered_layouts,
 )
 from viewmill.model import EVENT, MESSAGE
-from viewmill.operators.codec import encode_events, require_fields
+from viewmill.operators.encoding import encode_events, require_fields
 from viewmill.operators.messages import EVOLVED_EVENT, bronze_events, decode_by_writer_schema
 
 HEADER = bytes.fromhex("000000000B")
-LAYOUTS = {key: parse_layout(plain.schema_json(fields)) for key, fields in WRITER_FIELDS.items()}
 # Both signs of the smallest and largest number of every encoded length.
 EDGE_NUMBERS = [
     number
@@ -65,7 +65,9 @@ def test_nullable_fields_are_encoded_with_their_branch(spark):
         for referrer in (None, "", "mail")
         for dwell in (None, 0, -70)
     ]
-    encoded = encode_events(frame(spark, events, EVOLVED_EVENT), LAYOUTS[14], schema_id=14)
+    layout = parse_layout(plain.schema_json(WRITER_FIELDS[14]))
+
+    encoded = encode_events(frame(spark, events, EVOLVED_EVENT), layout, schema_id=14)
 
     assert [value for _, value in rows_of(encoded)] == [
         plain.encode(each, WRITER_FIELDS[14], 14) for each in events
@@ -104,11 +106,16 @@ def test_strict_mode_names_the_unreadable_message_but_lets_null_values_pass(spar
         bronze_events(broken, strict=True).select("topic").collect()
 
 
-def test_randomly_damaged_messages_decode_like_the_plain_reader(spark):
+@pytest.mark.parametrize("leading_fields", [0, 120], ids=["narrow", "one very wide"])
+def test_randomly_damaged_messages_decode_like_the_plain_reader(spark, leading_fields):
     random = Random(3)
+    kinds = [["null", "string"], ["long", "null"]]
+    leading = {f"extra_{number}": kinds[number % 2] for number in range(leading_fields)}
+    writers = WRITER_FIELDS | {500: leading | WRITER_FIELDS[14]}
+    layouts = {key: parse_layout(plain.schema_json(fields)) for key, fields in writers.items()}
     messages, expected = [], []
     for offset in range(6_000):
-        schema_id, fields = random.choice(list(WRITER_FIELDS.items()))
+        schema_id, fields = random.choice(list(writers.items()))
         record = event(
             event_id=random.choice(EDGE_TEXTS[:4]),
             user_id=random.choice(EDGE_NUMBERS),
@@ -116,6 +123,7 @@ def test_randomly_damaged_messages_decode_like_the_plain_reader(spark):
             device="tv",
             referrer=random.choice([None, "é"]),
             dwell_seconds=random.choice([None, 300]),
+            **dict(zip(leading, cycle(["text", 700, None, None]))),
         )
         value = bytearray(plain.encode(record, fields, schema_id))
         for _ in range(random.randrange(3)):
@@ -126,7 +134,7 @@ def test_randomly_damaged_messages_decode_like_the_plain_reader(spark):
         values = [(read or {}).get(name) for name in EVOLVED_EVENT.names]
         expected.append((offset, *values, "bad_body" if read is None else None))
 
-    decoded = decode_by_writer_schema(frame(spark, messages, MESSAGE), LAYOUTS)
+    decoded = decode_by_writer_schema(frame(spark, messages, MESSAGE), layouts)
 
     assert 1_000 < sum(row[-1] is None for row in expected) < 5_000
     assert_same_rows(decoded.select("kafka_offset", *EVOLVED_EVENT.names, "reason"), expected)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from viewmill.catalogue import all_jobs
 from viewmill.layouts import load_layout, registered_layouts
-from viewmill.operators.codec import encode_events
+from viewmill.operators.encoding import encode_events
 from viewmill.operators.gold import new_windows
 from viewmill.operators.messages import bronze_events, replay_messages
 from viewmill.operators.silver import timed_views

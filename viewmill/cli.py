@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmill.catalogue import all_jobs
+from viewmill.files import Location
 from viewmill.layouts import Layout, load_layout, registered_layouts
 from viewmill.loads.publishing import BASE_SCHEMA_ID, publish_events
 from viewmill.loads.serving import full_refresh, incremental_load, serving_target
@@ -124,7 +125,9 @@ def _session() -> SparkSession:
 def _log(spark: SparkSession, options: Namespace) -> MessageLog:
     if options.kafka:
         return KafkaLog(spark, options.kafka, options.topic)
-    return FileLog(spark, f"{options.root}/log", options.topic)
+    folder = Location(spark, options.root) / "log"
+    folder.make_folder()
+    return FileLog(spark, folder.uri, options.topic)
 
 
 def _writer_layouts(spark: SparkSession, options: Namespace) -> dict[int, Layout] | None:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from viewmill.layouts import Layout, load_layout
-from viewmill.operators import codec
+from viewmill.operators.encoding import encode_events, is_encodable, require_fields
 from viewmill.sources.atomic import AtomicTable
 from viewmill.sources.message_log import MessageLog
 
@@ -29,9 +29,9 @@ def publish_events(
     A table with other columns than the schema's is refused before anything is written.
     """
     layout = layout or load_layout()
-    codec.require_fields(events, layout)
-    encodable = codec.is_encodable(layout)
+    require_fields(events, layout)
+    encodable = is_encodable(layout)
     set_aside = unpublished.append(events.where(~encodable))
-    log.publish(codec.encode_events(events.where(encodable), layout, schema_id))
+    log.publish(encode_events(events.where(encodable), layout, schema_id))
     logger.info("published to %s; %d incomplete events were set aside", log.topic, set_aside)
     return set_aside

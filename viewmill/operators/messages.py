@@ -12,7 +12,7 @@ from viewmill.functions import wire
 from viewmill.functions.utc import parse_event_time
 from viewmill.layouts import Layout, load_layout
 from viewmill.model import ENVELOPE, EVENT, LOG_POSITION, schema_of
-from viewmill.operators import codec
+from viewmill.operators.decoding import decode_records
 from viewmill.operators.shaping import computed_once
 
 # The base fields and those that later versions of the schema have added.
@@ -57,7 +57,7 @@ def decode_by_writer_schema(
     """Add `schema_id`, the `wanted` fields as that schema wrote them, and any failure `reason`."""
     value, schema_id = F.col("kafka_value"), F.col("schema_id")
     framed = messages.select("*", computed_once(schema_id=wire.frame_schema_id(value)))
-    decoded = codec.decode_records(framed, wire.strip_frame(value), "schema_id", layouts, wanted)
+    decoded = decode_records(framed, wire.strip_frame(value), schema_id, layouts, wanted)
     body_fault = F.when(schema_id.isin(list(layouts)), "bad_body").otherwise("unknown_schema")
     reason = F.when(~F.col("readable"), F.coalesce(wire.frame_fault(value), body_fault))
     return decoded.withColumn("reason", reason).drop("readable")
@@ -101,7 +101,7 @@ def fixed_schema_misreads(messages: DataFrame, layouts: Mapping[int, Layout]) ->
 
 def _decode_by_fixed_schema(messages: DataFrame, layout: Layout | None = None) -> DataFrame:
     body = wire.strip_frame(F.col("kafka_value"))
-    return codec.decode_records(messages, body, "0", {0: layout or load_layout()}, EVENT)
+    return decode_records(messages, body, F.lit(0), {0: layout or load_layout()}, EVENT)
 
 
 def _bronze_rows(decoded: DataFrame, readable: Column, strict: bool) -> DataFrame:

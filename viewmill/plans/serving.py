@@ -19,14 +19,7 @@ from viewmill.operators.silver import silver_events
 from viewmill.plans.ingestion import publish_view_messages
 from viewmill.session import side_by_side
 from viewmill.sources.atomic import Load
-from viewmill.sources.inputs import (
-    GOLD_INPUT,
-    SERVED_INPUT,
-    input_path,
-    read_input,
-    read_silver,
-    stream_input,
-)
+from viewmill.sources.inputs import GOLD_INPUT, SERVED_INPUT, read_input, read_silver, stream_input
 from viewmill.sources.message_log import FileLog
 from viewmill.streaming.medallion import Medallion
 from viewmill.streaming.serving_sync import start_serving_sync
@@ -64,12 +57,15 @@ def serving_incremental_load(
 
 
 def serving_late_count_upsert(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, load_id: str | None = None
 ) -> DataFrame:
-    """Add the bronze views, which it has not counted yet, to the category serving table."""
+    """Add the bronze views, which it has not counted yet, to the category serving table.
+
+    Each `load_id` is added only once. By default it is the data folder.
+    """
     target = _working_copy(spark, data_dir, job_folder(spark, work_dir), CATEGORY_METRICS)
     silver = read_silver(spark, data_dir)
-    add_uncounted_views(silver, target, Load(input_path(data_dir, "bronze_views")))
+    add_uncounted_views(silver, target, Load(load_id or data_dir))
 
     before = read_input(spark, data_dir, SERVED_INPUT[CATEGORY_METRICS]).select(
         *CATEGORY_METRICS.key, F.struct("event_count").alias("before")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewmill.files import Location, OwnFolder
+from viewmill.sources.tables import no_rows
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -169,8 +170,7 @@ class AtomicTable:
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(0).select(nulls)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self._root.uri)
         paths = [f"{self._root.uri}/{folder}" for folder in folders]
         return reader.parquet(*paths).select(self.schema.names)

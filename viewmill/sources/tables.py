@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -38,9 +39,19 @@ class Table:
             path = posixpath.join(folder, f"{{{name}}}")
         return self._load(self.spark.readStream, path)
 
+    def prepare_for_readers(self) -> None:
+        """Create a Delta table before its stream's first batch, so that it can be read at once."""
+        if self.table_format == "delta":
+            no_rows(self.spark, self.schema).write.format("delta").mode("ignore").save(self.path)
+
     def _load(self, reader: Reader, path: str) -> DataFrame:
         reader = reader.format(self.table_format).options(**self.options)
         # Delta tables carry their schema and refuse a declared one.
         if self.table_format != "delta":
             reader = reader.schema(self.schema)
         return reader.load(path)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame. Unlike `createDataFrame`, this starts no Python workers."""
+    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])

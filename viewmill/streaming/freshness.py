@@ -15,7 +15,7 @@ from viewmill.operators.audit import layer_summary
 from viewmill.operators.shaping import stack
 from viewmill.streaming.medallion import Medallion
 from viewmill.streaming.replay import Feed
-from viewmill.streaming.sinks import running
+from viewmill.streaming.sinks import is_running, running
 
 
 def measure_freshness(
@@ -34,7 +34,7 @@ def measure_freshness(
     feed, lake = Feed(messages, due, f"{root}/feed"), Medallion(messages.sparkSession, root)
 
     feed.deliver_next()
-    with running(map(_after_first_batch, lake.start(feed.table.read_stream()))) as queries:
+    with running(lake.start(feed.table.read_stream())) as queries:
         while not _all_fired(queries) and feed.deliver_next():
             time.sleep(pace.total_seconds())
         batches = [_batch_count(query) for query in queries]
@@ -56,24 +56,11 @@ def measure_freshness(
     )
 
 
-def _after_first_batch(query: StreamingQuery) -> StreamingQuery:
-    """Wait for the batch that a stream runs at once, so that the next stream finds its output."""
-    while query.lastProgress is None and _is_healthy(query):
-        time.sleep(0.05)
-    return query
-
-
 def _all_fired(queries: Sequence[StreamingQuery]) -> bool:
-    return all(_is_healthy(query) and _batch_count(query) > 1 for query in queries)
-
-
-def _is_healthy(query: StreamingQuery) -> bool:
-    if failure := query.exception():
-        raise failure
-    return query.isActive
+    return all(is_running(query) and _batch_count(query) > 1 for query in queries)
 
 
 def _batch_count(query: StreamingQuery) -> int:
     """Batches completed so far. An idle stream reports the id of the batch it is waiting for."""
     progress = query.lastProgress
-    return progress.batchId + ("addBatch" in progress.durationMs)
+    return progress.batchId + ("addBatch" in progress.durationMs) if progress else 0

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +13,14 @@ from viewmill.model import BRONZE, CATEGORY_METRICS, EVENTS_PER_MINUTE, METRICS,
 from viewmill.operators.gold import DEFAULT_DELAY, count_views
 from viewmill.operators.messages import bronze_events, bronze_events_by_schema
 from viewmill.operators.silver import silver_events
-from viewmill.streaming.sinks import AVAILABLE_NOW, BACK_TO_BACK, AppendSink, await_all, running
+from viewmill.streaming.sinks import (
+    AVAILABLE_NOW,
+    BACK_TO_BACK,
+    AppendSink,
+    after_first_trigger,
+    await_all,
+    start_all,
+)
 
 BRONZE_TRIGGER = "10 seconds"
 SILVER_TRIGGER = "10 seconds"
@@ -82,21 +90,28 @@ class Medallion:
         counts = count_views(silver, metric, self._delay)
         return self.gold[metric].start(counts, trigger or GOLD_TRIGGERS[metric])
 
-    def start(self, messages: DataFrame, trigger: str | None = None) -> Iterator[StreamingQuery]:
-        """Start the streams one by one as the result is iterated, each on its own trigger."""
-        yield self.start_bronze(messages, trigger)
-        yield self.start_silver(trigger=trigger)
-        for metric in self.gold:
-            yield self.start_gold(metric, trigger=trigger)
+    def start(self, messages: DataFrame, trigger: str | None = None) -> list[StreamingQuery]:
+        """Start all streams, each on its own trigger unless one is given for all.
+
+        A layer starts after the first batch of the one before it, and so finds rows at once.
+        """
+        return start_all(
+            [
+                lambda: after_first_trigger(self.start_bronze(messages, trigger)),
+                lambda: after_first_trigger(self.start_silver(trigger=trigger)),
+                *self._gold_starters(trigger),
+            ]
+        )
 
     def run(self, messages: DataFrame) -> None:
         """Run all streams until they are stopped or one of them fails."""
-        with running(self.start(messages)) as queries:
-            await_all(*queries)
+        await_all(*self.start(messages))
 
     def catch_up(self, messages: DataFrame) -> None:
         """Carry the messages that are available now through all layers, then stop."""
         await_all(self.start_bronze(messages, AVAILABLE_NOW))
         await_all(self.start_silver(trigger=AVAILABLE_NOW))
-        with running(self.start_gold(each, trigger=AVAILABLE_NOW) for each in self.gold) as queries:
-            await_all(*queries)
+        await_all(*start_all(self._gold_starters(AVAILABLE_NOW)))
+
+    def _gold_starters(self, trigger: str | None) -> list[Callable[[], StreamingQuery]]:
+        return [partial(self.start_gold, metric, trigger=trigger) for metric in self.gold]

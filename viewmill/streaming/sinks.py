@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,7 @@ class AppendSink:
         self, stream: DataFrame, trigger: str = BACK_TO_BACK, settings: Settings | None = None
     ) -> StreamingQuery:
         """Start appending `stream`, or resume where the checkpoint left off."""
+        self.table.prepare_for_readers()
         writer = stream.writeStream.format(self.table.table_format).option("path", self.table.path)
         return _start(stream.sparkSession, writer, self.checkpoint, trigger, settings)
 
@@ -78,19 +80,42 @@ def start_batch_writer(
     return _start(stream.sparkSession, writer, checkpoint, trigger, None)
 
 
+def start_all(starters: Iterable[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
+    """Start several queries in turn. If one fails to start, those before it are stopped again."""
+    queries = []
+    with ExitStack() as on_failure:
+        for start in starters:
+            queries.append(start())
+            on_failure.callback(queries[-1].stop)
+        on_failure.pop_all()
+    return queries
+
+
 @contextmanager
-def running(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
-    """Stop `queries` when the block ends. Given lazily, also when one of them fails to start."""
-    started: list[StreamingQuery] = []
+def running(queries: Sequence[StreamingQuery]) -> Iterator[Sequence[StreamingQuery]]:
+    """Stop `queries` when the block ends."""
     try:
-        for query in queries:
-            started.append(query)
-        yield started
+        yield queries
     finally:
-        for query in started:
+        for query in queries:
             query.stop()
 
 
+def is_running(query: StreamingQuery) -> bool:
+    """Whether `query` is still active. If it has failed, its error is raised."""
+    active = query.isActive
+    if failure := query.exception():
+        raise failure
+    return active
+
+
+def after_first_trigger(query: StreamingQuery) -> StreamingQuery:
+    """Wait for the trigger that every query fires as it starts, and return the query."""
+    while is_running(query) and query.lastProgress is None:
+        time.sleep(0.05)
+    return query
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all `queries` have ended. The first failure stops the others and is raised."""
     with running(queries) as active:
