@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -51,3 +52,18 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each of the three data folders in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def finished_jobs(request, spark, data_dir) -> dict:
+    """Runs the jobs of all selected tests side by side; on small data, each keeps one core busy."""
+    items = (item for item in request.session.items if "result" in item.fixturenames)
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in items)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {job: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for job in jobs}
+
+
+@pytest.fixture
+def result(finished_jobs, job):
+    """What the `job` that a test is parametrized with returns for `data_dir`."""
+    return finished_jobs[job].result()

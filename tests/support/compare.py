@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from viewmill.sources.inputs import INPUT_SCHEMAS, input_path
@@ -15,6 +16,11 @@ from viewmill.sources.inputs import INPUT_SCHEMAS, input_path
 Rows = DataFrame | pa.Table | Iterable[Sequence]
 
 
+def result_of(*jobs: Callable[..., DataFrame]) -> pytest.MarkDecorator:
+    """Gives a test the `result` of each of these jobs on each data folder."""
+    return pytest.mark.parametrize("job", jobs)
+
+
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB `sql` on the tables of a data folder."""
     with duckdb.connect() as database:

@@ -9,7 +9,7 @@ from random import Random
 from pyspark.sql.types import LongType
 
 from tests.support import datasets, plain
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, result_of, rows_of
 from viewmill.model import schema_of
 from viewmill.operators.graph import connected_components
 from viewmill.plans.behaviour import product_clusters, product_pagerank
@@ -29,7 +29,8 @@ def components(nodes, links) -> dict[int, frozenset]:
     return groups
 
 
-def test_pagerank_after_twenty_iterations(spark, data_dir):
+@result_of(product_pagerank)
+def test_pagerank_after_twenty_iterations(result, data_dir):
     products, moves = browsing(data_dir)
     leaving, reaching = Counter(a for _, a, _ in moves), Counter(b for _, _, b in moves)
     scores = {product: 1 / len(products) for product in products}
@@ -41,7 +42,7 @@ def test_pagerank_after_twenty_iterations(spark, data_dir):
         scores = {product: 0.15 / len(products) + 0.85 * received[product] for product in products}
 
     assert_same_rows(
-        product_pagerank(spark, data_dir),
+        result,
         [(product, reaching[product], leaving[product], scores[product]) for product in products],
     )
 
@@ -54,7 +55,8 @@ def test_pagerank_without_any_step_is_even(spark, tmp_path):
     assert_same_rows(ranks, [(number, 0, 0, 0.25) for number in range(4)])
 
 
-def test_clusters_follow_mutual_partners(spark, data_dir):
+@result_of(product_clusters)
+def test_clusters_follow_mutual_partners(result, data_dir):
     products, moves = browsing(data_dir)
     users = defaultdict(lambda: defaultdict(set))
     for user, a, b in moves:
@@ -67,7 +69,7 @@ def test_clusters_follow_mutual_partners(spark, data_dir):
     links = [(a, b) for a, chosen in partners.items() for b in chosen if a in partners[b]]
 
     assert_same_rows(
-        product_clusters(spark, data_dir),
+        result,
         [(node, min(group), len(group)) for node, group in components(products, links).items()],
     )
 

@@ -6,7 +6,7 @@ from collections import Counter
 from operator import itemgetter
 
 from tests.support import datasets, plain
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, result_of
 from tests.support.datasets import MINUTE
 from viewmill.model import ENVELOPE, EVENT, LOG_POSITION
 from viewmill.operators.messages import EVOLVED_EVENT
@@ -40,22 +40,29 @@ def read_by_own_schema(data_dir: str) -> list[dict]:
     return [row | verdict(row["kafka_value"]) for row in datasets.read(data_dir, "view_messages")]
 
 
-def test_bronze_gets_one_row_per_message(spark, data_dir):
+def failed_messages(data_dir: str) -> list[dict]:
+    return [row for row in read_by_own_schema(data_dir) if "reason" in row]
+
+
+@result_of(ingestion.bronze_ingest_stream)
+def test_bronze_gets_one_row_per_message(result, data_dir):
     expected = [tuple(row.values()) for row in decoded_log(data_dir)]
 
-    assert_same_rows(ingestion.bronze_ingest_stream(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_bronze_by_schema_keeps_the_events_of_every_registered_schema(spark, data_dir):
+@result_of(ingestion.bronze_ingest_by_schema_stream)
+def test_bronze_by_schema_keeps_the_events_of_every_registered_schema(result, data_dir):
     expected = [
         (*pick(row, ENVELOPE.names + EVENT.names), plain.parse_time(row.get("event_timestamp")))
         for row in read_by_own_schema(data_dir)
     ]
 
-    assert_same_rows(ingestion.bronze_ingest_by_schema_stream(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_misreads_compare_the_fixed_schema_with_the_writers(spark, data_dir):
+@result_of(monitoring.fixed_schema_misreads)
+def test_misreads_compare_the_fixed_schema_with_the_writers(result, data_dir):
     outcomes = {}
     for row in read_by_own_schema(data_dir):
         if "reason" not in row:
@@ -64,35 +71,46 @@ def test_misreads_compare_the_fixed_schema_with_the_writers(spark, data_dir):
             outcomes.setdefault(row["schema_id"], Counter())[outcome] += 1
     expected = [(key, tally.total(), tally[None], tally[False]) for key, tally in outcomes.items()]
 
-    assert_same_rows(monitoring.fixed_schema_misreads(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_replay_returns_what_decodes_and_reports_the_rest(spark, data_dir, caplog):
-    messages = read_by_own_schema(data_dir)
+@result_of(ingestion.replay_messages_by_schema)
+def test_replay_returns_what_decodes(result, data_dir):
     columns = [*LOG_POSITION, "schema_id", *EVOLVED_EVENT.names]
-    expected = [pick(row, columns) for row in messages if "reason" not in row]
+    expected = [pick(row, columns) for row in read_by_own_schema(data_dir) if "reason" not in row]
+
+    assert_same_rows(result, expected)
+
 
-    assert_same_rows(ingestion.replay_messages_by_schema(spark, data_dir), expected)
-    assert not messages or f"skipped {len(messages) - len(expected)} messages" in caplog.text
+def test_replay_reports_how_many_messages_it_skipped(spark, awkward_dir, caplog):
+    ingestion.replay_messages_by_schema(spark, awkward_dir)
 
+    assert f"skipped {len(failed_messages(awkward_dir))} messages" in caplog.text
 
-def test_dead_letters_keep_their_bytes_and_reason(spark, data_dir, tmp_path):
-    failed = [row for row in read_by_own_schema(data_dir) if "reason" in row]
-    sized = [
-        row | {"bytes": None if row["kafka_value"] is None else len(row["kafka_value"])}
-        for row in failed
+
+@result_of(ingestion.dead_letter_messages)
+def test_dead_letters_get_the_first_reason_that_applies(result, data_dir):
+    columns = [*ENVELOPE.names, "reason", "schema_id"]
+    expected = [
+        (*pick(row, columns), None if value is None else len(value))
+        for row in failed_messages(data_dir)
+        for value in [row["kafka_value"]]
     ]
 
-    report = ingestion.dead_letter_messages(spark, data_dir, str(tmp_path))
+    assert_same_rows(result, expected)
 
-    columns = [*ENVELOPE.names, "reason", "schema_id", "bytes"]
-    assert_same_rows(report, [pick(row, columns) for row in sized])
+
+def test_dead_letters_are_stored_with_their_bytes(spark, awkward_dir):
     kept = ["kafka_key", "kafka_value", "reason"]
+
+    report = ingestion.dead_letter_messages(spark, awkward_dir)
+
     stored = spark.read.parquet(*report.inputFiles()).select(kept)
-    assert_same_rows(stored, [pick(row, kept) for row in failed])
+    assert_same_rows(stored, [pick(row, kept) for row in failed_messages(awkward_dir)])
 
 
-def test_reading_resumes_behind_the_offsets_in_bronze(spark, data_dir):
+@result_of(ingestion.message_stream_from_offsets)
+def test_reading_resumes_behind_the_offsets_in_bronze(result, data_dir):
     stored = {}
     for row in sorted(datasets.read(data_dir, "bronze_views"), key=lambda row: row["kafka_offset"]):
         stored[row["topic"], row["kafka_partition"]] = row["kafka_offset"]
@@ -103,21 +121,30 @@ def test_reading_resumes_behind_the_offsets_in_bronze(spark, data_dir):
         if row["kafka_offset"] > stored.get((row["topic"], row["kafka_partition"]), -1)
     ]
 
-    assert_same_rows(ingestion.message_stream_from_offsets(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_backfill_adds_each_missing_position_once(spark, data_dir, tmp_path):
+@result_of(ingestion.bronze_backfill_merge)
+def test_backfill_adds_the_missing_positions(result, data_dir):
     bronze = datasets.read(data_dir, "bronze_views")
     known = {pick(row, LOG_POSITION) for row in bronze}
     missing = [row for row in decoded_log(data_dir) if pick(row, LOG_POSITION) not in known]
     expected = [(*row.values(), False) for row in bronze]
     expected += [(*row.values(), True) for row in missing]
 
-    for _ in range(2):
-        assert_same_rows(ingestion.bronze_backfill_merge(spark, data_dir, str(tmp_path)), expected)
+    assert_same_rows(result, expected)
+
+
+def test_a_second_backfill_adds_nothing(spark, awkward_dir, tmp_path):
+    first, second = (
+        ingestion.bronze_backfill_merge(spark, awkward_dir, str(tmp_path)) for _ in range(2)
+    )
+
+    assert set(second.inputFiles()) == set(first.inputFiles())
 
 
-def test_reconciliation_gives_every_message_one_fate(spark, data_dir):
+@result_of(monitoring.log_to_gold_reconciliation)
+def test_reconciliation_gives_every_message_one_fate(result, data_dir):
     rows = decoded_log(data_dir)
     newest = max((row["event_time"] for row in rows if row["event_time"]), default=None)
     fates = {}
@@ -136,16 +163,18 @@ def test_reconciliation_gives_every_message_one_fate(spark, data_dir):
         for key, tally in fates.items()
     ]
 
-    assert_same_rows(monitoring.log_to_gold_reconciliation(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_the_medallion_counts_the_log(spark, data_dir):
+@result_of(layers.medallion_end_to_end)
+def test_the_medallion_counts_the_log(result, data_dir):
     expected = plain.closed_gold_rows(decoded_log(data_dir))
 
-    assert_same_rows(layers.medallion_end_to_end(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_events_reach_the_serving_tables_unchanged(spark, data_dir):
+@result_of(serving.producer_to_serving_flow)
+def test_events_reach_the_serving_tables_unchanged(result, data_dir):
     events = [
         row | {"event_time": plain.parse_time(row["event_timestamp"])}
         for row in datasets.read(data_dir, "outgoing_views")
@@ -156,4 +185,4 @@ def test_events_reach_the_serving_tables_unchanged(spark, data_dir):
         for name, start, end, *rest in plain.closed_gold_rows(events)
     ]
 
-    assert_same_rows(serving.producer_to_serving_flow(spark, data_dir), expected)
+    assert_same_rows(result, expected)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def unpublished(spark, tmp_path):
     return AtomicTable(spark, f"{tmp_path}/unpublished", EVENT)
 
 
+def send(log: FileLog, event_id: str, **position) -> None:
+    value = plain.encode(event(event_id=event_id))
+    datasets.drop_file(Path(log.path), [datasets.message(value, **position)], MESSAGE)
+
+
 def assert_gapless(messages) -> None:
     offsets = defaultdict(list)
     for partition, offset in rows_of(messages.select("kafka_partition", "kafka_offset")):
@@ -81,11 +87,11 @@ def test_a_table_with_an_extra_column_is_refused_before_any_write(spark, tmp_pat
     assert not (tmp_path / "work").exists()
 
 
-def test_latest_means_the_end_of_the_log_at_the_first_start(spark, log, unpublished, tmp_path):
+def test_latest_means_the_end_of_the_log_at_the_first_start(spark, log, tmp_path):
     lake = Medallion(spark, str(tmp_path))
 
     for event_id in ("before the start", "while stopped", "while stopped again"):
-        publish_events(frame(spark, [event(event_id=event_id)], EVENT), log, unpublished)
+        send(log, event_id)
         messages = log.read_stream("latest", lake.bronze.checkpoint)
         await_all(lake.start_bronze(messages, AVAILABLE_NOW))
 
@@ -93,14 +99,12 @@ def test_latest_means_the_end_of_the_log_at_the_first_start(spark, log, unpublis
     assert_same_rows(ingested, [("while stopped",), ("while stopped again",)])
 
 
-def test_a_stream_without_checkpoint_can_go_on_behind_a_stored_table(
-    spark, log, unpublished, tmp_path
-):
+def test_a_stream_without_checkpoint_can_go_on_behind_a_stored_table(spark, log, tmp_path):
     old, new = Medallion(spark, f"{tmp_path}/old"), Medallion(spark, f"{tmp_path}/new")
-    publish_events(frame(spark, [event(event_id="a", user_id=1)], EVENT), log, unpublished)
+    send(log, "a")
     await_all(old.start_bronze(log.read_stream(), AVAILABLE_NOW))
-    later = [event(event_id="b", user_id=1), event(event_id="c", user_id=2)]
-    publish_events(frame(spark, later, EVENT), log, unpublished)
+    send(log, "b")
+    send(log, "c", kafka_partition=1, kafka_offset=0)
 
     for _ in range(2):
         pending = stream_after(log, last_offsets(old.bronze.table.read()), new.bronze.checkpoint)

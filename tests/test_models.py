@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tests.support import datasets, plain
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, result_of, rows_of
 from tests.support.datasets import MINUTE, NOON, view
 from viewmill.plans import models
 
@@ -43,13 +43,14 @@ def area_under_roc(scores, outcomes) -> float:
     return float(np.mean((margins > 0) + 0.5 * (margins == 0)))
 
 
-def test_recommendations_are_complete_unseen_and_beat_bestsellers(spark, data_dir, sample_dir):
+@result_of(models.product_recommendations)
+def test_recommendations_are_complete_unseen_and_beat_bestsellers(result, data_dir, sample_dir):
     history = History(data_dir)
     seen, later = products_by_user(history.past), products_by_user(history.future)
     viewers = Counter(product for products in seen.values() for product in products)
 
     lists = defaultdict(list)
-    for user, *entry in sorted(rows_of(models.product_recommendations(spark, data_dir))):
+    for user, *entry in sorted(rows_of(result)):
         lists[user].append(entry)
 
     assert lists.keys() == {user for user in seen if len(seen[user]) < len(viewers)}
@@ -69,18 +70,19 @@ def test_recommendations_are_complete_unseen_and_beat_bestsellers(spark, data_di
         assert baseline >= 100 and hits >= 1.5 * baseline
 
 
-def test_segments_are_tight_and_their_distances_exact(spark, data_dir, sample_dir):
+@result_of(models.user_segments)
+def test_segments_are_tight_and_their_distances_exact(result, data_dir, sample_dir):
     tallies = defaultdict(Counter)
     for row in datasets.read(data_dir, "bronze_views"):
         if None not in (row["user_id"], row["product_id"], row["category"]):
             tallies[row["user_id"]][row["category"]] += 1
 
-    result = sorted(rows_of(models.user_segments(spark, data_dir)))
+    rows = sorted(rows_of(result))
 
-    assert [row[:2] for row in result] == sorted((user, n.total()) for user, n in tallies.items())
-    if not result:
+    assert [row[:2] for row in rows] == sorted((user, n.total()) for user, n in tallies.items())
+    if not rows:
         return
-    users, totals, segments, distances = map(np.array, zip(*result, strict=True))
+    users, totals, segments, distances = map(np.array, zip(*rows, strict=True))
     categories = sorted(set().union(*tallies.values()))
     mixes = np.array([[tallies[user][name] for name in categories] for user in users])
     mixes = mixes / totals[:, None]
@@ -95,7 +97,8 @@ def test_segments_are_tight_and_their_distances_exact(spark, data_dir, sample_di
         assert np.mean(to_means.argmin(axis=1) == own) >= 0.95
 
 
-def test_forecast_covers_the_day_and_beats_the_plain_mean(spark, data_dir, sample_dir):
+@result_of(models.category_traffic_forecast)
+def test_forecast_covers_the_day_and_beats_the_plain_mean(result, data_dir, sample_dir):
     history = History(data_dir)
     hourly = Counter(
         (row["category"], (row["event_time"] - history.cut) // HOUR)
@@ -110,27 +113,28 @@ def test_forecast_covers_the_day_and_beats_the_plain_mean(spark, data_dir, sampl
         if views
     ]
 
-    result = rows_of(models.category_traffic_forecast(spark, data_dir))
+    rows = rows_of(result)
 
-    assert_same_rows([row[:-1] for row in result], expected)
-    assert all(math.isfinite(row[-1]) and row[-1] >= 0 for row in result)
+    assert_same_rows([row[:-1] for row in rows], expected)
+    assert all(math.isfinite(row[-1]) and row[-1] >= 0 for row in rows)
     if data_dir == sample_dir:
-        actual, baseline, forecast = np.array([row[2:] for row in result]).T
+        actual, baseline, forecast = np.array([row[2:] for row in rows]).T
         assert np.abs(forecast - actual).mean() <= 0.9 * np.abs(baseline - actual).mean()
 
 
-def test_return_probabilities_rank_well_and_are_calibrated(spark, data_dir, sample_dir):
+@result_of(models.return_visit_prediction)
+def test_return_probabilities_rank_well_and_are_calibrated(result, data_dir, sample_dir):
     history = History(data_dir)
     views = Counter(row["user_id"] for row in history.past)
     back = {row["user_id"] for row in history.future if row["event_time"] < history.cut + DAY}
 
-    result = rows_of(models.return_visit_prediction(spark, data_dir))
+    rows = rows_of(result)
 
     expected = [(user, count, user in back) for user, count in views.items()]
-    assert_same_rows([row[:-1] for row in result], expected)
-    assert all(0 <= row[-1] <= 1 for row in result)
+    assert_same_rows([row[:-1] for row in rows], expected)
+    assert all(0 <= row[-1] <= 1 for row in rows)
     if data_dir == sample_dir:
-        _, past_views, came_back, probability = zip(*result, strict=True)
+        _, past_views, came_back, probability = zip(*rows, strict=True)
         baseline = area_under_roc(past_views, came_back)
         assert area_under_roc(probability, came_back) >= baseline - 0.02
         assert abs(np.mean(probability) - np.mean(came_back)) <= 0.15
@@ -163,13 +167,12 @@ def test_returns_are_predicted_even_without_a_day_to_train_on(spark, tmp_path):
     assert 0 < once[3] < twice[3] < 1
 
 
-def test_every_user_gets_a_finite_deviation_score(spark, data_dir):
+@result_of(models.unusual_user_scores)
+def test_every_user_gets_a_finite_deviation_score(result, data_dir):
     views = Counter(row["user_id"] for row in plain.user_views(History(data_dir).bronze))
 
-    scores = models.unusual_user_scores(spark, data_dir)
-
-    assert_same_rows(scores.select("user_id", "event_count"), views.items())
-    assert all(math.isfinite(score) and score >= 0 for (score,) in rows_of(scores.select("score")))
+    assert_same_rows(result.select(["user_id", "event_count"]), views.items())
+    assert all(math.isfinite(score) and score >= 0 for score in result["score"].to_pylist())
 
 
 def test_bots_below_the_fixed_crawler_thresholds_get_the_highest_scores(spark, tmp_path):

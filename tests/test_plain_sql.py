@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-import pytest
-
-from tests.support.compare import assert_same_rows, query
+from tests.support.compare import assert_same_rows, query, result_of
 from viewmill import plans
 from viewmill.catalogue import all_jobs
 
@@ -15,11 +13,10 @@ STATED_IN_SQL = sorted(
 )
 
 
-@pytest.mark.parametrize("job", STATED_IN_SQL)
-def test_job_matches_its_sql(spark, data_dir, job):
-    actual = all_jobs()[job](spark, data_dir).toArrow()
-    expected = query(data_dir, plans.plain_sql(job))
+@result_of(*map(all_jobs().get, STATED_IN_SQL))
+def test_job_matches_its_sql(job, result, data_dir):
+    expected = query(data_dir, plans.plain_sql(job.__name__))
 
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual, expected)
+    assert result.schema.names == expected.schema.names
+    assert result.schema.types == expected.schema.types
+    assert_same_rows(result, expected)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(
     app_name: str = "viewmill", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,24 +44,27 @@ def runs_locally(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then restore the caller's."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
+def session_settings(
+    spark: SparkSession, settings: Mapping[str, str], unless_set: bool = False
+) -> Iterator[None]:
+    """Apply SQL settings for a short block, then restore the caller's.
 
-def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
-    """Those of `settings` on which the caller's session has no opinion."""
-    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    With `unless_set`, the caller's own choices win. Blocks in different threads take turns, so
+    streams that start at the same moment do not pick up each other's settings.
+    """
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                if before[key] is None or not unless_set:
+                    spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def side_by_side(

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from viewmill.files import Location
-from viewmill.session import runs_locally, session_settings, unless_set
+from viewmill.session import runs_locally, session_settings
 from viewmill.sources.atomic import Load
 from viewmill.sources.tables import Table
 
@@ -133,7 +133,7 @@ def _start(
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
     wishes = {**_single_machine_settings(spark, checkpoint), **(settings or {})}
     # A query copies the session's settings as it starts, so they need not stay.
-    with session_settings(spark, unless_set(spark, wishes)):
+    with session_settings(spark, wishes, unless_set=True):
         return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
 
 
