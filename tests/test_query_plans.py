@@ -11,10 +11,11 @@ from viewmill.catalogue import all_jobs
 from viewmill.layouts import load_layout, registered_layouts
 from viewmill.operators.encoding import encode_events
 from viewmill.operators.gold import new_windows
+from viewmill.operators.journeys import steps
 from viewmill.operators.messages import bronze_events, replay_messages
 from viewmill.operators.silver import timed_views
 from viewmill.session import session_settings
-from viewmill.sources.inputs import read_input
+from viewmill.sources.inputs import read_input, read_user_views
 
 # HotSpot does not compile methods that are larger than this.
 JIT_METHOD_BYTES = 8_000
@@ -27,13 +28,11 @@ SINGLE_SCAN_REPORTS = [
     "category_day_over_day",
     "category_day_totals",
     "category_distribution",
-    "category_transitions",
     "crawler_suspects",
     "event_time_series",
     "minute_series_filled",
     "partition_counts",
     "partition_hot_users",
-    "products_viewed_together",
     "retention_cohorts",
     "top_categories_per_hour",
     "traffic_outages",
@@ -64,6 +63,13 @@ def test_reports_scan_once_and_stay_in_the_jvm(spark, sample_dir, explain, job):
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
+def test_the_steps_of_ordinary_users_take_one_shuffle(spark, sample_dir, explain):
+    plan = explain(steps(read_user_views(spark, sample_dir), "product_id", reach=3), "simple")
+
+    assert plan.count("Exchange") == plan.count("ReadSchema") == 1
+    assert not re.search("Join|Python", plan)
+
+
 def test_view_filters_and_column_choice_reach_the_scan(spark, sample_dir, explain):
     plan = explain(all_jobs()["event_time_series"](spark, sample_dir))
 

@@ -58,11 +58,11 @@ def test_trailing_sum_with_any_block_size(rows, readings, span, block_size):
 
 
 @pytest.mark.parametrize("reach", [1, 3])
-@pytest.mark.parametrize("slice_seconds", [1, 900, 10**6])
-def test_steps_with_any_time_slice(spark, awkward_dir, reach, slice_seconds):
-    views = read_user_views(spark, awkward_dir)
+@pytest.mark.parametrize(("hot_views", "seconds"), [(0, 1), (0, 900), (100, 10), (100, 10**6)])
+def test_steps_with_any_hot_users_and_time_slice(spark, awkward_dir, reach, hot_views, seconds):
+    views, time_slice = read_user_views(spark, awkward_dir), timedelta(seconds=seconds)
 
-    found = steps(views, "product_id", reach, time_slice=timedelta(seconds=slice_seconds))
+    found = steps(views, "product_id", reach, hot_user_views=hot_views, time_slice=time_slice)
 
     assert_same_rows(found, plain.product_steps(datasets.read(awkward_dir, "bronze_views"), reach))
 

@@ -7,13 +7,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from viewmill.functions.utc import MINUTE, floor_time, micros, micros_between
+from viewmill.functions.utc import SECOND, floor_time, micros, micros_between
 from viewmill.operators.audience import SESSION_GAP
+from viewmill.operators.joins import largest_keys
 from viewmill.operators.ordering import top_per_group
-from viewmill.operators.shaping import both_ways, unordered_pair
+from viewmill.operators.shaping import both_ways, stack, unordered_pair
 from viewmill.operators.silver import having
 
-TIME_SLICE = 15 * MINUTE
+# Users with more views than this are ordered slice by slice.
+HOT_USER_VIEWS = 20_000
+TIME_SLICE = 10 * SECOND
 
 
 def steps(
@@ -21,6 +24,7 @@ def steps(
     label: str,
     reach: int = 1,
     max_gap: timedelta = SESSION_GAP,
+    hot_user_views: int = HOT_USER_VIEWS,
     time_slice: timedelta = TIME_SLICE,
 ) -> DataFrame:
     """The `label` of two views, as `source` and `target`, wherever one closely follows the other.
@@ -28,31 +32,39 @@ def steps(
     A user's distinct views are ordered by time, product and `label`. Each is paired with up to
     `reach` views before it that lie within `max_gap`, so the output is linear in the input.
 
-    No task orders a user's whole history. Steps inside a `time_slice` are found there. A step that
-    crosses slices can only involve the first or last `reach` views of each, so those few are
-    ordered per user in a second pass. The result does not depend on `time_slice`.
+    Ordinary users take one shuffle. A hot user's history is cut into time slices, and the steps
+    inside a slice are found there. A step that crosses slices can only involve the first or last
+    `reach` views of each, so those few are ordered per user in a second pass. The result depends
+    neither on `hot_user_views` nor on `time_slice`.
     """
     order = list(dict.fromkeys(["event_time", "product_id", label]))
-    entries = having(views, "user_id", *order).select("user_id", *order).distinct()
-    sliced = entries.withColumn("slice_start", floor_time("event_time", time_slice))
-    in_slice = Window.partitionBy("user_id", "slice_start").orderBy(order)
+    slice_start = floor_time("event_time", time_slice)
     in_history = Window.partitionBy("user_id").orderBy(order)
+    in_slice = Window.partitionBy("user_id", slice_start).orderBy(order)
 
-    def sources(window: WindowSpec, crossing_only: bool) -> Column:
-        found = []
+    def look_back(rows: DataFrame, window: WindowSpec, before: Column | None = None) -> DataFrame:
+        sources = []
         for distance in range(1, reach + 1):
             then = F.lag("event_time", distance).over(window)
             is_step = micros_between(then, "event_time") <= micros(max_gap)
-            if crossing_only:
-                is_step &= then < F.col("slice_start")
-            found.append(F.when(is_step, F.lag(label, distance).over(window)))
-        return F.array(*found)
-
+            if before is not None:
+                is_step &= then < before
+            sources.append(F.when(is_step, F.lag(label, distance).over(window)))
+        return rows.select("user_id", F.array(sources).alias("sources"), label)
+
+    entries = having(views, "user_id", *order).select("user_id", *order)
+    hot_users = largest_keys(entries.groupBy("user_id").count(), hot_user_views)
+    is_hot = F.col("user_id").isin(list(hot_users))
+    ordinary = entries.where(~is_hot).repartition("user_id").distinct()
+    hot = entries.where(is_hot).distinct()
     behind, ahead = (look("event_time", reach).over(in_slice) for look in (F.lag, F.lead))
-    rims = sliced.withColumn("at_rim", behind.isNull() | ahead.isNull()).where("at_rim")
-    inside = sliced.withColumn("sources", sources(in_slice, crossing_only=False))
-    across = rims.drop("at_rim").withColumn("sources", sources(in_history, crossing_only=True))
-    found = inside.unionByName(across).select(
+    rims = hot.withColumn("at_rim", behind.isNull() | ahead.isNull()).where("at_rim")
+    passes = (
+        look_back(ordinary, in_history),
+        look_back(hot, in_slice),
+        look_back(rims, in_history, before=slice_start),
+    )
+    found = stack(passes).select(
         "user_id", F.explode("sources").alias("source"), F.col(label).alias("target")
     )
     return having(found, "source")

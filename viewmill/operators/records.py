@@ -39,7 +39,7 @@ def check_fields(records: DataFrame, required: Sequence[str] = tuple(EVENT.names
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Add the typed event fields of each record, and the `reason` for which it is unfit, if any.
+    """The typed event fields of each record; for an unfit one, also a `reason` and its text.
 
     Reasons are `malformed`, `wrong_fields` and `wrong_types`. The last covers nulls, quoted or
     fractional ids and numbers beyond 64 bits.
@@ -49,9 +49,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     typed = {field.name: json_text.typed_member(F.col("_members"), field) for field in EVENT}
     mistyped = reduce(or_, (F.col(name).isNull() for name in EVENT.names))
     reason = F.when(~well_named, F.col("status")).when(mistyped, "wrong_types")
+    unfit_text = F.when(reason.isNotNull(), F.col("record_json"))
     return (
         check_fields(records)
         .select("*", computed_once(_members=members))
         .select("*", computed_once(**typed))
-        .select(*records.columns, *EVENT.names, reason.alias("reason"))
+        .select("record_id", *EVENT.names, reason.alias("reason"), unfit_text.alias("record_json"))
     )

@@ -23,7 +23,6 @@ DELAY_QUANTILES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
 HEAVY_HITTER_COUNTERS = 10_000
 
 _MERGE_LANES = 256
-_TILES_PER_SIDE = 4
 
 
 def hourly_viewers(views: DataFrame) -> DataFrame:
@@ -94,7 +93,7 @@ def heavy_products(views: DataFrame, min_share: float = 0.002) -> DataFrame:
     )
 
 
-def audience_overlap(views: DataFrame) -> DataFrame:
+def audience_overlap(views: DataFrame, tiles_per_side: int = 4) -> DataFrame:
     """For every two categories, the estimated share of their viewers that they have in common.
 
     Only one theta sketch per category is compared, never users or views. The comparisons form a
@@ -110,8 +109,8 @@ def audience_overlap(views: DataFrame) -> DataFrame:
         return audiences.select(
             F.col("category").alias(f"category_{own}"),
             F.col("audience").alias(f"audience_{own}"),
-            F.pmod(F.hash("category"), F.lit(_TILES_PER_SIDE)).alias(f"tile_{own}"),
-            F.explode(F.lit(list(range(_TILES_PER_SIDE)))).alias(f"tile_{other}"),
+            F.pmod(F.hash("category"), F.lit(tiles_per_side)).alias(f"tile_{own}"),
+            F.explode(F.lit(list(range(tiles_per_side)))).alias(f"tile_{other}"),
         )
 
     either = F.theta_union("audience_a", "audience_b", THETA_LG_ENTRIES)

@@ -70,7 +70,7 @@ def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def timed_trigger_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log as a live feed under the timed triggers, and report each layer's lag.
 
-    This waits for real triggers, so it takes up to about forty seconds on any amount of data.
+    On top of its work, this waits up to half a minute for the triggers to fire.
     """
     return measure_freshness(_messages(spark, data_dir), scratch_folder(spark).uri)
 

@@ -88,10 +88,11 @@ class AtomicTable:
     def append(self, rows: DataFrame, load: Load | None = None) -> int:
         """Add `rows` and return their number. Without rows, nothing is committed."""
         head = self._head()
-        # Written even on a retry: a stateful stream saves its state only if its batch is read.
+        if head.includes(load):
+            return 0
         draft = self._write(rows)
         added = self._folders_in(draft)
-        count = 0 if head.includes(load) else self._read(added).count()
+        count = self._read(added).count()
         if not count:
             draft.remove()
             return 0

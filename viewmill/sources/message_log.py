@@ -134,7 +134,7 @@ def stream_after(log: MessageLog, offsets: DataFrame, checkpoint: str) -> DataFr
 
 
 def _with_offsets(staged: DataFrame, log_ends: DataFrame) -> DataFrame:
-    """Number each log partition's messages on from its end, without shuffling them.
+    """Number each log partition's messages on from its end, without gathering them in a task.
 
     A staged file holds one unbroken run of rows per log partition. Only the lengths of those runs
     are summed up; a message's offset then follows from its row number in the file.

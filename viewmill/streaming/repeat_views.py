@@ -64,16 +64,19 @@ class RepeatViews:
         )
         if (horizon := _newest(remembered)) is not None:
             arrived = arrived.where(at >= horizon - self._delay)
-        with cached(self._judge(arrived.unionByName(remembered))) as judged:
-            if (horizon := _newest(judged)) is None:
-                return
-            fresh = judged.where(F.col("is_repeat") & ~F.col("signalled"))
-            self.signals.append(fresh.withColumn("event_time", F.timestamp_micros(at)), load)
-            matchable = judged.where(at >= horizon - self._delay - self._within)
-            still_signalled = F.col("signalled") | F.col("is_repeat")
-            self.memory.replace(matchable.withColumn("signalled", still_signalled), load)
-
-    def _judge(self, views: DataFrame) -> DataFrame:
+        known = arrived.unionByName(remembered)
+        if (horizon := _newest(known)) is None:
+            return
+
+        fresh = F.col("is_repeat") & ~F.col("signalled")
+        matchable = at >= horizon - self._delay - self._within
+        with cached(self._mark_repeats(known).where(fresh | matchable)) as marked:
+            signals = marked.where(fresh).withColumn("event_time", F.timestamp_micros(at))
+            self.signals.append(signals, load)
+            memory = marked.where(matchable).withColumn("signalled", F.col("signalled") | fresh)
+            self.memory.replace(memory, load)
+
+    def _mark_repeats(self, views: DataFrame) -> DataFrame:
         instants = views.groupBy(*_PAIR.names, "at").agg(F.max("signalled").alias("signalled"))
         counted = with_trailing_sum(
             instants,
