@@ -11,8 +11,9 @@ from pyspark.sql.types import LongType
 from tests.support import datasets, plain
 from tests.support.compare import assert_same_rows, result_of, rows_of
 from viewmill.model import schema_of
-from viewmill.operators.graph import connected_components
+from viewmill.operators import graph
 from viewmill.plans.behaviour import product_clusters, product_pagerank
+from viewmill.sources.inputs import read_user_views
 
 
 def browsing(data_dir: str) -> tuple[set[int], list[tuple[int, int, int]]]:
@@ -29,22 +30,28 @@ def components(nodes, links) -> dict[int, frozenset]:
     return groups
 
 
-@result_of(product_pagerank)
-def test_pagerank_after_twenty_iterations(result, data_dir):
+def pagerank(data_dir: str, iterations: int) -> list[tuple]:
     products, moves = browsing(data_dir)
     leaving, reaching = Counter(a for _, a, _ in moves), Counter(b for _, _, b in moves)
     scores = {product: 1 / len(products) for product in products}
-    for _ in range(20):
+    for _ in range(iterations):
         stranded = sum(score for product, score in scores.items() if not leaving[product])
         received = {product: stranded / len(products) for product in products}
         for _, a, b in moves:
             received[b] += scores[a] / leaving[a]
         scores = {product: 0.15 / len(products) + 0.85 * received[product] for product in products}
+    return [(product, reaching[product], leaving[product], scores[product]) for product in products]
 
-    assert_same_rows(
-        result,
-        [(product, reaching[product], leaving[product], scores[product]) for product in products],
-    )
+
+@result_of(product_pagerank)
+def test_pagerank_after_twenty_iterations(result, data_dir):
+    assert_same_rows(result, pagerank(data_dir, iterations=20))
+
+
+def test_pagerank_is_the_same_when_hubs_are_split(spark, awkward_dir):
+    ranks = graph.product_pagerank(read_user_views(spark, awkward_dir), iterations=3, hub_links=4)
+
+    assert_same_rows(ranks, pagerank(awkward_dir, iterations=3))
 
 
 def test_pagerank_without_any_step_is_even(spark, tmp_path):
@@ -82,7 +89,7 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     schema = schema_of(low=LongType(), high=LongType())
 
     found = defaultdict(list)
-    for node, root in rows_of(connected_components(datasets.frame(spark, edges, schema))):
+    for node, root in rows_of(graph.connected_components(datasets.frame(spark, edges, schema))):
         found[root].append(node)
 
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, [hub, *spokes], ring]))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from itertools import product
+from operator import mul
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.aggregates import leading_count, sum_where
 from viewmill.functions.utc import MINUTE, hour_of_day, period_number
+from viewmill.operators.shaping import computed_once
 from viewmill.workspace import materialize
 
 SIGNALS = (
@@ -35,20 +37,8 @@ def score_users(views: DataFrame) -> DataFrame:
     found unusual, so that bots do not pull it towards themselves.
     """
     users = materialize(browsing_signals(views))
-    if users.isEmpty():
-        terms = [F.lit(0.0) for _ in SIGNALS]
-    else:
-        ordinary = users.where(sum(_distance_terms(users)) <= _UNUSUAL_SQUARED_SCORE)
-        terms = _distance_terms(ordinary)
-    named = [
-        F.struct(term.alias("term"), F.lit(signal).alias("signal"))
-        for term, signal in zip(terms, SIGNALS, strict=True)
-    ]
-    return users.select(
-        "*",
-        F.sqrt(F.greatest(sum(terms), F.lit(0.0))).alias("score"),
-        F.greatest(*named)["signal"].alias("leading_signal"),
-    ).withColumn("is_unusual", F.pow("score", 2) > _UNUSUAL_SQUARED_SCORE)
+    ordinary = _scored(users, normal=users).where(~F.col("is_unusual"))
+    return _scored(users, normal=ordinary)
 
 
 def browsing_signals(views: DataFrame) -> DataFrame:
@@ -71,16 +61,37 @@ def browsing_signals(views: DataFrame) -> DataFrame:
     )
 
 
-def _distance_terms(normal_users: DataFrame) -> list[Column]:
-    """Fit mean and covariance, and return each signal's part in the squared distance from them."""
-    logs = [f"log1p({signal})" for signal in SIGNALS]
-    means = ", ".join(f"avg({value})" for value in logs)
-    covariances = ", ".join(f"covar_pop({a}, {b})" for a, b in product(logs, logs))
-    centre, spread = normal_users.selectExpr(f"array({means})", f"array({covariances})").first()
+def _scored(users: DataFrame, normal: DataFrame) -> DataFrame:
+    centre, precision = _fit(normal)
+    offsets = {
+        f"{signal}_offset": F.log1p(signal) - mean
+        for signal, mean in zip(SIGNALS, centre.tolist(), strict=True)
+    }
+    # Each signal's part in the squared distance.
+    parts = {
+        f"{signal}_part": F.col(offset) * sum(map(mul, map(F.col, offsets), weights))
+        for signal, offset, weights in zip(SIGNALS, offsets, precision.tolist(), strict=True)
+    }
+    squared = F.greatest(sum(map(F.col, parts)), F.lit(0.0))
+    largest = F.array_position(F.array(*parts), F.greatest(*parts)).cast("int")
+    return (
+        users.select("*", computed_once(**offsets))
+        .withColumns(parts)
+        .select(
+            *users.columns,
+            F.sqrt(squared).alias("score"),
+            F.element_at(F.lit(list(SIGNALS)), largest).alias("leading_signal"),
+            (squared > _UNUSUAL_SQUARED_SCORE).alias("is_unusual"),
+        )
+    )
+
+
+def _fit(users: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of the signals' logarithms, and the inverse of their covariance."""
+    logs = users.selectExpr(*(f"log1p({signal}) AS {signal}" for signal in SIGNALS))
+    moments = [*SIGNALS, *(f"{one} * {other}" for one, other in product(SIGNALS, SIGNALS))]
+    means = np.array(logs.selectExpr(*(f"coalesce(avg({each}), 0)" for each in moments)).first())
     size = len(SIGNALS)
-    precision = np.linalg.inv(np.reshape(spread, (size, size)) + _VARIANCE_FLOOR * np.eye(size))
-    offsets = [F.expr(value) - mean for value, mean in zip(logs, centre, strict=True)]
-    return [
-        offset * sum(weight * other for weight, other in zip(weights, offsets, strict=True))
-        for offset, weights in zip(offsets, precision.tolist(), strict=True)
-    ]
+    centre = means[:size]
+    covariance = means[size:].reshape(size, size) - np.outer(centre, centre)
+    return centre, np.linalg.inv(covariance + _VARIANCE_FLOOR * np.eye(size))

@@ -12,7 +12,7 @@ from viewmill.operators.silver import having
 from viewmill.workspace import materialize
 
 
-def segment_users(views: DataFrame, segments: int = 8, axes: int = 128, seed: int = 1) -> DataFrame:
+def segment_users(views: DataFrame, segments: int = 8, axes: int = 32, seed: int = 1) -> DataFrame:
     """Each user's `segment` and squared `distance` from its mean mix.
 
     A mix is the share of each category in a user's views. The clustering looks at the `axes`

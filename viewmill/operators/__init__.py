@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them changes a stored table."""
+"""Transformations from DataFrames to DataFrames.
+
+None of them changes a stored table. Most only build a plan. Those that iterate, look for hot keys
+or use an intermediate result twice run Spark jobs as they are called.
+"""

@@ -9,23 +9,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.operators.joins import HotKeys, join_salted
+from viewmill.operators.joins import ROWS_PER_SALT, HotKeys, join_salted
 from viewmill.operators.journeys import closest_products, product_steps
 from viewmill.operators.shaping import both_ways, fan_out, stack, unordered_pair
 from viewmill.workspace import cached, checkpoint, materialize
 
 
-def product_pagerank(views: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def product_pagerank(
+    views: DataFrame, iterations: int = 20, damping: float = 0.85, hub_links: int = ROWS_PER_SALT
+) -> DataFrame:
     """Each product's steps in and out, and its PageRank weighted by steps. Scores add up to 1.
 
     A score is what the product receives along steps plus an even share of all the rest, which is
-    the undamped part and what dead ends hold. The links are partitioned once, with hubs split by
-    salts, so an iteration moves only scores.
+    the undamped part and what dead ends hold. The links are partitioned once, so an iteration
+    moves only scores. A product with more than `hub_links` links is split by salts.
     """
     edges = materialize(product_steps(views).groupBy("source", "target").count())
     products = materialize(_step_counts(views, edges))
     size = max(products.count(), 1)
-    hot = HotKeys(edges, "source")
+    hot = HotKeys(edges, "source", hub_links)
     senders = products.select(F.col("product_id").alias("source"), "out_steps")
     # An empty link to itself keeps a product in the scores even if nothing leads to it.
     loops = senders.select("source", F.col("source").alias("target"), F.lit(0).alias("count"))

@@ -54,25 +54,27 @@ def largest_keys(counts: DataFrame, above: int) -> dict[object, int]:
 class HotKeys:
     """Salts for joining stored `rows` on `key` to a table that is too large to copy as a whole.
 
-    Each of the largest keys gets one salt per `rows_per_salt` rows. All others keep a single salt,
-    and none of those can hold more than 1 / `MAX_HOT_KEYS` of the rows or `rows_per_salt` rows.
+    Each of the largest keys gets one salt per `rows_per_salt` rows. Any other key has a single
+    salt, as it holds at most `rows_per_salt` rows or 1 / `MAX_HOT_KEYS` of all. Without hot keys,
+    both sides stay as they are.
     """
 
     def __init__(self, rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> None:
-        self.join_keys = [key, "salt"]
-        self._salts = F.lit(1)
+        self.join_keys = [key]
+        self._salts: Column | None = None
         if hot := largest_keys(rows.groupBy(key).count(), rows_per_salt):
             keys, salts = list(hot), [ceil(count / rows_per_salt) for count in hot.values()]
             salts_of_key = F.map_from_arrays(F.lit(keys), F.lit(salts))[F.col(key)]
             self._salts = F.when(F.col(key).isin(keys), salts_of_key).otherwise(1)
+            self.join_keys.append("salt")
 
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
         """Give each row of the large side one of its key's salts, chosen `by` another column."""
-        return rows.withColumn("salt", _one_salt(by, self._salts))
+        return rows if self._salts is None else rows.withColumn("salt", _one_salt(by, self._salts))
 
     def copy(self, other: DataFrame) -> DataFrame:
         """Repeat each row of the other side for all of its key's salts."""
-        return other.withColumn("salt", _each_salt(self._salts))
+        return other if self._salts is None else other.withColumn("salt", _each_salt(self._salts))
 
 
 def join_salted(rows: DataFrame, other: DataFrame, key: str, spread_by: str) -> DataFrame:
