@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -39,15 +40,15 @@ ORDERLESS_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("job", WATERMARKED_JOBS + ORDERLESS_JOBS)
-def test_restarts_and_repeated_batches_do_not_change_the_result(spark, awkward_dir, tmp_path, job):
-    rows = datasets.read(awkward_dir, "bronze_views")
+def run_with_interruptions(spark, job, source_dir: str, folder: Path) -> list[tuple]:
+    """Run `job` on part of bronze, then on the rest, and then once more as if that had crashed."""
+    rows = datasets.read(source_dir, "bronze_views")
     Random(1).shuffle(rows)
     if job in WATERMARKED_JOBS:
         rows.sort(key=lambda row: row["event_time"] or NOON)
-    data, work = tmp_path / "data", tmp_path / "work"
+    data, work = folder / "data", folder / "work"
     for name in ("served_minute_counts", "served_category_counts"):
-        drop_file(data / f"{name}.parquet", datasets.read(awkward_dir, name), INPUT_SCHEMAS[name])
+        drop_file(data / f"{name}.parquet", datasets.read(source_dir, name), INPUT_SCHEMAS[name])
 
     drop_file(data / "bronze_views.parquet", rows[:500])
     job(spark, str(data), str(work))
@@ -56,11 +57,25 @@ def test_restarts_and_repeated_batches_do_not_change_the_result(spark, awkward_d
     drop_file(data / "bronze_views.parquet", rows[500:])
     job(spark, str(data), str(work))
     forget_commits_after(str(checkpoint), last_of_first_run)
-    result = job(spark, str(data), str(work))
+    return rows_of(job(spark, str(data), str(work)))
+
+
+@pytest.fixture(scope="module")
+def interrupted_runs(spark, awkward_dir, tmp_path_factory) -> dict:
+    folders = {job: tmp_path_factory.mktemp("runs") for job in WATERMARKED_JOBS + ORDERLESS_JOBS}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            job: pool.submit(run_with_interruptions, spark, job, awkward_dir, folder)
+            for job, folder in folders.items()
+        }
 
+
+@pytest.mark.parametrize("job", WATERMARKED_JOBS + ORDERLESS_JOBS)
+def test_restarts_and_repeated_batches_do_not_change_the_result(interrupted_runs, awkward_dir, job):
     expected = query(awkward_dir, plain_sql(job.__name__))
+
     assert expected.num_rows > 0
-    assert_same_rows(result, expected)
+    assert_same_rows(interrupted_runs[job].result(), expected)
 
 
 def run_once(spark, folder: Path, transform, views: list[dict]):

@@ -106,15 +106,18 @@ def test_running_streams_pick_up_new_messages(log, lake):
     assert counts(lake.gold[CATEGORY_METRICS].table.read()) == {"12:00": 1}
 
 
-def test_one_failing_stream_stops_them_all(spark, log, tmp_path):
-    # A deliberately truncated message.
-    drop_file(Path(log.path), [message(plain.encode(event())[:-1])], MESSAGE)
+def test_one_failing_stream_stops_them_all_and_fails_again_at_a_restart(spark, log, tmp_path):
     lake = Medallion(spark, f"{tmp_path}/lake", strict=True)
+    queries = lake.start(log.read_stream(), BACK_TO_BACK)
+    # A deliberately truncated message, made up for the test.
+    drop_file(Path(log.path), [message(plain.encode(event())[:-1])], MESSAGE)
 
+    with pytest.raises(StreamingQueryException, match="unreadable message"):
+        await_all(*queries)
     with pytest.raises(StreamingQueryException, match="unreadable message"):
         lake.run(log.read_stream())
 
-    assert spark.streams.active == []
+    assert len(queries) == 4 and spark.streams.active == []
     assert lake.bronze.table.read().isEmpty()
 
 
@@ -157,8 +160,10 @@ def test_freshness_is_measured_on_the_timed_triggers(spark, sample_dir):
         assert never_late.count(name) <= report[f"gold_{name}"].final_row_count <= gold.count(name)
     assert all(row.batches >= 2 for row in report.values())
     assert all(0 < row.row_count <= row.final_row_count for row in report.values())
-    assert report["bronze"].lag_seconds <= report["silver"].lag_seconds
-    assert report["silver"].lag_seconds + 60 <= report["gold_category_metrics"].lag_seconds
+    assert 0 <= report["bronze"].lag_seconds <= report["silver"].lag_seconds
+    assert report["silver"].lag_seconds < report["gold_category_metrics"].lag_seconds <= 60
+    marks = {layer: row.high_water_mark for layer, row in report.items()}
+    assert marks["gold_category_metrics"] + MINUTE <= marks["silver"]
     assert spark.streams.active == []
 
 

@@ -17,7 +17,8 @@ GOOD = (
     ' "event_timestamp": "2025-03-29T12:00:00Z"}'
 )
 NUMBERS = ["-0", "1.0", "1e3", '"1"', "null", "true", "01", "+1", "1.", "NaN", "-Infinity", "[1]"]
-TEXTS = ["7", "null", '["rugs"]', '{"a": 1}', '""', r'"é\n\"🎁"', '"a\tb"', r'"\x"']
+ESCAPED = r'"é \u00e9 \n \" \ud83c\udf81 \\"'
+TEXTS = ["7", "null", '["rugs"]', '{"a": 1}', '""', ESCAPED, '"a\tb"', r'"\x"']
 TRICKY = [
     None,
     "",
@@ -25,11 +26,11 @@ TRICKY = [
     "{}",
     f"[{GOOD}]",
     f" \t\r\n{GOOD}\n",
-    f"﻿{GOOD}",
+    f"\ufeff{GOOD}",
     *(GOOD + tail for tail in (" x", GOOD, f",{GOOD}", "]", "}", ",", ',{"_seal": 0}]', "\0")),
     GOOD.replace('"', "'"),
     GOOD.replace('"category"', "category"),
-    GOOD.replace('"category"', r'"category"'),
+    GOOD.replace('"category"', r'"\u0063ategory"'),
     GOOD.replace('"category"', '"Category"'),
     GOOD.replace("}", ",}"),
     GOOD.replace("}", " /* note */}"),

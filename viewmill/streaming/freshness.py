@@ -19,18 +19,20 @@ from viewmill.streaming.sinks import is_running, running
 
 
 def measure_freshness(
-    messages: DataFrame, root: str, instalments: int = 32, pace: timedelta = SECOND
+    messages: DataFrame, root: str, instalments: int = 60, pace: timedelta = SECOND
 ) -> DataFrame:
     """Replay `messages` as a live feed into a new medallion, and report on each layer.
 
     The log's time span is played in equal `instalments`, one per `pace`. As soon as every stream
-    has run a batch on its timer, the layers are measured: `batches`, `row_count`, `event_total`,
-    `high_water_mark`, and `lag_seconds` from that mark to the feed's newest arrival, in the log's
-    own time. The rest of the log is then carried through, which gives `final_row_count`.
+    has run a batch on its timer, the layers are measured: `batches`, `row_count`, `event_total`
+    and `high_water_mark`. The distance from that mark to the feed's newest arrival is
+    `log_lag_seconds` in the log's own time, and `lag_seconds` on the clock of the faster replay.
+    The rest of the log is then carried through, which gives `final_row_count`.
     """
     arrival = F.unix_micros("kafka_timestamp")
     first, last = messages.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
-    due = F.floor((arrival - first) / (last - first + 1) * instalments)
+    instalment_micros = (last - first + 1) / instalments
+    due = F.floor((arrival - first) / instalment_micros)
     feed, lake = Feed(messages, due, f"{root}/feed"), Medallion(messages.sparkSession, root)
 
     feed.deliver_next()
@@ -44,11 +46,14 @@ def measure_freshness(
     feed.deliver_through(instalments)
     lake.catch_up(feed.table.read_stream())
 
-    lag = (F.lit(newest_arrival) - F.unix_micros("high_water_mark")) / micros(SECOND)
+    # Devices whose clocks run ahead can put a mark after the newest arrival.
+    behind = F.lit(newest_arrival) - F.unix_micros("high_water_mark")
+    lag = F.when(behind < 0, 0).otherwise(behind)
     return stack(
         layer_summary(snapshots[name], name).select(
             "*",
-            lag.alias("lag_seconds"),
+            (lag / micros(SECOND)).alias("log_lag_seconds"),
+            (lag / instalment_micros * pace.total_seconds()).alias("lag_seconds"),
             F.lit(count).alias("batches"),
             F.lit(sink.table.read().count()).cast("long").alias("final_row_count"),
         )

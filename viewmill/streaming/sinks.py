@@ -58,8 +58,8 @@ class AppendSink:
     ) -> StreamingQuery:
         """Start appending `stream`, or resume where the checkpoint left off."""
         self.table.prepare_for_readers()
-        writer = stream.writeStream.format(self.table.table_format).option("path", self.table.path)
-        return _start(stream.sparkSession, writer, self.checkpoint, trigger, settings)
+        with _writer(stream, self.checkpoint, trigger, settings) as writer:
+            return writer.format(self.table.table_format).start(self.table.path)
 
 
 def checkpoint_path(root: str, name: str) -> str:
@@ -78,8 +78,8 @@ def start_batch_writer(
     A batch that is repeated after a failure comes with the same `Load`, by which a table knows it
     already. A table and its checkpoint therefore belong together: never reset just one of them.
     """
-    writer = stream.writeStream.foreachBatch(lambda rows, at: write(rows, Load(checkpoint, at)))
-    return _start(stream.sparkSession, writer, checkpoint, trigger, None)
+    with _writer(stream, checkpoint, trigger) as writer:
+        return writer.foreachBatch(lambda rows, batch: write(rows, Load(checkpoint, batch))).start()
 
 
 def start_all(starters: Iterable[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
@@ -125,18 +125,16 @@ def await_all(*queries: StreamingQuery) -> None:
             active = [query for query in active if not query.awaitTermination(1)]
 
 
-def _start(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    checkpoint: str,
-    trigger: str,
-    settings: Settings | None,
-) -> StreamingQuery:
+@contextmanager
+def _writer(
+    stream: DataFrame, checkpoint: str, trigger: str, settings: Settings | None = None
+) -> Iterator[DataStreamWriter]:
+    """A writer to start within the block. A query copies the session's settings as it starts."""
+    spark = stream.sparkSession
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
     wishes = {**_single_machine_settings(spark, checkpoint), **(settings or {})}
-    # A query copies the session's settings as it starts, so they need not stay.
     with session_settings(spark, wishes, unless_set=True):
-        return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
+        yield stream.writeStream.option("checkpointLocation", checkpoint).trigger(**timing)
 
 
 def _single_machine_settings(spark: SparkSession, checkpoint: str) -> Settings:
