@@ -157,6 +157,17 @@ def test_predictions_do_not_depend_on_the_held_out_day(spark, sample_dir, tmp_pa
     assert_same_rows(job(spark, blind_dir).drop(*outcome), job(spark, sample_dir).drop(*outcome))
 
 
+def test_a_one_off_event_on_the_training_day_does_not_raise_the_odds(spark, sample_dir, tmp_path):
+    history = History(sample_dir)
+    everybody = {row["user_id"] for row in history.past}
+    event = [view(history.cut - 5 * HOUR, user_id=user) for user in everybody]
+    data_dir = datasets.write(tmp_path, bronze_views=history.bronze + event)
+
+    predicted = models.return_visit_prediction(spark, data_dir).toArrow()
+
+    assert abs(np.mean(predicted["probability"]) - np.mean(predicted["came_back"])) <= 0.15
+
+
 def test_returns_are_predicted_even_without_a_day_to_train_on(spark, tmp_path):
     views = [view(user_id=1), view(user_id=2), view(user_id=2), view(NOON + DAY, user_id=2)]
     data_dir = datasets.write(tmp_path, bronze_views=views)

@@ -9,13 +9,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.functions.aggregates import sum_where
+from viewmill.functions.aggregates import overall, sum_where
 from viewmill.functions.utc import DAY, HOUR, period_number
+from viewmill.operators.joins import largest_keys
 from viewmill.workspace import materialize
 
 _HORIZON_HOURS = DAY // HOUR
 # Without a fitted model, a user with this many views is given even odds.
 _EVEN_ODDS_VIEWS = 4
+# An hour with this many times the users of the median hour is a one-off event.
+_SURGE_FACTOR = 5
 
 
 def predict_returns(views: DataFrame, cut: Column, regularization: float = 0.05) -> DataFrame:
@@ -25,10 +28,8 @@ def predict_returns(views: DataFrame, cut: Column, regularization: float = 0.05)
     reaches it; `came_back` is only there for comparison. If that earlier day does not show both
     outcomes, there is nothing to fit, and the probability simply rises with `past_views`.
     """
-    hour = (period_number("event_time", HOUR) - period_number(cut, HOUR)).alias("hour")
     users = materialize(
-        views.groupBy("user_id", hour)
-        .count()
+        _user_hours(views, cut)
         .groupBy("user_id")
         .agg(_history(-_HORIZON_HOURS).alias("day_before"), _history(0).alias("at_cut"))
     )
@@ -53,16 +54,30 @@ def predict_returns(views: DataFrame, cut: Column, regularization: float = 0.05)
     return known.select("user_id", "past_views", "came_back", probability.alias("probability"))
 
 
+def _user_hours(views: DataFrame, cut: Column) -> DataFrame:
+    """Views per user and `hour` from the cut, and whether that hour was `ordinary`.
+
+    A one-off event that brings everybody in says nothing about habits, and on the training day it
+    would teach the model that everybody returns. Only hours before the cut can be such events.
+    """
+    hour = (period_number("event_time", HOUR) - period_number(cut, HOUR)).alias("hour")
+    user_hours = materialize(views.groupBy("user_id", hour).count())
+    crowds = user_hours.where(F.col("hour") < 0).groupBy("hour").count()
+    surges = largest_keys(crowds, above=overall(crowds, F.median("count") * _SURGE_FACTOR))
+    return user_hours.withColumn("ordinary", ~F.col("hour").isin(list(surges)))
+
+
 def _history(moment: int) -> Column:
     """What is known of a user at the hour `moment`, and whether they view in the day after it."""
     hour = F.col("hour")
     past_hour = F.when(hour < moment, hour)
+    next_day = hour.between(moment, moment + _HORIZON_HOURS - 1)
     return F.struct(
         sum_where(hour < moment, "count").alias("past_views"),
-        F.count(past_hour).alias("active_hours"),
+        F.count_if(F.col("ordinary") & (hour < moment)).alias("active_hours"),
         (moment - F.min(past_hour)).alias("hours_known"),
         (moment - F.max(past_hour)).alias("hours_idle"),
-        F.bool_or(hour.between(moment, moment + _HORIZON_HOURS - 1)).alias("came_back"),
+        F.bool_or(F.col("ordinary") & next_day).alias("came_back"),
     )
 
 
@@ -70,6 +85,6 @@ def _features(hours_observed: int) -> list[Column]:
     """Counts become rates, because prediction sees one more day of history than training did."""
     return [
         F.log(F.col("past_views") / hours_observed),
-        F.log(F.col("active_hours") / hours_observed),
+        F.log(F.greatest("active_hours", F.lit(1)) / hours_observed),
         F.log("hours_idle"),
     ]

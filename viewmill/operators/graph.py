@@ -14,6 +14,8 @@ from viewmill.operators.journeys import closest_products, product_steps
 from viewmill.operators.shaping import both_ways, fan_out, stack, unordered_pair
 from viewmill.workspace import cached, checkpoint, materialize
 
+_LINKS_PER_PARTITION = 1_000_000
+
 
 def product_pagerank(
     views: DataFrame, iterations: int = 20, damping: float = 0.85, hub_links: int = ROWS_PER_SALT
@@ -27,20 +29,11 @@ def product_pagerank(
     edges = materialize(product_steps(views).groupBy("source", "target").count())
     products = materialize(_step_counts(views, edges))
     size = max(products.count(), 1)
-    hot = HotKeys(edges, "source", hub_links)
     senders = products.select(F.col("product_id").alias("source"), "out_steps")
-    # An empty link to itself keeps a product in the scores even if nothing leads to it.
-    loops = senders.select("source", F.col("source").alias("target"), F.lit(0).alias("count"))
-    share = damping * F.col("count") / F.greatest("out_steps", F.lit(1))
-    links = (
-        hot.spread(edges.unionByName(loops), by="target")
-        .repartition(*hot.join_keys)
-        .join(hot.copy(senders), hot.join_keys)
-        .select(*hot.join_keys, "target", share.alias("share"))
-    )
+    hot = HotKeys(edges, "source", hub_links)
 
     scores = senders.select("source", F.lit(1 / size).alias("score"))
-    with cached(links):
+    with cached(_partitioned_links(edges, senders, hot, damping)) as links:
         for _ in range(iterations):
             received = checkpoint(
                 links.join(hot.copy(scores).hint("shuffle_hash"), hot.join_keys)
@@ -115,6 +108,25 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _partitioned_links(
+    edges: DataFrame, senders: DataFrame, hot: HotKeys, damping: float
+) -> DataFrame:
+    """The `share` of its source's score that each edge carries, partitioned for the join.
+
+    Spark does not resize cached partitions, so their number is chosen here.
+    """
+    # An empty link to itself keeps a product in the scores even if nothing leads to it.
+    loops = senders.select("source", F.col("source").alias("target"), F.lit(0).alias("count"))
+    share = damping * F.col("count") / F.greatest("out_steps", F.lit(1))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    return (
+        hot.spread(edges.unionByName(loops), by="target")
+        .join(hot.copy(senders), hot.join_keys)
+        .select(*hot.join_keys, "target", share.alias("share"))
+        .repartition(max(cores, edges.count() // _LINKS_PER_PARTITION), *hot.join_keys)
+    )
+
+
 def _step_counts(views: DataFrame, edges: DataFrame) -> DataFrame:
     count, none = F.col("count"), F.lit(0).cast("long")
     ends = fan_out(

@@ -45,7 +45,7 @@ def join_lookup(
     return salted.join(copies, [*keys, "salt"], "left").drop("salt")
 
 
-def largest_keys(counts: DataFrame, above: int) -> dict[object, int]:
+def largest_keys(counts: DataFrame, above: int | Column) -> dict[object, int]:
     """Of a table of key and `count`, the `MAX_HOT_KEYS` largest that lie `above` a count."""
     large = counts.where(F.col("count") > above)
     return dict(large.orderBy(F.desc("count"), counts.columns[0]).take(MAX_HOT_KEYS))

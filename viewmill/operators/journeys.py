@@ -38,9 +38,8 @@ def steps(
     neither on `hot_user_views` nor on `time_slice`.
     """
     order = list(dict.fromkeys(["event_time", "product_id", label]))
-    slice_start = floor_time("event_time", time_slice)
     in_history = Window.partitionBy("user_id").orderBy(order)
-    in_slice = Window.partitionBy("user_id", slice_start).orderBy(order)
+    in_slice = Window.partitionBy("user_id", "slice_start").orderBy(order)
 
     def look_back(rows: DataFrame, window: WindowSpec, before: Column | None = None) -> DataFrame:
         sources = []
@@ -56,13 +55,14 @@ def steps(
     hot_users = largest_keys(entries.groupBy("user_id").count(), hot_user_views)
     is_hot = F.col("user_id").isin(list(hot_users))
     ordinary = entries.where(~is_hot).repartition("user_id").distinct()
-    hot = entries.where(is_hot).distinct()
+    slice_start = floor_time("event_time", time_slice)
+    hot = entries.where(is_hot).distinct().withColumn("slice_start", slice_start)
     behind, ahead = (look("event_time", reach).over(in_slice) for look in (F.lag, F.lead))
     rims = hot.withColumn("at_rim", behind.isNull() | ahead.isNull()).where("at_rim")
     passes = (
         look_back(ordinary, in_history),
         look_back(hot, in_slice),
-        look_back(rims, in_history, before=slice_start),
+        look_back(rims, in_history, before=F.col("slice_start")),
     )
     found = stack(passes).select(
         "user_id", F.explode("sources").alias("source"), F.col(label).alias("target")
