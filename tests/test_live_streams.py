@@ -57,7 +57,7 @@ def run_with_interruptions(spark, job, source_dir: str, folder: Path) -> list[tu
     drop_file(data / "bronze_views.parquet", rows[500:])
     job(spark, str(data), str(work))
     forget_commits_after(str(checkpoint), last_of_first_run)
-    return rows_of(job(spark, str(data), str(work)))
+    return rows_of(job(spark, str(data), work.as_uri()))
 
 
 @pytest.fixture(scope="module")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
@@ -78,8 +79,14 @@ def start_batch_writer(
     A batch that is repeated after a failure comes with the same `Load`, by which a table knows it
     already. A table and its checkpoint therefore belong together: never reset just one of them.
     """
+
+    def write_batch(rows: DataFrame, batch: int) -> None:
+        # Unlike the checkpoint's path, the id in it stays the same however the folder is reached.
+        metadata = Location(rows.sparkSession, checkpoint) / "metadata"
+        write(rows, Load(json.loads(metadata.read_text())["id"], batch))
+
     with _writer(stream, checkpoint, trigger) as writer:
-        return writer.foreachBatch(lambda rows, batch: write(rows, Load(checkpoint, batch))).start()
+        return writer.foreachBatch(write_batch).start()
 
 
 def start_all(starters: Iterable[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
