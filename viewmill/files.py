@@ -19,6 +19,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri}/{name}")
 
+    def full_uri(self) -> str:
+        """The address with its scheme and host, for readers that lack Spark's defaults."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -46,11 +50,14 @@ class Location:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Add a file to this folder that readers see complete or not at all."""
         draft = self / f"_draft-{uuid4().hex}"
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self / name)
