@@ -168,7 +168,33 @@ def test_a_one_off_event_on_the_training_day_does_not_raise_the_odds(spark, samp
     assert abs(np.mean(predicted["probability"]) - np.mean(predicted["came_back"])) <= 0.15
 
 
-def test_returns_are_predicted_even_without_a_day_to_train_on(spark, tmp_path):
+@pytest.mark.parametrize("days_back", [range(5, 75), range(5, 105), [1_800]], ids=len)
+def test_stray_old_views_do_not_shift_the_odds(spark, sample_dir, tmp_path, days_back):
+    history = History(sample_dir)
+    users = sorted({row["user_id"] for row in history.past})
+    strays = [view(history.cut - days * DAY, user_id=users[days % 50]) for days in days_back]
+    data_dir = datasets.write(tmp_path, bronze_views=history.bronze + strays)
+
+    predicted = models.return_visit_prediction(spark, data_dir).toArrow()
+
+    assert abs(np.mean(predicted["probability"]) - np.mean(predicted["came_back"])) <= 0.15
+
+
+def test_segments_recover_groups_among_two_hundred_categories(spark, tmp_path):
+    random = Random(3)
+    views = [
+        view(user_id=user, category=f"aisle {user % 8 * 25 + random.randrange(25)}")
+        for user in range(400)
+        for _ in range(100)
+    ]
+
+    segments = models.user_segments(spark, datasets.write(tmp_path, bronze_views=views))
+
+    pairings = {(user % 8, segment) for user, _, segment, _ in rows_of(segments)}
+    assert len(pairings) == len({segment for _, segment in pairings}) == 8
+
+
+def test_returns_are_predicted_even_without_a_day_to_train_on(spark, tmp_path, caplog):
     views = [view(user_id=1), view(user_id=2), view(user_id=2), view(NOON + DAY, user_id=2)]
     data_dir = datasets.write(tmp_path, bronze_views=views)
 
@@ -176,6 +202,7 @@ def test_returns_are_predicted_even_without_a_day_to_train_on(spark, tmp_path):
 
     assert (once[:3], twice[:3]) == ((1, 1, False), (2, 2, True))
     assert 0 < once[3] < twice[3] < 1
+    assert "no return model is fitted" in caplog.text
 
 
 @result_of(models.unusual_user_scores)

@@ -7,25 +7,22 @@ from pyspark.sql import functions as F
 
 from viewmill.operators.joins import join_salted
 from viewmill.operators.journeys import closest_products
-from viewmill.operators.ordering import top_per_group
+from viewmill.operators.ordering import top_per_group, with_rank
 from viewmill.operators.shaping import stack
 from viewmill.workspace import materialize
 
 # Imaginary users added to each product's neighbourhood, so that thin evidence weighs less.
 _SHRINKAGE = 5
-# Small enough that popularity only orders what the neighbourhoods leave open.
-_POPULARITY_WEIGHT = 1e-3
 _RANKS_PER_CHUNK = 10_000
-_TIE_BUCKETS = 256
 
 
 def recommend(views: DataFrame, limit: int = 10, neighbours: int = 10) -> DataFrame:
     """For each user, the `limit` best products that they have not viewed, with their `score`.
 
     Each viewed product votes for its `neighbours`: those that users most often view right before
-    or after it. Every other product stays a candidate in order of popularity, so a user gets fewer
-    than `limit` rows only when no unseen product is left. The work is linear in the number of
-    distinct user and product pairs.
+    or after it. A list that votes do not fill is topped up with the most popular products, at scores
+    below zero, so a user gets fewer than `limit` rows only when no unseen product is left. The work
+    is linear in the number of distinct user and product pairs.
     """
     seen = materialize(views.groupBy("user_id", "product_id").agg(F.count("*").alias("views")))
     votes = join_salted(seen, _affinities(views, neighbours), "product_id", "user_id").select(
@@ -33,14 +30,27 @@ def recommend(views: DataFrame, limit: int = 10, neighbours: int = 10) -> DataFr
         F.col("other_product_id").alias("product_id"),
         (F.log1p("views") * F.col("affinity")).alias("score"),
     )
+    voted = materialize(_best_unseen(votes, seen, limit))
+    filled = voted.where(F.col("place") == limit).select("user_id")
+    short = materialize(seen.join(filled, "user_id", "left_anti"))
+    popular = _popular_candidates(short, _popularity_ranks(seen), limit)
+    fillers = popular.join(stack([short, voted]), ["user_id", "product_id"], "left_anti")
+    return _best(stack([voted.drop("place"), fillers]), limit)
+
+
+def _best_unseen(votes: DataFrame, seen: DataFrame, limit: int) -> DataFrame:
     unseen = (
-        stack([votes, _popular_candidates(seen, limit), seen])
+        stack([votes, seen])
         .groupBy("user_id", "product_id")
         # Rounded, so that the order of summation cannot decide a tie.
         .agg(F.round(F.sum("score"), 9).alias("score"), F.max("views").alias("views"))
         .where(F.col("views").isNull())
     )
-    best = top_per_group(unseen, ["user_id"], [F.desc("score"), "product_id"], limit)
+    return _best(unseen, limit)
+
+
+def _best(candidates: DataFrame, limit: int) -> DataFrame:
+    best = top_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], limit)
     return best.select("user_id", "place", "product_id", "score")
 
 
@@ -50,7 +60,7 @@ def _affinities(views: DataFrame, neighbours: int) -> DataFrame:
     return closest.withColumn("affinity", F.col("user_count") / evidence)
 
 
-def _popular_candidates(seen: DataFrame, limit: int) -> DataFrame:
+def _popular_candidates(seen: DataFrame, ranks: DataFrame, limit: int) -> DataFrame:
     """For a user with n viewed products, the n + `limit` most popular, which hold `limit` unseen.
 
     The ranks are dealt out in chunks, because a crawler's list is as long as the catalogue.
@@ -64,24 +74,11 @@ def _popular_candidates(seen: DataFrame, limit: int) -> DataFrame:
         .repartition("user_id", "first_rank")
         .select("user_id", F.explode(F.sequence(first, last)).alias("rank"))
     )
-    score = (_POPULARITY_WEIGHT / F.col("rank")).alias("score")
-    offered = join_salted(materialize(wanted), _popularity_ranks(seen), "rank", "user_id")
+    score = (1 / (F.col("rank") + 1) - 1).alias("score")
+    offered = join_salted(materialize(wanted), ranks, "rank", "user_id")
     return offered.select("user_id", "product_id", score)
 
 
 def _popularity_ranks(seen: DataFrame) -> DataFrame:
-    """Number all products from 1 by their viewers. Only the sizes of tied blocks meet in a task."""
-    block = ["users", "bucket"]
-    products = seen.groupBy("product_id").agg(
-        F.count("*").alias("users"),
-        F.pmod(F.xxhash64("product_id"), F.lit(_TIE_BUCKETS)).alias("bucket"),
-    )
-    ahead = F.sum("count").over(Window.orderBy(F.desc("users"), "bucket")) - F.col("count")
-    offsets = products.groupBy(block).count().select(*block, ahead.alias("ahead"))
-    return (
-        products.withColumn(
-            "within", F.row_number().over(Window.partitionBy(block).orderBy("product_id"))
-        )
-        .join(offsets, block)
-        .select("product_id", (F.col("ahead") + F.col("within")).alias("rank"))
-    )
+    viewers = seen.groupBy("product_id").agg(F.count("*").alias("users"))
+    return with_rank(viewers, "product_id", "users").drop("users")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from operator import mul
 
 from pyspark.ml.classification import LogisticRegression
@@ -9,82 +10,73 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.functions.aggregates import overall, sum_where
+from viewmill.functions.aggregates import sum_where
 from viewmill.functions.utc import DAY, HOUR, period_number
-from viewmill.operators.joins import largest_keys
 from viewmill.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 _HORIZON_HOURS = DAY // HOUR
+_TRAINING_DAYS = 2
 # Without a fitted model, a user with this many views is given even odds.
 _EVEN_ODDS_VIEWS = 4
-# An hour with this many times the users of the median hour is a one-off event.
-_SURGE_FACTOR = 5
 
 
 def predict_returns(views: DataFrame, cut: Column, regularization: float = 0.05) -> DataFrame:
     """For each user seen before the midnight `cut`, the `probability` of a view in the next day.
 
-    The model is trained on the same question asked one day earlier, so nothing from the cut on
-    reaches it; `came_back` is only there for comparison. If that earlier day does not show both
-    outcomes, there is nothing to fit, and the probability simply rises with `past_views`.
+    The model is trained on the same question asked one day earlier, or two if that day does not show
+    both outcomes. Nothing from the cut on reaches it; `came_back` is only there for comparison. If
+    neither day can be fitted, that is logged and the probability simply rises with `past_views`.
     """
+    hour = (period_number("event_time", HOUR) - period_number(cut, HOUR)).alias("hour")
+    histories = F.array(*(_history(-days * _HORIZON_HOURS) for days in range(_TRAINING_DAYS + 1)))
     users = materialize(
-        _user_hours(views, cut)
+        views.groupBy("user_id", hour)
+        .count()
         .groupBy("user_id")
-        .agg(_history(-_HORIZON_HOURS).alias("day_before"), _history(0).alias("at_cut"))
+        .agg(F.inline(histories))
+        .where(F.col("past_views") > 0)
     )
-    known_before, known = (
-        users.select("user_id", f"{moment}.*").where(F.col("past_views") > 0)
-        for moment in ("day_before", "at_cut")
-    )
-    outcomes, hours_observed = known_before.agg(
-        F.count_distinct("came_back"), F.max("hours_known")
-    ).first()
-    if outcomes < 2:
-        probability = F.col("past_views") / (F.col("past_views") + _EVEN_ODDS_VIEWS)
-    else:
-        examples = known_before.select(
-            array_to_vector(F.array(_features(hours_observed))).alias("features"),
+    figures = F.count_distinct("came_back").alias("outcomes"), F.median("hours_known").alias("hours")
+    moments = users.groupBy("moment").agg(*figures).orderBy(F.desc("moment"))
+    moments = moments.take(_TRAINING_DAYS + 1)
+    if training := next((row for row in moments if row.moment < 0 and row.outcomes == 2), None):
+        examples = users.where(F.col("moment") == training.moment).select(
+            array_to_vector(F.array(_features(training.hours))).alias("features"),
             F.col("came_back").cast("double").alias("label"),
         )
         model = LogisticRegression(regParam=regularization, tol=1e-4).fit(examples)
-        features = _features(hours_observed + _HORIZON_HOURS)
-        terms = map(mul, features, model.coefficients.tolist())
+        terms = map(mul, _features(moments[0].hours), model.coefficients.tolist())
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    else:
+        logger.warning("no day before the cut shows both outcomes, so no return model is fitted")
+        probability = F.col("past_views") / (F.col("past_views") + _EVEN_ODDS_VIEWS)
+    known = users.where(F.col("moment") == 0)
     return known.select("user_id", "past_views", "came_back", probability.alias("probability"))
 
 
-def _user_hours(views: DataFrame, cut: Column) -> DataFrame:
-    """Views per user and `hour` from the cut, and whether that hour was `ordinary`.
-
-    A one-off event that brings everybody in says nothing about habits, and on the training day it
-    would teach the model that everybody returns. Only hours before the cut can be such events.
-    """
-    hour = (period_number("event_time", HOUR) - period_number(cut, HOUR)).alias("hour")
-    user_hours = materialize(views.groupBy("user_id", hour).count())
-    crowds = user_hours.where(F.col("hour") < 0).groupBy("hour").count()
-    surges = largest_keys(crowds, above=overall(crowds, F.median("count") * _SURGE_FACTOR))
-    return user_hours.withColumn("ordinary", ~F.col("hour").isin(list(surges)))
-
-
 def _history(moment: int) -> Column:
     """What is known of a user at the hour `moment`, and whether they view in the day after it."""
     hour = F.col("hour")
     past_hour = F.when(hour < moment, hour)
-    next_day = hour.between(moment, moment + _HORIZON_HOURS - 1)
     return F.struct(
+        F.lit(moment).alias("moment"),
         sum_where(hour < moment, "count").alias("past_views"),
-        F.count_if(F.col("ordinary") & (hour < moment)).alias("active_hours"),
+        F.count(past_hour).alias("active_hours"),
         (moment - F.min(past_hour)).alias("hours_known"),
         (moment - F.max(past_hour)).alias("hours_idle"),
-        F.bool_or(F.col("ordinary") & next_day).alias("came_back"),
+        F.bool_or(hour.between(moment, moment + _HORIZON_HOURS - 1)).alias("came_back"),
     )
 
 
-def _features(hours_observed: int) -> list[Column]:
-    """Counts become rates, because prediction sees one more day of history than training did."""
+def _features(typical_hours_known: float) -> list[Column]:
+    """Counts become rates, because prediction sees more history than training did.
+
+    The length of that history is the median user's, which stray old timestamps cannot stretch.
+    """
     return [
-        F.log(F.col("past_views") / hours_observed),
-        F.log(F.greatest("active_hours", F.lit(1)) / hours_observed),
+        F.log(F.col("past_views") / typical_hours_known),
+        F.log(F.col("active_hours") / typical_hours_known),
         F.log("hours_idle"),
     ]

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmill.operators.joins import join_lookup
+from viewmill.operators.ordering import with_rank
 from viewmill.operators.silver import having
-from viewmill.workspace import materialize
+from viewmill.session import side_by_side
+from viewmill.workspace import materialize, scratch_folder
 
+# K-means can end with two groups in one segment, so the best of several starts is taken.
+_STARTS = 5
 
-def segment_users(views: DataFrame, segments: int = 8, axes: int = 32, seed: int = 1) -> DataFrame:
+
+def segment_users(views: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
     """Each user's `segment` and squared `distance` from its mean mix.
 
-    A mix is the share of each category in a user's views. The clustering looks at the `axes`
-    categories with most weight; means and distances are then taken over all categories.
+    A mix is the share of each category in a user's views. Mixes are sparse vectors over all
+    categories, so a user costs only as much as the categories that they have viewed.
     """
     views_of_user = F.sum("count").over(Window.partitionBy("user_id"))
     mixes = materialize(
@@ -26,24 +31,34 @@ def segment_users(views: DataFrame, segments: int = 8, axes: int = 32, seed: int
         .withColumn("event_count", views_of_user)
         .select("user_id", "event_count", "category", F.expr("count / event_count AS share"))
     )
-    members = materialize(mixes.join(_cluster(mixes, segments, axes, seed), "user_id"))
+    members = materialize(mixes.join(_cluster(mixes, segments, seed), "user_id"))
     return _distances(members)
 
 
-def _cluster(mixes: DataFrame, segments: int, axes: int, seed: int) -> DataFrame:
-    weights = mixes.groupBy("category").agg(F.sum(F.pow("share", 2)).alias("weight"))
-    heaviest = weights.orderBy(F.desc("weight"), "category").take(axes)
-    if not heaviest:
+def _cluster(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
+    axes = materialize(with_rank(mixes.select("category").distinct(), "category"))
+    if not (dimensions := axes.count()):
         return mixes.select("user_id", F.lit(0).alias("segment"))
-    axis = F.array_position(F.lit(sorted(row.category for row in heaviest)), F.col("category"))
-    entries = F.collect_list(F.when(F.col("axis") > 0, F.struct("axis", "share")))
-    dense = F.expr(f"transform(sequence(1L, {len(heaviest)}), at -> coalesce(shares[at], 0D))")
-    points = materialize(
-        mixes.withColumn("axis", axis)
-        .groupBy("user_id")
-        .agg(F.map_from_entries(entries).alias("shares"))
-    ).select("user_id", array_to_vector(dense).alias("features"))
-    model = KMeans(k=segments, seed=seed, predictionCol="segment").fit(points)
+    entry = F.struct((F.col("rank") - 1).cast("int").alias("axis"), "share")
+    entries = F.sort_array(F.collect_list(entry))
+    # No function builds a sparse vector, but this is the form in which Parquet holds one.
+    stored_vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(dimensions).alias("size"),
+        entries["axis"].alias("indices"),
+        entries["share"].alias("values"),
+    )
+    folder = scratch_folder(mixes.sparkSession).uri
+    placed = join_lookup(mixes, axes, ["category"], spread_by="user_id")
+    placed.groupBy("user_id").agg(stored_vector.alias("features")).write.parquet(folder)
+    schema = mixes.select("user_id").schema.add("features", VectorUDT())
+    points = mixes.sparkSession.read.schema(schema).parquet(folder)
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed + start, predictionCol="segment").fit(points)
+
+    models = side_by_side(mixes.sparkSession, fit, range(_STARTS))
+    model = min(models, key=lambda model: model.summary.trainingCost)
     return model.transform(points).select("user_id", "segment")
 
 

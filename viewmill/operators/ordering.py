@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from viewmill.operators.joins import join_null_safe
 
+_RANK_BUCKETS = 256
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], limit: int
@@ -37,6 +39,20 @@ def top_with_share(
     return leaders.join(totals, list(keys)).select(*keys, "place", label, count, share)
 
 
+def with_rank(rows: DataFrame, key: str, *descending: str) -> DataFrame:
+    """Number rows with a unique `key` from 1 as `rank`: by the `descending` columns, then by hash.
+
+    Ties are cut into blocks by that hash, and only the sizes of the blocks meet in one task.
+    """
+    block = [*descending, "_bucket"]
+    blocked = rows.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(_RANK_BUCKETS)))
+    ahead = F.sum("count").over(Window.orderBy(*map(F.desc, descending), "_bucket")) - F.col("count")
+    offsets = blocked.groupBy(block).count().select(*block, ahead.alias("_ahead"))
+    within = F.row_number().over(Window.partitionBy(block).orderBy(key))
+    numbered = blocked.withColumn("_within", within).join(offsets, block)
+    return numbered.select(*rows.columns, (F.col("_ahead") + F.col("_within")).alias("rank"))
+
+
 def with_preceding_max(
     rows: DataFrame, name: str, value: Column, keys: Sequence[str], position: str, block_size: int
 ) -> DataFrame:
