@@ -7,10 +7,12 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import datasets
 from tests.support.compare import query, rows_of
-from tests.support.datasets import MINUTE, NOON
+from tests.support.datasets import MINUTE, NOON, frame, view
+from viewmill.operators import sketches
 from viewmill.plans import estimates
 
 VIEWS = """(SELECT * FROM bronze_views WHERE product_id IS NOT NULL AND event_time IS NOT NULL)"""
@@ -120,3 +122,20 @@ def test_audience_overlap_of_every_two_categories(spark, data_dir):
     for (a, b), (overlap,) in estimated.items():
         both, either = audience[a] & audience[b], audience[a] | audience[b]
         assert 0 <= overlap <= 1 and abs(overlap - len(both) / len(either)) <= 0.02
+
+
+def test_the_pairs_of_many_categories_are_spread_over_tasks(spark):
+    views = spark.range(3_000).selectExpr("id % 70 AS user_id", "string(id % 600) AS category")
+
+    pairs = sketches.audience_overlap(views).groupBy(F.spark_partition_id()).count()
+
+    per_task = [count for _, count in rows_of(pairs)]
+    assert sum(per_task) == 600 * 599 // 2 and max(per_task) < sum(per_task) / 6
+
+
+def test_a_delay_too_long_for_a_double_is_reported_exactly(spark):
+    ancient = view(NOON.replace(year=1601, microsecond=1), kafka_timestamp=NOON)
+
+    ((*_, median, p95, p99, greatest),) = rows_of(sketches.delay_quantiles(frame(spark, [ancient])))
+
+    assert median == p95 == p99 == greatest and greatest % 2 == 1

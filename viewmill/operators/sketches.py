@@ -6,6 +6,8 @@ size of a group does not matter.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ from viewmill.operators.silver import having
 HLL_LG_REGISTERS = 13
 # 2^14 retained hashes put the standard error of an overlap below 0.005.
 THETA_LG_ENTRIES = 14
-# A quantile's rank is off by at most 1/2000 of its group.
-QUANTILE_ACCURACY = 2_000
+# With a KLL sketch of this size, a quantile's rank is off by about 1/3000 of its group at most.
+QUANTILE_SKETCH_SIZE = 8_192
 DELAY_QUANTILES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
 # With this many counters, a product's count is off by at most 0.022% of all views.
 HEAVY_HITTER_COUNTERS = 10_000
@@ -56,7 +58,8 @@ def rolling_reach(daily_sketches: DataFrame, days: int = 3) -> DataFrame:
 def delay_quantiles(views: DataFrame) -> DataFrame:
     """Median, tail and maximum of the delay from event to log, per topic and hour of arrival."""
     delay = micros_between("event_time", "kafka_timestamp")
-    quantiles = F.percentile_approx(delay, list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_bigint(delay, QUANTILE_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(DELAY_QUANTILES.values())))
     return views.groupBy("topic", floor_time("kafka_timestamp", HOUR).alias("hour_start")).agg(
         F.count("*").alias("event_count"),
         *(quantiles[at].alias(name) for at, name in enumerate(DELAY_QUANTILES)),
@@ -93,12 +96,15 @@ def heavy_products(views: DataFrame, min_share: float = 0.002) -> DataFrame:
     )
 
 
-def audience_overlap(views: DataFrame, tiles_per_side: int = 4) -> DataFrame:
+def audience_overlap(views: DataFrame, tile_categories: int = 100) -> DataFrame:
     """For every two categories, the estimated share of their viewers that they have in common.
 
     Only one theta sketch per category is compared, never users or views. The comparisons form a
-    matrix that is cut into tiles by the hashes of both names, and each tile is one join key.
+    matrix that is cut into tiles by the hashes of both names. Tiles have about `tile_categories` on
+    a side, and there are as many tasks as tiles.
     """
+    categories = views.agg(F.approx_count_distinct("category")).first()[0]
+    tiles_per_side = max(ceil(categories / tile_categories), 1)
     audiences = (
         having(views, "user_id", "category")
         .groupBy("category")
@@ -106,12 +112,13 @@ def audience_overlap(views: DataFrame, tiles_per_side: int = 4) -> DataFrame:
     )
 
     def side(own: str, other: str) -> DataFrame:
-        return audiences.select(
+        tiled = audiences.select(
             F.col("category").alias(f"category_{own}"),
             F.col("audience").alias(f"audience_{own}"),
             F.pmod(F.hash("category"), F.lit(tiles_per_side)).alias(f"tile_{own}"),
-            F.explode(F.lit(list(range(tiles_per_side)))).alias(f"tile_{other}"),
+            F.explode(F.sequence(F.lit(0), F.lit(tiles_per_side - 1))).alias(f"tile_{other}"),
         )
+        return tiled.repartition(tiles_per_side**2, "tile_a", "tile_b")
 
     either = F.theta_union("audience_a", "audience_b", THETA_LG_ENTRIES)
     # Cutting the intersection down to the union's sample makes the two sampling errors cancel.
@@ -119,7 +126,7 @@ def audience_overlap(views: DataFrame, tiles_per_side: int = 4) -> DataFrame:
     overlap = F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)
     return (
         side("a", "b")
-        .join(side("b", "a"), ["tile_a", "tile_b"])
+        .join(side("b", "a").hint("shuffle_hash"), ["tile_a", "tile_b"])
         .where(F.col("category_a") < F.col("category_b"))
         .select("category_a", "category_b", overlap.alias("overlap_estimate"))
     )
