@@ -2,18 +2,26 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.support import datasets
-from viewmill.session import build_session
+from viewmill.session import LOCAL_DISK_SETTINGS, build_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("spark")
+def spark(tmp_path_factory) -> SparkSession:
+    return _only_session(tmp_path_factory.getbasetemp() / "spark")
+
+
+@cache
+def _only_session(scratch: Path) -> SparkSession:
+    """One per process, however many folders of tests import the fixture. It ends with the process."""
     settings = {
+        **LOCAL_DISK_SETTINGS,
         "spark.sql.shuffle.partitions": "3",
         # Small inputs never repay the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -26,8 +34,7 @@ def spark(tmp_path_factory):
     }
     session = build_session("viewmill-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -21,11 +21,11 @@ def result_of(*jobs: Callable[..., DataFrame]) -> pytest.MarkDecorator:
     return pytest.mark.parametrize("job", jobs)
 
 
-def query(data_dir: str, sql: str) -> pa.Table:
+def query(data_dir: str, sql: str, tables: Iterable[str] = INPUT_SCHEMAS) -> pa.Table:
     """Run DuckDB `sql` on the tables of a data folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_SCHEMAS:
+        for name in tables:
             database.execute(f"CREATE VIEW {name} AS FROM '{input_path(data_dir, name)}'")
         return database.sql(sql).to_arrow_table()
 

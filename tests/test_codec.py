@@ -13,7 +13,6 @@ from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import WRITER_FIELDS, event, frame, message
 from viewmill.layouts import (
-    MAX_REGISTERED_SCHEMAS,
     UnsupportedSchema,
     WireField,
     load_layout,
@@ -187,11 +186,14 @@ def test_a_layout_can_come_from_another_schema_file(spark, tmp_path):
     assert decoded == [tuple(record.values())]
 
 
-def test_an_oversized_registry_is_refused(spark):
-    registry = spark.range(MAX_REGISTERED_SCHEMAS + 1).toDF("schema_id")
+def test_of_a_large_registry_only_the_schemas_in_use_are_fetched(spark):
+    text = plain.schema_json(plain.BASE_FIELDS)
+    registry = spark.range(50_000).toDF("schema_id").withColumn("schema_json", F.lit(text))
+    log = [message(plain.encode(event(), schema_id=key)) for key in (7, 7, 49_999, 50_000)]
 
-    with pytest.raises(ValueError, match="schemas"):
-        registered_layouts(registry.withColumn("schema_json", F.lit("{}")))
+    layouts = registered_layouts(registry, frame(spark, [*log, message(None)], MESSAGE))
+
+    assert layouts == dict.fromkeys([7, 49_999], load_layout())
 
 
 @pytest.mark.parametrize(

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import datasets
@@ -14,12 +16,10 @@ from tests.support.datasets import NOON, at, drop_file, frame, view
 from tests.support.streams import forget_commits_after, state_rows
 from viewmill.model import BRONZE, CATEGORY_METRICS
 from viewmill.plans import layers, live, plain_sql, serving
-from viewmill.sources.atomic import Load
 from viewmill.sources.inputs import INPUT_SCHEMAS
 from viewmill.sources.tables import Table
 from viewmill.streaming import upserts, windows
-from viewmill.streaming.repeat_views import RepeatViews
-from viewmill.streaming.sinks import AVAILABLE_NOW, AppendSink, await_all
+from viewmill.streaming.sinks import AVAILABLE_NOW, AppendSink, await_all, running
 from viewmill.streaming.surges import surges
 
 WATERMARKED_JOBS = [
@@ -124,19 +124,32 @@ def test_a_session_closes_when_the_watermark_reaches_its_end(spark, tmp_path):
     assert rows_of(sessions) == [(1, at("12:00"), at("12:30"), 1)]
 
 
-def test_a_batch_rewrites_only_the_buckets_of_its_products(spark, tmp_path):
-    table = upserts.product_totals_table(spark, f"{tmp_path}/totals")
-
-    def files_after(products) -> set[str]:
-        drop_file(tmp_path / "bronze", [view(product_id=product) for product in products])
-        stream = Table(spark, f"{tmp_path}/bronze", BRONZE).read_stream()
-        await_all(upserts.start_product_totals(stream, table, f"{tmp_path}/state", AVAILABLE_NOW))
-        return set(table.read().inputFiles())
-
-    before, after = files_after(range(500)), files_after([3])
-
-    assert len(before) == len(after) == upserts.DEFAULT_BUCKETS
-    assert len(after - before) == 1
+@pytest.mark.parametrize(
+    ("table_at", "start"),
+    [
+        (upserts.product_totals_table, upserts.start_product_totals),
+        (upserts.recently_viewed_table, upserts.start_recently_viewed),
+    ],
+)
+def test_small_batches_cost_little_however_large_the_table(spark, tmp_path, table_at, start):
+    def rows_on_disk() -> dict[Path, int]:
+        files = (tmp_path / "tables").rglob("*.parquet")
+        return {file: pq.read_metadata(file).num_rows for file in files}
+
+    table, written = table_at(spark, f"{tmp_path}/tables/keyed"), {}
+    drop_file(tmp_path / "bronze", [view(user_id=key, product_id=key) for key in range(100_000)])
+    stream = Table(spark, f"{tmp_path}/bronze", BRONZE).read_stream()
+    with running([start(stream, table, f"{tmp_path}/state")]) as (upserting,):
+        upserting.processAllAvailable()
+        for batch in range(20):
+            later = [view(at("13:00"), user_id=key, product_id=key) for key in range(batch, 200, 20)]
+            drop_file(tmp_path / "bronze", later)
+            upserting.processAllAvailable()
+            written |= rows_on_disk()
+
+    assert sum(written.values()) <= 100_000 + 3 * 200
+    assert sum(rows_on_disk().values()) == 100_000 + 200 and len(table.changes.parts()) <= 8
+    assert_same_rows(table.read().groupBy("last_view").count(), [(NOON, 99_800), (at("13:00"), 200)])
 
 
 def test_a_share_exactly_on_the_threshold_alerts(spark):
@@ -156,39 +169,50 @@ def test_a_share_exactly_on_the_threshold_alerts(spark):
 class TestRepeatViews:
     @pytest.fixture(autouse=True)
     def prepare(self, spark, tmp_path):
-        self.spark = spark
-        self.detector = RepeatViews(spark, str(tmp_path))
+        self.spark, self.folder = spark, tmp_path
+
+    def run(self, views: list[dict], **options):
+        """Deliver `views` to a restarted stream."""
+        drop_file(self.folder / "bronze_views.parquet", views)
+        return live.stream_repeat_views(self.spark, str(self.folder), str(self.folder), **options)
 
-    def feed(self, batch: int, *clocks: str) -> list[str]:
-        views = frame(self.spark, [view(at(clock)) for clock in clocks])
-        self.detector.process(views, Load("test", batch))
-        return sorted(f"{time:%H:%M:%S}" for *_, time in rows_of(self.detector.signals.read()))
+    def feed(self, *views: str | dict, **options) -> list[str]:
+        signals = self.run([view(at(v)) if isinstance(v, str) else v for v in views], **options)
+        return sorted(f"{time:%H:%M:%S}" for *_, time in rows_of(signals))
 
     def test_ten_minutes_count_but_the_same_instant_does_not(self):
-        assert self.feed(0, "12:00", "12:00") == []
-        assert self.feed(1, "12:10", "12:20:00.000001") == ["12:10:00"]
+        assert self.feed("12:00", "12:00") == []
+        assert self.feed("12:10", "12:20:00.000001") == ["12:10:00"]
 
     def test_a_late_view_triggers_one_that_arrived_before_it(self):
-        assert self.feed(0, "12:00:30") == []
-        assert self.feed(1, "12:00:00") == ["12:00:30"]
+        assert self.feed("12:00:30") == []
+        assert self.feed("12:00:00") == ["12:00:30"]
 
     def test_a_resent_view_is_not_signalled_again(self):
-        assert self.feed(0, "12:00", "12:05") == ["12:05:00"]
-        assert self.feed(1, "12:05", "12:04:30") == ["12:04:30", "12:05:00"]
+        assert self.feed("12:00", "12:05") == ["12:05:00"]
+        assert self.feed("12:05", "12:04:30") == ["12:04:30", "12:05:00"]
+
+    def test_a_view_behind_that_of_another_user_is_still_matched(self):
+        assert self.feed("12:00", view(at("12:05"), user_id=2)) == []
+        assert self.feed("12:03") == ["12:03:00"]
+
+    def test_views_beyond_the_allowance_are_forgotten_and_reported(self, caplog):
+        brief = {"allowance": timedelta(minutes=5)}
+        self.feed("12:00", "12:49", "13:00", **brief)
+
+        assert self.feed("12:05", "12:52", **brief) == ["12:52:00", "13:00:00"]
+        assert "groups of late rows" in caplog.text
 
-    def test_views_too_old_to_match_are_forgotten(self):
-        self.feed(0, "12:00", "12:05", "12:48:59", "12:49", "13:00")
+    def test_views_before_1970_are_matched(self):
+        views = [view(at(clock).replace(year=1969)) for clock in ("12:00", "12:01")]
 
-        assert self.detector.memory.read().count() == 2
-        assert self.feed(1, "12:00", "12:05") == ["12:05:00", "12:49:00"]
+        assert self.feed(*views) == ["12:01:00"]
 
-    def test_a_crash_between_signals_and_memory_repeats_nothing(self, monkeypatch):
-        def crash(*_):
-            raise OSError("disk gone")
+    def test_within_the_allowance_the_order_of_arrival_does_not_matter(self, awkward_dir):
+        rows = datasets.read(awkward_dir, "bronze_views")
+        Random(5).shuffle(rows)
 
-        with monkeypatch.context() as patched, pytest.raises(OSError):
-            patched.setattr(self.detector.memory, "replace", crash)
-            self.feed(0, "12:00", "12:05")
+        for part in range(3):
+            signals = self.run(rows[part::3], allowance=timedelta(days=7))
 
-        assert self.feed(0, "12:00", "12:05") == ["12:05:00"]
-        assert self.feed(1, "12:14") == ["12:05:00", "12:14:00"]
+        assert_same_rows(signals, query(awkward_dir, plain_sql("stream_repeat_views")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, timedelta
 from itertools import accumulate
 from operator import itemgetter
 from pathlib import Path
@@ -56,7 +56,7 @@ def test_a_window_closes_exactly_one_minute_after_its_end(log, lake):
     assert counts(minutes.read()) == {"12:00": 2}
 
 
-def test_a_restart_keeps_open_windows_and_drops_rows_of_closed_ones(log, lake):
+def test_a_restart_keeps_open_windows_and_drops_rows_of_closed_ones(log, lake, caplog):
     send(log, "12:00:10", "12:02:10", "12:03:00", None)
     lake.catch_up(log.read_stream())
     send(log, "12:00:20", "12:01:30", "12:02:20", "12:10:00")
@@ -68,6 +68,7 @@ def test_a_restart_keeps_open_windows_and_drops_rows_of_closed_ones(log, lake):
     for sink in lake.gold.values():
         assert counts(sink.table.read()) == {"12:00": 1, "12:02": 2, "12:03": 1}
     assert {name: sink.table.read().inputFiles() for name, sink in lake.layers().items()} == files
+    assert caplog.text.count("dropped 2 groups of late rows") == len(lake.gold)
 
 
 def test_batches_repeated_after_a_crash_are_not_written_twice(log, lake):
@@ -103,6 +104,7 @@ def test_running_streams_pick_up_new_messages(log, lake):
                 query.processAllAvailable()
 
     assert not any(query.isActive for query in queries)
+    assert [query.name.partition("-")[0] for query in queries] == list(lake.layers())
     assert counts(lake.gold[CATEGORY_METRICS].table.read()) == {"12:00": 1}
 
 
@@ -142,7 +144,7 @@ def test_dropping_late_rows_lags_one_batch(spark, tmp_path):
     assert counts(gold) == {"12:00": 3, "12:01": 1, "12:02": 1, "12:03": 1}
 
 
-def test_freshness_is_measured_on_the_timed_triggers(spark, sample_dir):
+def test_every_message_passes_the_timed_triggers_and_is_measured(spark, sample_dir):
     bronze = [plain.bronze_row(row) for row in datasets.read(sample_dir, "view_messages")]
     timed = sorted((row for row in bronze if row["event_time"]), key=itemgetter("kafka_timestamp"))
     horizons = accumulate((row["event_time"] for row in timed), max)
@@ -153,21 +155,22 @@ def test_freshness_is_measured_on_the_timed_triggers(spark, sample_dir):
 
     report = {row.layer: row for row in timed_trigger_freshness(spark, sample_dir).collect()}
 
-    assert report["bronze"].final_row_count == len(bronze)
-    assert report["silver"].final_row_count == sum(row["product_id"] is not None for row in bronze)
+    assert report["bronze"].row_count == len(bronze)
+    assert report["bronze"].high_water_mark.astimezone(UTC) == max(
+        row["kafka_timestamp"] for row in bronze
+    )
+    assert report["silver"].row_count == sum(row["product_id"] is not None for row in bronze)
     for name in ("events_per_minute", "category_metrics"):
         # Which late views a live stream drops depends on when its triggers fire.
-        assert never_late.count(name) <= report[f"gold_{name}"].final_row_count <= gold.count(name)
+        assert never_late.count(name) <= report[f"gold_{name}"].row_count <= gold.count(name)
     assert all(row.batches >= 2 for row in report.values())
-    assert all(0 < row.row_count <= row.final_row_count for row in report.values())
-    assert 0 <= report["bronze"].lag_seconds <= report["silver"].lag_seconds
-    assert report["silver"].lag_seconds < report["gold_category_metrics"].lag_seconds <= 60
-    marks = {layer: row.high_water_mark for layer, row in report.items()}
-    assert marks["gold_category_metrics"] + MINUTE <= marks["silver"]
+    assert all(0 < row.mean_lag_seconds <= row.max_lag_seconds for row in report.values())
+    lags = [report[layer].mean_lag_seconds for layer in ("bronze", "silver", "gold_category_metrics")]
+    assert lags == sorted(lags)
     assert spark.streams.active == []
 
 
 def test_freshness_of_an_empty_log(spark, empty_dir):
     report = timed_trigger_freshness(spark, empty_dir)
 
-    assert rows_of(report.select("final_row_count", "lag_seconds")) == [(0, None)] * 4
+    assert rows_of(report.select("row_count", "max_lag_seconds")) == [(0, None)] * 4

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -16,9 +17,9 @@ from viewmill.model import EVENT, MESSAGE
 from viewmill.operators.offsets import last_offsets
 from viewmill.plans.ingestion import publish_view_messages
 from viewmill.sources.atomic import AtomicTable
-from viewmill.sources.message_log import FileLog, from_kafka_columns, stream_after
+from viewmill.sources.message_log import FileLog, KafkaLog, from_kafka_columns, stream_after
 from viewmill.streaming.medallion import Medallion
-from viewmill.streaming.sinks import AVAILABLE_NOW, await_all
+from viewmill.streaming.sinks import AVAILABLE_NOW, AppendSink, await_all
 
 
 @pytest.fixture
@@ -113,6 +114,51 @@ def test_a_stream_without_checkpoint_can_go_on_behind_a_stored_table(spark, log,
     assert_same_rows(new.bronze.table.read().select("event_id"), [("b",), ("c",)])
 
 
+def test_start_offsets_keep_the_scan_from_reading_earlier_files(spark, log, tmp_path):
+    log_rows = [datasets.message(b"", kafka_offset=offset) for offset in range(300)]
+    for first in (0, 100, 200):
+        datasets.drop_file(Path(log.path), log_rows[first : first + 100], MESSAGE)
+    stored = last_offsets(frame(spark, log_rows[:250], MESSAGE))
+    sink = AppendSink.under(spark, str(tmp_path), "resumed", MESSAGE)
+
+    query = sink.start(stream_after(log, stored, sink.checkpoint), AVAILABLE_NOW)
+    await_all(query)
+
+    assert (query.lastProgress.numInputRows, sink.table.read().count()) == (100, 50)
+
+
+def test_start_offsets_hold_for_any_number_of_partitions(spark, log, tmp_path):
+    old, new = ([datasets.message(b"", kafka_partition=n) for n in range(100)] for _ in range(2))
+    datasets.drop_file(Path(log.path), old + new, MESSAGE)
+    sink = AppendSink.under(spark, str(tmp_path), "resumed", MESSAGE)
+
+    pending = stream_after(log, last_offsets(frame(spark, old, MESSAGE)), sink.checkpoint)
+    await_all(sink.start(pending, AVAILABLE_NOW))
+
+    assert_same_rows(sink.table.read(), frame(spark, new, MESSAGE))
+
+
+def test_kafka_is_asked_for_the_offsets_behind_the_stored_ones(spark):
+    stored = [datasets.view(kafka_partition=1, kafka_offset=41), datasets.view(topic="other")]
+
+    option = KafkaLog(spark, "unused", "shop", partitions=3).starting_offsets(
+        last_offsets(frame(spark, stored))
+    )
+
+    assert json.loads(option) == {"shop": {"0": -2, "1": 42, "2": -2}}
+
+
+def test_offsets_continue_behind_files_that_others_wrote(spark, log, unpublished):
+    for partition in range(log.partitions):
+        send(log, "imported", topic=log.topic, kafka_partition=partition, kafka_offset=0)
+
+    for _ in range(2):
+        publish_events(frame(spark, [event(user_id=n) for n in range(30)], EVENT), log, unpublished)
+
+    assert log.read().count() == 72
+    assert_gapless(log.read())
+
+
 def test_kafka_columns_map_to_message_columns(spark):
     connector_row = spark.sql(
         "SELECT X'01' AS key, X'02' AS value, 'shop' AS topic, 3 AS partition, 4L AS offset,"

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from importlib import resources
 
-from tests.support.compare import assert_same_rows, query, result_of
+from tests.support.compare import assert_same_rows, query, result_of, rows_of
 from viewmill import plans
 from viewmill.catalogue import all_jobs
+from viewmill.plans import layers, monitoring
 
 STATED_IN_SQL = sorted(
     file.name.removesuffix(".sql") for file in (resources.files(plans) / "sql").iterdir()
@@ -20,3 +22,19 @@ def test_job_matches_its_sql(job, result, data_dir):
     assert result.schema.names == expected.schema.names
     assert result.schema.types == expected.schema.types
     assert_same_rows(result, expected)
+
+
+@result_of(monitoring.partition_counts)
+def test_partition_counts_come_in_partition_order(result):
+    partitions = result["kafka_partition"].to_pylist()
+
+    assert partitions == sorted(set(partitions))
+
+
+@result_of(layers.silver_preview)
+def test_the_preview_shows_twenty_unchanged_silver_rows(result, data_dir):
+    silver = Counter(rows_of(query(data_dir, plans.plain_sql("silver_filter_stream"))))
+
+    shown = Counter(rows_of(result))
+
+    assert shown <= silver and shown.total() == min(20, silver.total())

@@ -97,9 +97,10 @@ def test_a_filter_on_decoded_fields_does_not_decode_again(spark, sample_dir, exp
 
 
 def test_generated_codec_methods_are_small_enough_to_be_compiled(spark, sample_dir, explain):
-    layouts = registered_layouts(read_input(spark, sample_dir, "schema_versions"))
+    log = read_input(spark, sample_dir, "view_messages")
+    layouts = registered_layouts(read_input(spark, sample_dir, "schema_versions"), log)
     encoded = encode_events(read_input(spark, sample_dir, "outgoing_views"), load_layout(), 11)
-    decoded = replay_messages(read_input(spark, sample_dir, "view_messages"), layouts)
+    decoded = replay_messages(log, layouts)
 
     for rows in (encoded, decoded):
         (size,) = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))

@@ -9,8 +9,7 @@ import pytest
 from tests.support import datasets, plain
 from tests.support.compare import assert_same_rows
 from viewmill.model import EVENT
-from viewmill.plans.ingestion import QUARANTINED_RECORD, check_event_fields, json_records_ingest
-from viewmill.sources.atomic import AtomicTable
+from viewmill.plans.ingestion import check_event_fields, json_records_ingest
 
 GOOD = (
     '{"event_id": "e", "user_id": 1, "product_id": 2, "category": "rugs",'
@@ -98,6 +97,5 @@ def test_every_record_is_either_typed_or_quarantined(spark, records_dir, tmp_pat
 
     events = json_records_ingest(spark, records_dir, str(tmp_path))
 
-    quarantine = AtomicTable(spark, f"{tmp_path}/quarantine", QUARANTINED_RECORD)
-    assert_same_rows(quarantine.read(), quarantined)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), quarantined)
     assert_same_rows(events, accepted)

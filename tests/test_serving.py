@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import datasets
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.datasets import at, frame, gold_row, served_row, view
+from tests.support.datasets import at, drop_file, frame, gold_row, served_row, view
 from viewmill.loads.serving import (
     add_uncounted_views,
     full_refresh,
@@ -22,7 +22,6 @@ from viewmill.loads.serving import (
 )
 from viewmill.model import CATEGORY_METRICS
 from viewmill.plans import serving
-from viewmill.sources.atomic import Load
 from viewmill.sources.jdbc import Database
 
 
@@ -87,17 +86,58 @@ def test_a_refresh_forgets_earlier_rows(spark, target):
     assert content(target.table) == [("12:00", "rugs", 7)]
 
 
-def test_uncounted_views_are_added_once_per_load(spark, target):
+def test_uncounted_views_are_added_once_per_log_position(spark, target):
     incremental_load(gold(spark, ("12:00", "rugs", 5), ("12:01", "rugs", 5)), target)
-    late = frame(spark, [view(at("12:00:30")), view(at("11:00")), view(category=None), view(None)])
+    tuesday, monday = (
+        [view(at("12:00:30")), view(at("11:00")), view(category=None), view(None)] for _ in range(2)
+    )
 
-    for name in ("monday", "monday", "tuesday"):
-        add_uncounted_views(late, target, Load(name))
+    for late in (monday, monday, monday + tuesday):
+        add_uncounted_views(frame(spark, late), target)
 
     expected = [("11:00", "rugs", 2), ("12:00", "rugs", 7), ("12:01", "rugs", 5)]
     assert_same_rows(content(target.table), expected)
 
 
+def test_a_top_up_that_dies_before_the_table_changes_is_completed(spark, target, monkeypatch):
+    def crash(*_):
+        raise OSError("disk gone")
+
+    late = [view(at("12:00:30"))] * 2
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(target.table, "merge", crash)
+        add_uncounted_views(frame(spark, late), target)
+
+    add_uncounted_views(frame(spark, [*late, view(at("12:00:40"))]), target)
+
+    assert content(target.table) == [("12:00", "rugs", 3)]
+
+
+def test_the_upsert_job_ignores_the_spelling_of_its_path_and_finds_new_files(spark, tmp_path):
+    def total_after_run(data_dir: str) -> int:
+        table = serving.serving_late_count_upsert(spark, data_dir, f"{tmp_path}/work")
+        return table.agg(F.sum("event_count")).first()[0]
+
+    data = tmp_path / "data"
+    drop_file(data / "served_category_counts.parquet", [], CATEGORY_METRICS.serving_schema)
+    drop_file(data / "bronze_views.parquet", [view(), view()])
+    assert [total_after_run(path) for path in (str(data), f"{data}/", data.as_uri())] == [2, 2, 2]
+
+    drop_file(data / "bronze_views.parquet", [view()])
+    assert [total_after_run(str(data)) for _ in range(2)] == [3, 3]
+
+
+def test_a_database_table_is_read_through_several_connections(spark, database, tmp_path):
+    target = serving_target(spark, str(tmp_path), CATEGORY_METRICS, database)
+    rows = [(f"12:{minute:02}", "rugs", minute) for minute in range(40)]
+    full_refresh(gold(spark, *rows), target)
+
+    tasks = target.table.read().select(F.spark_partition_id()).distinct().count()
+
+    assert tasks == database.max_connections
+    assert_same_rows(content(target.table), rows)
+
+
 @pytest.mark.parametrize("change", ["append", "replace"])
 def test_a_write_that_fails_in_one_task_changes_nothing(spark, target, change):
     incremental_load(gold(spark, ("12:00", "rugs", 1)), target)

@@ -12,19 +12,19 @@ from pyspark.sql.types import LongType, StringType
 from tests.support.compare import assert_same_rows, query, rows_of
 from tests.support.datasets import at, frame, view
 from viewmill.files import Location
-from viewmill.loads.maintenance import hourly_partitioned_counts, repair_late_hours, repairable_gold
+from viewmill.loads.maintenance import build_repairable_gold, repair_late_hours, repairable_gold
 from viewmill.model import schema_of
 from viewmill.plans import layers, plain_sql
 from viewmill.session import session_settings
-from viewmill.sources.atomic import AtomicTable, Load
+from viewmill.sources.atomic import AtomicTable, Load, store
 from viewmill.workspace import checkpoint, materialize, shared_folder
 
 SCHEMA = schema_of(shelf=StringType(), items=LongType())
 
 
-@pytest.fixture(params=[None, "shelf"], ids=["plain", "partitioned"])
-def table(request, spark, tmp_path):
-    return AtomicTable(spark, f"{tmp_path}/table", SCHEMA, partition_by=request.param)
+@pytest.fixture
+def table(spark, tmp_path):
+    return AtomicTable(spark, f"{tmp_path}/table", SCHEMA)
 
 
 def shelves(spark, *rows: tuple[str | None, int]):
@@ -42,17 +42,46 @@ def test_an_absent_table_reads_as_empty_and_an_empty_append_leaves_it_absent(spa
     assert table.read().schema == SCHEMA and table.read().isEmpty()
 
 
-def test_a_reader_keeps_its_version_while_the_table_changes(spark, table):
-    table.create_if_absent(shelves(spark, ("a", 1)))
-    earlier = table.read()
+def test_any_parquet_reader_sees_the_table_after_every_change(spark, table, tmp_path):
+    def plainly_read():
+        return spark.read.parquet(f"{tmp_path}/table").select(SCHEMA.names)
 
-    table.replace(shelves(spark, ("b/c", 2), (None, 3)))
-    table.create_if_absent(shelves(spark, ("ignored", 0)))
+    table.append(shelves(spark, ("a", 1)))
+    assert rows_of(plainly_read()) == [("a", 1)]
 
-    assert rows_of(earlier) == [("a", 1)]
-    assert_same_rows(table.read(), [("b/c", 2), (None, 3)])
-    (superseded,) = table.superseded_folders()
-    assert all(superseded in file for file in earlier.inputFiles())
+    table.replace(shelves(spark, ("b/c", 2)))
+    table.append(shelves(spark, (None, 3)), Load("appender"))
+    assert_same_rows(plainly_read(), [("b/c", 2), (None, 3)])
+
+
+@pytest.mark.parametrize("partition_by", [None, "shelf"])
+def test_storing_replaces_a_plain_table_and_retires_the_old_one(spark, tmp_path, partition_by):
+    path, rows = f"{tmp_path}/table", [("b/c", 2), (None, 3)]
+    store(shelves(spark, ("a", 1)), path, partition_by)
+
+    assert_same_rows(store(shelves(spark, *rows), path, partition_by), rows)
+
+    assert_same_rows(spark.read.parquet(path).select(SCHEMA.names), rows)
+    (retired,) = (tmp_path / "_retired").iterdir()
+    assert rows_of(spark.read.parquet(str(retired)).select(SCHEMA.names)) == [("a", 1)]
+
+
+def test_a_swap_that_dies_between_its_renames_is_finished_later(spark, table, monkeypatch):
+    table.replace(shelves(spark, ("old", 1)))
+    move = Location.move_to
+
+    def move_unless_into_place(folder, target):
+        if target.name == "table":
+            raise OSError("machine gone")
+        move(folder, target)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Location, "move_to", move_unless_into_place)
+        table.replace(shelves(spark, ("new", 2)))
+
+    assert rows_of(table.read()) == [("new", 2)]
+    table.append(shelves(spark, ("more", 3)))
+    assert_same_rows(table.read(), [("new", 2), ("more", 3)])
 
 
 def test_a_load_is_applied_once(spark, table):
@@ -65,7 +94,7 @@ def test_a_load_is_applied_once(spark, table):
 
 
 def test_many_appends_are_compacted_without_losing_a_row(spark, tmp_path):
-    table = AtomicTable(spark, str(tmp_path), SCHEMA, max_folders=2)
+    table = AtomicTable(spark, f"{tmp_path}/table", SCHEMA, max_parts=2)
 
     for items in range(5):
         table.append(shelves(spark, ("a", items)))
@@ -88,7 +117,7 @@ def test_a_repair_recounts_touched_hours_and_leaves_other_files_alone(spark, tmp
     old = [view(at("10:05")), view(at("11:05")), view(at("11:40")), view(at("12:05"))]
     late = [view(at("11:05"), kafka_timestamp=midnight), view(at("02:30", 30), category=None)]
     gold = repairable_gold(spark, str(tmp_path))
-    gold.replace(hourly_partitioned_counts(frame(spark, old), rewritten=False))
+    build_repairable_gold(frame(spark, old), gold)
     untouched = {file for file in gold.read().inputFiles() if "T11" not in file}
 
     for _ in range(2):
@@ -127,12 +156,16 @@ def test_compaction_writes_one_file_per_date_and_can_be_repeated(spark, sample_d
     folders = [Path(file).parent.name for file in second.inputFiles()]
     assert len(folders) == len(set(folders)) == len(first)
     assert "event_date=2025-03-30" in folders
+    table = tmp_path / "silver_by_date"
+    assert {file.parent.name for file in table.rglob("*.parquet")} == set(folders)
+    assert spark.read.parquet(str(table)).count() == sum(count for _, count, *_ in first)
 
 
 def test_a_rebuild_replaces_its_table(spark, awkward_dir, tmp_path):
     first = rows_of(layers.category_metrics_rebuild(spark, awkward_dir, str(tmp_path)))
 
     assert_same_rows(layers.category_metrics_rebuild(spark, awkward_dir, str(tmp_path)), first)
+    assert spark.read.parquet(f"{tmp_path}/gold_category_metrics").count() == len(first)
 
 
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
@@ -143,6 +176,14 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert list(Path(shared).glob("*/rdd-*"))
 
 
+def test_checkpoints_follow_a_folder_that_the_session_names_later(spark, tmp_path):
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            checkpoint(spark.range(3))
+
+    assert list(tmp_path.glob("*/rdd-*"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 

@@ -11,20 +11,25 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewmill.catalogue import all_jobs
 from viewmill.files import Location
-from viewmill.layouts import Layout, load_layout, registered_layouts
+from viewmill.layouts import load_layout, load_schema, registered_layouts
+from viewmill.loads import lake_repairs
 from viewmill.loads.publishing import BASE_SCHEMA_ID, publish_events
 from viewmill.loads.serving import full_refresh, incremental_load, serving_target
-from viewmill.model import METRICS
+from viewmill.model import METRICS, SCHEMA_VERSION
 from viewmill.operators import audit, log_health, messages, synthetic
+from viewmill.operators.panels import dashboard_panels
 from viewmill.operators.shaping import stack
 from viewmill.session import build_session
 from viewmill.sources.atomic import AtomicTable
 from viewmill.sources.jdbc import Database
 from viewmill.sources.message_log import DEFAULT_TOPIC, FileLog, KafkaLog, MessageLog
-from viewmill.streaming.medallion import Medallion
+from viewmill.sources.tables import Table
+from viewmill.streaming.medallion import LAYER_NAMES, Medallion
+from viewmill.streaming.sinks import AVAILABLE_NOW, await_all
 
 _SHOWN_WIDTH = 60
 
@@ -61,40 +66,68 @@ def _publish(options: Namespace) -> None:
         now = datetime.now(UTC)
         events = synthetic.steady_events(spark, options.synthetic, now, options.per_second)
     unpublished = AtomicTable(spark, f"{options.root}/unpublished", events.schema)
-    layout = load_layout(options.schema_file)
-    publish_events(events, _log(spark, options), unpublished, layout, options.schema_id)
+    schema, registry = load_schema(options.schema_file), _registry(spark, options)
+    publish_events(events, _log(spark, options), unpublished, schema, registry and registry.read())
 
 
 def _consume(options: Namespace) -> None:
     """Decode the log from its beginning, each message by its own writer schema."""
     spark = _session()
-    layouts = _writer_layouts(spark, options) or {BASE_SCHEMA_ID: load_layout()}
-    _emit(messages.replay_messages(_log(spark, options).read(), layouts), options)
+    log, layouts = _log(spark, options).read(), {BASE_SCHEMA_ID: load_layout()}
+    if registry := _registry(spark, options):
+        layouts = registered_layouts(registry.read(), log)
+    _emit(messages.replay_messages(log, layouts), options)
 
 
 def _stream(options: Namespace) -> None:
-    """Run the bronze, silver and gold streams."""
-    spark = _session()
-    lake = Medallion(
-        spark,
-        options.root,
-        schema_file=options.schema_file,
-        writer_layouts=_writer_layouts(spark, options),
-        strict=options.strict,
-        table_format=options.table_format,
+    """Run the bronze, silver and gold streams, or one of them."""
+    spark, trigger = _session(), AVAILABLE_NOW if options.once else None
+    lake = _ingesting_lake(
+        options, strict=options.strict, files_per_batch=options.max_files, by_date=options.by_date
     )
-    stream = _log(spark, options).read_stream(options.start, lake.bronze.checkpoint)
-    if options.once:
+    if options.layer not in (None, "bronze"):
+        await_all(lake.start_layer(options.layer, trigger))
+        return
+    log = _log(spark, options, options.max_files, options.max_messages)
+    stream = log.read_stream(options.start, lake.bronze.checkpoint)
+    if options.layer:
+        await_all(lake.start_bronze(stream, trigger))
+    elif options.once:
         lake.catch_up(stream)
     else:
         lake.run(stream)
 
 
+def _backfill(options: Namespace) -> None:
+    """Add to bronze the messages that it passed over, and those that waited for their schema."""
+    lake = _ingesting_lake(options)
+    lake_repairs.backfill_gaps(lake, _log(_session(), options).read())
+    if lake.registry:
+        lake_repairs.recover_undecoded(lake)
+
+
+def _rebuild(options: Namespace) -> None:
+    """Count the closed gold windows anew from silver, with the late views that the streams lost."""
+    lake = Medallion(_session(), options.root, table_format=options.table_format)
+    since = options.arrived_since
+    since = since and F.lit(since.replace(tzinfo=since.tzinfo or UTC))
+    for metric in METRICS:
+        lake_repairs.rebuild_gold(lake, metric, since)
+
+
+def _dashboard(options: Namespace) -> None:
+    """Compute the dashboard's panels from the serving tables alone."""
+    targets = (serving_target(_session(), options.root, m, _database(options)) for m in METRICS)
+    _emit(dashboard_panels(*(target.table.read() for target in targets)), options)
+
+
 def _load(options: Namespace) -> None:
     """Load the new gold windows, or all of them, into the serving tables."""
     spark = _session()
     lake = Medallion(spark, options.root, table_format=options.table_format)
-    gold = {metric: sink.table.read() for metric, sink in lake.gold.items()}
+    if not all(Location(spark, gold.checkpoint).exists() for gold in lake.gold.values()):
+        raise SystemExit(f"the gold streams have never run in {options.root}")
+    gold = {metric: lake_repairs.closed_windows(lake, metric) for metric in METRICS}
     load = full_refresh if options.full else incremental_load
     for metric, rows in gold.items():
         load(rows, serving_target(spark, options.root, metric, _database(options)))
@@ -122,16 +155,34 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _log(spark: SparkSession, options: Namespace) -> MessageLog:
+def _ingesting_lake(options: Namespace, **more: object) -> Medallion:
+    spark = _session()
+    return Medallion(
+        spark,
+        options.root,
+        schema_file=options.schema_file,
+        registry=_registry(spark, options),
+        table_format=options.table_format,
+        **more,
+    )
+
+
+def _log(
+    spark: SparkSession,
+    options: Namespace,
+    max_files: int | None = None,
+    max_messages: int | None = None,
+) -> MessageLog:
     if options.kafka:
-        return KafkaLog(spark, options.kafka, options.topic)
+        limit = {"maxOffsetsPerTrigger": str(max_messages)} if max_messages else {}
+        return KafkaLog(spark, options.kafka, options.topic, limit)
     folder = Location(spark, options.root) / "log"
     folder.make_folder()
-    return FileLog(spark, folder.uri, options.topic)
+    return FileLog(spark, folder.uri, options.topic, files_per_batch=max_files)
 
 
-def _writer_layouts(spark: SparkSession, options: Namespace) -> dict[int, Layout] | None:
-    return registered_layouts(spark.read.parquet(options.schemas)) if options.schemas else None
+def _registry(spark: SparkSession, options: Namespace) -> Table | None:
+    return Table(spark, options.schemas, SCHEMA_VERSION) if options.schemas else None
 
 
 def _database(options: Namespace) -> Database | None:
@@ -178,12 +229,11 @@ def _parser() -> ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--work-dir", help="keep the job's tables here, to resume it later")
 
-    publish = command("publish", _publish, "--root --kafka --topic --schema-file")
+    publish = command("publish", _publish, "--root --kafka --topic --schema-file --schemas")
     source = publish.add_mutually_exclusive_group(required=True)
     source.add_argument("--events", help="Parquet table of the events")
     source.add_argument("--synthetic", type=int, metavar="COUNT", help="make up this many events")
     publish.add_argument("--per-second", type=int, default=1_000, help="rate of synthetic events")
-    publish.add_argument("--schema-id", type=int, default=BASE_SCHEMA_ID)
 
     command("consume", _consume, "--root --kafka --topic --schemas --output --rows")
 
@@ -192,9 +242,24 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--start", choices=["earliest", "latest"], default="earliest")
     stream.add_argument("--strict", action="store_true", help="stop at an unreadable message")
     stream.add_argument("--once", action="store_true", help="handle what is there, then stop")
+    stream.add_argument("--layer", choices=LAYER_NAMES, help="run only this layer's stream")
+    stream.add_argument("--max-files", type=int, help="files in a batch of bronze or silver")
+    stream.add_argument("--max-messages", type=int, help="Kafka messages in a batch of bronze")
+    stream.add_argument("--by-date", action="store_true", help="give silver a folder per date")
+
+    command("backfill", _backfill, flags)
+
+    rebuild = command("rebuild", _rebuild, "--root --table-format")
+    rebuild.add_argument(
+        "--arrived-since",
+        type=datetime.fromisoformat,
+        metavar="TIME",
+        help="recount only the hours with views that arrived since then; UTC by default",
+    )
 
     load = command("load", _load, "--root --table-format --jdbc-url --jdbc-properties")
     load.add_argument("--full", action="store_true", help="replace the whole serving tables")
 
+    command("dashboard", _dashboard, "--root --jdbc-url --jdbc-properties --output --rows")
     command("inspect", _inspect, "--root --table-format --jdbc-url --jdbc-properties --rows")
     return parser

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,12 +15,25 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str) -> None:
         self.spark = spark
         self.uri = uri.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.uri)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.name = self.uri.rpartition("/")[2]
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri}/{name}")
 
+    @property
+    def parent(self) -> Location:
+        folder, slash, _ = self.uri.rpartition("/")
+        return Location(self.spark, folder if slash else ".")
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        gateway = self.spark.sparkContext._gateway
+        return JavaClass("org.apache.hadoop.fs.Path", gateway._gateway_client)(self.uri)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def full_uri(self) -> str:
         """The address with its scheme and host, for readers that lack Spark's defaults."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
@@ -29,8 +44,9 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def is_on_local_disk(self) -> bool:
-        return self._files.getUri().getScheme() == "file"
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names in this folder, but for those that Spark treats as hidden."""
@@ -78,8 +94,12 @@ class OwnFolder(Location):
     """A folder with a fresh random name, and therefore the only kind that may be removed."""
 
     def __init__(self, parent: Location, prefix: str) -> None:
-        self.name = f"{prefix}{uuid4().hex}"
-        super().__init__(parent.spark, f"{parent.uri}/{self.name}")
+        super().__init__(parent.spark, f"{parent.uri}/{prefix}{uuid4().hex}")
+
+    def move_to(self, target: Location) -> None:
+        """Rename this folder, and from then on stand for it in its new place."""
+        super().move_to(target)
+        self.uri, self.name, self._path = target.uri, target.name, target._path
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -23,6 +23,12 @@ def sum_where(condition: Column, value: Column | str) -> Column:
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
 
 
+def view_count(rows: DataFrame) -> Column:
+    """The `event_count` of a group of `rows`, which are single views or counts of them."""
+    views = F.zeroifnull(F.sum("event_count")) if "event_count" in rows.columns else F.count("*")
+    return views.alias("event_count")
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all `rows`, usable in any row of another expression.
 

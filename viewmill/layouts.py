@@ -4,15 +4,24 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from importlib import resources
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from viewmill.functions.wire import frame_schema_id
 
 logger = logging.getLogger(__name__)
 
-MAX_REGISTERED_SCHEMAS = 20_000
+# A registry of up to this many schemas is fetched whole, which saves a scan of the messages.
+SMALL_REGISTRY = 64
+
+_INTEGER_BITS = {"int": 32, "long": 64}
 
 
 class UnsupportedSchema(ValueError):
@@ -31,42 +40,107 @@ class WireField:
 Layout = tuple[WireField, ...]
 
 
-def parse_layout(schema_json: str) -> Layout:
-    """The fields of a flat Avro record, in wire order."""
+@dataclass(frozen=True)
+class WriterSchema:
+    """A flat record: its layout, each field's Avro type without null, and the valid defaults.
+
+    Schemas are equal whatever their names, documentation and spacing.
+    """
+
+    layout: Layout
+    types: Mapping[str, str]
+    defaults: Mapping[str, str | int | None]
+
+    def can_write(self, columns: StructType) -> bool:
+        """Whether it has these string and long `columns`, and a default for every other field."""
+        given = {column.name: column.dataType.typeName() for column in columns}
+        others = self.types.keys() - given.keys()
+        has_unique_names = len(self.types) == len(self.layout)
+        return has_unique_names and given.items() <= self.types.items() and others <= {*self.defaults}
+
+
+def parse_schema(schema_json: str) -> WriterSchema:
+    """The flat Avro record that a JSON text declares."""
     try:
         schema = json.loads(schema_json)
     except ValueError as error:
         raise UnsupportedSchema("the schema is not JSON") from error
     match schema:
-        case {"type": "record", "fields": [*fields]}:
-            return tuple(_wire_field(field) for field in fields)
-    raise UnsupportedSchema("the schema is not a record")
+        case {"type": "record", "fields": [*declared]}:
+            fields = [(*_wire_field(field), field) for field in declared]
+        case _:
+            raise UnsupportedSchema("the schema is not a record")
+    defaults = {
+        wire.name: field["default"]
+        for wire, kind, field in fields
+        if "default" in field and _allows(wire, kind, field["default"])
+    }
+    types = {wire.name: kind for wire, kind, _ in fields}
+    return WriterSchema(tuple(wire for wire, _, _ in fields), types, defaults)
 
 
-def load_layout(schema_file: str | None = None) -> Layout:
-    """The layout in an `.avsc` file; by default the product view that ships with the package."""
+def parse_layout(schema_json: str) -> Layout:
+    """The fields of a flat Avro record, in wire order."""
+    return parse_schema(schema_json).layout
+
+
+def load_schema(schema_file: str | None = None) -> WriterSchema:
+    """The schema in an `.avsc` file; by default the product view that ships with the package."""
     packaged = resources.files("viewmill") / "product_view.avsc"
-    return parse_layout((Path(schema_file) if schema_file else packaged).read_text("utf-8"))
+    return parse_schema((Path(schema_file) if schema_file else packaged).read_text("utf-8"))
+
+
+def load_layout(schema_file: str | None = None) -> Layout:
+    """The layout of `load_schema`."""
+    return load_schema(schema_file).layout
 
 
-def registered_layouts(schema_versions: DataFrame) -> dict[int, Layout]:
-    """The layout of each registered schema id. Schemas that are not flat are left out.
+def registered_layouts(schema_versions: DataFrame, messages: DataFrame) -> dict[int, Layout]:
+    """The layouts, by schema id, that decoding `messages` needs. Those not flat are left out.
 
-    Layouts shape the decoding plan, so they are fetched before it is built, up to a checked limit.
+    Layouts shape the decoding plan, so they are fetched before it is built. Of a large registry,
+    only the schemas that a message names are fetched.
     """
-    rows = schema_versions.select("schema_id", "schema_json").take(MAX_REGISTERED_SCHEMAS + 1)
-    if len(rows) > MAX_REGISTERED_SCHEMAS:
-        raise ValueError(f"over {MAX_REGISTERED_SCHEMAS} schemas; pass those of this log only")
+    schemas = schema_versions.select("schema_id", "schema_json")
+    rows = schemas.take(SMALL_REGISTRY + 1)
+    if len(rows) > SMALL_REGISTRY:
+        named = messages.select(frame_schema_id(F.col("kafka_value")).alias("schema_id")).distinct()
+        rows = schemas.join(named, "schema_id").toLocalIterator()
     layouts = {}
-    for schema_id, schema_json in sorted(rows):
+    for schema_id, schema_json in rows:
         try:
             layouts[schema_id] = parse_layout(schema_json)
         except UnsupportedSchema as reason:
             logger.warning("schema %d cannot be used: %s", schema_id, reason)
-    return layouts
+    return dict(sorted(layouts.items()))
+
+
+def newest_registrations(schema_versions: DataFrame) -> Iterator[tuple[int, WriterSchema]]:
+    """The flat schemas with an id that fits a header, from the greatest version and id down."""
+    framable = schema_versions.where(F.col("schema_id").between(0, 2**32 - 1))
+    for row in framable.orderBy(F.desc("schema_version"), F.desc("schema_id")).toLocalIterator():
+        with suppress(UnsupportedSchema):
+            yield row.schema_id, parse_schema(row.schema_json)
+
+
+def registered_id(schema: WriterSchema, schema_versions: DataFrame) -> int:
+    """The id of the newest registration of `schema`. An unregistered one is refused."""
+    for schema_id, registered in newest_registrations(schema_versions):
+        if registered == schema:
+            return schema_id
+    raise ValueError("the schema is not registered")
+
+
+def _allows(field: WireField, kind: str, value: object) -> bool:
+    if value is None:
+        return field.null_branch is not None
+    if kind == "string":
+        return isinstance(value, str)
+    limit = 2 ** (_INTEGER_BITS[kind] - 1)
+    return type(value) is int and -limit <= value < limit
 
 
-def _wire_field(field: object) -> WireField:
+def _wire_field(field: object) -> tuple[WireField, str]:
     match field:
         case {"name": str(name), "type": [first, second]} if _type_name(first) == "null":
             kind, null_branch = _type_name(second), 0
@@ -78,7 +152,7 @@ def _wire_field(field: object) -> WireField:
             raise UnsupportedSchema("a field lacks its name or type")
     if kind not in ("string", "long", "int"):
         raise UnsupportedSchema(f"field {name} has the type {kind}")
-    return WireField(name, kind == "string", null_branch)
+    return WireField(name, kind == "string", null_branch), kind
 
 
 def _type_name(declared: object) -> object:

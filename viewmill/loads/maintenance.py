@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from viewmill.functions.utc import HOUR, hour_of_day, period_number, period_start, utc_date
-from viewmill.model import BRONZE, CATEGORY_METRICS, schema_of
+from viewmill.model import BRONZE, CATEGORY_METRICS, Metric, schema_of
 from viewmill.operators.gold import count_views
 from viewmill.operators.messages import bronze_events
 from viewmill.operators.offsets import messages_missing_from
-from viewmill.sources.atomic import AtomicTable
+from viewmill.sources.atomic import AtomicTable, store, store_partitions
+from viewmill.sources.tables import Table
 
 BACKFILLED_BRONZE = schema_of(BRONZE, backfilled=BooleanType())
 REPAIRABLE_GOLD = schema_of(
@@ -25,21 +26,24 @@ def backfill_bronze(messages: DataFrame, bronze: AtomicTable) -> int:
     return bronze.append(bronze_events(missing).withColumn("backfilled", F.lit(True)))
 
 
-def repairable_gold(spark: SparkSession, root: str) -> AtomicTable:
+def repairable_gold(spark: SparkSession, root: str) -> Table:
     """A category gold table with one partition per hour, so that hours can be replaced singly."""
-    return AtomicTable(spark, f"{root}/gold_by_hour", REPAIRABLE_GOLD, partition_by="event_hour")
+    return Table(spark, f"{root}/gold_by_hour", REPAIRABLE_GOLD)
 
 
-def hourly_partitioned_counts(views: DataFrame, rewritten: bool) -> DataFrame:
-    """The rows of a `repairable_gold` table that count `views`."""
-    start = F.col("time_window.start_time")
-    label = F.format_string("%sT%02d", utc_date(start).cast("string"), hour_of_day(start))
-    counts = count_views(views, CATEGORY_METRICS)
-    return counts.withColumns({"rewritten": F.lit(rewritten), "event_hour": label})
+def build_repairable_gold(views: DataFrame, gold: Table) -> None:
+    """Make the counts of `views` the content of a `repairable_gold` table."""
+    store(_by_hour(count_views(views, CATEGORY_METRICS), rewritten=False), gold.path, "event_hour")
+
+
+def repair_late_hours(views: DataFrame, gold: Table, arrived_since: Column) -> None:
+    """Replace the touched hours of a `repairable_gold` table, and leave all other files alone."""
+    counts = recount_touched_hours(views, CATEGORY_METRICS, arrived_since)
+    store_partitions(_by_hour(counts, rewritten=True), gold.path, "event_hour")
 
 
-def repair_late_hours(views: DataFrame, gold: AtomicTable, arrived_since: Column) -> None:
-    """Recount the hours that hold a view which arrived at or after `arrived_since`.
+def recount_touched_hours(views: DataFrame, metric: Metric, arrived_since: Column) -> DataFrame:
+    """The gold rows of the hours that hold a view which arrived at or after `arrived_since`.
 
     Those hours are counted from all their views and not topped up, so a repeat changes nothing.
     Views before the earliest such hour are skipped at the scan.
@@ -50,9 +54,12 @@ def repair_late_hours(views: DataFrame, gold: AtomicTable, arrived_since: Column
         .distinct()
     )
     earliest = touched.agg(F.min("hour")).first()[0]
-    if earliest is None:
-        return
     recent = views.where(F.col("event_time") >= period_start(F.lit(earliest), HOUR))
-    recounted = hourly_partitioned_counts(recent, rewritten=True)
     in_touched_hour = period_number("time_window.start_time", HOUR) == F.col("hour")
-    gold.replace_partitions(recounted.join(touched, in_touched_hour, "left_semi"))
+    return count_views(recent, metric).join(touched, in_touched_hour, "left_semi")
+
+
+def _by_hour(counts: DataFrame, rewritten: bool) -> DataFrame:
+    start = F.col("time_window.start_time")
+    label = F.format_string("%sT%02d", utc_date(start).cast("string"), hour_of_day(start))
+    return counts.withColumns({"rewritten": F.lit(rewritten), "event_hour": label})

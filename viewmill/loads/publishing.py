@@ -6,8 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from viewmill.layouts import Layout, load_layout
-from viewmill.operators.encoding import encode_events, is_encodable, require_fields
+from viewmill.layouts import WriterSchema, load_schema, registered_id
+from viewmill.operators.encoding import encode_events, is_encodable, require_fields, with_defaults
 from viewmill.sources.atomic import AtomicTable
 from viewmill.sources.message_log import MessageLog
 
@@ -21,17 +21,24 @@ def publish_events(
     events: DataFrame,
     log: MessageLog,
     unpublished: AtomicTable,
-    layout: Layout | None = None,
-    schema_id: int = BASE_SCHEMA_ID,
+    schema: WriterSchema | None = None,
+    registry: DataFrame | None = None,
 ) -> int:
     """Publish `events` keyed by user, and return how many were set aside for a missing value.
 
-    A table with other columns than the schema's is refused before anything is written.
+    The header's id is that of the `schema`'s newest registration in `registry`. Only the packaged
+    schema, which is the default, may be used without one. An unregistered schema is refused before
+    anything is written, and so is a table with columns that the schema lacks, or without a column
+    for which it has no default.
     """
-    layout = layout or load_layout()
-    require_fields(events, layout)
-    encodable = is_encodable(layout)
-    set_aside = unpublished.append(events.where(~encodable))
-    log.publish(encode_events(events.where(encodable), layout, schema_id))
+    schema = schema or load_schema()
+    if registry is None and schema != load_schema():
+        raise ValueError("any but the packaged schema needs a registry to find its id in")
+    schema_id = BASE_SCHEMA_ID if registry is None else registered_id(schema, registry)
+    complete = with_defaults(events, schema)
+    require_fields(complete, schema.layout)
+    encodable = is_encodable(schema.layout)
+    set_aside = unpublished.append(complete.where(~encodable))
+    log.publish(encode_events(complete.where(encodable), schema.layout, schema_id))
     logger.info("published to %s; %d incomplete events were set aside", log.topic, set_aside)
     return set_aside

@@ -9,27 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from viewmill.files import Location
 from viewmill.functions.utc import instant
-from viewmill.model import Metric, schema_of
+from viewmill.model import LOG_PARTITION, Metric, schema_of
 from viewmill.operators.gold import check_keys, count_views, new_windows, serving_rows
 from viewmill.operators.joins import join_null_safe
+from viewmill.operators.offsets import outside_positions, position_words
 from viewmill.operators.silver import having
 from viewmill.sources.atomic import AtomicTable, Load
 from viewmill.sources.jdbc import Database, JdbcTable
+from viewmill.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 # Every load reads its table for the mark, so frequent small loads are compacted now and then.
-_MAX_FOLDERS = 32
+_MAX_PARTS = 32
 
 
 @dataclass(frozen=True)
 class ServingTarget:
-    """A metric's serving table, and the table of gold rows that its primary key rejected."""
+    """A metric's serving table, the gold rows that its key rejected, and its record of top-ups."""
 
     metric: Metric
     table: AtomicTable | JdbcTable
     rejected: AtomicTable
+    top_ups: Location
 
 
 def serving_target(
@@ -41,10 +45,10 @@ def serving_target(
         table = JdbcTable(spark, database, metric.name, schema, metric.key)
     else:
         path = f"{root}/serving/{metric.name}"
-        table = AtomicTable(spark, path, schema, max_folders=_MAX_FOLDERS)
+        table = AtomicTable(spark, path, schema, max_parts=_MAX_PARTS)
     rejected_schema = schema_of(schema, problem=StringType())
     rejected = AtomicTable(spark, f"{root}/rejected/{metric.name}", rejected_schema)
-    return ServingTarget(metric, table, rejected)
+    return ServingTarget(metric, table, rejected, Location(spark, f"{root}/top_ups/{metric.name}"))
 
 
 def high_water_mark(target: ServingTarget) -> int | None:
@@ -59,7 +63,7 @@ def full_refresh(gold: DataFrame, target: ServingTarget) -> int:
     target.table.create_if_absent()
     target.rejected.replace(rejected)
     target.table.replace(loadable)
-    total = target.table.read().count()
+    total = target.table.count()
     logger.info("%s holds %d rows after its refresh", target.metric.name, total)
     return total
 
@@ -80,19 +84,38 @@ def incremental_load(gold: DataFrame, target: ServingTarget) -> int:
     return added
 
 
-def add_uncounted_views(silver: DataFrame, target: ServingTarget, load: Load) -> None:
-    """Add views that the serving table has not counted yet, to old windows or as new ones.
+def add_uncounted_views(silver: DataFrame, target: ServingTarget) -> None:
+    """Add the views that no earlier call has added, to old windows or as new ones.
 
-    Adding is not repeatable by nature, so the table remembers `load` and ignores its retry.
+    A view is known by its log position, wherever its file lies. The positions and counts of a top-up
+    are stored before the table changes, and the table remembers the number of the last one that it
+    took. A call that dies in between is therefore completed by the next.
     """
-    key = target.metric.key
-
+    spark, recorded = silver.sparkSession, target.top_ups.names()
+    target.table.create_if_absent()
+    if recorded:
+        _apply_top_up(target, len(recorded) - 1)
+        paths = [f"{target.top_ups.uri}/{name}/positions" for name in recorded]
+        words = spark.read.parquet(*paths).groupBy(*LOG_PARTITION, "word")
+        silver = outside_positions(silver, words.agg(F.bit_or("bits").alias("bits")))
+
+    draft = target.top_ups.new_folder("_")
+    if materialize(position_words(silver), draft / "positions").isEmpty():
+        draft.remove()
+        return
+    counts = having(serving_rows(count_views(silver, target.metric)), *target.metric.key)
+    materialize(counts, draft / "counts")
+    draft.move_to(target.top_ups / str(len(recorded)))
+    _apply_top_up(target, len(recorded))
+
+
+def _apply_top_up(target: ServingTarget, number: int) -> None:
     def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(F.sum("event_count").alias("event_count"))
+        return rows.groupBy(*target.metric.key).agg(F.sum("event_count").alias("event_count"))
 
-    counts = having(serving_rows(count_views(silver, target.metric)), *key)
-    target.table.create_if_absent()
-    target.table.merge(counts, summed, load)
+    reader = target.table.spark.read.schema(target.metric.serving_schema)
+    counts = reader.parquet(f"{target.top_ups.uri}/{number}/counts")
+    target.table.merge(counts, summed, Load("top_ups", number))
 
 
 def _screen(gold: DataFrame, metric: Metric) -> tuple[DataFrame, DataFrame]:

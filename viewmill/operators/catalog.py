@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmill.functions.aggregates import overall
+from viewmill.functions.aggregates import overall, view_count
 from viewmill.functions.utc import HOUR, floor_time, shift, utc_date
 from viewmill.operators.ordering import top_per_group, top_with_share
 from viewmill.operators.shaping import fan_out
@@ -18,8 +18,8 @@ _GRAINS = ["day_category", "day", "category", "all"]
 
 
 def category_shares(views: DataFrame) -> DataFrame:
-    """Each category's views and its share of all views."""
-    counts = views.groupBy("category").agg(F.count("*").alias("event_count"))
+    """Each category's views and its share of all, from single views or from counts of them."""
+    counts = views.groupBy("category").agg(view_count(views))
     return counts.withColumn("share", F.col("event_count") / overall(counts, F.sum("event_count")))
 
 

@@ -67,9 +67,10 @@ def decode_records(
         }
     )
 
-    longest = max(map(len, ids_by_steps), default=0)
+    longest, columns = max(map(len, ids_by_steps), default=0), state.columns
     for at in range(min(longest, UNROLLED_STEPS)):
-        state = _take_step(state, at, wanted, {s[at] for s in ids_by_steps if at < len(s)})
+        changes = _changes(wanted, {steps[at] for steps in ids_by_steps if at < len(steps)})
+        state = _take_step(state, at, changes, [name for name in columns if name not in changes])
     if remaining := {step for steps in ids_by_steps for step in steps[UNROLLED_STEPS:]}:
         state = _take_remaining_steps(state, wanted, remaining)
 
@@ -94,13 +95,11 @@ def _literal(steps: tuple[_Step, ...]) -> Column:
     return F.expr(f"array({structs})").cast("array<struct<kind: int, branch: int, target: int>>")
 
 
-def _take_step(state: DataFrame, at: int, wanted: StructType, possible: set[_Step]) -> DataFrame:
-    changes = {name: F.expr(new) for name, new in _changes(wanted, possible).items()}
-    kept = [name for name in state.columns if name not in changes]
-    state = state.selectExpr("*", f"get(_steps, {at}) AS _step")
-    for name, value in _leading_number("_rest").items():
-        state = state.selectExpr("*", f"{value} AS {name}")
-    return state.select(*kept, computed_once(**changes))
+def _take_step(state: DataFrame, at: int, changes: Mapping[str, str], kept: list[str]) -> DataFrame:
+    """Spark checks the whole plan at every call, so a step's definitions share one."""
+    definitions = {"_step": f"get(_steps, {at})", **_leading_number("_rest")}
+    state = state.selectExpr("*", *(f"{value} AS {name}" for name, value in definitions.items()))
+    return state.selectExpr(*kept, f"inline(array({_named_struct(changes)}))")
 
 
 def _take_remaining_steps(state: DataFrame, wanted: StructType, possible: set[_Step]) -> DataFrame:

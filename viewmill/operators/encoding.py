@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from viewmill.functions import varint, wire
-from viewmill.layouts import Layout, WireField
+from viewmill.layouts import Layout, WireField, WriterSchema
 from viewmill.operators.shaping import computed_once
 
 
+def with_defaults(events: DataFrame, schema: WriterSchema) -> DataFrame:
+    """Add the default of every field of `schema` that `events` has no column for."""
+    missing = {name: value for name, value in schema.defaults.items() if name not in events.columns}
+    return events.withColumns(
+        {name: F.lit(value).cast(schema.types[name]) for name, value in missing.items()}
+    )
+
+
 def require_fields(events: DataFrame, layout: Layout) -> None:
     """Refuse a table whose columns are not exactly the fields of `layout`, by name and kind."""
     expected = sorted(field.name for field in layout)

@@ -4,21 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
 from viewmill.functions import wire
 from viewmill.functions.utc import parse_event_time
 from viewmill.layouts import Layout, load_layout
 from viewmill.model import ENVELOPE, EVENT, LOG_POSITION, schema_of
 from viewmill.operators.decoding import decode_records
+from viewmill.operators.joins import join_lookup
 from viewmill.operators.shaping import computed_once
 
 # The base fields and those that later versions of the schema have added.
 EVOLVED_EVENT = schema_of(
     EVENT, referrer=StringType(), device=StringType(), dwell_seconds=LongType()
 )
+DEAD_LETTER = schema_of(
+    ENVELOPE,
+    reason=StringType(),
+    schema_id=LongType(),
+    kafka_key=BinaryType(),
+    kafka_value=BinaryType(),
+)
 
 
 def project_envelope(messages: DataFrame) -> DataFrame:
@@ -35,15 +43,20 @@ def bronze_events(
     job instead and names its log position.
     """
     decoded = _decode_by_fixed_schema(messages, layout)
-    return _bronze_rows(decoded, F.col("readable"), strict)
+    sound = _checked(decoded, F.col("readable")) if strict else decoded
+    return with_event_time(sound.select(*ENVELOPE.names, *EVENT.names))
 
 
-def bronze_events_by_schema(
+def sort_by_writer_schema(
     messages: DataFrame, layouts: Mapping[int, Layout], strict: bool = False
 ) -> DataFrame:
-    """Like `bronze_events`, but each message is decoded by the writer schema in its header."""
-    decoded = decode_by_writer_schema(messages, layouts, EVENT)
-    return _bronze_rows(decoded, F.col("reason").isNull(), strict)
+    """Decode each message by the schema in its header: a bronze row, or with a `reason` a dead letter.
+
+    With `strict`, a value that does not decode fails the job and names its log position.
+    """
+    decoded, failed = decode_by_writer_schema(messages, layouts, EVENT), F.col("reason").isNotNull()
+    sound = _checked(decoded, ~failed) if strict else decoded
+    return with_event_time(sound.withColumn("kafka_value", F.when(failed, F.col("kafka_value"))))
 
 
 def with_event_time(events: DataFrame) -> DataFrame:
@@ -63,17 +76,39 @@ def decode_by_writer_schema(
     return decoded.withColumn("reason", reason).drop("readable")
 
 
-def replay_messages(messages: DataFrame, layouts: Mapping[int, Layout]) -> DataFrame:
-    """The events of all messages that decode by their own writer schema."""
-    decoded = decode_by_writer_schema(messages, layouts).where(F.col("reason").isNull())
-    return decoded.select(*LOG_POSITION, "schema_id", *EVOLVED_EVENT.names)
+def replay_messages(
+    messages: DataFrame, layouts: Mapping[int, Layout], tally: Observation | None = None
+) -> DataFrame:
+    """The events of all messages that decode by their own schema. `tally` counts those `skipped`."""
+    decoded, sound = decode_by_writer_schema(messages, layouts), F.col("reason").isNull()
+    if tally:
+        decoded = decoded.observe(tally, F.count_if(~sound).alias("skipped"))
+    return decoded.where(sound).select(*LOG_POSITION, "schema_id", *EVOLVED_EVENT.names)
 
 
 def dead_letters(messages: DataFrame, layouts: Mapping[int, Layout]) -> DataFrame:
     """The messages that do not decode by their own writer schema, with bytes and reason."""
     checked = decode_by_writer_schema(messages, layouts, wanted=StructType())
     failed = checked.where(F.col("reason").isNotNull())
-    return failed.select(*ENVELOPE.names, "reason", "schema_id", "kafka_key", "kafka_value")
+    return failed.select(DEAD_LETTER.names)
+
+
+def ingestion_outcomes(bronze: DataFrame, undecoded: DataFrame, registry: DataFrame) -> DataFrame:
+    """One bronze row per ingested message, with null event fields unless it was decoded.
+
+    Its `status` is `direct`, `recovered` after its schema was registered, `waiting` for that, or
+    `broken`.
+    """
+    ids = registry.select("schema_id", F.lit(True).alias("registered"))
+    failed = join_lookup(undecoded, ids, ["schema_id"], spread_by="kafka_offset")
+    status = (
+        F.when(F.col("reason").isNull(), "direct")
+        .when(F.col("decoded"), "recovered")
+        .when(F.col("schema_id").isNotNull() & F.col("registered").isNull(), "waiting")
+        .otherwise("broken")
+    )
+    both = bronze.withColumn("decoded", F.lit(True)).join(failed, ENVELOPE.names, "full")
+    return both.select(*bronze.columns, status.alias("status"))
 
 
 def fixed_schema_misreads(messages: DataFrame, layouts: Mapping[int, Layout]) -> DataFrame:
@@ -104,9 +139,7 @@ def _decode_by_fixed_schema(messages: DataFrame, layout: Layout | None = None) -
     return decode_records(messages, body, F.lit(0), {0: layout or load_layout()}, EVENT)
 
 
-def _bronze_rows(decoded: DataFrame, readable: Column, strict: bool) -> DataFrame:
-    if strict:
-        complaint = F.format_string("unreadable message at %s/%d/%d", *LOG_POSITION)
-        sound = readable | F.col("kafka_value").isNull()
-        decoded = decoded.where(F.assert_true(sound, complaint).isNull())
-    return with_event_time(decoded.select(*ENVELOPE.names, *EVENT.names))
+def _checked(decoded: DataFrame, readable: Column) -> DataFrame:
+    complaint = F.format_string("unreadable message at %s/%d/%d", *LOG_POSITION)
+    sound = readable | F.col("kafka_value").isNull()
+    return decoded.where(F.assert_true(sound, complaint).isNull())

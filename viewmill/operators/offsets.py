@@ -31,19 +31,27 @@ def messages_after(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     return marked.where(_is_pending()).select(messages.columns)
 
 
-def messages_missing_from(messages: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The messages whose log position occurs in no row of `bronze`."""
-    stored = bronze.groupBy(*LOG_PARTITION, offset_word().alias("word")).agg(
-        F.bit_or(offset_bit()).alias("stored")
-    )
+def position_words(rows: DataFrame) -> DataFrame:
+    """The log positions of `rows`, as the `bits` of each log partition's `word` of 64 offsets."""
+    words = rows.groupBy(*LOG_PARTITION, offset_word().alias("word"))
+    return words.agg(F.bit_or(offset_bit()).alias("bits"))
+
+
+def outside_positions(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """The rows whose log position is not among the `position_words`, which has each word once."""
     return (
-        messages.withColumn("word", offset_word())
-        .join(stored, [*LOG_PARTITION, "word"], "left")
-        .where(~holds_offset("stored"))
-        .select(messages.columns)
+        rows.withColumn("word", offset_word())
+        .join(words, [*LOG_PARTITION, "word"], "left")
+        .where(~holds_offset("bits"))
+        .select(rows.columns)
     )
 
 
+def messages_missing_from(messages: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The messages whose log position occurs in no row of `bronze`."""
+    return outside_positions(messages, position_words(bronze))
+
+
 def consumer_lag(messages: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per log partition, where bronze and the log end, and the messages in between."""
     stored = materialize(last_offsets(bronze))

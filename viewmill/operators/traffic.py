@@ -7,8 +7,22 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmill.functions.aggregates import leading_count, leading_label, overall, sum_where
-from viewmill.functions.utc import DAY, HOUR, MINUTE, floor_time, period_number, period_start
+from viewmill.functions.aggregates import (
+    leading_count,
+    leading_label,
+    overall,
+    sum_where,
+    view_count,
+)
+from viewmill.functions.utc import (
+    DAY,
+    HOUR,
+    MINUTE,
+    floor_time,
+    instant,
+    period_number,
+    period_start,
+)
 from viewmill.operators.ordering import with_preceding_max, with_trailing_sum
 from viewmill.operators.shaping import fan_out
 
@@ -17,9 +31,18 @@ GRAINS = {"hour": HOUR, "day": DAY}
 
 
 def minute_counts(views: DataFrame, *dimensions: str) -> DataFrame:
-    """Views per `dimensions` and `minute`, which is numbered from the epoch."""
-    minute = period_number("event_time", MINUTE).alias("minute")
-    return views.groupBy(minute, *dimensions).agg(F.count("*").alias("event_count"))
+    """Views per `dimensions` and `minute`, which is numbered from the epoch.
+
+    `views` are single ones, or the counts of a gold or serving table.
+    """
+    times = {
+        "event_time": F.col("event_time"),
+        "time_window": F.col("time_window.start_time"),
+        "window_start": instant(F.col("window_start")),
+    }
+    time = next(time for name, time in times.items() if name in views.columns)
+    minute = period_number(time, MINUTE).alias("minute")
+    return views.groupBy(minute, *dimensions).agg(view_count(views))
 
 
 def time_series(views: DataFrame) -> DataFrame:

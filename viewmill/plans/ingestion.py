@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from viewmill.layouts import registered_layouts
+from viewmill.functions.wire import frame_schema_id
+from viewmill.layouts import WriterSchema, load_schema, newest_registrations, registered_layouts
+from viewmill.loads.lake_repairs import recover_undecoded
 from viewmill.loads.maintenance import BACKFILLED_BRONZE, backfill_bronze
 from viewmill.loads.publishing import publish_events
-from viewmill.model import ENVELOPE, EVENT, LOG_POSITION, PRODUCER_RECORD, schema_of
-from viewmill.operators import messages, records, synthetic
-from viewmill.operators.offsets import last_offsets
+from viewmill.model import ENVELOPE, EVENT, LOG_POSITION, MESSAGE, PRODUCER_RECORD, schema_of
+from viewmill.operators import messages, records
+from viewmill.operators.offsets import last_offsets, messages_missing_from
+from viewmill.operators.shaping import stack
 from viewmill.sources.atomic import AtomicTable, store
-from viewmill.sources.inputs import input_path, read_input, stream_input
+from viewmill.sources.inputs import input_path, input_table, read_input, stream_input
 from viewmill.sources.message_log import FileLog, Start, stream_after
+from viewmill.sources.tables import no_rows
 from viewmill.streaming.medallion import Medallion
 from viewmill.streaming.sinks import AVAILABLE_NOW, AppendSink, await_all
 from viewmill.workspace import cached, job_folder
@@ -45,26 +49,35 @@ def json_records_ingest(
         return store(events, f"{root}/events")
 
 
-def synthetic_load_events(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
-    """Make one artificial event per logged message: the log's real rhythm, without user data."""
-    log = read_input(spark, data_dir, "view_messages")
-    return synthetic.synthetic_events(log, LOG_POSITION, F.col("kafka_timestamp"), seed)
-
-
 def publish_view_messages(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Publish the outgoing views as framed Avro messages keyed by user, and list the log."""
-    root = job_folder(spark, work_dir)
-    # Read with the file's own schema, so that unexpected columns are noticed and refused.
-    events = spark.read.parquet(input_path(data_dir, "outgoing_views"))
-    log = FileLog(spark, f"{root}/log")
-    publish_events(events, log, AtomicTable(spark, f"{root}/unpublished", EVENT))
-    return log.read().select(
-        *LOG_POSITION,
-        F.col("kafka_key").cast("string").alias("key_text"),
-        F.hex("kafka_value").alias("value_hex"),
-    )
+    published = _publish(spark, data_dir, work_dir, load_schema())
+    return published.select(*LOG_POSITION, *_key_and_value())
+
+
+def publish_by_registered_schema(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    schema_file: str | None = None,
+) -> DataFrame:
+    """Publish the outgoing views under the id that the registry has for the producer's schema.
+
+    Without a `schema_file`, the producer takes the newest registered schema that suits its events.
+    If there is none, nothing is published.
+    """
+    registry = read_input(spark, data_dir, "schema_versions")
+    usable = (schema for _, schema in newest_registrations(registry) if schema.can_write(EVENT))
+    if schema := load_schema(schema_file) if schema_file else next(usable, None):
+        published = _publish(spark, data_dir, work_dir, schema, registry)
+    else:
+        logger.warning("no registered schema can hold the outgoing views")
+        published = no_rows(spark, MESSAGE)
+    schema_id = frame_schema_id(F.col("kafka_value")).alias("schema_id")
+    return published.select("topic", schema_id, *_key_and_value())
 
 
 def bronze_ingest_stream(
@@ -94,11 +107,18 @@ def bronze_ingest_by_schema_stream(
     *,
     trigger: str | None = AVAILABLE_NOW,
 ) -> DataFrame:
-    """Stream the log into bronze by each message's own schema, so that a rollout loses nothing."""
-    layouts = registered_layouts(read_input(spark, data_dir, "schema_versions"))
-    lake = Medallion(spark, job_folder(spark, work_dir), writer_layouts=layouts)
+    """Stream the log into bronze by each message's own schema, so that a rollout loses nothing.
+
+    Messages that came before their schema was registered are recovered as the job starts. The result
+    has a row for every message, with null fields for those that are not decoded.
+    """
+    registry = input_table(spark, data_dir, "schema_versions")
+    lake = Medallion(spark, job_folder(spark, work_dir), registry=registry)
+    if lake.undecoded.exists():
+        recover_undecoded(lake)
     await_all(lake.start_bronze(stream_input(spark, data_dir, "view_messages"), trigger))
-    return lake.bronze.table.read()
+    bronze = lake.bronze.table.read()
+    return stack([bronze, messages_missing_from(lake.undecoded.read(), bronze)[ENVELOPE.names]])
 
 
 def message_stream_from_offsets(
@@ -119,8 +139,9 @@ def bronze_backfill_merge(
 ) -> DataFrame:
     """Add to a working copy of bronze every retained message that it lacks."""
     bronze = AtomicTable(spark, f"{job_folder(spark, work_dir)}/merged_bronze", BACKFILLED_BRONZE)
-    ingested = read_input(spark, data_dir, "bronze_views")
-    bronze.create_if_absent(ingested.withColumn("backfilled", F.lit(False)))
+    if not bronze.exists():
+        ingested = read_input(spark, data_dir, "bronze_views")
+        bronze.replace(ingested.withColumn("backfilled", F.lit(False)))
     added = backfill_bronze(read_input(spark, data_dir, "view_messages"), bronze)
     logger.info("backfilled %d messages", added)
     return bronze.read()
@@ -131,10 +152,10 @@ def replay_messages_by_schema(
 ) -> DataFrame:
     """Decode the whole log by each message's own writer schema, and log how many were skipped."""
     log = read_input(spark, data_dir, "view_messages")
-    layouts = registered_layouts(read_input(spark, data_dir, "schema_versions"))
-    path = f"{job_folder(spark, work_dir)}/replayed_events"
-    events = store(messages.replay_messages(log, layouts), path)
-    if skipped := log.count() - events.count():
+    layouts = registered_layouts(read_input(spark, data_dir, "schema_versions"), log)
+    path, tally = f"{job_folder(spark, work_dir)}/replayed_events", Observation()
+    events = store(messages.replay_messages(log, layouts, tally), path)
+    if skipped := tally.get["skipped"]:
         logger.warning("the replay skipped %d messages that do not decode", skipped)
     return events
 
@@ -143,8 +164,30 @@ def dead_letter_messages(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Store the messages that their own schema cannot decode, with original bytes and reason."""
-    layouts = registered_layouts(read_input(spark, data_dir, "schema_versions"))
-    failed = messages.dead_letters(read_input(spark, data_dir, "view_messages"), layouts)
+    log = read_input(spark, data_dir, "view_messages")
+    layouts = registered_layouts(read_input(spark, data_dir, "schema_versions"), log)
+    failed = messages.dead_letters(log, layouts)
     stored = store(failed, f"{job_folder(spark, work_dir)}/dead_letters")
     value_bytes = F.length("kafka_value").cast("long").alias("value_bytes")
     return stored.select(*ENVELOPE.names, "reason", "schema_id", value_bytes)
+
+
+def _publish(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None,
+    schema: WriterSchema,
+    registry: DataFrame | None = None,
+) -> DataFrame:
+    root = job_folder(spark, work_dir)
+    # Read with the file's own schema, so that unexpected columns are noticed and refused.
+    events = spark.read.parquet(input_path(data_dir, "outgoing_views"))
+    log = FileLog(spark, f"{root}/log")
+    unpublished = AtomicTable(spark, f"{root}/unpublished", events.schema)
+    publish_events(events, log, unpublished, schema, registry)
+    return log.read()
+
+
+def _key_and_value() -> list[Column]:
+    key = F.col("kafka_key").cast("string").alias("key_text")
+    return [key, F.hex("kafka_value").alias("value_hex")]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewmill.files import Location
 from viewmill.functions.utc import DAY, utc_date
-from viewmill.loads.maintenance import hourly_partitioned_counts, repair_late_hours, repairable_gold
+from viewmill.loads.lake_repairs import rebuild_gold_with_open_windows
+from viewmill.loads.maintenance import build_repairable_gold, repair_late_hours, repairable_gold
 from viewmill.model import CATEGORY_METRICS, EVENTS_PER_MINUTE, Metric
 from viewmill.operators.audit import date_summary
-from viewmill.operators.gold import count_views, flatten_window, stack_metrics
+from viewmill.operators.gold import flatten_window, stack_metrics
 from viewmill.operators.silver import (
     clean_events,
     first_copies,
@@ -122,10 +124,10 @@ def gold_repair_late_hours(
     """
     bronze = read_input(spark, data_dir, "bronze_views")
     views, gold = timed_views(bronze), repairable_gold(spark, job_folder(spark, work_dir))
-    if gold.exists():
+    if Location(spark, gold.path).exists():
         repair_late_hours(views, gold, newest_arrival_day(bronze))
     else:
-        gold.replace(hourly_partitioned_counts(views, rewritten=False))
+        build_repairable_gold(views, gold)
     return flatten_window(gold.read()).drop("event_hour")
 
 
@@ -159,5 +161,6 @@ def _stream_gold(
 def _rebuild_gold(
     spark: SparkSession, data_dir: str, work_dir: str | None, metric: Metric
 ) -> DataFrame:
-    counts = count_views(read_silver(spark, data_dir), metric)
-    return flatten_window(store(counts, f"{job_folder(spark, work_dir)}/rebuilt_{metric.name}"))
+    lake = Medallion(spark, job_folder(spark, work_dir))
+    rebuild_gold_with_open_windows(lake, metric, read_silver(spark, data_dir))
+    return flatten_window(lake.gold[metric].table.read())

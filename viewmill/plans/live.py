@@ -6,6 +6,8 @@ it keeps running.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmill.model import CATEGORY_METRICS
@@ -14,7 +16,7 @@ from viewmill.operators.silver import silver_events, timed_views, user_views
 from viewmill.sources.atomic import AtomicTable
 from viewmill.sources.inputs import SERVED_INPUT, read_input, stream_input
 from viewmill.streaming import upserts, windows
-from viewmill.streaming.repeat_views import RepeatViews
+from viewmill.streaming.repeat_views import DEFAULT_ALLOWANCE, REPEAT_VIEW, start_repeat_views
 from viewmill.streaming.sinks import (
     AVAILABLE_NOW,
     LARGE_STATE,
@@ -68,7 +70,7 @@ def stream_product_totals_upsert(
     table = upserts.product_totals_table(spark, f"{root}/product_totals")
     checkpoint = checkpoint_path(root, "product_totals")
     await_all(upserts.start_product_totals(silver, table, checkpoint, trigger))
-    return table.read().drop("bucket")
+    return table.read()
 
 
 def stream_recently_viewed(
@@ -79,7 +81,7 @@ def stream_recently_viewed(
     table = upserts.recently_viewed_table(spark, f"{root}/recently_viewed")
     checkpoint = checkpoint_path(root, "recently_viewed")
     await_all(upserts.start_recently_viewed(views, table, checkpoint, trigger))
-    return table.read().drop("bucket")
+    return table.read()
 
 
 def stream_category_surge_alerts(
@@ -95,12 +97,22 @@ def stream_category_surge_alerts(
 
 
 def stream_repeat_views(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, trigger: str = AVAILABLE_NOW
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    trigger: str = AVAILABLE_NOW,
+    allowance: timedelta = DEFAULT_ALLOWANCE,
 ) -> DataFrame:
-    """Signal buying interest when a user returns to a product within ten minutes."""
-    detector = RepeatViews(spark, job_folder(spark, work_dir))
-    await_all(detector.start(user_views(_bronze(spark, data_dir)), trigger))
-    return detector.signals.read()
+    """Signal buying interest when a user returns to a product within ten minutes.
+
+    Views are remembered, and late ones matched, up to `allowance` behind the newest.
+    """
+    root, views = job_folder(spark, work_dir), user_views(_bronze(spark, data_dir))
+    signals = AtomicTable(spark, f"{root}/repeat_views", REPEAT_VIEW)
+    checkpoint = checkpoint_path(root, "repeat_views")
+    await_all(start_repeat_views(views, signals, checkpoint, trigger, allowance=allowance))
+    return signals.read()
 
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,9 @@ def schema_usage_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixed_schema_misreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per writer schema, the sound messages that ingesting by one fixed schema damages."""
-    layouts = registered_layouts(read_input(spark, data_dir, "schema_versions"))
-    return messages.fixed_schema_misreads(_messages(spark, data_dir), layouts)
+    log = _messages(spark, data_dir)
+    layouts = registered_layouts(read_input(spark, data_dir, "schema_versions"), log)
+    return messages.fixed_schema_misreads(log, layouts)
 
 
 def trigger_batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def timed_trigger_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log as a live feed under the timed triggers, and report each layer's lag.
 
-    On top of its work, this waits up to half a minute for the triggers to fire.
+    It takes a minute or two for the triggers to carry the whole log through.
     """
     return measure_freshness(_messages(spark, data_dir), scratch_folder(spark).uri)
 

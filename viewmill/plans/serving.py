@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.functions.aggregates import overall
+from viewmill.loads.lake_repairs import closed_windows
 from viewmill.loads.serving import (
     ServingTarget,
     add_uncounted_views,
@@ -15,10 +16,10 @@ from viewmill.loads.serving import (
 )
 from viewmill.model import CATEGORY_METRICS, EVENTS_PER_MINUTE, METRICS, Metric
 from viewmill.operators.gold import stack_metrics
+from viewmill.operators.panels import dashboard_panels
 from viewmill.operators.silver import silver_events
 from viewmill.plans.ingestion import publish_view_messages
 from viewmill.session import side_by_side
-from viewmill.sources.atomic import Load
 from viewmill.sources.inputs import GOLD_INPUT, SERVED_INPUT, read_input, read_silver, stream_input
 from viewmill.sources.message_log import FileLog
 from viewmill.streaming.medallion import Medallion
@@ -57,15 +58,14 @@ def serving_incremental_load(
 
 
 def serving_late_count_upsert(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, load_id: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Add the bronze views, which it has not counted yet, to the category serving table.
 
-    Each `load_id` is added only once. By default it is the data folder.
+    Views are known by their log position, so a rerun adds only those that have arrived since.
     """
     target = _working_copy(spark, data_dir, job_folder(spark, work_dir), CATEGORY_METRICS)
-    silver = read_silver(spark, data_dir)
-    add_uncounted_views(silver, target, Load(load_id or data_dir))
+    add_uncounted_views(read_silver(spark, data_dir), target)
 
     before = read_input(spark, data_dir, SERVED_INPUT[CATEGORY_METRICS]).select(
         *CATEGORY_METRICS.key, F.struct("event_count").alias("before")
@@ -99,13 +99,27 @@ def producer_to_serving_flow(
     publish_view_messages(spark, data_dir, root)
     lake = Medallion(spark, root)
     lake.catch_up(FileLog(spark, f"{root}/log").read_stream())
+    return stack_metrics(_serve_new_windows(spark, lake, root))
+
 
+def stream_to_dashboard_flow(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Stream bronze through silver and gold into serving, and draw the dashboard from there."""
+    root = job_folder(spark, work_dir)
+    lake = Medallion(spark, root)
+    lake.refine(stream_input(spark, data_dir, "bronze_views"))
+    served = _serve_new_windows(spark, lake, root)
+    return dashboard_panels(served[EVENTS_PER_MINUTE], served[CATEGORY_METRICS])
+
+
+def _serve_new_windows(spark: SparkSession, lake: Medallion, root: str) -> dict[Metric, DataFrame]:
     def load(metric: Metric) -> tuple[Metric, DataFrame]:
         target = serving_target(spark, root, metric)
-        incremental_load(lake.gold[metric].table.read(), target)
+        incremental_load(closed_windows(lake, metric), target)
         return metric, target.table.read()
 
-    return stack_metrics(dict(side_by_side(spark, load, METRICS)))
+    return dict(side_by_side(spark, load, METRICS))
 
 
 def _gold_tables(spark: SparkSession, data_dir: str) -> dict[Metric, DataFrame]:

@@ -1,26 +1,28 @@
-"""Parquet tables that change wholly or not at all.
+"""Changing plain Parquet tables wholly or not at all, for one writer at a time.
 
 Spark's own overwrite deletes before it writes, and its append shows files one by one. Here Spark
-writes every change into a new folder, and a small commit file then names the folders that make
-up the table. A job that dies before the commit has changed nothing that a reader can see.
+writes into a folder beside the table, which is then renamed into place. What it replaces is moved
+to `_retired`, also beside the table, for a retention job to expire.
 """
 
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
-from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewmill.files import Location, OwnFolder
-from viewmill.sources.tables import no_rows
+from viewmill.sources.tables import Table, no_rows
 
 Combine = Callable[[DataFrame], DataFrame]
 
+_MARKER = "_loads.json"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -30,166 +32,193 @@ class Load:
     sequence: int = 0
 
 
-@dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    folders: list[str] = field(default_factory=list)
-    loads: dict[str, int] = field(default_factory=dict)
+def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Make `rows` the content of the table at `path`, and return them as stored."""
+    table = Location(rows.sparkSession, path)
+    _swap_in(_staged(rows, table, partition_by), table)
+    return Table(rows.sparkSession, path, rows.schema).read().select(rows.columns)
+
 
-    def includes(self, load: Load | None) -> bool:
-        return load is not None and self.loads.get(load.source, -1) >= load.sequence
+def store_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Replace, one by one, the partitions of the table at `path` that occur in `rows`."""
+    table = Location(rows.sparkSession, path)
+    draft = _staged(rows, table, partition_by)
+    for partition in draft.names():
+        _retire(table / partition, table)
+        (draft / partition).move_to(table / partition)
+    draft.remove()
 
 
 class AtomicTable:
-    """A table for one writer at a time and any number of readers.
+    """A table that grows by whole folders `part=NAME`. An absent one reads as empty.
 
-    With `partition_by`, each value of that column has its own folder, and changes to some
-    partitions leave the files of all others alone. With `max_folders`, an append that exceeds that
-    number rewrites the table as one, which suits small tables that a stream appends to.
+    With `max_parts`, an `append` that exceeds that number rewrites the table as one part, which
+    suits small tables whose loads recognize their own retries.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partition_by: str | None = None,
-        max_folders: int | None = None,
+        self, spark: SparkSession, path: str, schema: StructType, max_parts: int | None = None
     ) -> None:
         self.spark = spark
         self.schema = schema
-        self.partition_by = partition_by
-        self.max_folders = max_folders
+        self.max_parts = max_parts
         self._root = Location(spark, path)
-        self._commits = self._root / "commits"
+        self._written: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
-        return self._has_version(1)
+        return self._current().exists()
+
+    def parts(self) -> list[str]:
+        return [name.removeprefix("part=") for name in self._current().names()]
+
+    def part_bytes(self, part: str) -> int:
+        return (self._current() / f"part={part}").size()
+
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows of all parts so far, or of the given ones."""
+        root = self._current().uri
+        paths = [f"{root}/part={part}" for part in (self.parts() if parts is None else parts)]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def read(self) -> DataFrame:
-        """The rows as of now, unaffected by later changes. An absent table reads as empty."""
-        return self._read(self._head().folders)
+    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The existing rows, then every later part."""
+        self.create_if_absent()
+        nested = {"recursiveFileLookup": "true"}
+        table = Table(self.spark, self._root.uri, self.schema, options=nested)
+        return table.read_stream(files_per_batch)
+
+    def count(self) -> int:
+        return self.read().count()
 
     def maximum(self, column: str) -> DataFrame:
         """One row with the greatest value of `column`."""
         return self.read().agg(F.max(column).alias(column))
 
-    def create_if_absent(self, rows: DataFrame | None = None) -> None:
-        """Create the table, holding `rows` if given. An existing table stays as it is."""
-        if not self.exists():
-            self._commit(_Commit(), [] if rows is None else self._folders_in(self._write(rows)))
-
-    def replace(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Make `rows` the whole content."""
-        head = self._head()
-        if not head.includes(load):
-            self._commit(head, self._folders_in(self._write(rows)), load)
+    def create_if_absent(self) -> None:
+        _finish_swap(self._root)
+        self._root.make_folder()
 
     def append(self, rows: DataFrame, load: Load | None = None) -> int:
-        """Add `rows` and return their number. Without rows, nothing is committed."""
-        head = self._head()
-        if head.includes(load):
-            return 0
-        draft = self._write(rows)
-        added = self._folders_in(draft)
-        count = self._read(added).count()
-        if not count:
-            draft.remove()
-            return 0
-        folders = head.folders + added
-        if self.max_folders and len(folders) > self.max_folders:
-            folders = self._folders_in(self._write(self._read(folders).hint("rebalance")))
-        self._commit(head, folders, load)
+        """Add `rows` and return their number."""
+        part = self.add_part(rows, load)
+        count = self.read([part]).count() if part else 0
+        if self.max_parts and not load and len(self.parts()) > self.max_parts:
+            self.replace(self.read().hint("rebalance"))
         return count
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows`."""
-        head = self._head()
-        fresh = self._folders_in(self._write(rows))
-        _, untouched = _split_by_overlap(head.folders, fresh)
-        self._commit(head, untouched + fresh)
-
-    def merge(self, rows: DataFrame, combine: Combine, load: Load | None = None) -> None:
-        """Upsert `rows`, rewriting only the partitions that they fall in.
+    def add_part(
+        self, rows: DataFrame, load: Load | None = None, instead_of: str | None = None
+    ) -> str | None:
+        """Add `rows` as one part and return its name; None if there are none, or on a retry."""
+        name = load and f"{load.source}.{load.sequence}"
+        if load and ((self._current() / f"part={name}").exists() or self._has_absorbed(load)):
+            # A stateful stream saves its state as the rows are computed, so they still must be.
+            rows.write.format("noop").mode("append").save()
+            return None
+        draft = _staged(rows.select(self.schema.names), self._root)
+        if self.spark.read.schema(self.schema).parquet(draft.uri).isEmpty():
+            draft.remove()
+            return None
+        self.create_if_absent()
+        if instead_of:
+            self.retire(instead_of)
+        name = name or uuid4().hex
+        draft.move_to(self._root / f"part={name}")
+        self._written[name] = draft
+        return name
+
+    def retire(self, part: str) -> None:
+        """Take a part out of the table. It is deleted only if this very object wrote it."""
+        if own := self._written.pop(part, None):
+            own.remove()
+        else:
+            _retire(self._root / f"part={part}", self._root)
 
-        `combine` reduces rows of this schema to what the table should hold for their keys. It is
-        applied to the new rows, and again to its result together with the stored rows.
-        """
-        head = self._head()
-        if head.includes(load):
+    def replace(self, rows: DataFrame, load: Load | None = None, part: Column | None = None) -> None:
+        """Make `rows` the whole content: one part, or one for each value of `part`."""
+        if load and self._has_absorbed(load):
             return
-        draft = self._write(combine(rows))
-        fresh = self._folders_in(draft)
-        touched, untouched = _split_by_overlap(head.folders, fresh)
-        if touched:
-            fresh = self._folders_in(self._write(combine(self._read(touched + fresh))))
-            draft.remove()
-        self._commit(head, untouched + fresh, load)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses, for a retention job to expire.
-
-        They are not removed here, because readers of earlier versions may still need them.
-        """
-        in_use = {folder.partition("/")[0] for folder in self._head().folders}
-        writes = (name for name in self._root.names() if name.startswith("write="))
-        return [f"{self._root.uri}/{name}" for name in writes if name not in in_use]
-
-    def _head(self) -> _Commit:
-        """The newest commit. Versions have no gaps, so bisecting finds it without a listing."""
-        beyond = 1
-        while self._has_version(beyond):
-            beyond *= 2
-        newest = bisect_left(range(1, beyond), True, key=lambda at: not self._has_version(at))
-        if not newest:
-            return _Commit()
-        return _Commit(**json.loads((self._commits / _file_name(newest)).read_text()))
-
-    def _has_version(self, version: int) -> bool:
-        return (self._commits / _file_name(version)).exists()
-
-    def _commit(self, head: _Commit, folders: list[str], load: Load | None = None) -> None:
-        loads = head.loads | ({load.source: load.sequence} if load else {})
-        commit = _Commit(head.version + 1, folders, loads)
-        self._commits.publish_text(_file_name(commit.version), json.dumps(asdict(commit)))
-
-    def _write(self, rows: DataFrame) -> OwnFolder:
-        draft = self._root.new_folder("write=w")
-        rows = rows.select(self.schema.names)
-        if self.partition_by:
-            # Rebalancing gathers small partitions into one file each and splits large ones.
-            balanced = rows.hint("rebalance", self.partition_by)
-            balanced.write.partitionBy(self.partition_by).parquet(draft.uri)
+        draft = _new_draft(self._root)
+        if part is None:
+            rows.select(self.schema.names).write.parquet(f"{draft.uri}/part={uuid4().hex}")
         else:
-            rows.write.parquet(draft.uri)
-        return draft
+            named = rows.select(*self.schema.names, part.alias("part"))
+            named.write.partitionBy("part").parquet(draft.uri)
+        loads = self._absorbed_loads() | ({load.source: load.sequence} if load else {})
+        for source, dot, sequence in (name.rpartition(".") for name in self.parts()):
+            if dot:
+                loads[source] = max(int(sequence), loads.get(source, -1))
+        if loads:
+            draft.publish_text(_MARKER, json.dumps(loads))
+        _swap_in(draft, self._root)
+        self._written.clear()
 
-    def _folders_in(self, draft: OwnFolder) -> list[str]:
-        if self.partition_by:
-            return [f"{draft.name}/{partition}" for partition in draft.names()]
-        return [draft.name]
+    def merge(self, rows: DataFrame, combine: Combine, load: Load | None = None) -> None:
+        """Upsert `rows`. `combine` reduces the new and the stored rows of a key to one."""
+        self.replace(combine(self.read().unionByName(rows)), load)
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._root.uri)
-        paths = [f"{self._root.uri}/{folder}" for folder in folders]
-        return reader.parquet(*paths).select(self.schema.names)
+    def _absorbed_loads(self) -> dict[str, int]:
+        """Each source's last load as of the last `replace`. Later ones are the names of parts."""
+        marker = self._current() / _MARKER
+        return json.loads(marker.read_text()) if marker.exists() else {}
 
+    def _has_absorbed(self, load: Load) -> bool:
+        return self._absorbed_loads().get(load.source, -1) >= load.sequence
 
-def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Make `rows` the content of the table at `path`, and return them as stored."""
-    table = AtomicTable(rows.sparkSession, path, rows.schema, partition_by)
-    table.replace(rows)
-    return table.read()
+    def _current(self) -> Location:
+        successor = _successor(self._root)
+        return successor if successor.exists() else self._root
+
+
+class DeltaTable(Table):
+    """The same changes to a Delta table, whose own log makes them atomic and recognizes retries."""
+
+    def add_part(
+        self, rows: DataFrame, load: Load | None = None, instead_of: str | None = None
+    ) -> None:
+        """Append `rows`. There are no named parts, so nothing makes way for them."""
+        retry = {"txnAppId": load.source, "txnVersion": load.sequence} if load else {}
+        rows.write.format("delta").options(**retry).mode("append").save(self.path)
+
+    def replace(self, rows: DataFrame) -> None:
+        rows.write.format("delta").option("replaceWhere", "true").save(self.path, mode="overwrite")
+
+
+def _new_draft(table: Location) -> OwnFolder:
+    return (table.parent / "_staging").new_folder(f"{table.name}-")
+
+
+def _staged(rows: DataFrame, table: Location, partition_by: str | None = None) -> OwnFolder:
+    draft = _new_draft(table)
+    if partition_by:
+        # Rebalancing gathers small partitions into one file each and splits large ones.
+        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(draft.uri)
+    else:
+        rows.write.parquet(draft.uri)
+    return draft
+
+
+def _swap_in(draft: OwnFolder, table: Location) -> None:
+    """Naming the draft the table's successor decides the swap; any later writer can finish it."""
+    _finish_swap(table)
+    draft.move_to(_successor(table))
+    _finish_swap(table)
+
+
+def _successor(table: Location) -> Location:
+    return table.parent / f"_staging/{table.name}-next"
 
 
-def _file_name(version: int) -> str:
-    return f"{version:012d}.json"
+def _finish_swap(table: Location) -> None:
+    if (successor := _successor(table)).exists():
+        _retire(table, table)
+        successor.move_to(table)
 
 
-def _split_by_overlap(stored: list[str], fresh: list[str]) -> tuple[list[str], list[str]]:
-    """The `stored` folders that share a partition with a `fresh` one, and the others."""
-    partitions = {folder.partition("/")[2] for folder in fresh}
-    touched = [folder for folder in stored if folder.partition("/")[2] in partitions]
-    return touched, sorted(set(stored) - set(touched))
+def _retire(folder: Location, table: Location) -> None:
+    if folder.exists():
+        retired = table.parent / "_retired"
+        retired.make_folder()
+        folder.move_to(retired.new_folder(f"{table.name}-"))

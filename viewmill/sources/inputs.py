@@ -1,10 +1,14 @@
-"""The tables that jobs find in a data folder, each as a file or folder `NAME.parquet`."""
+"""The tables that jobs find in a data folder, each as a file or folder `NAME.parquet`.
+
+The folder that the standing streams and loads write is a data folder too.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmill import model
+from viewmill.files import Location
 from viewmill.model import CATEGORY_METRICS, EVENTS_PER_MINUTE
 from viewmill.operators.silver import silver_events, timed_views, user_views
 from viewmill.sources.tables import Table
@@ -23,6 +27,12 @@ INPUT_SCHEMAS = {
     **{name: metric.gold_schema for metric, name in GOLD_INPUT.items()},
     **{name: metric.serving_schema for metric, name in SERVED_INPUT.items()},
 }
+_IN_A_LAKE = {
+    "view_messages": "log",
+    "bronze_views": "bronze",
+    **{name: f"gold_{metric.name}" for metric, name in GOLD_INPUT.items()},
+    **{name: f"serving/{metric.name}" for metric, name in SERVED_INPUT.items()},
+}
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -30,14 +40,25 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def input_table(spark: SparkSession, data_dir: str, name: str) -> Table:
+    """The table `name` of a data folder, or else the Parquet or Delta layer that stands for it."""
+    path, schema = input_path(data_dir, name), INPUT_SCHEMAS[name]
+    layer = Location(spark, f"{data_dir}/{_IN_A_LAKE.get(name, name)}")
+    if not layer.exists() or Location(spark, path).exists():
+        return Table(spark, path, schema)
+    if (layer / "_delta_log").exists():
+        return Table(spark, layer.uri, schema, "delta")
+    return Table(spark, layer.uri, schema, options={"recursiveFileLookup": "true"})
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A snapshot of one input table."""
-    return Table(spark, input_path(data_dir, name), INPUT_SCHEMAS[name]).read()
+    return input_table(spark, data_dir, name).read()
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream."""
-    return Table(spark, input_path(data_dir, name), INPUT_SCHEMAS[name]).read_stream()
+    return input_table(spark, data_dir, name).read_stream()
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:

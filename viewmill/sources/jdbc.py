@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -56,8 +57,22 @@ class JdbcTable:
             return _has_table(connection, self.name)
 
     def read(self) -> DataFrame:
-        """The rows that the table holds when the result is computed."""
-        return self._reader().option("dbtable", self._table).load()
+        """The rows that the table holds when the result is computed.
+
+        Each connection reads one range of the key's first column, which must be a time.
+        """
+        column, parts = _quoted(self.key[0]), self.database.max_connections
+        extremes = f"SELECT MIN({column}) AS earliest, MAX({column}) AS latest FROM {self._table}"
+        low, high = self._reader().option("query", extremes).load().first()
+        cuts = [low + (high - low) * part / parts for part in range(1, parts)] if low else []
+        before = [f"{column} < '{cut.isoformat(' ')}'" for cut in cuts]
+        ranges = [f"NOT ({a}) AND {b}" for a, b in pairwise(["1 = 0", *before, "1 = 1"])]
+        return self._reader().jdbc(self.database.url, self._table, predicates=ranges)
+
+    def count(self) -> int:
+        """The number of rows, counted by the database."""
+        query = f"SELECT COUNT(*) AS row_total FROM {self._table}"
+        return self._reader().option("query", query).load().first()[0]
 
     def maximum(self, column: str) -> DataFrame:
         """One row with the greatest value of `column`, found by the database."""

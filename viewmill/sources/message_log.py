@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from viewmill.files import Location
-from viewmill.model import LOG_PARTITION, MESSAGE
+from viewmill.model import LOG_PARTITION, MESSAGE, schema_of
 from viewmill.operators.joins import join_lookup
 from viewmill.operators.offsets import last_offsets, messages_after
-from viewmill.sources.tables import Reader, Table
+from viewmill.sources.tables import Reader, Table, no_rows
 from viewmill.workspace import materialize, scratch_folder
 
 DEFAULT_TOPIC = "product-views"
@@ -21,6 +23,11 @@ DEFAULT_PARTITIONS = 12
 
 Start = Literal["earliest", "latest"]
 
+# The start offsets of this many log partitions become filters of the scan; a join handles them all.
+_PUSHED_OFFSETS = 64
+_KAFKA_EARLIEST = -2
+_LOG_END = schema_of(topic=StringType(), kafka_partition=IntegerType(), kafka_offset=LongType())
+
 
 @dataclass(frozen=True)
 class FileLog:
@@ -33,6 +40,7 @@ class FileLog:
     path: str
     topic: str = DEFAULT_TOPIC
     partitions: int = DEFAULT_PARTITIONS
+    files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
         """Every retained message."""
@@ -41,11 +49,23 @@ class FileLog:
     def read_stream(self, start: Start = "earliest", checkpoint: str | None = None) -> DataFrame:
         """The messages from `start` on. `latest` is fixed in `checkpoint` at the first start."""
         if start == "earliest":
-            return self._table().read_stream()
+            return self._table().read_stream(self.files_per_batch)
         if start != "latest" or checkpoint is None:
             raise ValueError("start at 'earliest', or at 'latest' with the stream's checkpoint")
         return stream_after(self, last_offsets(self.read()), checkpoint)
 
+    def read_stream_after(self, offsets: DataFrame) -> DataFrame:
+        """The messages behind each partition's `last_offset`. Files before it are not read."""
+        topic, partition, offset = map(F.col, _LOG_END.names)
+        furthest = offsets.orderBy(F.desc("last_offset")).take(_PUSHED_OFFSETS)
+        stream, pending = self.read_stream(), F.lit(True)
+        for row in furthest:
+            elsewhere = (topic != row.topic) | (partition != row.kafka_partition)
+            pending &= elsewhere | (offset > row.last_offset)
+        if len(furthest) < _PUSHED_OFFSETS:
+            return stream.where(pending)
+        return messages_after(stream.where(pending), offsets)
+
     def publish(self, records: DataFrame) -> None:
         """Append rows of `kafka_key` and `kafka_value`, all or none. One publisher at a time.
 
@@ -56,7 +76,7 @@ class FileLog:
         root.make_folder()
         addressed = records.select(
             F.lit(self.topic).alias("topic"),
-            F.pmod(F.crc32("kafka_key"), F.lit(self.partitions))
+            F.pmod(F.zeroifnull(F.crc32("kafka_key")), F.lit(self.partitions))
             .cast("int")
             .alias("kafka_partition"),
             F.current_timestamp().alias("kafka_timestamp"),
@@ -64,16 +84,26 @@ class FileLog:
             "kafka_key",
             "kafka_value",
         )
-        staging, draft = scratch_folder(self.spark), root.new_folder("_")
+        staging, draft, runs = scratch_folder(self.spark), root.new_folder("_"), root.new_folder("_")
         try:
             staged = materialize(addressed.sortWithinPartitions("kafka_partition"), staging)
-            messages = _with_offsets(staged, last_offsets(self.read()))
+            messages = _with_offsets(staged, self._ends(), runs)
             filed = messages.select(*MESSAGE.names, F.col("kafka_partition").alias("partition"))
             filed.write.partitionBy("partition").parquet(draft.uri)
+            runs.move_to(draft / "_ends")
             draft.move_to(root / f"delivery{draft.name}")
         finally:
             staging.remove()
 
+    def _ends(self) -> DataFrame:
+        """Each partition's `last_offset`. Deliveries note theirs, so only other files are scanned."""
+        root, reader = Location(self.spark, self.path), self.spark.read.schema(_LOG_END)
+        entries = [(root / name, root / f"{name}/_ends/runs") for name in root.names()]
+        paths = [(noted if noted.exists() else entry).uri for entry, noted in entries]
+        if not paths:
+            return last_offsets(no_rows(self.spark, _LOG_END))
+        return last_offsets(reader.parquet(*paths, recursiveFileLookup=True))
+
     def _table(self) -> Table:
         return Table(self.spark, self.path, MESSAGE, options={"recursiveFileLookup": "true"})
 
@@ -86,6 +116,7 @@ class KafkaLog:
     servers: str
     topic: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    partitions: int = DEFAULT_PARTITIONS
 
     def read(self) -> DataFrame:
         """Every retained message."""
@@ -95,12 +126,23 @@ class KafkaLog:
         """The messages from `start` on. The connector fixes `latest` in `checkpoint` by itself."""
         return self._subscribe(self.spark.readStream, start)
 
+    def read_stream_after(self, offsets: DataFrame) -> DataFrame:
+        """The messages behind each partition's `last_offset`. Earlier ones are not fetched."""
+        return self._subscribe(self.spark.readStream, self.starting_offsets(offsets))
+
+    def starting_offsets(self, offsets: DataFrame) -> str:
+        """The connector's option, which must name every one of the topic's `partitions`."""
+        starts = dict.fromkeys(range(self.partitions), _KAFKA_EARLIEST)
+        for row in offsets.where(F.col("topic") == self.topic).toLocalIterator():
+            starts[row.kafka_partition] = row.last_offset + 1
+        return json.dumps({self.topic: starts})
+
     def publish(self, records: DataFrame) -> None:
         """Send rows of `kafka_key` and `kafka_value`, each at least once."""
         keyed = records.select(F.col("kafka_key").alias("key"), F.col("kafka_value").alias("value"))
         keyed.write.format("kafka").options(topic=self.topic, **self._connection()).save()
 
-    def _subscribe(self, reader: Reader, start: Start) -> DataFrame:
+    def _subscribe(self, reader: Reader, start: str) -> DataFrame:
         options = {"subscribe": self.topic, "startingOffsets": start, **self._connection()}
         return from_kafka_columns(reader.format("kafka").options(**options).load())
 
@@ -129,27 +171,25 @@ def stream_after(log: MessageLog, offsets: DataFrame, checkpoint: str) -> DataFr
         draft = folder.new_folder("draft-")
         offsets.write.parquet(draft.uri)
         draft.move_to(saved)
-    starting_offsets = Table(log.spark, saved.uri, offsets.schema).read()
-    return messages_after(log.read_stream(), starting_offsets)
+    return log.read_stream_after(Table(log.spark, saved.uri, offsets.schema).read())
 
 
-def _with_offsets(staged: DataFrame, log_ends: DataFrame) -> DataFrame:
+def _with_offsets(staged: DataFrame, log_ends: DataFrame, notes: Location) -> DataFrame:
     """Number each log partition's messages on from its end, without gathering them in a task.
 
     A staged file holds one unbroken run of rows per log partition. Only the lengths of those runs
-    are summed up; a message's offset then follows from its row number in the file.
+    are summed up; a message's offset then follows from its row number in the file. The runs and
+    their last offsets are stored in `notes`.
     """
     located = staged.select("*", "_metadata.file_name", "_metadata.row_index")
     runs = located.groupBy(*LOG_PARTITION, "file_name").agg(
         F.count("*").alias("length"), F.max("row_index").alias("last_row")
     )
     so_far = F.sum("length").over(Window.partitionBy(*LOG_PARTITION).orderBy("file_name"))
-    shifts = runs.join(log_ends, list(LOG_PARTITION), "left").select(
-        "file_name",
-        "kafka_partition",
-        (F.coalesce("last_offset", F.lit(-1)) + so_far - F.col("last_row")).alias("shift"),
-    )
-    shifted = join_lookup(
-        located, materialize(shifts), ["file_name", "kafka_partition"], spread_by="row_index"
+    run_end = F.coalesce("last_offset", F.lit(-1)) + so_far
+    ends = runs.join(log_ends, list(LOG_PARTITION), "left").withColumn("kafka_offset", run_end)
+    shifts = materialize(ends, notes / "runs").selectExpr(
+        "file_name", "kafka_partition", "kafka_offset - last_row AS shift"
     )
+    shifted = join_lookup(located, shifts, ["file_name", "kafka_partition"], spread_by="row_index")
     return shifted.withColumn("kafka_offset", F.col("row_index") + F.col("shift"))

@@ -27,28 +27,25 @@ class Table:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
-        """The rows committed so far. Fails if the table does not exist."""
+        """The rows committed so far. Fails if a Parquet table does not exist."""
         return self._load(self.spark.read, self.path)
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The existing rows, then every later append."""
         path = self.path
         if Location(self.spark, path).is_file():
             # File streams take a folder or a pattern, so a lone file is named by a pattern.
             folder, name = posixpath.split(path)
             path = posixpath.join(folder, f"{{{name}}}")
-        return self._load(self.spark.readStream, path)
-
-    def prepare_for_readers(self) -> None:
-        """Create a Delta table before its stream's first batch, so that it can be read at once."""
-        if self.table_format == "delta":
-            no_rows(self.spark, self.schema).write.format("delta").mode("ignore").save(self.path)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        return self._load(self.spark.readStream.options(**limit), path)
 
     def _load(self, reader: Reader, path: str) -> DataFrame:
         reader = reader.format(self.table_format).options(**self.options)
-        # Delta tables carry their schema and refuse a declared one.
         if self.table_format != "delta":
-            reader = reader.schema(self.schema)
+            return reader.schema(self.schema).load(path)
+        # A Delta table refuses a declared schema, so it must exist even before its first rows.
+        no_rows(self.spark, self.schema).write.format("delta").mode("ignore").save(path)
         return reader.load(path)
 
 

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewmill.functions.utc import SECOND, micros
-from viewmill.operators.audit import layer_summary
+from viewmill.functions.utc import SECOND
 from viewmill.operators.shaping import stack
 from viewmill.streaming.medallion import Medallion
 from viewmill.streaming.replay import Feed
@@ -19,50 +18,68 @@ from viewmill.streaming.sinks import is_running, running
 
 
 def measure_freshness(
-    messages: DataFrame, root: str, instalments: int = 60, pace: timedelta = SECOND
+    messages: DataFrame, root: str, instalments: int = 15, pace: timedelta = SECOND
 ) -> DataFrame:
-    """Replay `messages` as a live feed into a new medallion, and report on each layer.
+    """Replay all `messages` as a live feed into a new medallion, and report on each layer.
 
-    The log's time span is played in equal `instalments`, one per `pace`. As soon as every stream
-    has run a batch on its timer, the layers are measured: `batches`, `row_count`, `event_total`
-    and `high_water_mark`. The distance from that mark to the feed's newest arrival is
-    `log_lag_seconds` in the log's own time, and `lag_seconds` on the clock of the faster replay.
-    The rest of the log is then carried through, which gives `final_row_count`.
+    The log's time span is played in equal `instalments`, one per `pace`, and the streams run on
+    their timers until the last message has passed them all. A row's lag is the time on the clock
+    from the delivery of its message to its writing; for a gold window, from the delivery of the
+    arrivals at its end. `mean_lag_seconds` and `max_lag_seconds` cover all rows of all `batches`.
+    `high_water_mark` is the layer's newest arrival or window end.
     """
     arrival = F.unix_micros("kafka_timestamp")
     first, last = messages.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
-    instalment_micros = (last - first + 1) / instalments
-    due = F.floor((arrival - first) / instalment_micros)
-    feed, lake = Feed(messages, due, f"{root}/feed"), Medallion(messages.sparkSession, root)
 
-    feed.deliver_next()
+    def instalment(log_time: str) -> Column:
+        number = F.floor((F.unix_micros(log_time) - first) / (last - first + 1) * instalments)
+        return F.least(F.greatest(number, F.lit(0)), F.lit(instalments - 1)).cast("int")
+
+    feed = Feed(messages, instalment("kafka_timestamp"), f"{root}/feed")
+    lake, delivered_at = Medallion(messages.sparkSession, root), []
     with running(lake.start(feed.table.read_stream())) as queries:
-        while not _all_fired(queries) and feed.deliver_next():
-            time.sleep(pace.total_seconds())
+        if not messages.isEmpty():
+            for number in range(instalments):
+                time.sleep(pace.total_seconds())
+                delivered_at.append(time.time())
+                feed.deliver_through(number)
+            bronze, silver, *gold = queries
+            # Gold needs one trigger to count the last views and one to write what they close.
+            for layer in ([bronze], [silver], gold, gold):
+                _await_next_trigger(layer)
         batches = [_batch_count(query) for query in queries]
-        snapshots = {name: sink.table.read() for name, sink in lake.layers().items()}
-    newest_arrival = feed.table.read().agg(F.max(arrival)).first()[0]
-
-    feed.deliver_through(instalments)
-    lake.catch_up(feed.table.read_stream())
-
-    # Devices whose clocks run ahead can put a mark after the newest arrival.
-    behind = F.lit(newest_arrival) - F.unix_micros("high_water_mark")
-    lag = F.when(behind < 0, 0).otherwise(behind)
-    return stack(
-        layer_summary(snapshots[name], name).select(
-            "*",
-            (lag / micros(SECOND)).alias("log_lag_seconds"),
-            (lag / instalment_micros * pace.total_seconds()).alias("lag_seconds"),
-            F.lit(count).alias("batches"),
-            F.lit(sink.table.read().count()).cast("long").alias("final_row_count"),
+
+    def report(name: str, rows: DataFrame, batch_count: int) -> DataFrame:
+        is_gold = "time_window" in rows.columns
+        log_time = "time_window.end_time" if is_gold else "kafka_timestamp"
+        written = F.col("_metadata.file_modification_time") if rows.inputFiles() else F.lit(None)
+        due = F.get(F.lit(delivered_at).cast("array<double>"), instalment(log_time))
+        # A device whose clock runs ahead can close a window before its time.
+        lag = F.greatest(written.cast("double") - due, F.lit(0.0))
+        return rows.select("*", lag.alias("lag")).agg(
+            F.lit(name).alias("layer"),
+            F.lit(batch_count).alias("batches"),
+            F.count("*").alias("row_count"),
+            (F.sum("event_count") if is_gold else F.count("*")).alias("event_total"),
+            F.max(log_time).alias("high_water_mark"),
+            F.avg("lag").alias("mean_lag_seconds"),
+            F.max("lag").alias("max_lag_seconds"),
         )
-        for (name, sink), count in zip(lake.layers().items(), batches, strict=True)
-    )
 
+    layers = zip(lake.layers().items(), batches, strict=True)
+    return stack(report(name, sink.table.read(), count) for (name, sink), count in layers)
+
+
+def _await_next_trigger(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until each query has finished a trigger that began after this call."""
+    now = datetime.now(UTC)
+
+    def has_fired(query: StreamingQuery) -> bool:
+        progress = query.lastProgress
+        return progress is not None and datetime.fromisoformat(progress.timestamp) > now
 
-def _all_fired(queries: Sequence[StreamingQuery]) -> bool:
-    return all(is_running(query) and _batch_count(query) > 1 for query in queries)
+    while any(is_running(query) and not has_fired(query) for query in queries):
+        time.sleep(0.2)
 
 
 def _batch_count(query: StreamingQuery) -> int:

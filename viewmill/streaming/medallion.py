@@ -2,29 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from viewmill.layouts import Layout, load_layout
+from viewmill.functions.utc import utc_date
+from viewmill.layouts import load_layout, registered_layouts
 from viewmill.model import BRONZE, CATEGORY_METRICS, EVENTS_PER_MINUTE, METRICS, Metric
 from viewmill.operators.gold import DEFAULT_DELAY, count_views
-from viewmill.operators.messages import bronze_events, bronze_events_by_schema
+from viewmill.operators.messages import DEAD_LETTER, bronze_events, sort_by_writer_schema
 from viewmill.operators.silver import silver_events
+from viewmill.sources.atomic import AtomicTable, DeltaTable, Load
+from viewmill.sources.tables import Table
 from viewmill.streaming.sinks import (
     AVAILABLE_NOW,
     BACK_TO_BACK,
     AppendSink,
     after_first_trigger,
     await_all,
+    checkpoint_path,
     start_all,
+    start_batch_writer,
 )
+from viewmill.workspace import cached
 
 BRONZE_TRIGGER = "10 seconds"
 SILVER_TRIGGER = "10 seconds"
 GOLD_TRIGGERS = {EVENTS_PER_MINUTE: BACK_TO_BACK, CATEGORY_METRICS: "30 seconds"}
+LAYER_NAMES = ("bronze", "silver", *(f"gold_{metric.name}" for metric in METRICS))
+
+# The part of a gold table in which a rebuild keeps the windows that the stream has yet to close.
+OPEN_WINDOWS = "open"
+
+
+@dataclass(frozen=True)
+class Layer:
+    """A table that one stream appends to and that repairs may change, and the stream's checkpoint."""
+
+    table: AtomicTable | DeltaTable
+    checkpoint: str
 
 
 class Medallion:
@@ -33,8 +53,12 @@ class Medallion:
     The streams are linked only through the stored tables, and each has its own checkpoint. They
     can run in one application or in several, and any of them can stop and resume on its own.
 
-    Bronze reads every message by the schema in `schema_file`, or, given `writer_layouts`, by the
-    one that its header names. With `strict`, it stops at a message that it cannot read.
+    Bronze reads every message by the schema in `schema_file`. Given a `registry` of schema versions,
+    which it consults anew for every batch, it reads each by the schema that its header names, and
+    keeps those that do not decode in `undecoded`. With `strict`, it stops at such a message.
+
+    Silver takes at most `files_per_batch` bronze files at a time, and with `by_date` has a folder
+    per event date. Gold takes all that is there at once, so that no row of a backlog is late.
     """
 
     def __init__(
@@ -45,50 +69,70 @@ class Medallion:
         metrics: Sequence[Metric] = METRICS,
         delay: str = DEFAULT_DELAY,
         schema_file: str | None = None,
-        writer_layouts: Mapping[int, Layout] | None = None,
+        registry: Table | None = None,
         strict: bool = False,
         table_format: str = "parquet",
+        files_per_batch: int | None = None,
+        by_date: bool = False,
     ) -> None:
-        self.bronze = AppendSink.under(spark, root, "bronze", BRONZE, table_format)
+        def layer(name: str, schema: StructType) -> Layer:
+            place = spark, f"{root}/{name}", schema
+            table = DeltaTable(*place, "delta") if table_format == "delta" else AtomicTable(*place)
+            return Layer(table, checkpoint_path(root, name))
+
+        self.bronze = layer("bronze", BRONZE)
+        self.undecoded = layer("undecoded", DEAD_LETTER).table
         self.silver = AppendSink.under(spark, root, "silver", BRONZE, table_format)
-        self.gold = {
-            metric: AppendSink.under(
-                spark, root, f"gold_{metric.name}", metric.gold_schema, table_format
-            )
-            for metric in metrics
-        }
+        self.gold = {metric: layer(f"gold_{metric.name}", metric.gold_schema) for metric in metrics}
+        self.registry = registry
         self._delay = delay
         self._layout = load_layout(schema_file)
-        self._writer_layouts = writer_layouts
         self._strict = strict
+        self._files_per_batch = files_per_batch
+        self._by_date = by_date
 
-    def layers(self) -> dict[str, AppendSink]:
+    def layers(self) -> dict[str, Layer | AppendSink]:
         """All layers by name, in the order in which `start` starts their streams."""
-        gold = {f"gold_{metric.name}": sink for metric, sink in self.gold.items()}
+        gold = {f"gold_{metric.name}": layer for metric, layer in self.gold.items()}
         return {"bronze": self.bronze, "silver": self.silver, **gold}
 
+    def ingest(self, messages: DataFrame, load: Load | None = None) -> None:
+        """Decode one batch of messages into the bronze table."""
+        if self.registry is None:
+            self.bronze.table.add_part(bronze_events(messages, self._layout, self._strict), load)
+            return
+        layouts = registered_layouts(self.registry.read(), messages)
+        with cached(sort_by_writer_schema(messages, layouts, self._strict)) as rows:
+            self.undecoded.add_part(rows.where("reason IS NOT NULL")[DEAD_LETTER.names], load)
+            self.bronze.table.add_part(rows.where("reason IS NULL")[BRONZE.names], load)
+
     def start_bronze(self, messages: DataFrame, trigger: str | None = None) -> StreamingQuery:
         """Decode a stream of log messages into the bronze table."""
-        if self._writer_layouts is None:
-            events = bronze_events(messages, self._layout, self._strict)
-        else:
-            events = bronze_events_by_schema(messages, self._writer_layouts, self._strict)
-        return self.bronze.start(events, trigger or BRONZE_TRIGGER)
+        trigger = trigger or BRONZE_TRIGGER
+        return start_batch_writer(messages, self.ingest, self.bronze.checkpoint, trigger)
 
     def start_silver(
         self, bronze: DataFrame | None = None, trigger: str | None = None
     ) -> StreamingQuery:
         """Filter a stream of bronze rows, by default the stored ones, into the silver table."""
-        bronze = self.bronze.table.read_stream() if bronze is None else bronze
-        return self.silver.start(silver_events(bronze), trigger or SILVER_TRIGGER)
+        bronze = self.bronze.table.read_stream(self._files_per_batch) if bronze is None else bronze
+        folders = {"event_date": utc_date("event_time")} if self._by_date else {}
+        silver = silver_events(bronze).withColumns(folders)
+        return self.silver.start(silver, trigger or SILVER_TRIGGER, partition_by=list(folders))
 
     def start_gold(
         self, metric: Metric, silver: DataFrame | None = None, trigger: str | None = None
     ) -> StreamingQuery:
         """Count a stream of silver rows, by default the stored ones, into one gold table."""
         silver = self.silver.table.read_stream() if silver is None else silver
-        counts = count_views(silver, metric, self._delay)
-        return self.gold[metric].start(counts, trigger or GOLD_TRIGGERS[metric])
+        gold, counts = self.gold[metric], count_views(silver, metric, self._delay)
+        append = partial(gold.table.add_part, instead_of=OPEN_WINDOWS)
+        return start_batch_writer(counts, append, gold.checkpoint, trigger or GOLD_TRIGGERS[metric])
+
+    def start_layer(self, name: str, trigger: str | None = None) -> StreamingQuery:
+        """Start the stream of the silver or a gold layer alone, on the stored layer before it."""
+        gold = {f"gold_{metric.name}": partial(self.start_gold, metric) for metric in self.gold}
+        return {"silver": self.start_silver, **gold}[name](trigger=trigger)
 
     def start(self, messages: DataFrame, trigger: str | None = None) -> list[StreamingQuery]:
         """Start all streams, each on its own trigger unless one is given for all.
@@ -110,7 +154,11 @@ class Medallion:
     def catch_up(self, messages: DataFrame) -> None:
         """Carry the messages that are available now through all layers, then stop."""
         await_all(self.start_bronze(messages, AVAILABLE_NOW))
-        await_all(self.start_silver(trigger=AVAILABLE_NOW))
+        self.refine()
+
+    def refine(self, bronze: DataFrame | None = None) -> None:
+        """Carry the bronze rows that are available now through silver and gold, then stop."""
+        await_all(self.start_silver(bronze, AVAILABLE_NOW))
         await_all(*start_all(self._gold_starters(AVAILABLE_NOW)))
 
     def _gold_starters(self, trigger: str | None) -> list[Callable[[], StreamingQuery]]:

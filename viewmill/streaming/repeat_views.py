@@ -1,94 +1,74 @@
 """Signals for users who come back to a product within minutes.
 
-The views that can still match are kept in a table and not in per-key state. A self-join or a
-state function would hand one user and product to one task, and the join would compare all pairs
-of their views. A sorted scan of time blocks does neither.
+Spark's state holds, per user, product and stretch of time, the instants of the views. As an
+aggregation it merges copies before the shuffle and compares only neighbours in time, where a
+self-join would compare all pairs.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, LongType, TimestampType
+from pyspark.sql.types import LongType, TimestampType
 
-from viewmill.functions.utc import MINUTE, micros
+from viewmill.functions.utc import DAY, MINUTE, micros, shift
 from viewmill.model import schema_of
-from viewmill.operators.ordering import with_trailing_sum
-from viewmill.sources.atomic import AtomicTable, Load
-from viewmill.streaming.sinks import BACK_TO_BACK, checkpoint_path, start_batch_writer
-from viewmill.workspace import cached
-
-_PAIR = schema_of(user_id=LongType(), product_id=LongType())
-_SIGNAL = schema_of(_PAIR, event_time=TimestampType())
-_REMEMBERED = schema_of(_PAIR, at=LongType(), signalled=BooleanType())
-
-
-class RepeatViews:
-    """Appends to `signals` every view that follows one of the same user and product `within`.
-
-    Event time decides: a view that arrives late can still trigger one that came before it. Views
-    more than `delay` behind the newest one of earlier batches are dropped, which lets `memory`
-    forget everything that is `within` older still.
+from viewmill.operators.shaping import computed_once
+from viewmill.sources.atomic import AtomicTable
+from viewmill.streaming.sinks import BACK_TO_BACK, LARGE_STATE, start_batch_writer
+
+REPEAT_VIEW = schema_of(user_id=LongType(), product_id=LongType(), event_time=TimestampType())
+DEFAULT_ALLOWANCE = 2 * DAY
+
+# Spark's first watermark is 1970, so the state counts time from before the year 1.
+_EPOCH_SHIFT = 720_000 * DAY
+
+
+def start_repeat_views(
+    views: DataFrame,
+    signals: AtomicTable,
+    checkpoint: str,
+    trigger: str = BACK_TO_BACK,
+    within: timedelta = 10 * MINUTE,
+    allowance: timedelta = DEFAULT_ALLOWANCE,
+) -> StreamingQuery:
+    """Append to `signals` every view that follows one of the same user and product `within`.
+
+    Event time decides: a view that arrives late can still trigger one that came before it. State is
+    forgotten once it lies `allowance` behind the newest view. Only a view whose state is gone is
+    dropped, and the stream logs how many groups of them it met.
     """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        within: timedelta = 10 * MINUTE,
-        delay: timedelta = MINUTE,
-    ) -> None:
-        self.signals = AtomicTable(spark, f"{root}/repeat_views", _SIGNAL)
-        self.memory = AtomicTable(spark, f"{root}/repeat_views_memory", _REMEMBERED)
-        self._checkpoint = checkpoint_path(root, "repeat_views")
-        self._within = micros(within)
-        self._delay = micros(delay)
-
-    def start(self, views: DataFrame, trigger: str = BACK_TO_BACK) -> StreamingQuery:
-        """Start or resume on a stream of views that name their user."""
-        narrow = views.select(_SIGNAL.names)
-        return start_batch_writer(narrow, self.process, self._checkpoint, trigger)
-
-    def process(self, views: DataFrame, load: Load) -> None:
-        """Handle one batch.
-
-        Signals are committed before the memory moves on. A retry thus finds the memory that the
-        first attempt saw, or else has nothing left to do.
-        """
-        at, remembered = F.col("at"), self.memory.read()
-        arrived = views.select(
-            *_PAIR.names, F.unix_micros("event_time").alias("at"), F.lit(False).alias("signalled")
-        )
-        if (horizon := _newest(remembered)) is not None:
-            arrived = arrived.where(at >= horizon - self._delay)
-        known = arrived.unionByName(remembered)
-        if (horizon := _newest(known)) is None:
-            return
-
-        fresh = F.col("is_repeat") & ~F.col("signalled")
-        matchable = at >= horizon - self._delay - self._within
-        with cached(self._mark_repeats(known).where(fresh | matchable)) as marked:
-            signals = marked.where(fresh).withColumn("event_time", F.timestamp_micros(at))
-            self.signals.append(signals, load)
-            memory = marked.where(matchable).withColumn("signalled", F.col("signalled") | fresh)
-            self.memory.replace(memory, load)
-
-    def _mark_repeats(self, views: DataFrame) -> DataFrame:
-        instants = views.groupBy(*_PAIR.names, "at").agg(F.max("signalled").alias("signalled"))
-        counted = with_trailing_sum(
-            instants,
-            "recent",
-            F.lit(1),
-            keys=_PAIR.names,
-            position="at",
-            span=self._within + 1,
-            block_size=3 * self._within,
-        )
-        return counted.withColumn("is_repeat", F.col("recent") > 1).drop("recent")
-
-
-def _newest(views: DataFrame) -> int | None:
-    return views.agg(F.max("at")).first()[0]
+    span = micros(within)
+    # The clock is fixed for a batch, also for its retry, and so tells its views from older ones.
+    batch = F.current_timestamp()
+    stretch = F.window("at", f"{2 * span} microseconds", f"{span} microseconds")
+    sighting = F.struct(F.unix_micros("at").alias("at"), "batch")
+    changed = (
+        views.select("user_id", "product_id", shift("event_time", _EPOCH_SHIFT).alias("at"))
+        .withColumn("batch", batch)
+        .withWatermark("at", f"{micros(allowance)} microseconds")
+        .groupBy("user_id", "product_id", stretch)
+        .agg(F.collect_set(sighting).alias("seen"))
+    )
+
+    def instants(seen: Column) -> Column:
+        return F.sort_array(F.array_distinct(seen["at"]))
+
+    def repeats(name: str) -> Column:
+        """Stretches overlap by half, and each answers for the views of its second half."""
+        middle = F.unix_micros("window.start") + span
+        return F.filter(name, lambda at, i: (at >= middle) & (at - F.get(name, i - 1) <= span))
+
+    older = F.filter("seen", lambda view: view["batch"] != F.col("batch"))
+    fresh = (
+        changed.where(F.size("seen") > 1)
+        .withColumn("batch", batch)
+        .select("*", computed_once(now=instants(F.col("seen")), before=instants(older)))
+        .withColumn("at", F.explode(F.array_except(repeats("now"), repeats("before"))))
+        .withColumn("event_time", F.timestamp_micros(F.col("at") - micros(_EPOCH_SHIFT)))
+        .select(REPEAT_VIEW.names)
+    )
+    return start_batch_writer(fresh, signals.add_part, checkpoint, trigger, LARGE_STATE, "update")

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import json
+import logging
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from viewmill.files import Location
-from viewmill.session import runs_locally, session_settings
+from viewmill.session import session_settings
 from viewmill.sources.atomic import Load
 from viewmill.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 # A trigger is an interval such as "10 seconds", or one of these two.
 BACK_TO_BACK = "0 seconds"
 AVAILABLE_NOW = "available now"
@@ -55,12 +59,16 @@ class AppendSink:
         return cls(table, checkpoint_path(root, name))
 
     def start(
-        self, stream: DataFrame, trigger: str = BACK_TO_BACK, settings: Settings | None = None
+        self,
+        stream: DataFrame,
+        trigger: str = BACK_TO_BACK,
+        settings: Settings | None = None,
+        partition_by: Sequence[str] = (),
     ) -> StreamingQuery:
         """Start appending `stream`, or resume where the checkpoint left off."""
-        self.table.prepare_for_readers()
         with _writer(stream, self.checkpoint, trigger, settings) as writer:
-            return writer.format(self.table.table_format).start(self.table.path)
+            folders = list(partition_by) or None
+            return writer.start(self.table.path, self.table.table_format, partitionBy=folders)
 
 
 def checkpoint_path(root: str, name: str) -> str:
@@ -73,6 +81,8 @@ def start_batch_writer(
     write: Callable[[DataFrame, Load], object],
     checkpoint: str,
     trigger: str = BACK_TO_BACK,
+    settings: Settings | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to `write`.
 
@@ -85,8 +95,18 @@ def start_batch_writer(
         metadata = Location(rows.sparkSession, checkpoint) / "metadata"
         write(rows, Load(json.loads(metadata.read_text())["id"], batch))
 
-    with _writer(stream, checkpoint, trigger) as writer:
-        return writer.foreachBatch(write_batch).start()
+    with _writer(stream, checkpoint, trigger, settings) as writer:
+        return writer.outputMode(output_mode).foreachBatch(write_batch).start()
+
+
+def committed_watermark(spark: SparkSession, checkpoint: str) -> int | None:
+    """The watermark of a query's last finished batch in milliseconds; None before the first."""
+    folder = Location(spark, checkpoint)
+    batches = [int(name) for name in (folder / "commits").names() if name.isdecimal()]
+    if not batches:
+        return None
+    _, metadata, *_ = (folder / f"offsets/{max(batches)}").read_text().splitlines()
+    return json.loads(metadata)["batchWatermarkMs"]
 
 
 def start_all(starters: Iterable[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
@@ -126,34 +146,41 @@ def after_first_trigger(query: StreamingQuery) -> StreamingQuery:
 
 
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all `queries` have ended. The first failure stops the others and is raised."""
+    """Wait until all `queries` have ended. The first failure stops the others and is raised.
+
+    Every batch that drops late rows is logged on the way.
+    """
+    reported = dict.fromkeys(queries, -1)
     with running(queries) as active:
         while active:
-            active = [query for query in active if not query.awaitTermination(1)]
+            unfinished = [query for query in active if not query.awaitTermination(1)]
+            for query in active:
+                reported[query] = _log_late_rows(query, after_batch=reported[query])
+            active = unfinished
+
+
+def _log_late_rows(query: StreamingQuery, after_batch: int) -> int:
+    """Spark counts late rows after each task has merged those of one window and key."""
+    for report in query._jsq.recentProgress():
+        progress = json.loads(report.json())
+        late = sum(state["numRowsDroppedByWatermark"] for state in progress["stateOperators"])
+        if late and progress["batchId"] > after_batch:
+            after_batch = progress["batchId"]
+            message = "%s dropped %d groups of late rows in batch %d"
+            logger.warning(message, query.name, late, after_batch)
+    return after_batch
 
 
 @contextmanager
 def _writer(
     stream: DataFrame, checkpoint: str, trigger: str, settings: Settings | None = None
 ) -> Iterator[DataStreamWriter]:
-    """A writer to start within the block. A query copies the session's settings as it starts."""
-    spark = stream.sparkSession
+    """A writer to start within the block. A query copies the session's settings as it starts.
+
+    It is named after its table, with a suffix that keeps those of different folders apart.
+    """
+    name = f"{checkpoint.rpartition('/')[2]}-{crc32(checkpoint.encode()):08x}"
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-    wishes = {**_single_machine_settings(spark, checkpoint), **(settings or {})}
-    with session_settings(spark, wishes, unless_set=True):
-        yield stream.writeStream.option("checkpointLocation", checkpoint).trigger(**timing)
-
-
-def _single_machine_settings(spark: SparkSession, checkpoint: str) -> Settings:
-    """Replacements for two defaults that suit a cluster but slow down a stream on a local disk."""
-    if not (runs_locally(spark) and Location(spark, checkpoint).is_on_local_disk()):
-        return {}
-    return {
-        # Every state partition commits files in every batch, and there are 200 by default.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        # The default manager starts several shell processes for each local file that it renames.
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            "org.apache.spark.sql.execution.streaming.checkpointing"
-            ".FileSystemBasedCheckpointFileManager"
-        ),
-    }
+    with session_settings(stream.sparkSession, settings or {}, unless_set=True):
+        writer = stream.writeStream.queryName(name).trigger(**timing)
+        yield writer.option("checkpointLocation", checkpoint)

@@ -59,7 +59,7 @@ def start_surge_alerts(
     def raise_alerts(closed_windows: DataFrame, load: Load) -> None:
         with cached(closed_windows):
             if closed_windows.count():
-                alerts.append(surges(closed_windows, history), load)
+                alerts.add_part(surges(closed_windows, history), load)
 
     counts = count_views(silver, CATEGORY_METRICS, delay, length)
     return start_batch_writer(counts, raise_alerts, checkpoint, trigger)

@@ -1,102 +1,110 @@
-"""Keyed tables that a stream keeps current.
+"""Keyed tables that a stream keeps current, at a cost that follows the batch and not the table.
 
-The tables are their own state: each batch is reduced and merged into the stored rows. No row is
-ever too late, and neither order nor batch boundaries affect the result.
+No row is ever too late, and neither order nor batch boundaries affect the result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StructType, TimestampType
 
 from viewmill.model import schema_of
 from viewmill.operators.ordering import top_per_group
-from viewmill.sources.atomic import AtomicTable, Combine
-from viewmill.streaming.sinks import BACK_TO_BACK, start_batch_writer
+from viewmill.sources.atomic import AtomicTable, Combine, Load
+from viewmill.streaming.sinks import BACK_TO_BACK, LARGE_STATE, start_batch_writer
 
-# A batch rewrites only the buckets that its keys hash to. Fixed for the life of a table.
-DEFAULT_BUCKETS = 16
+_MAX_PARTS = 8
 
 _PRODUCT_TOTALS = schema_of(
     product_id=LongType(),
     event_count=LongType(),
     first_view=TimestampType(),
     last_view=TimestampType(),
-    bucket=IntegerType(),
 )
 _RECENTLY_VIEWED = schema_of(
-    user_id=LongType(),
-    place=IntegerType(),
-    product_id=LongType(),
-    last_view=TimestampType(),
-    bucket=IntegerType(),
+    user_id=LongType(), place=IntegerType(), product_id=LongType(), last_view=TimestampType()
 )
 
 
-def product_totals_table(spark: SparkSession, path: str) -> AtomicTable:
-    """The table that `start_product_totals` maintains."""
-    return AtomicTable(spark, path, _PRODUCT_TOTALS, partition_by="bucket")
+class UpsertTable:
+    """Stores only the changed keys of each batch; `newest` picks the rows that hold on reading.
 
+    `newest` must not mind seeing a row twice. Then a repeated batch changes nothing, and small
+    parts can be merged by adding their union before they are retired.
+    """
 
-def recently_viewed_table(spark: SparkSession, path: str) -> AtomicTable:
-    """The table that `start_recently_viewed` maintains."""
-    return AtomicTable(spark, path, _RECENTLY_VIEWED, partition_by="bucket")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, newest: Combine) -> None:
+        self.newest = newest
+        self.changes = AtomicTable(spark, path, schema)
 
+    def read(self) -> DataFrame:
+        parts = self.changes.parts()
+        rows = self.changes.read(parts)
+        return self.newest(rows) if len(parts) > 1 else rows
 
-def start_product_totals(
-    silver: DataFrame,
-    table: AtomicTable,
-    checkpoint: str,
-    trigger: str = BACK_TO_BACK,
-    buckets: int = DEFAULT_BUCKETS,
-) -> StreamingQuery:
-    """Keep each product's number of views and the times of its first and last one."""
-    singles = silver.select(
-        "product_id",
-        F.lit(1).cast("long").alias("event_count"),
-        F.col("event_time").alias("first_view"),
-        F.col("event_time").alias("last_view"),
-    )
+    def upsert(self, rows: DataFrame, load: Load) -> None:
+        self.changes.add_part(rows, load)
+        if len(self.changes.parts()) > _MAX_PARTS:
+            self._merge_small_parts()
 
-    def totals(rows: DataFrame) -> DataFrame:
+    def _merge_small_parts(self) -> None:
+        """A part is rewritten once the smaller ones together are as large, and thus seldom."""
+        small, total = [], 0
+        for size, part in sorted((self.changes.part_bytes(p), p) for p in self.changes.parts()):
+            if len(small) >= 2 and size > total:
+                break
+            small.append(part)
+            total += size
+        self.changes.add_part(self.newest(self.changes.read(small)))
+        for part in small:
+            self.changes.retire(part)
+
+
+def product_totals_table(spark: SparkSession, path: str) -> UpsertTable:
+    """Each product's number of views and the times of its first and last one."""
+
+    def widest(rows: DataFrame) -> DataFrame:
         return rows.groupBy("product_id").agg(
-            F.sum("event_count").alias("event_count"),
+            F.max("event_count").alias("event_count"),
             F.min("first_view").alias("first_view"),
             F.max("last_view").alias("last_view"),
-            _bucket("product_id", buckets),
         )
 
-    return _start_merging(singles, totals, table, checkpoint, trigger)
+    return UpsertTable(spark, path, _PRODUCT_TOTALS, widest)
 
 
-def start_recently_viewed(
-    views: DataFrame,
-    table: AtomicTable,
-    checkpoint: str,
-    trigger: str = BACK_TO_BACK,
-    limit: int = 5,
-    buckets: int = DEFAULT_BUCKETS,
-) -> StreamingQuery:
-    """Keep each user's `limit` most recently viewed products, by event time."""
-    singles = views.select("user_id", "product_id", F.col("event_time").alias("last_view"))
+def recently_viewed_table(spark: SparkSession, path: str, limit: int = 5) -> UpsertTable:
+    """Each user's `limit` most recently viewed products, by event time."""
 
     def lists(rows: DataFrame) -> DataFrame:
         latest = rows.groupBy("user_id", "product_id").agg(F.max("last_view").alias("last_view"))
         listed = top_per_group(latest, ["user_id"], [F.desc("last_view"), "product_id"], limit)
-        return listed.select("*", _bucket("user_id", buckets))
+        return listed.select(_RECENTLY_VIEWED.names)
 
-    return _start_merging(singles, lists, table, checkpoint, trigger)
+    return UpsertTable(spark, path, _RECENTLY_VIEWED, lists)
 
 
-def _bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
+def start_product_totals(
+    silver: DataFrame, table: UpsertTable, checkpoint: str, trigger: str = BACK_TO_BACK
+) -> StreamingQuery:
+    """Keep the running totals in Spark's state, and upsert those that a batch changes."""
+    totals = silver.groupBy("product_id").agg(
+        F.count("*").alias("event_count"),
+        F.min("event_time").alias("first_view"),
+        F.max("event_time").alias("last_view"),
+    )
+    return start_batch_writer(totals, table.upsert, checkpoint, trigger, LARGE_STATE, "update")
 
 
-def _start_merging(
-    stream: DataFrame, combine: Combine, table: AtomicTable, checkpoint: str, trigger: str
+def start_recently_viewed(
+    views: DataFrame, table: UpsertTable, checkpoint: str, trigger: str = BACK_TO_BACK
 ) -> StreamingQuery:
-    return start_batch_writer(
-        stream, lambda rows, load: table.merge(rows, combine, load), checkpoint, trigger
-    )
+    """Upsert each batch's own lists. The best of several lists is the list, so no state is needed."""
+
+    def upsert_lists(batch: DataFrame, load: Load) -> None:
+        table.upsert(table.newest(batch), load)
+
+    singles = views.select("user_id", "product_id", F.col("event_time").alias("last_view"))
+    return start_batch_writer(singles, upsert_lists, checkpoint, trigger)

@@ -53,8 +53,10 @@ def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage by a reliable checkpoint: quicker than a table, but without statistics."""
     spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark).uri)
+    folder, in_use = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+    # The context keeps the folder it was started with, even if the session names another since.
+    if not (in_use and f"{Location(spark, in_use).full_uri()}/".startswith(f"{folder.full_uri()}/")):
+        spark.sparkContext.setCheckpointDir(folder.uri)
     return rows.checkpoint()
 
 
