@@ -26,6 +26,18 @@ _NO_LETTERS = bytes(code for code in range(128) if chr(code) not in string.ascii
 _TO_SPACES = bytes.maketrans(_NO_LETTERS, b" " * len(_NO_LETTERS))
 _SPACES = re.compile(rb"  +")
 _CLASSIFIED_BYTES = 2**24
+# Further into a text, its own beginning would serve it better than any dictionary.
+_CHUNK_BYTES = 4096
+# The compressor seeks no matches in the last bytes of its input, which are most of a short text.
+_PADDING = bytes(16)
+_COMPRESSION = {
+    "strategy": zstandard.STRATEGY_GREEDY,
+    "min_match": 4,
+    "search_log": 2,
+    "hash_log": 18,
+    "chain_log": 18,
+    "window_log": 20,
+}
 
 
 def learn_dictionaries(
@@ -78,10 +90,11 @@ def identify_language(
     dictionaries: Mapping[str, bytes],
     min_margin: float = 0.02,
     text: str = "text",
-    level: int = 3,
 ) -> DataFrame:
     """Compress each whole text, in lower case and without ASCII signs, with every dictionary.
 
+    A long text is compressed in chunks whose sizes are added, so all of it weighs alike. Adds:
+
     - `best_language`: the one that gives the fewest bytes; a tie goes to the earlier dictionary;
     - `language_margin`: the share of the runner-up's bytes that it saves, from 0 to 1. With a
       single dictionary, the runner-up is compression without any;
@@ -99,7 +112,7 @@ def identify_language(
     def compare_compressed_sizes(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
         contents = [_normalise(content) for content in texts.to_pylist()]
         rivals = [*shared.value, b"", b""][: max(known, 2)]
-        sizes = np.array([_compressed_sizes(contents, rival, level) for rival in rivals])
+        sizes = np.array([_compressed_sizes(contents, rival) for rival in rivals])
         best, rows = sizes[: max(known, 1)].argmin(axis=0), np.arange(len(contents))
         smallest = sizes[best, rows]
         sizes[best, rows] = np.iinfo(sizes.dtype).max
@@ -128,8 +141,14 @@ def _normalise(content: bytes) -> bytes:
     return _SPACES.sub(b" ", b" " + lower.translate(_TO_SPACES) + b" ")
 
 
-def _compressed_sizes(contents: list[bytes], dictionary: bytes, level: int) -> list[int]:
+def _compressed_sizes(contents: list[bytes], dictionary: bytes) -> list[int]:
+    parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION)
     raw = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    raw.precompute_compress(level=level)
-    compress = zstandard.ZstdCompressor(level, raw, write_content_size=False).compress
-    return [len(compress(content)) for content in contents]
+    raw.precompute_compress(compression_params=parameters)
+    compress = zstandard.ZstdCompressor(dict_data=raw, compression_params=parameters).compress
+
+    def size(content: bytes) -> int:
+        starts = range(0, len(content), _CHUNK_BYTES)
+        return sum(len(compress(content[at : at + _CHUNK_BYTES] + _PADDING)) for at in starts)
+
+    return list(map(size, contents))
