@@ -20,7 +20,7 @@ from viewmill.llm.license_rules import CATEGORIES, CUES, RULES, SENTENCES, Licen
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s+|\n[ \t\r]*\n"
 _NORMALISATIONS = (
     (r"[^\p{L}\p{N}.+]+|\.(?!\d)", " "),
-    (r"(\b|(?<=gpl))v ?(?=\d)", " version "),
+    (r"(\b|(?<=gpl))v *(?=\d)", " version "),
     (r"\+", " + "),
     ("licenc", "licens"),
     (" +", " "),
