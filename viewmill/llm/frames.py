@@ -47,27 +47,33 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def join_spread(
-    rows: DataFrame, other: DataFrame, key: str, how: str = "inner", keys: DataFrame | None = None
-) -> DataFrame:
-    """Join `rows` to one row per non-null `key` of `other`, with salts for the hot keys of `rows`.
+def join_spread(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join stored `rows` to `other` on a non-null `key`, with salts for the hot keys of `rows`.
 
-    Hot keys are counted in `keys`, if that column is cheaper to read there than in `rows`. The salt
-    is a hash of the row, so a retried task deals its rows out as before.
+    The salt is a hash of the row, so a retried task deals its rows out as before.
     """
-    hot = HotKeys(rows if keys is None else keys, key)
-    spread = hot.spread(rows.withColumn("_row_hash", F.xxhash64("*")), by="_row_hash")
-    return spread.drop("_row_hash").join(hot.copy(other), hot.join_keys, how).drop("salt")
+    return _join_salted(rows, other, HotKeys(rows, key), F.xxhash64("*"), how)
 
 
 def with_lookup(
     rows: DataFrame, key: Column, lookup: DataFrame, keys: DataFrame | None = None
 ) -> DataFrame:
-    """Add the other columns of `lookup` where its `key` column equals `key`, and else nulls."""
-    added = [name for name in lookup.columns if name != "key"]
+    """Add the other columns of `lookup` where its `key` column equals `key`, and else nulls.
+
+    Hot keys are salted. They are counted in the `key` column of `keys`, if that saves a scan.
+    """
+    added, name = [column for column in lookup.columns if column != "key"], unused_name(rows)
     packed = rows.select(F.struct("*").alias("row"), key.alias("key"))
-    found = lookup.select("key", F.struct(*added).alias("found"))
-    name = unused_name(rows) + "found"
-    joined = join_spread(packed, found, "key", "left", keys)
-    unpacked = joined.select("row.*", F.col("found").alias(name))
-    return unpacked.withColumns({field: F.col(name)[field] for field in added}).drop(name)
+    hot = HotKeys(packed if keys is None else keys, "key")
+    # Not every type of column can be hashed, but any can be written as text.
+    row_hash = F.xxhash64(F.col("row").cast("string"))
+    found = lookup.select("key", F.struct(*added).alias(name))
+    joined = _join_salted(packed, found, hot, row_hash, "left").select("row.*", name)
+    return joined.withColumns({field: F.col(name)[field] for field in added}).drop(name)
+
+
+def _join_salted(
+    rows: DataFrame, other: DataFrame, hot: HotKeys, row_hash: Column, how: str
+) -> DataFrame:
+    spread = hot.spread(rows.withColumn("_row_hash", row_hash), by="_row_hash").drop("_row_hash")
+    return spread.join(hot.copy(other), hot.join_keys, how).drop("salt")
