@@ -44,9 +44,10 @@ def write_archives(
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is a
     response, and the others are revisits that refer to it. A null id is the smallest, and rows that
-    tie for the largest are all responses. Null HTML is an empty payload; a null id or URL is left
-    out of the record. Other columns are ignored, and an empty table writes nothing. A package is
-    closed once it exceeds `package_bytes`, so a page of any size is written whole.
+    tie for the largest are all responses; if they also share their URL, they are the same record
+    twice. Null HTML is an empty payload; a null id or URL is left out of the record. Other columns
+    are ignored, and an empty table writes nothing. A package is closed once it exceeds
+    `package_bytes`, so a page of any size is written whole.
 
     `folder` must be reachable by PyArrow on the executors. Every task attempt writes under new
     names and only a successful one is listed, so read the returned paths and not the whole folder.
