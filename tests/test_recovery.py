@@ -34,7 +34,8 @@ def test_a_result_can_be_read_again_after_the_loss(spark, awkward_dir, job):
     assert_same_rows(outcome, before)
 
 
-def test_pagerank_survives_a_loss_after_every_iteration(spark, awkward_dir, monkeypatch):
+@pytest.mark.parametrize("every", [1, 2])
+def test_pagerank_survives_a_loss_after_every_checkpoint(spark, awkward_dir, monkeypatch, every):
     def checkpoint_then_lose(rows):
         saved = checkpoint(rows)
         lose_executor_data(spark)
@@ -44,4 +45,6 @@ def test_pagerank_survives_a_loss_after_every_iteration(spark, awkward_dir, monk
     undisturbed = rows_of(graph.product_pagerank(views, iterations=3))
     monkeypatch.setattr(graph, "checkpoint", checkpoint_then_lose)
 
-    assert_same_rows(graph.product_pagerank(views, iterations=3), undisturbed)
+    disturbed = graph.product_pagerank(views, iterations=3, checkpoint_every=every)
+
+    assert_same_rows(disturbed, undisturbed)
