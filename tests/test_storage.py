@@ -17,7 +17,7 @@ from viewmill.model import schema_of
 from viewmill.plans import layers, plain_sql
 from viewmill.session import session_settings
 from viewmill.sources.atomic import AtomicTable, Load, store
-from viewmill.workspace import checkpoint, materialize, shared_folder
+from viewmill.workspace import checkpoint, keep_only_result, materialize, shared_folder
 
 SCHEMA = schema_of(shelf=StringType(), items=LongType())
 
@@ -184,6 +184,19 @@ def test_checkpoints_follow_a_folder_that_the_session_names_later(spark, tmp_pat
     assert list(tmp_path.glob("*/rdd-*"))
 
 
+def test_intermediate_tables_are_removed_once_the_result_is_stored(spark):
+    earlier, steps = materialize(spark.range(3)), []
+
+    def compute():
+        steps.append(materialize(earlier))
+        return steps[0]
+
+    result = keep_only_result(spark, compute)
+
+    assert result.count() == earlier.count() == 3
+    assert not any(Location(spark, file).exists() for file in steps[0].inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from tempfile import TemporaryDirectory
 
@@ -14,6 +15,8 @@ from viewmill.session import runs_locally
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_steps_folder: ContextVar[OwnFolder | None] = ContextVar("steps_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that the cluster names for checkpoints.
@@ -35,7 +38,7 @@ def job_folder(spark: SparkSession, work_dir: str | None) -> str:
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new folder in the shared folder."""
-    return shared_folder(spark).new_folder("viewmill-")
+    return (_steps_folder.get() or shared_folder(spark)).new_folder("viewmill-")
 
 
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
@@ -50,12 +53,28 @@ def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
+def keep_only_result(
+    spark: SparkSession,
+    compute: Callable[[], DataFrame],
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Store what `compute` returns, and then remove the scratch folders that it has filled."""
+    steps = scratch_folder(spark)
+    context = copy_context()
+    context.run(_steps_folder.set, steps)
+    try:
+        return store(context.run(compute))
+    finally:
+        steps.remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage by a reliable checkpoint: quicker than a table, but without statistics."""
     spark = rows.sparkSession
     folder, in_use = shared_folder(spark), spark.sparkContext.getCheckpointDir()
     # The context keeps the folder it was started with, even if the session names another since.
-    if not (in_use and f"{Location(spark, in_use).full_uri()}/".startswith(f"{folder.full_uri()}/")):
+    in_use = f"{Location(spark, in_use).full_uri()}/" if in_use else ""
+    if not in_use.startswith(f"{folder.full_uri()}/"):
         spark.sparkContext.setCheckpointDir(folder.uri)
     return rows.checkpoint()
 
