@@ -19,7 +19,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @cache
 def _only_session(scratch: Path) -> SparkSession:
-    """One per process, however many folders of tests import the fixture. It ends with the process."""
+    """One per process, however many folders of tests import the fixture."""
     settings = {
         **LOCAL_DISK_SETTINGS,
         "spark.sql.shuffle.partitions": "3",

@@ -142,14 +142,16 @@ def test_small_batches_cost_little_however_large_the_table(spark, tmp_path, tabl
     with running([start(stream, table, f"{tmp_path}/state")]) as (upserting,):
         upserting.processAllAvailable()
         for batch in range(20):
-            later = [view(at("13:00"), user_id=key, product_id=key) for key in range(batch, 200, 20)]
+            keys = range(batch, 200, 20)
+            later = [view(at("13:00"), user_id=key, product_id=key) for key in keys]
             drop_file(tmp_path / "bronze", later)
             upserting.processAllAvailable()
             written |= rows_on_disk()
 
     assert sum(written.values()) <= 100_000 + 3 * 200
     assert sum(rows_on_disk().values()) == 100_000 + 200 and len(table.changes.parts()) <= 8
-    assert_same_rows(table.read().groupBy("last_view").count(), [(NOON, 99_800), (at("13:00"), 200)])
+    by_time = table.read().groupBy("last_view").count()
+    assert_same_rows(by_time, [(NOON, 99_800), (at("13:00"), 200)])
 
 
 def test_a_share_exactly_on_the_threshold_alerts(spark):

@@ -165,7 +165,8 @@ def test_every_message_passes_the_timed_triggers_and_is_measured(spark, sample_d
         assert never_late.count(name) <= report[f"gold_{name}"].row_count <= gold.count(name)
     assert all(row.batches >= 2 for row in report.values())
     assert all(0 < row.mean_lag_seconds <= row.max_lag_seconds for row in report.values())
-    lags = [report[layer].mean_lag_seconds for layer in ("bronze", "silver", "gold_category_metrics")]
+    downstream = "bronze", "silver", "gold_category_metrics"
+    lags = [report[layer].mean_lag_seconds for layer in downstream]
     assert lags == sorted(lags)
     assert spark.streams.active == []
 

@@ -54,9 +54,9 @@ class WriterSchema:
     def can_write(self, columns: StructType) -> bool:
         """Whether it has these string and long `columns`, and a default for every other field."""
         given = {column.name: column.dataType.typeName() for column in columns}
-        others = self.types.keys() - given.keys()
+        unfilled = self.types.keys() - given.keys() - self.defaults.keys()
         has_unique_names = len(self.types) == len(self.layout)
-        return has_unique_names and given.items() <= self.types.items() and others <= {*self.defaults}
+        return has_unique_names and given.items() <= self.types.items() and not unfilled
 
 
 def parse_schema(schema_json: str) -> WriterSchema:

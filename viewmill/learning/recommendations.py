@@ -20,9 +20,9 @@ def recommend(views: DataFrame, limit: int = 10, neighbours: int = 10) -> DataFr
     """For each user, the `limit` best products that they have not viewed, with their `score`.
 
     Each viewed product votes for its `neighbours`: those that users most often view right before
-    or after it. A list that votes do not fill is topped up with the most popular products, at scores
-    below zero, so a user gets fewer than `limit` rows only when no unseen product is left. The work
-    is linear in the number of distinct user and product pairs.
+    or after it. A list that votes do not fill is topped up with the most popular products, at
+    scores below zero, so a user gets fewer than `limit` rows only when no unseen product is left.
+    The work is linear in the number of distinct user and product pairs.
     """
     seen = materialize(views.groupBy("user_id", "product_id").agg(F.count("*").alias("views")))
     votes = join_salted(seen, _affinities(views, neighbours), "product_id", "user_id").select(

@@ -25,8 +25,8 @@ _EVEN_ODDS_VIEWS = 4
 def predict_returns(views: DataFrame, cut: Column, regularization: float = 0.05) -> DataFrame:
     """For each user seen before the midnight `cut`, the `probability` of a view in the next day.
 
-    The model is trained on the same question asked one day earlier, or two if that day does not show
-    both outcomes. Nothing from the cut on reaches it; `came_back` is only there for comparison. If
+    The model is trained on the same question asked one day earlier, or two if that day lacks one
+    outcome. Nothing from the cut on reaches it; `came_back` is only there for comparison. If
     neither day can be fitted, that is logged and the probability simply rises with `past_views`.
     """
     hour = (period_number("event_time", HOUR) - period_number(cut, HOUR)).alias("hour")
@@ -38,16 +38,19 @@ def predict_returns(views: DataFrame, cut: Column, regularization: float = 0.05)
         .agg(F.inline(histories))
         .where(F.col("past_views") > 0)
     )
-    figures = F.count_distinct("came_back").alias("outcomes"), F.median("hours_known").alias("hours")
-    moments = users.groupBy("moment").agg(*figures).orderBy(F.desc("moment"))
-    moments = moments.take(_TRAINING_DAYS + 1)
+    moments = (
+        users.groupBy("moment")
+        .agg(F.expr("count(DISTINCT came_back) AS outcomes"), F.median("hours_known").alias("span"))
+        .orderBy(F.desc("moment"))
+        .take(_TRAINING_DAYS + 1)
+    )
     if training := next((row for row in moments if row.moment < 0 and row.outcomes == 2), None):
         examples = users.where(F.col("moment") == training.moment).select(
-            array_to_vector(F.array(_features(training.hours))).alias("features"),
+            array_to_vector(F.array(_features(training.span))).alias("features"),
             F.col("came_back").cast("double").alias("label"),
         )
         model = LogisticRegression(regParam=regularization, tol=1e-4).fit(examples)
-        terms = map(mul, _features(moments[0].hours), model.coefficients.tolist())
+        terms = map(mul, _features(moments[0].span), model.coefficients.tolist())
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
         logger.warning("no day before the cut shows both outcomes, so no return model is fitted")

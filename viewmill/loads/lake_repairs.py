@@ -62,7 +62,7 @@ def closed_windows(lake: Medallion, metric: Metric) -> DataFrame:
 
 
 def backfill_gaps(lake: Medallion, messages: DataFrame) -> None:
-    """Ingest the `messages` that bronze has passed over. Those ahead of it are left to its stream."""
+    """Ingest the `messages` that bronze has passed over. Those ahead are left to its stream."""
     seen = stack([lake.bronze.table.read(), lake.undecoded.read()])
     ends = materialize(last_offsets(seen))
     marked = join_lookup(messages, ends, LOG_PARTITION, spread_by="kafka_offset")

@@ -87,9 +87,9 @@ def incremental_load(gold: DataFrame, target: ServingTarget) -> int:
 def add_uncounted_views(silver: DataFrame, target: ServingTarget) -> None:
     """Add the views that no earlier call has added, to old windows or as new ones.
 
-    A view is known by its log position, wherever its file lies. The positions and counts of a top-up
-    are stored before the table changes, and the table remembers the number of the last one that it
-    took. A call that dies in between is therefore completed by the next.
+    A view is known by its log position, wherever its file lies. The positions and counts of a
+    top-up are stored before the table changes, and the table remembers the number of the last one
+    that it took. A call that dies in between is therefore completed by the next.
     """
     spark, recorded = silver.sparkSession, target.top_ups.names()
     target.table.create_if_absent()

@@ -50,7 +50,7 @@ def bronze_events(
 def sort_by_writer_schema(
     messages: DataFrame, layouts: Mapping[int, Layout], strict: bool = False
 ) -> DataFrame:
-    """Decode each message by the schema in its header: a bronze row, or with a `reason` a dead letter.
+    """Decode each message by its own schema, to a bronze row or a dead letter with a `reason`.
 
     With `strict`, a value that does not decode fails the job and names its log position.
     """
@@ -79,7 +79,7 @@ def decode_by_writer_schema(
 def replay_messages(
     messages: DataFrame, layouts: Mapping[int, Layout], tally: Observation | None = None
 ) -> DataFrame:
-    """The events of all messages that decode by their own schema. `tally` counts those `skipped`."""
+    """The events of the messages that their own schema decodes. `tally` counts those `skipped`."""
     decoded, sound = decode_by_writer_schema(messages, layouts), F.col("reason").isNull()
     if tally:
         decoded = decoded.observe(tally, F.count_if(~sound).alias("skipped"))

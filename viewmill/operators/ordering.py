@@ -46,7 +46,8 @@ def with_rank(rows: DataFrame, key: str, *descending: str) -> DataFrame:
     """
     block = [*descending, "_bucket"]
     blocked = rows.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(_RANK_BUCKETS)))
-    ahead = F.sum("count").over(Window.orderBy(*map(F.desc, descending), "_bucket")) - F.col("count")
+    in_order = Window.orderBy(*map(F.desc, descending), "_bucket")
+    ahead = F.sum("count").over(in_order) - F.col("count")
     offsets = blocked.groupBy(block).count().select(*block, ahead.alias("_ahead"))
     within = F.row_number().over(Window.partitionBy(block).orderBy(key))
     numbered = blocked.withColumn("_within", within).join(offsets, block)

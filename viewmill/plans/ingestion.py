@@ -109,8 +109,8 @@ def bronze_ingest_by_schema_stream(
 ) -> DataFrame:
     """Stream the log into bronze by each message's own schema, so that a rollout loses nothing.
 
-    Messages that came before their schema was registered are recovered as the job starts. The result
-    has a row for every message, with null fields for those that are not decoded.
+    Messages that came before their schema was registered are recovered as the job starts. The
+    result has a row for every message, with null fields for those that are not decoded.
     """
     registry = input_table(spark, data_dir, "schema_versions")
     lake = Medallion(spark, job_folder(spark, work_dir), registry=registry)

@@ -136,7 +136,9 @@ class AtomicTable:
         else:
             _retire(self._root / f"part={part}", self._root)
 
-    def replace(self, rows: DataFrame, load: Load | None = None, part: Column | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, load: Load | None = None, part: Column | None = None
+    ) -> None:
         """Make `rows` the whole content: one part, or one for each value of `part`."""
         if load and self._has_absorbed(load):
             return

@@ -84,7 +84,8 @@ class FileLog:
             "kafka_key",
             "kafka_value",
         )
-        staging, draft, runs = scratch_folder(self.spark), root.new_folder("_"), root.new_folder("_")
+        staging = scratch_folder(self.spark)
+        draft, runs = root.new_folder("_"), root.new_folder("_")
         try:
             staged = materialize(addressed.sortWithinPartitions("kafka_partition"), staging)
             messages = _with_offsets(staged, self._ends(), runs)
@@ -96,7 +97,7 @@ class FileLog:
             staging.remove()
 
     def _ends(self) -> DataFrame:
-        """Each partition's `last_offset`. Deliveries note theirs, so only other files are scanned."""
+        """Each partition's `last_offset`. Deliveries note theirs; other files are scanned."""
         root, reader = Location(self.spark, self.path), self.spark.read.schema(_LOG_END)
         entries = [(root / name, root / f"{name}/_ends/runs") for name in root.names()]
         paths = [(noted if noted.exists() else entry).uri for entry, noted in entries]

@@ -41,7 +41,7 @@ OPEN_WINDOWS = "open"
 
 @dataclass(frozen=True)
 class Layer:
-    """A table that one stream appends to and that repairs may change, and the stream's checkpoint."""
+    """A table that one stream appends to and repairs may change, and the stream's checkpoint."""
 
     table: AtomicTable | DeltaTable
     checkpoint: str
@@ -53,7 +53,7 @@ class Medallion:
     The streams are linked only through the stored tables, and each has its own checkpoint. They
     can run in one application or in several, and any of them can stop and resume on its own.
 
-    Bronze reads every message by the schema in `schema_file`. Given a `registry` of schema versions,
+    Bronze reads every message by the schema in `schema_file`. Given a `registry` of schemas,
     which it consults anew for every batch, it reads each by the schema that its header names, and
     keeps those that do not decode in `undecoded`. With `strict`, it stops at such a message.
 

@@ -8,6 +8,7 @@ import time
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from itertools import takewhile
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,25 +151,27 @@ def await_all(*queries: StreamingQuery) -> None:
 
     Every batch that drops late rows is logged on the way.
     """
-    reported = dict.fromkeys(queries, -1)
+    reported = dict.fromkeys(queries, "")
     with running(queries) as active:
         while active:
             unfinished = [query for query in active if not query.awaitTermination(1)]
             for query in active:
-                reported[query] = _log_late_rows(query, after_batch=reported[query])
+                reported[query] = _log_late_rows(query, since=reported[query])
             active = unfinished
 
 
-def _log_late_rows(query: StreamingQuery, after_batch: int) -> int:
-    """Spark counts late rows after each task has merged those of one window and key."""
-    for report in query._jsq.recentProgress():
-        progress = json.loads(report.json())
-        late = sum(state["numRowsDroppedByWatermark"] for state in progress["stateOperators"])
-        if late and progress["batchId"] > after_batch:
-            after_batch = progress["batchId"]
+def _log_late_rows(query: StreamingQuery, since: str) -> str:
+    """Look at the progress reports after the time `since`, and return the time of the newest.
+
+    Spark counts late rows after each task has merged those of one window and key.
+    """
+    newest_first = (json.loads(report.json()) for report in reversed(query._jsq.recentProgress()))
+    unseen = list(takewhile(lambda progress: progress["timestamp"] > since, newest_first))
+    for progress in reversed(unseen):
+        if late := sum(state["numRowsDroppedByWatermark"] for state in progress["stateOperators"]):
             message = "%s dropped %d groups of late rows in batch %d"
-            logger.warning(message, query.name, late, after_batch)
-    return after_batch
+            logger.warning(message, query.name, late, progress["batchId"])
+    return unseen[0]["timestamp"] if unseen else since
 
 
 @contextmanager

@@ -101,7 +101,7 @@ def start_product_totals(
 def start_recently_viewed(
     views: DataFrame, table: UpsertTable, checkpoint: str, trigger: str = BACK_TO_BACK
 ) -> StreamingQuery:
-    """Upsert each batch's own lists. The best of several lists is the list, so no state is needed."""
+    """Upsert each batch's own lists. Lists merge exactly, so the stream needs no state."""
 
     def upsert_lists(batch: DataFrame, load: Load) -> None:
         table.upsert(table.newest(batch), load)
