@@ -45,7 +45,9 @@ def test_blocks_are_the_visible_text(html, blocks):
     assert [block.text for block in text_blocks(html)] == blocks
 
 
-@pytest.mark.parametrize("fragment", ["<", "<a ", '<a b="', "<!--", "<div>", "</b>", "<script ", "&#"])
+@pytest.mark.parametrize(
+    "fragment", ["<", "<a ", '<a b="', "<!--", "<div>", "</b>", "<script ", "&#"]
+)
 def test_broken_markup_takes_linear_time(fragment):
     started = time.process_time()
 
@@ -80,6 +82,12 @@ def test_markup_removes_the_furniture_that_does_not_repeat(spark):
     assert texts == ["Title One two. Three", "Plain story", ""]
 
 
+def test_an_article_may_lie_in_a_form_and_an_unclosed_paragraph_ends(spark):
+    html = "<form>Search<article><p class=ad><b>Buy<div>Story</div><form>Vote</form></article>"
+
+    assert extract(spark, {"a.example": [html]}) == ["Story"]
+
+
 def test_an_article_loses_only_what_nearly_every_article_has(spark):
     plea, syndicated = prose(-1_004, 12), prose(-1_005, 50)
     articles = [[prose(n, 30)] + [syndicated] * (n < 8) for n in range(10)]

@@ -15,6 +15,7 @@ class Zone(Enum):
 
     UNMARKED = "unmarked"
     ARTICLE = "article"
+    FORM = "form"
     FURNITURE = "furniture"
 
 
@@ -37,7 +38,7 @@ _RAW = "script|style|title|textarea|noscript|iframe|noembed|noframes"
 
 # Elements, and words in class names, ids and roles, that mark what surrounds an article.
 _FURNITURE_ELEMENTS = frozenset(
-    """aside audio button canvas dialog footer form header menu nav object select svg template
+    """aside audio button canvas dialog footer header menu nav object select svg template
     video""".split()
 )
 _FURNITURE_WORDS = frozenset(
@@ -48,7 +49,7 @@ _FURNITURE_WORDS = frozenset(
 )
 # Whole class names, ids and roles that mark the article, and first words that describe a layout.
 _ARTICLE_NAME = re.compile(r"main|article|(article|entry|main|post|story)[-_]*(body|content|text)")
-_LAYOUT_WORDS = frozenset("category has is no tag with without".split())
+_LAYOUT_WORDS = frozenset("category has is layout no tag with without".split())
 
 _MARKUP = re.compile(
     rf"""<(?:
@@ -62,7 +63,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _LONG_NUMBER = re.compile(r"&#0*+(\d{1,8})\d*")
-_SIBLINGS_END_IT = frozenset("p li dt dd td th tr option".split())
+_SIBLINGS_END_IT = frozenset("li dt dd td th tr option".split())
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -101,6 +102,8 @@ class _Page:
             self._only_links = not any(map(str.isalnum, text))
 
     def open(self, name: str, attributes: str) -> None:
+        if self._open[-1][1] == "p" and name not in _INLINE and name not in _VOID:
+            self.close("p")
         if name in _SIBLINGS_END_IT and self._open[-1][1] == name:
             self.close(name)
         _, element, outer = self._open[-1]
@@ -137,7 +140,7 @@ class _Page:
 
 
 def _zone(name: str, attributes: str, outer: Zone) -> Zone:
-    """The zone of an element. Only `main` escapes furniture, as a form may wrap a whole page."""
+    """The zone of an element. A form may wrap a whole page, but only `main` escapes furniture."""
     if name == "main":
         return Zone.ARTICLE
     if outer is Zone.FURNITURE or name in ("html", "body"):
@@ -148,6 +151,8 @@ def _zone(name: str, attributes: str, outer: Zone) -> Zone:
     # The header of an article holds its title.
     if hints - {"header"} or hints and outer is not Zone.ARTICLE:
         return Zone.FURNITURE
+    if name == "form":
+        return Zone.FORM
     return Zone.ARTICLE if name == "article" or names_article else outer
 
 
