@@ -55,7 +55,8 @@ def test_shifts_skip_most_of_an_unrelated_text(monkeypatch):
 
 def test_windows_short_items_and_odd_rows(spark):
     question = "Which river, longer than 900 km, flows through Köln and Basel today?"
-    items = [(2, question), (10, question), (10, "short answer"), (None, "orphan"), (4, ""), (5, None)]
+    items = [(2, question), (10, question), (10, "short answer")]
+    items += [(None, "orphan"), (4, ""), (5, None)]
     texts = [
         f"Quiz: {question.replace('river, ', 'RIVER--')} Think.",
         "which river longer than 900 km flows through Köln",

@@ -113,7 +113,8 @@ def test_page_texts_are_the_articles(spark, sample_dir):
 
     found = jobs.page_texts(spark, sample_dir).select("page_id", "text")
 
-    assert_same_rows(found, [(p["page_id"], article(p)) for p in datasets.read(sample_dir, "pages")])
+    pages = datasets.read(sample_dir, "pages")
+    assert_same_rows(found, [(page["page_id"], article(page)) for page in pages])
 
 
 def test_every_licence_line_is_recognised(spark, sample_dir, docs):
@@ -126,7 +127,8 @@ def test_every_licence_line_is_recognised(spark, sample_dir, docs):
 
 def test_repeated_spans_match_brute_force_after_executors_are_lost(spark, sample_dir):
     smallest = str(Path(sample_dir).with_name("sf0.001"))
-    ids, texts, *_ = zip(*(row.values() for row in datasets.read(smallest, "documents")), strict=True)
+    rows = datasets.read(smallest, "documents")
+    ids, texts = ([row[name] for row in rows] for name in ("doc_id", "text"))
     expected = []
     for doc_id, text, spans in zip(ids, texts, plain.repeated_spans(texts, 400), strict=True):
         size, kept = len(text.encode()), plain.without(text, spans)

@@ -23,7 +23,8 @@ def labelled(spark, rows):
 
 @pytest.fixture(scope="module")
 def examples() -> list[tuple]:
-    sound = [(name, sentence(name, n)) for name, count in (("aa", 40), ("bb", 60)) for n in range(count)]
+    counts = {"aa": 40, "bb": 60}
+    sound = [(name, sentence(name, seed)) for name in counts for seed in range(counts[name])]
     return [*sound, *[sound[0]] * 100, (None, "unlabelled"), ("cc", None), ("cc", "123")]
 
 
@@ -58,7 +59,7 @@ def test_the_whole_of_a_long_text_decides(spark, dictionaries):
     assert identify_language(documents(spark, [text]), dictionaries).first().best_language == "bb"
 
 
-def test_narrow_margins_are_rejected_and_texts_without_letters_are_undetermined(spark, dictionaries):
+def test_narrow_margins_are_rejected_and_letterless_texts_undetermined(spark, dictionaries):
     texts = ["Ж", "12 ?! 😀", "", None]
 
     found = in_order(identify_language(documents(spark, texts), dictionaries))

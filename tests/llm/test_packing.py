@@ -72,8 +72,8 @@ def test_every_piece_takes_the_best_sequence_with_room(lengths, choice):
 
     sequences, expected = [], []
     for length in lengths:
-        fits = [(badness(s, length), n) for n, s in enumerate(sequences) if max(shares([*s, length])) <= 1]
-        _, best = min(fits, default=(0, len(sequences)))
+        fits = [n for n, sequence in enumerate(sequences) if max(shares([*sequence, length])) <= 1]
+        _, best = min([(badness(sequences[n], length), n) for n in fits] or [(0, len(sequences))])
         sequences += [[]] * (best == len(sequences))
         expected.append((best, sum(sequences[best])))
         sequences[best].append(length)
@@ -97,8 +97,9 @@ def test_all_three_capacities_hold_across_shards(spark, choice):
 def test_packing_wastes_less_than_a_hundredth(spark):
     draw = Random(2)
     lengths = [min(int(draw.lognormvariate(5.5, 1)) + 1, 1_024) for _ in range(6_000)]
+    pieces = table(spark, enumerate(lengths), "n long, length long")
 
-    packed = pack_pieces(table(spark, enumerate(lengths), "n long, length long"), shard_pieces=2_000)
+    packed = pack_pieces(pieces, shard_pieces=2_000)
 
     assert len(sequences_of(in_order(packed))) < 1.01 * sum(lengths) / 1_024
 
@@ -118,7 +119,8 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
 
     packed = pack_pieces(cut_into_pieces(documents(spark, texts), file, 2, 64), Capacity(tokens=64))
 
-    stored = {r.sequence_id: np.frombuffer(r.ids, "<u4") for r in assemble_sequences(packed).collect()}
+    sequences = assemble_sequences(packed).collect()
+    stored = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences}
     rows = packed.orderBy("piece").collect()
     for doc_id, encoding in enumerate(encoded):
         own = [row for row in rows if row.doc_id == doc_id]

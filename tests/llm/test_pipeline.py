@@ -60,7 +60,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder, monk
 
 @pytest.fixture(scope="module")
 def odd_rows(spark):
-    rows = [(None, prose(1, 50)[:399], None, None, None), (2, "", "", "", 0), (3, None, "x", "y", 1)]
+    rows = [(None, prose(1, 50)[:399], None, None, None)]
+    rows += [(2, "", "", "", 0), (3, None, "x", "y", 1)]
     clashing = ["document", "kept", "key", "id", "row", "kept_text", "contaminated", "offset"]
     return table(spark, [rows[0], *rows], COLUMNS).withColumns(dict.fromkeys(clashing, F.lit("x")))
 
@@ -68,7 +69,8 @@ def odd_rows(spark):
 @pytest.fixture(scope="module")
 def odd_results(spark, folder, odd_rows) -> dict:
     def run(apply_stage) -> list:
-        return [apply_stage(spark, docs, folder).toArrow() for docs in (odd_rows, odd_rows.limit(0))]
+        inputs = odd_rows, odd_rows.limit(0)
+        return [apply_stage(spark, docs, folder).toArrow() for docs in inputs]
 
     with ThreadPoolExecutor() as pool:
         return {name: pool.submit(run, apply_stage) for name, apply_stage in corpus_pipeline.STAGES}

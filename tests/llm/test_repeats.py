@@ -112,4 +112,5 @@ def test_rows_are_compared_by_text_and_not_by_id(spark):
 
     result = remove_repeats(table(spark, rows, "doc_id long, text string"), 8)
 
-    assert sorted(row.kept_text for row in result.collect()) == ["", "", "0123456789", "no id at all"]
+    kept = sorted(row.kept_text for row in result.collect())
+    assert kept == ["", "", "0123456789", "no id at all"]

@@ -99,7 +99,7 @@ def read_records(locations: DataFrame, split_bytes: int = _READ_BYTES) -> DataFr
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Fill in each revisit's `payload` from a record with its digest. Without one, it stays null."""
+    """Fill in each revisit's `payload` from a record with its digest, if there is one."""
     records = stage(records)
     key = F.coalesce("payload_digest", F.lit(""))
     wanted = records.where(F.col("payload").isNull()).select(key.alias("key")).distinct()
@@ -142,7 +142,8 @@ def _index_entries(path: str) -> Iterator[dict]:
             name = posixpath.basename(entry["filename"])
             if name not in archives:
                 raise ArchiveError(f"{name} is not a stored member")
-            (base, size), offset, length = archives[name], int(entry["offset"]), int(entry["length"])
+            base, size = archives[name]
+            offset, length = int(entry["offset"]), int(entry["length"])
             if not 0 <= offset <= offset + length <= size:
                 raise ArchiveError(f"an index entry points outside {name}")
             yield {"path": path, "url": entry.get("url"), "offset": base + offset, "length": length}

@@ -59,7 +59,7 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
 
 
 def merged_spans(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Per sequence, the maximal runs that the spans cover, as a list of its own `start` and `end`."""
+    """Per sequence, the maximal runs that the spans cover, as `start` and `end` within it."""
     order = np.argsort(starts, kind="stable")
     starts, ends = starts[order], np.maximum.accumulate(ends[order])
     sequence = owners_at(offsets, starts)

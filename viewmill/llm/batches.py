@@ -43,7 +43,7 @@ def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: str, text: str, max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Regroup rows sorted by an integer `key` into blocks of about `max_bytes` that split no key."""
+    """Regroup rows sorted by an integer `key` into blocks of whole keys, about `max_bytes`."""
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
         for part in slices(batch[text], max_bytes):

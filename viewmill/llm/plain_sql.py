@@ -39,7 +39,7 @@ WITH texts AS (
     SELECT DISTINCT least(len(words), 10) AS size FROM texts WHERE is_item AND len(words) > 0
 ), passages AS (
     SELECT number, id, is_item, size, unnest(list_transform(range(1, len(words) - size + 2),
-        lambda place: {'start': place, 'passage': array_to_string(words[place:place + size - 1], ' ')}
+        lambda n: {'start': n, 'passage': array_to_string(words[n:n + size - 1], ' ')}
     ), recursive := true)
     FROM texts, sizes
     WHERE NOT is_item OR size = least(len(words), 10)

@@ -170,7 +170,7 @@ def _pieces(contents: pa.Array, length: int, width: int) -> pa.Array:
 
 
 def _anchor_changes(data: np.ndarray, length: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows whose lowest hash of `width` bytes is not the previous one's, and those hashes."""
+    """The windows whose lowest hash of `width` bytes is not the previous one's, and that hash."""
     positions, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for first in range(0, len(data) - length + 1, _HASHED_BYTES):
         hashes = arrays.RollingHash(data[first : first + _HASHED_BYTES + length - 1]).of_all(width)
