@@ -1,14 +1,12 @@
 """Iterative algorithms on the graph of products that users move between.
 
-Every few iterations end in shared storage. A lost executor costs at most part of those, and plans
-do not grow with the number of iterations.
+Every iteration ends in shared storage. A lost executor costs at most part of one iteration, and
+plans do not grow from one to the next.
 """
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from viewmill.operators.joins import ROWS_PER_SALT, HotKeys, join_salted
@@ -20,11 +18,7 @@ _LINKS_PER_PARTITION = 1_000_000
 
 
 def product_pagerank(
-    views: DataFrame,
-    iterations: int = 20,
-    damping: float = 0.85,
-    hub_links: int = ROWS_PER_SALT,
-    checkpoint_every: int = 4,
+    views: DataFrame, iterations: int = 20, damping: float = 0.85, hub_links: int = ROWS_PER_SALT
 ) -> DataFrame:
     """Each product's steps in and out, and its PageRank weighted by steps. Scores add up to 1.
 
@@ -38,21 +32,18 @@ def product_pagerank(
     senders = products.select(F.col("product_id").alias("source"), "out_steps")
     hot = HotKeys(edges, "source", hub_links)
 
-    def advance(scores: DataFrame, steps: int) -> DataFrame:
-        with ExitStack() as kept:
-            for _ in range(steps):
-                sent = links.join(hot.copy(scores).hint("shuffle_hash"), hot.join_keys)
-                by_target = sent.groupBy(F.col("target").alias("source"))
-                received = by_target.agg(F.expr("sum(score * share) AS score"))
-                kept.enter_context(cached(received))
-                rest = 1 - received.agg(F.zeroifnull(F.sum("score"))).first()[0]
-                scores = received.withColumn("score", F.col("score") + rest / size)
-            return checkpoint(scores)
-
     scores = senders.select("source", F.lit(1 / size).alias("score"))
     with cached(_partitioned_links(edges, senders, hot, damping)) as links:
-        for done in range(0, iterations, checkpoint_every):
-            scores = advance(scores, min(checkpoint_every, iterations - done))
+        for _ in range(iterations):
+            total = Observation()
+            received = checkpoint(
+                links.join(hot.copy(scores).hint("shuffle_hash"), hot.join_keys)
+                .groupBy(F.col("target").alias("source"))
+                .agg(F.expr("sum(score * share) AS score"))
+                .observe(total, F.zeroifnull(F.sum("score")).alias("score"))
+            )
+            rest = 1 - total.get["score"]
+            scores = received.withColumn("score", F.col("score") + rest / size)
     return products.join(scores.withColumnRenamed("source", "product_id"), "product_id")
 
 
