@@ -8,6 +8,7 @@ import pytest
 
 from viewmill.catalogue import all_jobs
 from viewmill.cli import main
+from viewmill.streaming.medallion import LAYER_NAMES
 
 
 def test_list_describes_every_job(capsys):
@@ -43,3 +44,22 @@ def test_synthetic_events_flow_from_the_producer_to_the_serving_tables(spark, tm
     assert (totals.pop("bronze"), totals.pop("silver")) == (600, 600)
     (closed,) = set(totals.values())
     assert len(totals) == 4 and 480 <= closed <= 540
+
+
+def test_layers_run_alone_and_repairs_leave_a_sound_lake_as_it_is(spark, tmp_path):
+    root = ["--root", str(tmp_path)]
+    main(["publish", *root, "--synthetic", "300", "--per-second", "1"])
+    with pytest.raises(SystemExit, match="never run"):
+        main(["load", *root, "--full"])
+
+    for started, layer in enumerate(LAYER_NAMES, start=1):
+        main(["stream", *root, "--once", "--layer", layer])
+        assert len(list((tmp_path / "checkpoints").iterdir())) == started
+    streamed = spark.read.parquet(f"{tmp_path}/gold_events_per_minute").groupBy().sum().first()[0]
+    for command in (["backfill"], ["rebuild", "--arrived-since", "2020-01-01"], ["load", "--full"]):
+        main([*command, *root])
+    main(["dashboard", *root, "--output", f"{tmp_path}/panels"])
+
+    total = spark.read.parquet(f"{tmp_path}/panels").where("panel = 'total'").first()
+    assert total.event_count == streamed >= 180
+    assert spark.read.parquet(f"{tmp_path}/bronze").count() == 300
