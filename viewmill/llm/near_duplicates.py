@@ -25,7 +25,7 @@ from viewmill.llm.shipping import ship_package
 from viewmill.llm.sketching import band_hashes, shingle_sets, sketch_sets
 from viewmill.operators.graph import connected_components
 
-_FEW_STRAYS = 16
+_SMALL_BUCKET = 16
 
 
 def near_duplicate_groups(
@@ -117,7 +117,7 @@ def _groups(
     leaders = nodes.groupBy("component").agg(
         leader["doc_id"].alias("leader_id"), leader["key"].alias("leader_key")
     )
-    led = join_spread(nodes.select("key", "component"), leaders, "component")
+    led = join_spread(nodes.select("key", "component"), stage(leaders), "component")
     component_id = F.when(F.col("n_shingles") > 0, F.col("leader_id")).otherwise(F.col("doc_id"))
     labelled = join_spread(sketched.select("doc_id", "key", "n_shingles"), led, "key", "left")
     return labelled.withColumn("component_id", component_id)
@@ -158,7 +158,7 @@ def _stars(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.struct(F.col("group").alias("node"), F.col("centre_shingles").alias("n_shingles")),
     )
     return (
-        join_spread(members, centres, "bucket")
+        join_spread(members, stage(centres), "bucket")
         .where((F.col("node") != F.col("group")) & similarity.is_reached(F.least(*sizes), *sizes))
         .select("group", F.inline(both))
         .distinct()
@@ -176,7 +176,7 @@ def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components. The `strays` outside the largest probe."""
+    """The members of buckets with several components. Those outside the largest are probes."""
     members = stage(members.select("bucket", "node", "n_shingles", "component"))
     largest = F.max(F.struct("count", "component"))
     buckets = (
@@ -189,35 +189,65 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
         .groupBy("bucket")
         .agg(
             largest["component"].alias("largest"),
-            (F.sum("count") - largest["count"]).alias("strays"),
+            F.count("*").alias("components"),
+            F.sum("count").alias("bucket_size"),
             F.min("fewest_shingles").alias("fewest_shingles"),
             F.bit_xor("group").alias("group"),
         )
     )
-    mixed = join_spread(members, buckets.where(F.col("strays") > 0), "bucket")
+    mixed = join_spread(members, stage(buckets.where(F.col("components") > 1)), "bucket")
     return stage(mixed.withColumn("is_probe", F.col("component") != F.col("largest")))
 
 
 def _without_isolated(mixed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Take the texts that cannot link with any other component out of the crowded buckets."""
-    is_crowded = F.col("strays") > _FEW_STRAYS
+    is_crowded = F.col("bucket_size") > _SMALL_BUCKET
     crowded = mixed.where(is_crowded)
     if crowded.isEmpty():
         return mixed
+    nodes = stage(crowded.select("node", "component", "n_shingles").distinct())
+    bounds = _most_shared(nodes, texts, similarity.shingle_words)
+    can_link = similarity.is_reached(*map(F.col, ("most_shared", "n_shingles", "fewest_shingles")))
+    remaining = crowded.join(bounds, "node").where(can_link).drop("most_shared")
+    return _mixed_buckets(mixed.where(~is_crowded).unionByName(remaining))
+
+
+def _most_shared(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The most shingles that each node can share with one of another component.
+
+    It shares none that only it has, and no more than its whole component shares.
+    """
 
     def list_shingles(contents: pa.Array) -> pa.Array:
-        shingles, offsets = shingle_sets(contents, similarity.shingle_words)
+        shingles, offsets = shingle_sets(contents, shingle_words)
         return arrays.list_array(offsets, shingles.view(np.int64))
 
     shingle = F.explode(map_texts(list_shingles, "array<long>", F.col("content"))).alias("shingle")
-    nodes = crowded.select("node", "component").distinct()
-    uses = stage(nodes.join(texts, "node").select("node", "component", shingle))
-    in_several = (F.min("component") != F.max("component")).alias("in_several")
-    bridges = stage(uses.groupBy("shingle").agg(in_several).where("in_several").drop("in_several"))
-    most_shared = join_spread(uses.drop("component"), bridges, "shingle").groupBy("node").count()
-    can_link = similarity.is_reached(F.col("count"), F.col("n_shingles"), F.col("fewest_shingles"))
-    remaining = crowded.join(most_shared, "node").where(can_link).drop("count")
-    return _mixed_buckets(mixed.where(~is_crowded).unionByName(remaining))
+    uses = stage(
+        nodes.join(texts, "node")
+        .select("node", "component", shingle)
+        .groupBy("shingle", "component")
+        .agg(F.when(F.count("*") == 1, F.min("node")).alias("node"))
+    )
+    private = stage(
+        uses.groupBy("shingle")
+        .agg(F.count("*").alias("owners"), *(F.min(n).alias(n) for n in ("component", "node")))
+        .where(F.col("owners") == 1)
+        .groupBy("component", "node")
+        .count()
+    )
+    components = (
+        uses.select("component", F.lit(1).alias("count"))
+        .union(private.select("component", -F.col("count")))
+        .groupBy("component")
+        .agg(F.sum("count").alias("shared"))
+    )
+    bound = F.least(F.col("n_shingles") - F.zeroifnull("count"), F.col("shared"))
+    return (
+        join_spread(nodes, stage(components), "component")
+        .join(private.select("node", "count"), "node", "left")
+        .select("node", bound.alias("most_shared"))
+    )
 
 
 def _distinct_buckets(mixed: DataFrame) -> DataFrame:

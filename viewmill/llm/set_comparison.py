@@ -75,7 +75,7 @@ def verified_links(
             yield pa.record_batch({"low": links.min(axis=1), "high": links.max(axis=1)})
 
     return (
-        join_spread(groups, sizes, "group")
+        join_spread(groups, stage(sizes), "group")
         .select("node", "component", seats.alias("seats"))
         .join(texts, "node")
         .select("component", "content", F.inline("seats"))
