@@ -9,8 +9,9 @@ that order, so it is built in buckets, such that equal windows always share a bu
 2. An anchor that occurs once has nothing to compare. The other pieces travel, each distinct one
    once and with its number of copies.
 3. The pieces of an anchor are much alike, which is the case that prefix-free parsing is made for.
-4. A bucket that is too large, as at the edge of a passage in very many documents, is cut again by
-   anchors of more bytes. The last anchor is the whole window, whose bucket holds nothing else.
+4. A bucket that is too large, as at the edge of a passage in very many documents, is sorted in
+   parts. One of each distinct window of each part is then compared again, under anchors of more
+   bytes. The last anchor is the whole window, whose bucket holds nothing else.
 """
 
 from __future__ import annotations
@@ -76,16 +77,17 @@ def _repeated_spans(
     width, *wider = anchor_widths
     cuts = _shared_cuts(texts, length, width)
     pieces = stage(_distinct_pieces(texts, cuts))
-    sizes = pieces.groupBy("anchor").agg(F.sum("size").alias("bytes"))
-    crowded = stage(sizes.where((F.col("bytes") > bucket_bytes) & F.lit(bool(wider))))
+    parts = F.ceil(F.sum("size") / bucket_bytes) if wider else F.lit(1)
+    crowded = stage(pieces.groupBy("anchor").agg(parts.alias("parts")).where("parts > 1"))
     if crowded.isEmpty():
-        found = _spans_in_buckets(pieces, length)
+        compared = _compare_in_buckets(pieces.withColumn("parts", F.lit(1)), length)
+        found = compared.select("piece", F.inline("spans"))
     else:
-        marked = stage(join_spread(pieces, crowded, "anchor", "left"))
-        fits = F.col("bytes").isNull()
-        again = marked.where(~fits).select(F.col("piece").alias("key"), "content", "copies")
-        found = _spans_in_buckets(marked.where(fits), length).union(
-            _repeated_spans(again, length, wider, bucket_bytes)
+        dealt = join_spread(pieces, crowded, "anchor", "left").fillna(1, "parts")
+        compared = stage(_compare_in_buckets(dealt, length))
+        across_parts = _repeated_spans(_undecided(compared, length), length, wider, bucket_bytes)
+        found = compared.select("piece", F.inline("spans")).union(
+            across_parts.selectExpr("key.piece", "key.start + start", "key.start + end")
         )
     places = stage(cuts.select("key", "piece", F.col("start").alias("base")).distinct())
     return join_spread(places, stage(found), "piece").selectExpr(
@@ -119,27 +121,64 @@ def _distinct_pieces(texts: DataFrame, cuts: DataFrame) -> DataFrame:
     return sources.join(wanted, "key").select("anchor", "piece", "copies", "size", content)
 
 
-def _spans_in_buckets(pieces: DataFrame, length: int) -> DataFrame:
-    """The spans of each piece that repeated windows cover."""
+def _compare_in_buckets(pieces: DataFrame, length: int) -> DataFrame:
+    """The `spans` of each piece that are covered by windows repeated within its bucket's part.
+
+    Where a bucket has several `parts`, a piece keeps its `content` and gets the runs of windows
+    that are `alone` in the part, and of those that are the `first` of several.
+    """
 
     def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in whole_groups(batches, "anchor", "content", _SORTED_BYTES):
-            data, offsets = arrays.bytes_of(block["content"])
-            starts, as_before = PrefixFreeParse(data, offsets).sorted_windows(length)
-            has_copies = np.repeat(block["copies"].to_numpy() > 1, np.diff(offsets))
-            repeated = np.sort(starts[as_before | np.roll(as_before, -1) | has_copies[starts]])
-            spans = arrays.merged_spans(repeated, repeated + length, offsets)
-            yield pa.record_batch({"piece": block["piece"], "spans": spans})
+        for block in whole_groups(batches, "bucket", "content", _SORTED_BYTES):
+            yield _compare_block(block, length)
 
+    bucket = F.xxhash64("anchor", F.pmod(F.xxhash64("piece"), "parts")).alias("bucket")
+    result_type = f"piece binary, content binary, spans {_SPANS}, alone {_SPANS}, first {_SPANS}"
     return (
-        pieces.select("anchor", "piece", "copies", "content")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(compare_neighbours, f"piece binary, spans {_SPANS}")
-        .select("piece", F.inline("spans"))
+        pieces.select(bucket, "piece", "copies", "content", (F.col("parts") > 1).alias("is_split"))
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(compare_neighbours, result_type)
+    )
+
+
+def _compare_block(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    data, offsets = arrays.bytes_of(block["content"])
+    starts, as_before = PrefixFreeParse(data, offsets).sorted_windows(length)
+    piece = arrays.owners(offsets)[starts]
+    repeated = as_before | np.roll(as_before, -1) | (block["copies"].to_numpy() > 1)[piece]
+    is_split = block["is_split"].to_numpy(False)
+    goes_on = ~as_before & is_split[piece]
+
+    def runs(chosen: np.ndarray, size: int) -> pa.Array:
+        ascending = np.sort(starts[chosen])
+        return arrays.merged_spans(ascending, ascending + size, offsets)
+
+    return pa.record_batch(
+        {
+            "piece": block["piece"],
+            "content": block["content"].take(pa.array(np.arange(len(block)), mask=~is_split)),
+            "spans": runs(repeated, length),
+            "alone": runs(goes_on & ~repeated, 1),
+            "first": runs(goes_on & repeated, 1),
+        }
     )
 
 
+def _undecided(compared: DataFrame, length: int) -> DataFrame:
+    """The runs of windows that must still meet those of other parts, as texts of their own."""
+
+    def texts(runs: str, copies: int) -> DataFrame:
+        size = F.col("end") - F.col("start") + (length - 1)
+        return compared.select("piece", "content", F.inline(runs)).select(
+            F.struct("piece", "start").alias("key"),
+            F.substring("content", F.col("start") + 1, size).alias("content"),
+            F.lit(copies).cast("long").alias("copies"),
+        )
+
+    return texts("alone", 1).union(texts("first", 2))
+
+
 def _pieces(contents: pa.Array, length: int, width: int) -> pa.Array:
     """The pieces of each text. Every window of a text lies in exactly one of them."""
     data, offsets = arrays.bytes_of(contents)
