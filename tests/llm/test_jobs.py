@@ -7,6 +7,7 @@ import os
 import re
 import zlib
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from hashlib import sha256
 from pathlib import Path
 
@@ -21,7 +22,7 @@ from tests.llm.tables import table
 from tests.support import datasets
 from tests.support.compare import assert_same_rows, query, rows_of
 from tests.test_recovery import lose_executor_data
-from viewmill.llm import jobs, plain_sql, warc_records
+from viewmill.llm import frames, jobs, plain_sql, warc_records
 from viewmill.llm.archive_reader import locate_records, read_records
 from viewmill.llm.archive_writer import write_archives
 from viewmill.llm.decontamination import find_contamination
@@ -33,7 +34,8 @@ from viewmill.llm.packing import pack_pieces
 from viewmill.llm.quality import judge_quality
 from viewmill.llm.repeats import remove_repeats
 from viewmill.llm.url_filter import filter_urls
-from viewmill.workspace import scratch_folder
+from viewmill.operators.joins import HotKeys
+from viewmill.workspace import materialize, scratch_folder
 
 COLUMNS = "doc_id long, page_id long, text string, lang string, url string, html string"
 CLASHING = """_ _found _row_hash key row found salt content copies node piece start host rule kept
@@ -89,6 +91,24 @@ def test_nulls_repeats_clashing_columns_and_empty_tables(odd_results, name):
     assert (empty.num_rows, empty.schema.types) == (0, odd.schema.types)
 
 
+@pytest.mark.parametrize("name", ["main text", "repeats", "archives", "near copies"])
+def test_salts_for_hot_groups_and_lost_executors_change_nothing(spark, monkeypatch, name):
+    def materialize_then_lose(rows):
+        stored = materialize(rows)
+        lose_executor_data(spark)
+        return stored
+
+    texts = [prose(1, 99 + number % 3) for number in range(30)] + [prose(2, 99)]
+    htmls = [f"<p>{prose(3, 9)}<p>{prose(10 + number % 4, 9)}" for number in range(len(texts))]
+    cells = [(n, n, text, "xx", "http://hot.example", htmls[n]) for n, text in enumerate(texts)]
+    rows = table(spark, cells, COLUMNS).withColumn("salt", F.create_map(F.lit(1), F.lit(2)))
+    undisturbed = OPERATORS[name](rows).toArrow()
+    monkeypatch.setattr(frames, "HotKeys", partial(HotKeys, rows_per_salt=2))
+    monkeypatch.setattr(frames, "materialize", materialize_then_lose)
+
+    assert_same_rows(OPERATORS[name](rows), undisturbed)
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [

@@ -12,6 +12,8 @@ can be huge, so their pairs are never listed, yet none is left undecided:
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -24,6 +26,7 @@ from viewmill.llm.set_comparison import Similarity, verified_links
 from viewmill.llm.shipping import ship_package
 from viewmill.llm.sketching import band_hashes, shingle_sets, sketch_sets
 from viewmill.operators.graph import connected_components
+from viewmill.workspace import keep_only_result
 
 _SMALL_BUCKET = 16
 
@@ -90,6 +93,13 @@ def _groups(
 ) -> DataFrame:
     """Each row's id, text `key` and `n_shingles`, and the id and key of its component's leader."""
     ship_package(rows.sparkSession)
+    find = partial(_find_groups, rows, similarity, bands, band_size, tile_shingles)
+    return keep_only_result(rows.sparkSession, find, stage)
+
+
+def _find_groups(
+    rows: DataFrame, similarity: Similarity, bands: int, band_size: int, tile_shingles: int
+) -> DataFrame:
     rows = rows.withColumn("key", content_key(F.col("content")))
     sketched = stage(_sketch(rows, similarity.shingle_words, bands, band_size))
 

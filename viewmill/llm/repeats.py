@@ -29,6 +29,7 @@ from viewmill.llm.batches import map_texts, whole_groups
 from viewmill.llm.frames import content_key, join_spread, stage, utf8, with_fields, with_lookup
 from viewmill.llm.prefix_free import PrefixFreeParse
 from viewmill.llm.shipping import ship_package
+from viewmill.workspace import keep_only_result
 
 _SPANS = "array<struct<start: long, end: long>>"
 _CUTS = "array<struct<start: int, size: int, anchor: long, piece: binary, periodic: boolean>>"
@@ -60,14 +61,15 @@ def remove_repeats(
         key.alias("key"), utf8(text).alias("content"), F.lit(1).cast("long").alias("copies")
     )
     anchor_widths = sorted({max(length // 4, 1), length - length // 12, length})
-    spans = (
-        _repeated_spans(texts, length, anchor_widths, bucket_bytes)
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("start", "end")).alias("removed_spans"))
-    )
+
+    def find_spans() -> DataFrame:
+        by_text = _repeated_spans(texts, length, anchor_widths, bucket_bytes).groupBy("key")
+        return by_text.agg(F.collect_list(F.struct("start", "end")).alias("removed_spans"))
+
+    spans = keep_only_result(docs.sparkSession, find_spans, stage)
     result_type = f"removed_spans {_SPANS}, kept_bytes binary, kept_text string"
     cut = map_texts(_cut_out, result_type, F.col(text).cast("binary"), F.col("removed_spans"))
-    return with_fields(with_lookup(docs, key, stage(spans)), cut)
+    return with_fields(with_lookup(docs, key, spans), cut)
 
 
 def _repeated_spans(
@@ -102,7 +104,8 @@ def _shared_cuts(texts: DataFrame, length: int, width: int) -> DataFrame:
         return _pieces(contents, length, width)
 
     cut = F.inline(map_texts(cut_at_anchors, _CUTS, F.col("content")))
-    cuts = stage(texts.select("key", "copies", cut))
+    # The rows of equal texts differ only in their origin, by which salts then spread them.
+    cuts = stage(texts.select("key", "copies", cut).withColumn("origin", F.spark_partition_id()))
     recurs = (F.sum("copies") > 1) | F.bool_or("periodic")
     anchors = cuts.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs").select("anchor")
     return stage(join_spread(cuts.drop("periodic"), stage(anchors), "anchor"))
