@@ -18,6 +18,9 @@ from viewmill.llm.packing import pack_pieces
 from viewmill.llm.quality import judge_quality
 from viewmill.llm.repeats import remove_repeats
 
+# Even fifty short words, of four letters and a space, are this long.
+REPEATED_BYTES = 250
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that miss a quality threshold, as null and empty ones do."""
@@ -30,7 +33,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all strings of 400 bytes that occur twice, and count `n_chars` anew.
+    """Cut out all strings of `REPEATED_BYTES` that occur twice, and count `n_chars` anew.
 
     A document goes if that leaves nothing but white space. One without repeats, such as a null or
     empty one, stays as it is.
@@ -40,8 +43,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if "n_chars" in docs.columns:
         n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
         shortened = shortened.withField("n_chars", n_chars)
+    packed = docs.select(F.struct("*").alias("document"))
     return (
-        remove_repeats(docs.select(F.struct("*").alias("document")), text="document.text")
+        remove_repeats(packed, REPEATED_BYTES, text="document.text")
         .where(untouched | F.col("kept_text").rlike(r"\S"))
         .select(F.when(untouched, F.col("document")).otherwise(shortened).alias("document"))
         .select("document.*")
