@@ -13,7 +13,7 @@ from tests.llm.tables import in_order, table
 from tests.support.compare import assert_same_rows
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
-PASSAGE, QUESTION = prose(100, 90), prose(101, 15)
+PASSAGE, QUESTION = prose(100, 51), prose(101, 15)
 TEXTS = {
     1: prose(1, 2_000),
     2: prose(2, 20),
@@ -60,7 +60,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder, monk
 
 @pytest.fixture(scope="module")
 def odd_rows(spark):
-    rows = [(None, prose(1, 50)[:399], None, None, None)]
+    rows = [(None, prose(1, 50), None, None, None)]
     rows += [(2, "", "", "", 0), (3, None, "x", "y", 1)]
     clashing = ["document", "kept", "key", "id", "row", "kept_text", "contaminated", "offset"]
     return table(spark, [rows[0], *rows], COLUMNS).withColumns(dict.fromkeys(clashing, F.lit("x")))
@@ -81,7 +81,7 @@ def odd_results(spark, folder, odd_rows) -> dict:
     [
         ("quality_rules", [0, 1]),
         ("near_dedup", [0, 2, 3]),
-        ("suffix_array_dedup", [0, 1, 2, 3]),
+        ("suffix_array_dedup", [2, 3]),
         ("decontamination", [0, 1, 2, 3]),
     ],
 )
