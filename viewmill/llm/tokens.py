@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -15,6 +16,9 @@ _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 48
 _WORDS_PER_CALL = 2048
 
+# Kinds of bytes. Those from _OTHER on are never part of white space.
+_SPACE, _BREAK, _UNSURE, _OTHER, _LEAD, _ALPHANUMERIC, _SIGN = range(7)
+
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
@@ -25,15 +29,17 @@ def encoder_for(definition: str) -> Encoder:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
-    A byte-level tokenizer never merges across the space before a word. Texts are cut there, and the
-    ids of each word are remembered. Any other tokenizer sees every text whole.
+    A byte-level tokenizer never merges a word with the white space or the signs after it. Texts are
+    cut there, and the ids of each word are remembered. Any other tokenizer sees every text whole.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_words(json.loads(definition))
+        parsed = json.loads(definition)
+        self._by_word = _splits_before_words(parsed)
+        self._kinds = _byte_kinds("".join(t["content"] for t in parsed.get("added_tokens", [])))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +48,7 @@ class Encoder:
             encoded = [self._ids(text.decode()) for text in texts.to_pylist()]
             return np.concatenate(encoded), arrays.offsets_of([len(ids) for ids in encoded])
         data, offsets = arrays.bytes_of(texts)
-        cuts = _word_cuts(data, offsets)
+        cuts = _word_cuts(np.frombuffer(data.tobytes().translate(self._kinds), np.uint8), offsets)
         words = arrays.binary_array(cuts, data).dictionary_encode()
         packed = pa.array(self._packed_ids(words.dictionary.to_numpy(False)), pa.large_binary())
         ids, ends = arrays.bytes_of(packed.take(words.indices))
@@ -74,7 +80,7 @@ class Encoder:
 def _splits_before_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     spans_spaces = (
-        token["lstrip"] or token["rstrip"] or len(token["content"].split(" ")) > 1
+        any([token["lstrip"], token["rstrip"], *map(str.isspace, token["content"])])
         for token in definition.get("added_tokens", [])
     )
     return (
@@ -87,13 +93,29 @@ def _splits_before_words(definition: dict) -> bool:
     )
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and the spaces that follow a character which is no white space."""
-    spaces = np.flatnonzero(data == ord(" "))
-    last, second, third = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
-    # White space beyond ASCII is C2 and one more byte, or E1, E2 or E3 and two more.
-    maybe_wide_space = (last >= 0x80) & ((second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3)))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[(last > ord(" ")) & ~maybe_wide_space]] = True
+def _byte_kinds(in_added_tokens: str) -> bytes:
+    """The kind of each byte. No cut is made at a sign that an added token contains."""
+    members = {
+        _LEAD: bytes(range(0xC3, 0xF5)),
+        # The first bytes of the white space beyond ASCII, and all continuation bytes.
+        _UNSURE: bytes([*range(0x1C, 0x20), *range(0x80, 0xC3), 0xE1, 0xE2, 0xE3]),
+        _SPACE: b" ",
+        _BREAK: b"\t\n\v\f\r",
+        _ALPHANUMERIC: (string.ascii_letters + string.digits).encode(),
+        _SIGN: "".join(set(string.punctuation) - set(in_added_tokens)).encode(),
+    }
+    kinds = {byte: kind for kind, codes in members.items() for byte in codes}
+    return bytes(kinds.get(byte, _OTHER) for byte in range(256))
+
+
+def _word_cuts(kinds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The ends of the texts and of their words, and of single line breaks between words."""
+    solid = kinds >= _OTHER
+    # A continuation byte is no white space if the first byte of its character is none.
+    solid[1:] |= (kinds[1:] == _UNSURE) & (kinds[:-1] == _LEAD)
+    is_cut = np.zeros(len(kinds) + 1, bool)
+    is_cut[1:-1] = solid[:-1] & (kinds[1:] <= _BREAK)
+    is_cut[1:-1] |= (kinds[:-1] == _ALPHANUMERIC) & (kinds[1:] == _SIGN)
+    is_cut[2:-1] |= solid[:-2] & (kinds[1:-1] == _BREAK) & solid[2:]
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
