@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import datasets, plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import WRITER_FIELDS, at, drop_file, event, message
+from tests.support.streams import forget_commits_after
 from viewmill.loads import lake_repairs
 from viewmill.loads.serving import full_refresh, incremental_load, serving_target
 from viewmill.model import CATEGORY_METRICS, EVENTS_PER_MINUTE, MESSAGE, SCHEMA_VERSION
@@ -85,6 +86,17 @@ def test_open_windows_of_a_rebuild_make_way_for_the_stream(spark, lake, log, tmp
     assert minutes(lake.gold[EVENTS_PER_MINUTE].table.read()) == [("12:00", 2), ("12:05", 2)]
 
 
+def test_a_rebuild_keeps_a_batch_that_was_written_but_not_committed(lake, log):
+    gold = lake.gold[EVENTS_PER_MINUTE]
+    stream(lake, log, "12:00", "12:05")
+    forget_commits_after(gold.checkpoint, batch=0)
+
+    lake_repairs.rebuild_gold(lake, EVENTS_PER_MINUTE)
+    lake.refine()
+
+    assert minutes(gold.table.read()) == [("12:00", 1)]
+
+
 def test_a_backfill_takes_only_what_the_stream_has_passed_over(spark, lake, log):
     def send(event_id: str) -> None:
         drop_file(Path(log.path), [message(plain.encode(event(event_id=event_id)))], MESSAGE)

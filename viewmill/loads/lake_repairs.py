@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewmill.files import Location
 from viewmill.layouts import registered_layouts
 from viewmill.loads.maintenance import recount_touched_hours
 from viewmill.model import BRONZE, LOG_PARTITION, Metric
@@ -15,7 +16,7 @@ from viewmill.operators.offsets import last_offsets, messages_missing_from
 from viewmill.operators.shaping import stack
 from viewmill.sources.atomic import AtomicTable
 from viewmill.streaming.medallion import OPEN_WINDOWS, Medallion
-from viewmill.streaming.sinks import committed_watermark
+from viewmill.streaming.sinks import written_watermark
 from viewmill.workspace import materialize
 
 
@@ -84,5 +85,6 @@ def recover_undecoded(lake: Medallion) -> None:
 
 def _is_closed(lake: Medallion, metric: Metric) -> Column:
     gold = lake.gold[metric]
-    watermark = committed_watermark(gold.table.spark, gold.checkpoint)
+    checkpoint = Location(gold.table.spark, gold.checkpoint)
+    watermark = written_watermark(checkpoint, gold.table.has_applied)
     return F.col("time_window.end_time") <= F.timestamp_millis(F.lit(watermark).cast("long"))

@@ -31,6 +31,10 @@ class Load:
     source: str
     sequence: int = 0
 
+    @property
+    def name(self) -> str:
+        return f"{self.source}.{self.sequence}"
+
 
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Make `rows` the content of the table at `path`, and return them as stored."""
@@ -112,8 +116,7 @@ class AtomicTable:
         self, rows: DataFrame, load: Load | None = None, instead_of: str | None = None
     ) -> str | None:
         """Add `rows` as one part and return its name; None if there are none, or on a retry."""
-        name = load and f"{load.source}.{load.sequence}"
-        if load and ((self._current() / f"part={name}").exists() or self._has_absorbed(load)):
+        if load and self.has_applied(load):
             # A stateful stream saves its state as the rows are computed, so they still must be.
             rows.write.format("noop").mode("append").save()
             return None
@@ -124,7 +127,7 @@ class AtomicTable:
         self.create_if_absent()
         if instead_of:
             self.retire(instead_of)
-        name = name or uuid4().hex
+        name = load.name if load else uuid4().hex
         draft.move_to(self._root / f"part={name}")
         self._written[name] = draft
         return name
@@ -140,7 +143,7 @@ class AtomicTable:
         self, rows: DataFrame, load: Load | None = None, part: Column | None = None
     ) -> None:
         """Make `rows` the whole content: one part, or one for each value of `part`."""
-        if load and self._has_absorbed(load):
+        if load and self.has_applied(load):
             return
         draft = _new_draft(self._root)
         if part is None:
@@ -161,33 +164,20 @@ class AtomicTable:
         """Upsert `rows`. `combine` reduces the new and the stored rows of a key to one."""
         self.replace(combine(self.read().unionByName(rows)), load)
 
+    def has_applied(self, load: Load) -> bool:
+        is_a_part = (self._current() / f"part={load.name}").exists()
+        return is_a_part or self._absorbed_loads().get(load.source, -1) >= load.sequence
+
     def _absorbed_loads(self) -> dict[str, int]:
         """Each source's last load as of the last `replace`. Later ones are the names of parts."""
         marker = self._current() / _MARKER
         return json.loads(marker.read_text()) if marker.exists() else {}
 
-    def _has_absorbed(self, load: Load) -> bool:
-        return self._absorbed_loads().get(load.source, -1) >= load.sequence
-
     def _current(self) -> Location:
         successor = _successor(self._root)
         return successor if successor.exists() else self._root
 
 
-class DeltaTable(Table):
-    """The same changes to a Delta table, whose own log makes them atomic and recognizes retries."""
-
-    def add_part(
-        self, rows: DataFrame, load: Load | None = None, instead_of: str | None = None
-    ) -> None:
-        """Append `rows`. There are no named parts, so nothing makes way for them."""
-        retry = {"txnAppId": load.source, "txnVersion": load.sequence} if load else {}
-        rows.write.format("delta").options(**retry).mode("append").save(self.path)
-
-    def replace(self, rows: DataFrame) -> None:
-        rows.write.format("delta").option("replaceWhere", "true").save(self.path, mode="overwrite")
-
-
 def _new_draft(table: Location) -> OwnFolder:
     return (table.parent / "_staging").new_folder(f"{table.name}-")
 

@@ -16,7 +16,8 @@ from viewmill.model import BRONZE, CATEGORY_METRICS, EVENTS_PER_MINUTE, METRICS,
 from viewmill.operators.gold import DEFAULT_DELAY, count_views
 from viewmill.operators.messages import DEAD_LETTER, bronze_events, sort_by_writer_schema
 from viewmill.operators.silver import silver_events
-from viewmill.sources.atomic import AtomicTable, DeltaTable, Load
+from viewmill.sources.atomic import AtomicTable, Load
+from viewmill.sources.delta import DeltaTable
 from viewmill.sources.tables import Table
 from viewmill.streaming.sinks import (
     AVAILABLE_NOW,

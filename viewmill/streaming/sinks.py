@@ -92,22 +92,23 @@ def start_batch_writer(
     """
 
     def write_batch(rows: DataFrame, batch: int) -> None:
-        # Unlike the checkpoint's path, the id in it stays the same however the folder is reached.
-        metadata = Location(rows.sparkSession, checkpoint) / "metadata"
-        write(rows, Load(json.loads(metadata.read_text())["id"], batch))
+        write(rows, _load_of(Location(rows.sparkSession, checkpoint), batch))
 
     with _writer(stream, checkpoint, trigger, settings) as writer:
         return writer.outputMode(output_mode).foreachBatch(write_batch).start()
 
 
-def committed_watermark(spark: SparkSession, checkpoint: str) -> int | None:
-    """The watermark of a query's last finished batch in milliseconds; None before the first."""
-    folder = Location(spark, checkpoint)
-    batches = [int(name) for name in (folder / "commits").names() if name.isdecimal()]
-    if not batches:
-        return None
-    _, metadata, *_ = (folder / f"offsets/{max(batches)}").read_text().splitlines()
-    return json.loads(metadata)["batchWatermarkMs"]
+def written_watermark(checkpoint: Location, is_written: Callable[[Load], bool]) -> int | None:
+    """The watermark, in milliseconds, of the last batch in a query's table; None before the first.
+
+    A query that stopped in the middle of a batch may or may not have written it.
+    """
+    planned = [int(name) for name in (checkpoint / "offsets").names() if name.isdecimal()]
+    for batch in sorted(planned, reverse=True):
+        if (checkpoint / f"commits/{batch}").exists() or is_written(_load_of(checkpoint, batch)):
+            _, metadata, *_ = (checkpoint / f"offsets/{batch}").read_text().splitlines()
+            return json.loads(metadata)["batchWatermarkMs"]
+    return None
 
 
 def start_all(starters: Iterable[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
@@ -160,6 +161,11 @@ def await_all(*queries: StreamingQuery) -> None:
             active = unfinished
 
 
+def _load_of(checkpoint: Location, batch: int) -> Load:
+    """Unlike the checkpoint's path, the id in it stays the same however the folder is reached."""
+    return Load(json.loads((checkpoint / "metadata").read_text())["id"], batch)
+
+
 def _log_late_rows(query: StreamingQuery, since: str) -> str:
     """Look at the progress reports after the time `since`, and return the time of the newest.
 
