@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 from uuid import uuid4
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -27,8 +27,7 @@ class Location:
 
     @cached_property
     def _path(self) -> JavaObject:
-        gateway = self.spark.sparkContext._gateway
-        return JavaClass("org.apache.hadoop.fs.Path", gateway._gateway_client)(self.uri)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _files(self) -> JavaObject:

@@ -80,7 +80,7 @@ def recover_undecoded(lake: Medallion) -> None:
     known_now = waiting.join(registry, "schema_id", "left_semi").drop("reason", "schema_id")
     missing = messages_missing_from(known_now, lake.bronze.table.read())
     rows = sort_by_writer_schema(missing, registered_layouts(registry, known_now))
-    lake.bronze.table.add_part(rows.where("reason IS NULL").select(BRONZE.names))
+    lake.bronze.table.append(rows.where("reason IS NULL").select(BRONZE.names))
 
 
 def _is_closed(lake: Medallion, metric: Metric) -> Column:

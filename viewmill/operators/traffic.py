@@ -35,12 +35,10 @@ def minute_counts(views: DataFrame, *dimensions: str) -> DataFrame:
 
     `views` are single ones, or the counts of a gold or serving table.
     """
-    times = {
-        "event_time": F.col("event_time"),
-        "time_window": F.col("time_window.start_time"),
-        "window_start": instant(F.col("window_start")),
-    }
-    time = next(time for name, time in times.items() if name in views.columns)
+    if "window_start" in views.columns:
+        time = instant(F.col("window_start"))
+    else:
+        time = "time_window.start_time" if "time_window" in views.columns else "event_time"
     minute = period_number(time, MINUTE).alias("minute")
     return views.groupBy(minute, *dimensions).agg(view_count(views))
 

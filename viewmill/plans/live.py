@@ -90,7 +90,7 @@ def stream_category_surge_alerts(
     """Alert when a category's share of ten minutes is three times its share in the served past."""
     root, views = job_folder(spark, work_dir), timed_views(_bronze(spark, data_dir))
     history = read_input(spark, data_dir, SERVED_INPUT[CATEGORY_METRICS])
-    alerts = AtomicTable(spark, f"{root}/surge_alerts", SURGE_ALERT)
+    alerts = AtomicTable(spark, f"{root}/surge_alerts", SURGE_ALERT, max_parts=32)
     checkpoint = checkpoint_path(root, "surge_alerts")
     await_all(start_surge_alerts(views, history, alerts, checkpoint, trigger))
     return alerts.read()

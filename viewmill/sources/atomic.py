@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,7 +57,7 @@ class AtomicTable:
     """A table that grows by whole folders `part=NAME`. An absent one reads as empty.
 
     With `max_parts`, an `append` that exceeds that number rewrites the table as one part, which
-    suits small tables whose loads recognize their own retries.
+    suits small tables that a stream appends to.
     """
 
     def __init__(
@@ -104,33 +104,29 @@ class AtomicTable:
         _finish_swap(self._root)
         self._root.make_folder()
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> int:
-        """Add `rows` and return their number."""
-        part = self.add_part(rows, load)
-        count = self.read([part]).count() if part else 0
-        if self.max_parts and not load and len(self.parts()) > self.max_parts:
-            self.replace(self.read().hint("rebalance"))
-        return count
-
-    def add_part(
+    def append(
         self, rows: DataFrame, load: Load | None = None, instead_of: str | None = None
-    ) -> str | None:
-        """Add `rows` as one part and return its name; None if there are none, or on a retry."""
+    ) -> int:
+        """Add `rows` as one part and return their number. If there are any, `instead_of` goes."""
         if load and self.has_applied(load):
             # A stateful stream saves its state as the rows are computed, so they still must be.
             rows.write.format("noop").mode("append").save()
-            return None
-        draft = _staged(rows.select(self.schema.names), self._root)
-        if self.spark.read.schema(self.schema).parquet(draft.uri).isEmpty():
+            return 0
+        written = Observation()
+        counted = rows.select(self.schema.names).observe(written, F.count("*").alias("rows"))
+        draft = _staged(counted, self._root)
+        if not (count := written.get["rows"]):
             draft.remove()
-            return None
+            return 0
         self.create_if_absent()
         if instead_of:
             self.retire(instead_of)
         name = load.name if load else uuid4().hex
         draft.move_to(self._root / f"part={name}")
         self._written[name] = draft
-        return name
+        if self.max_parts and len(self.parts()) > self.max_parts:
+            self.replace(self.read().hint("rebalance"))
+        return count
 
     def retire(self, part: str) -> None:
         """Take a part out of the table. It is deleted only if this very object wrote it."""

@@ -11,7 +11,7 @@ from viewmill.sources.tables import Table
 class DeltaTable(Table):
     """The changes of an `AtomicTable`, left to Delta's own log to make atomic and repeatable."""
 
-    def add_part(
+    def append(
         self, rows: DataFrame, load: Load | None = None, instead_of: str | None = None
     ) -> None:
         """Append `rows`. There are no named parts, so nothing makes way for them."""

@@ -100,12 +100,12 @@ class Medallion:
     def ingest(self, messages: DataFrame, load: Load | None = None) -> None:
         """Decode one batch of messages into the bronze table."""
         if self.registry is None:
-            self.bronze.table.add_part(bronze_events(messages, self._layout, self._strict), load)
+            self.bronze.table.append(bronze_events(messages, self._layout, self._strict), load)
             return
         layouts = registered_layouts(self.registry.read(), messages)
         with cached(sort_by_writer_schema(messages, layouts, self._strict)) as rows:
-            self.undecoded.add_part(rows.where("reason IS NOT NULL")[DEAD_LETTER.names], load)
-            self.bronze.table.add_part(rows.where("reason IS NULL")[BRONZE.names], load)
+            self.undecoded.append(rows.where("reason IS NOT NULL")[DEAD_LETTER.names], load)
+            self.bronze.table.append(rows.where("reason IS NULL")[BRONZE.names], load)
 
     def start_bronze(self, messages: DataFrame, trigger: str | None = None) -> StreamingQuery:
         """Decode a stream of log messages into the bronze table."""
@@ -127,7 +127,7 @@ class Medallion:
         """Count a stream of silver rows, by default the stored ones, into one gold table."""
         silver = self.silver.table.read_stream() if silver is None else silver
         gold, counts = self.gold[metric], count_views(silver, metric, self._delay)
-        append = partial(gold.table.add_part, instead_of=OPEN_WINDOWS)
+        append = partial(gold.table.append, instead_of=OPEN_WINDOWS)
         return start_batch_writer(counts, append, gold.checkpoint, trigger or GOLD_TRIGGERS[metric])
 
     def start_layer(self, name: str, trigger: str | None = None) -> StreamingQuery:

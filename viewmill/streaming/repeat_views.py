@@ -71,4 +71,4 @@ def start_repeat_views(
         .withColumn("event_time", F.timestamp_micros(F.col("at") - micros(_EPOCH_SHIFT)))
         .select(REPEAT_VIEW.names)
     )
-    return start_batch_writer(fresh, signals.add_part, checkpoint, trigger, LARGE_STATE, "update")
+    return start_batch_writer(fresh, signals.append, checkpoint, trigger, LARGE_STATE, "update")

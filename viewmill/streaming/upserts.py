@@ -45,7 +45,7 @@ class UpsertTable:
         return self.newest(rows) if len(parts) > 1 else rows
 
     def upsert(self, rows: DataFrame, load: Load) -> None:
-        self.changes.add_part(rows, load)
+        self.changes.append(rows, load)
         if len(self.changes.parts()) > _MAX_PARTS:
             self._merge_small_parts()
 
@@ -57,7 +57,7 @@ class UpsertTable:
                 break
             small.append(part)
             total += size
-        self.changes.add_part(self.newest(self.changes.read(small)))
+        self.changes.append(self.newest(self.changes.read(small)))
         for part in small:
             self.changes.retire(part)
 
