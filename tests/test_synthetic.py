@@ -7,13 +7,20 @@ from datetime import timedelta
 from uuid import UUID
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import datasets, plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import at
-from viewmill.model import EVENT
-from viewmill.operators.synthetic import CATEGORY_WEIGHTS, PRODUCTS, USERS, steady_events
-from viewmill.plans.ingestion import synthetic_load_events
+from viewmill.model import EVENT, LOG_POSITION
+from viewmill.operators.synthetic import (
+    CATEGORY_WEIGHTS,
+    PRODUCTS,
+    USERS,
+    steady_events,
+    synthetic_events,
+)
+from viewmill.sources.inputs import read_input
 
 
 def test_steady_events_have_unique_ids_even_times_and_weighted_categories(spark):
@@ -37,10 +44,14 @@ def test_steady_events_have_unique_ids_even_times_and_weighted_categories(spark)
 
 
 def test_load_events_follow_the_log_and_depend_only_on_the_seed(spark, sample_dir):
+    def load_events(seed: int) -> list[tuple]:
+        log = read_input(spark, sample_dir, "view_messages")
+        return rows_of(synthetic_events(log, LOG_POSITION, F.col("kafka_timestamp"), seed))
+
     arrivals = [row["kafka_timestamp"] for row in datasets.read(sample_dir, "view_messages")]
 
-    events = rows_of(synthetic_load_events(spark, sample_dir))
+    events = load_events(seed=0)
 
     assert sorted(plain.parse_time(row[-1]) for row in events) == sorted(arrivals)
-    assert_same_rows(synthetic_load_events(spark, sample_dir), events)
-    assert set(rows_of(synthetic_load_events(spark, sample_dir, seed=1))).isdisjoint(events)
+    assert_same_rows(load_events(seed=0), events)
+    assert set(load_events(seed=1)).isdisjoint(events)
