@@ -68,7 +68,10 @@ def extract_main_text(
     whole, and an empty table gives an empty one. `shard_bytes` of compressed text share a task.
     """
     ship_package(pages.sparkSession)
-    templates = _host_templates(pages, rules, url, html, shard_bytes)
+    stream = map_texts(_packed_streams, "binary", utf8(html)).alias("stream")
+    streams = pages.where(host_of(url) != "").select(host_of(url).alias("host"), stream)
+    with cached(streams), cached(_sharded(streams.dropna(), rules.share, shard_bytes)) as shards:
+        templates = stage(_host_templates(shards, rules))
 
     def remove_boilerplate(htmls: pa.Array, template: pa.Array) -> pa.Array:
         return _main_texts(htmls, template, rules)
@@ -79,9 +82,7 @@ def extract_main_text(
     return with_fields(with_lookup(pages, host_of(url), lookup), extracted)
 
 
-def _host_templates(
-    pages: DataFrame, rules: TemplateRules, url: str, html: str, shard_bytes: int
-) -> DataFrame:
+def _host_templates(shards: DataFrame, rules: TemplateRules) -> DataFrame:
     """Per host, the hashes of its template runs, and whether each also holds within articles."""
 
     def nominate(shard: pa.Table) -> pa.Table:
@@ -94,29 +95,25 @@ def _host_templates(
         found = _pages_with_runs(tokens, runs, rules.run_tokens)
         return _about_host(candidates, ["host", "pages"], run=runs, found=found)
 
-    stream = map_texts(_packed_streams, "binary", utf8(html)).alias("stream")
-    streams = pages.where(host_of(url) != "").select(host_of(url).alias("host"), stream)
-    with cached(streams):
-        shards = _sharded(streams.where(F.col("stream").isNotNull()), rules.share, shard_bytes)
-        candidates = (
-            shards.groupBy("host", "shard")
-            .applyInArrow(nominate, "host string, shards long, pages long, run long")
-            .distinct()
-            .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)))
-        )
-        found, total = F.col("found"), F.col("pages")
-        in_articles = (found >= rules.article_pages) & (found >= rules.article_share * total)
-        return stage(
-            shards.groupBy("host", "shard")
-            .cogroup(candidates.groupBy("host", "shard"))
-            .applyInArrow(count, "host string, pages long, run long, found long")
-            .groupBy("host", "pages", "run")
-            .agg(F.sum("found").alias("found"))
-            .where((found >= 2) & (found >= rules.share * total))
-            .groupBy("host")
-            .agg(F.sort_array(F.collect_list(F.struct("run", in_articles.alias("in_articles")))))
-            .toDF("host", "template")
-        )
+    candidates = (
+        shards.groupBy("host", "shard")
+        .applyInArrow(nominate, "host string, shards long, pages long, run long")
+        .distinct()
+        .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)))
+    )
+    found, total = F.col("found"), F.col("pages")
+    in_articles = (found >= rules.article_pages) & (found >= rules.article_share * total)
+    entry = F.struct("run", in_articles.alias("in_articles"))
+    return (
+        shards.groupBy("host", "shard")
+        .cogroup(candidates.groupBy("host", "shard"))
+        .applyInArrow(count, "host string, pages long, run long, found long")
+        .groupBy("host", "pages", "run")
+        .agg(F.sum("found").alias("found"))
+        .where((found >= 2) & (found >= rules.share * total))
+        .groupBy("host")
+        .agg(F.sort_array(F.collect_list(entry)).alias("template"))
+    )
 
 
 def _sharded(streams: DataFrame, share: float, shard_bytes: int) -> DataFrame:
