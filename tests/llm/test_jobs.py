@@ -126,6 +126,14 @@ def test_a_job_matches_its_sql(spark, sample_dir, job, sql):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("job", [jobs.url_verdicts, jobs.benchmark_overlap])
+def test_texts_pass_through_python_once_and_are_not_shuffled(spark, sample_dir, capsys, job):
+    job(spark, sample_dir).dropna().explain()
+
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_page_texts_are_the_articles(spark, sample_dir):
     def article(page: dict) -> str:
         markup = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]

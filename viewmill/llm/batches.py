@@ -25,12 +25,16 @@ def map_texts(
 ) -> Column:
     """Apply a function of Arrow arrays to `text` and `others`, slice by slice."""
 
-    def in_slices(*columns: pa.Array) -> pa.Array:
-        parts = slices(columns[0], slice_bytes)
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in slices(batch.field(0), slice_bytes):
+                yield function(*batch[part].flatten())
+                # Workers outlive their tasks, and would else keep the most that they ever needed.
+                pa.default_memory_pool().release_unused()
 
     in_slices.__name__ = function.__name__
-    return F.arrow_udf(in_slices, result_type)(text, *others)
+    inputs = (column.alias(f"input_{number}") for number, column in enumerate([text, *others]))
+    return F.arrow_udf(in_slices, result_type)(F.struct(*inputs))
 
 
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:

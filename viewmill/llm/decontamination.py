@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viewmill.llm import arrays
 from viewmill.llm.batches import map_texts
-from viewmill.llm.frames import stage, utf8, with_fields
+from viewmill.llm.frames import stage, utf8, with_results
 from viewmill.llm.shipping import ship_package
 from viewmill.llm.words import NOT_ALPHANUMERIC, split_words
 from viewmill.llm.wu_manber import WuManber
@@ -76,7 +76,7 @@ def _add_hits(docs: DataFrame, text: str, benchmark: Broadcast) -> DataFrame:
 
     result_type = f"n_words long, hit_spans {_SPANS}, item_ids array<string>"
     earlier = F.col("hit_spans"), F.col("item_ids")
-    return with_fields(docs, map_texts(search_windows, result_type, utf8(text), *earlier))
+    return with_results(docs, map_texts(search_windows, result_type, utf8(text), *earlier))
 
 
 class _Benchmark:

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.operators.joins import HotKeys
+from viewmill.operators.shaping import computed_once
 from viewmill.session import session_settings
 from viewmill.workspace import materialize
 
 _STAGE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
@@ -28,9 +30,13 @@ def content_key(content: Column) -> Column:
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of `struct` as columns, replacing any of the same names."""
     name = unused_name(rows)
-    rows = rows.withColumn(name, struct)
-    fields = rows.schema[name].dataType.names
-    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+    return _unpacked(rows.withColumn(name, struct), name)
+
+
+def with_results(rows: DataFrame, struct: Column) -> DataFrame:
+    """Like `with_fields` for a Python function, which a later filter would else run once more."""
+    name = unused_name(rows)
+    return _unpacked(rows.select("*", computed_once(**{name: struct})), name)
 
 
 def unused_name(rows: DataFrame) -> str:
@@ -68,8 +74,12 @@ def with_lookup(
     # Not every type of column can be hashed, but any can be written as text.
     row_hash = F.xxhash64(F.col("row").cast("string"))
     found = lookup.select("key", F.struct(*added).alias(name))
-    joined = _join_salted(packed, found, hot, row_hash, "left").select("row.*", name)
-    return joined.withColumns({field: F.col(name)[field] for field in added}).drop(name)
+    return _unpacked(_join_salted(packed, found, hot, row_hash, "left").select("row.*", name), name)
+
+
+def _unpacked(rows: DataFrame, name: str) -> DataFrame:
+    fields = rows.schema[name].dataType.names
+    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def _join_salted(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from viewmill.llm import arrays
 from viewmill.llm.batches import map_texts
-from viewmill.llm.frames import utf8, with_fields
+from viewmill.llm.frames import utf8, with_results
 from viewmill.llm.shipping import ship_package
 from viewmill.operators.ordering import top_per_group
 
@@ -128,7 +128,7 @@ def identify_language(
     result_type = "best_language string, language_margin double, language string"
     inputs = utf8(text), _has_letter(text)
     found = map_texts(compare_compressed_sizes, result_type, *inputs, slice_bytes=_CLASSIFIED_BYTES)
-    return with_fields(docs, found)
+    return with_results(docs, found)
 
 
 def _has_letter(text: str) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from viewmill.llm import arrays
 from viewmill.llm.batches import map_texts
-from viewmill.llm.frames import join_spread, stage, utf8, with_fields, with_lookup
+from viewmill.llm.frames import join_spread, stage, utf8, with_lookup, with_results
 from viewmill.llm.html_blocks import Block, Zone, text_blocks
 from viewmill.llm.shipping import ship_package
 from viewmill.llm.suffixes import suffix_ranks
@@ -79,7 +79,7 @@ def extract_main_text(
     lookup = templates.toDF("key", "n_template_words")
     result_type = "text string, n_chars long, n_template_words long"
     extracted = map_texts(remove_boilerplate, result_type, utf8(html), F.col("n_template_words"))
-    return with_fields(with_lookup(pages, host_of(url), lookup), extracted)
+    return with_results(with_lookup(pages, host_of(url), lookup), extracted)
 
 
 def _host_templates(shards: DataFrame, rules: TemplateRules) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from viewmill.llm import arrays
 from viewmill.llm.batches import map_texts, whole_groups
-from viewmill.llm.frames import content_key, join_spread, stage, utf8, with_fields, with_lookup
+from viewmill.llm.frames import content_key, join_spread, stage, utf8, with_lookup, with_results
 from viewmill.llm.prefix_free import PrefixFreeParse
 from viewmill.llm.shipping import ship_package
 from viewmill.workspace import keep_only_result
@@ -69,7 +69,7 @@ def remove_repeats(
     spans = keep_only_result(docs.sparkSession, find_spans, stage)
     result_type = f"removed_spans {_SPANS}, kept_bytes binary, kept_text string"
     cut = map_texts(_cut_out, result_type, F.col(text).cast("binary"), F.col("removed_spans"))
-    return with_fields(with_lookup(docs, key, spans), cut)
+    return with_results(with_lookup(docs, key, spans), cut)
 
 
 def _repeated_spans(

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import json
 import string
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from viewmill.llm import arrays
 
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 48
+_REMEMBERED_BYTES = 6 * 2**20
 _WORDS_PER_CALL = 2048
 
 # Kinds of bytes. Those from _OTHER on are never part of white space.
@@ -30,17 +30,17 @@ class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
     A byte-level tokenizer never merges a word with the white space or the signs after it. Texts are
-    cut there, and the ids of each word are remembered. Any other tokenizer sees every text whole.
+    cut there, and the ids of recent words are remembered. Any other tokenizer sees texts whole.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        parsed = json.loads(definition)
-        self._by_word = _splits_before_words(parsed)
-        self._kinds = _byte_kinds("".join(t["content"] for t in parsed.get("added_tokens", [])))
-        self._known: dict[bytes, bytes] = {}
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._by_word = _splits_before_words(self._tokenizer)
+        self._kinds = _byte_kinds("".join(token.content for token in added))
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts, and each text's offsets in them."""
@@ -50,46 +50,50 @@ class Encoder:
         data, offsets = arrays.bytes_of(texts)
         cuts = _word_cuts(np.frombuffer(data.tobytes().translate(self._kinds), np.uint8), offsets)
         words = arrays.binary_array(cuts, data).dictionary_encode()
-        packed = pa.array(self._packed_ids(words.dictionary.to_numpy(False)), pa.large_binary())
-        ids, ends = arrays.bytes_of(packed.take(words.indices))
+        ids, ends = arrays.bytes_of(self._packed_ids(words.dictionary).take(words.indices))
         return ids.view("<u4"), ends[np.searchsorted(cuts, offsets)] // 4
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _packed_ids(self, words: np.ndarray) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        if len(self._known) + len(new) > _REMEMBERED_WORDS:
-            self._known.clear()
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            places = new[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_words(words[places]), strict=True):
-                packed[place] = ids
-                if len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._known[words[place]] = ids
-        return packed
-
-    def _encode_words(self, words: np.ndarray) -> np.ndarray:
-        decoded = [word.decode() for word in words]
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, which then lead the remembered ones."""
+        places = pc.index_in(self._known_words, words)
+        known = places.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(words)), known, assume_unique=True)
+        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        encoded = [self._encode_words(words.take(call)) for call in calls]
+        unordered = pa.concat_arrays([self._known_ids.filter(places.is_valid()), *encoded])
+        ids = unordered.take(np.argsort(np.concatenate([known, new])))
+
+        recent_first = pa.concat_arrays([words, self._known_words.filter(places.is_null())])
+        kept = np.searchsorted(arrays.bytes_of(recent_first)[1], _REMEMBERED_BYTES)
+        self._known_words, self._known_ids = (
+            recent_first[:kept],
+            pa.concat_arrays([ids, self._known_ids.filter(places.is_null())])[:kept],
+        )
+        return ids
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        decoded = words.cast(pa.large_string()).to_numpy(False).tolist()
         found = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(found.word_ids, np.arange(len(words) + 1))
-        return arrays.binary_array(4 * offsets, np.array(found.ids, "<u4")).to_numpy(False)
+        return arrays.binary_array(4 * offsets, np.array(found.ids, "<u4"))
 
 
-def _splits_before_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    spans_spaces = (
-        any([token["lstrip"], token["rstrip"], *map(str.isspace, token["content"])])
-        for token in definition.get("added_tokens", [])
+def _splits_before_words(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
+    depends_on_neighbours = (
+        any([token.lstrip, token.rstrip, token.single_word, *map(str.isspace, token.content)])
+        for token in tokenizer.get_added_tokens_decoder().values()
     )
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space", True)
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(spans_spaces)
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and not getattr(tokenizer.model, "dropout", None)
+        and not any(depends_on_neighbours)
     )
 
 

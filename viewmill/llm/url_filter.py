@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.llm.batches import map_texts
-from viewmill.llm.frames import with_fields
+from viewmill.llm.frames import with_results
 from viewmill.llm.shift_and import GlobAutomaton, escape
 from viewmill.llm.shipping import ship_package
 
@@ -81,7 +81,7 @@ def filter_urls(
         )
 
     result_type = "host string, path string, rule string, verdict string"
-    return with_fields(pages, map_texts(match_rules, result_type, path_of(url), host_of(url)))
+    return with_results(pages, map_texts(match_rules, result_type, path_of(url), host_of(url)))
 
 
 def host_of(url: str) -> Column:
