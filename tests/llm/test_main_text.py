@@ -68,6 +68,20 @@ def test_what_half_of_a_host_repeats_goes_whatever_the_sharding(spark, shard_byt
     assert texts[-1] == " ".join(["Home", "News", WELCOME, *articles[1], notice, LEGAL])
 
 
+@pytest.mark.parametrize("shard_bytes", [100, 2**19], ids=["many shards", "one shard"])
+def test_rotating_teasers_go_from_their_boxes_but_copied_stories_stay(spark, shard_bytes):
+    stories = [[prose(n, 30), prose(500 + n % 10, 30)] for n in range(180)]
+    stories += [[prose(600, 30), prose(601, 30)]] * 20
+    site = [
+        f"<div><p>{prose(700 + n % 20, 12)}</div><div><p>{'<p>'.join(story)}</div><a>Page {n}</a>"
+        for n, story in enumerate(stories)
+    ]
+
+    texts = extract(spark, {"a.example": site}, shard_bytes=shard_bytes)
+
+    assert texts == [" ".join(story) for story in stories]
+
+
 def test_markup_removes_the_furniture_that_does_not_repeat(spark):
     marked = """<body class="has-sidebar"><header><h1>Site</h1></header><nav>Menu</nav>
         <div>Stray</div><form><main><article><header><h1>Title</h1></header><p>One <a>two</a>.

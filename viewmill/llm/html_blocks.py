@@ -7,6 +7,7 @@ from collections import Counter
 from enum import Enum
 from functools import lru_cache
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 
@@ -20,14 +21,25 @@ class Zone(Enum):
 
 
 class Block(NamedTuple):
-    """The decoded text between two block tags, and the element that holds it."""
+    """The decoded text between two block tags. Blocks of sibling elements share their `parent`."""
 
     text: str
     element: str
+    parent: int
     zone: Zone
     only_links: bool
 
 
+class _Open(NamedTuple):
+    """An open tag, with the name and number of the block element that it is or lies in."""
+
+    tag: str
+    zone: Zone
+    element: str
+    number: int
+    parent: int
+
+
 # Elements that do not interrupt a line of text, that have no end tag, and that hold no markup.
 _INLINE = frozenset(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt
@@ -89,7 +101,8 @@ class _Page:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open = [("", "body", Zone.UNMARKED)]
+        self._open = [_Open("", Zone.UNMARKED, "body", 0, 0)]
+        self._numbers = count(1)
         self._depths: Counter[str] = Counter()
         self._parts: list[str] = []
         self._only_links = True
@@ -102,17 +115,19 @@ class _Page:
             self._only_links = not any(map(str.isalnum, text))
 
     def open(self, name: str, attributes: str) -> None:
-        if self._open[-1][1] == "p" and name not in _INLINE and name not in _VOID:
+        if self._open[-1].element == "p" and name not in _INLINE and name not in _VOID:
             self.close("p")
-        if name in _SIBLINGS_END_IT and self._open[-1][1] == name:
+        if name in _SIBLINGS_END_IT and self._open[-1].element == name:
             self.close(name)
-        _, element, outer = self._open[-1]
-        zone = _zone(name, attributes, outer)
-        if name not in _INLINE or zone is not outer:
+        outer = self._open[-1]
+        zone = _zone(name, attributes, outer.zone)
+        if name in _INLINE and zone is outer.zone:
+            opened = _Open(name, zone, outer.element, outer.number, outer.parent)
+        else:
             self.end_block()
-            element = name
+            opened = _Open(name, zone, name, next(self._numbers), outer.number)
         if name not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
-            self._open.append((name, element, zone))
+            self._open.append(opened)
             self._depths[name] += 1
 
     def close(self, name: str) -> None:
@@ -120,11 +135,11 @@ class _Page:
             self.end_block()
         closed = None
         while self._depths[name] and closed != name:
-            if name in _INLINE and self._open[-1][0] not in _INLINE:
+            if name in _INLINE and self._open[-1].tag not in _INLINE:
                 return
-            if self._open[-1][2] is not self._open[-2][2]:
+            if self._open[-1].zone is not self._open[-2].zone:
                 self.end_block()
-            closed = self._open.pop()[0]
+            closed = self._open.pop().tag
             self._depths[closed] -= 1
 
     def end_block(self) -> None:
@@ -135,7 +150,8 @@ class _Page:
             text = " ".join(text.split())
         if text:
             only_links = self._only_links and any(map(str.isalnum, text))
-            self.blocks.append(Block(text, *self._open[-1][1:], only_links))
+            holder = self._open[-1]
+            self.blocks.append(Block(text, holder.element, holder.parent, holder.zone, only_links))
         self._parts, self._only_links = [], True
 
 

@@ -11,8 +11,10 @@ the shards' suffix arrays name all candidates, and a second pass counts those in
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from enum import IntEnum
 
 import numpy as np
 import pyarrow as pa
@@ -35,17 +37,30 @@ from viewmill.workspace import cached
 class TemplateRules:
     """When repeated text is boilerplate.
 
-    A run of `run_tokens` is template if it is on two pages or more and on `share` of the host's
-    distinct pages. Articles quote and copy each other, so within a marked article it must be on
-    `article_pages` pages and `article_share` of them. A block goes if template runs cover
-    `coverage` of its words; otherwise it stays whole.
+    A block goes if template runs of `run_tokens` cover `coverage` of its words; otherwise it stays
+    whole. Articles quote and copy each other, so the closer a block is to the article, the more of
+    the host's distinct pages must have a run:
+
+    - `share` of them, and at least two, in a box of the page that has no text of its own;
+    - `beside_text_share` among the siblings of the page's own or longest text;
+    - `article_share`, and at least `article_pages`, in what the markup calls the article.
     """
 
     run_tokens: int = 6
-    share: float = 0.5
-    article_pages: int = 8
-    article_share: float = 0.9
     coverage: float = 0.6
+    share: float = 0.05
+    beside_text_share: float = 0.5
+    article_share: float = 0.9
+    article_pages: int = 8
+
+
+class _Reach(IntEnum):
+    """Up to where in a page a run is frequent enough to be template."""
+
+    NOWHERE = 0
+    BOXES = 1
+    BESIDE_TEXT = 2
+    ARTICLE = 3
 
 
 def extract_main_text(
@@ -83,7 +98,7 @@ def extract_main_text(
 
 
 def _host_templates(shards: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Per host, the hashes of its template runs, and whether each also holds within articles."""
+    """Per host, the sorted hashes of its template runs, each with its `reach`."""
 
     def nominate(shard: pa.Table) -> pa.Table:
         runs = _frequent_runs(_unpack(shard), rules.run_tokens, rules.share / 2)
@@ -103,7 +118,12 @@ def _host_templates(shards: DataFrame, rules: TemplateRules) -> DataFrame:
     )
     found, total = F.col("found"), F.col("pages")
     in_articles = (found >= rules.article_pages) & (found >= rules.article_share * total)
-    entry = F.struct("run", in_articles.alias("in_articles"))
+    reach = (
+        F.when(in_articles, _Reach.ARTICLE.value)
+        .when(found >= rules.beside_text_share * total, _Reach.BESIDE_TEXT.value)
+        .otherwise(_Reach.BOXES.value)
+    )
+    entry = F.struct("run", reach.cast("tinyint").alias("reach"))
     return (
         shards.groupBy("host", "shard")
         .cogroup(candidates.groupBy("host", "shard"))
@@ -178,14 +198,15 @@ def _main_texts(htmls: pa.Array, templates: pa.Array, rules: TemplateRules) -> p
     has_template = np.flatnonzero(templates.is_valid())
     tokens = _tokens([_stream(pages[page]) for page in has_template])
     hashes = arrays.RollingHash(tokens.hashes()).of_all(rules.run_tokens).view(np.int64)
-    repeated = [np.zeros(len(blocks), bool) for blocks in pages]
+    reaches = [np.zeros(len(blocks), np.int8) for blocks in pages]
     for page, start, end in zip(has_template, tokens.offsets, tokens.offsets[1:], strict=False):
         own = hashes[start : max(end - rules.run_tokens + 1, start)]
-        repeated[page] = _covered_blocks(pages[page], own, templates[page].values, rules)
+        reaches[page] = _block_reaches(pages[page], own, templates[page].values, rules)
 
     texts, removed = [], []
-    for blocks, is_template in zip(pages, repeated, strict=True):
+    for blocks, reach in zip(pages, reaches, strict=True):
         content = _content_by_markup(blocks)
+        is_template = reach >= _places(blocks, content, reach)
         if not (content & ~is_template).any():
             is_template &= ~content
         texts.append(" ".join(blocks[i].text for i in np.flatnonzero(content & ~is_template)))
@@ -197,22 +218,42 @@ def _main_texts(htmls: pa.Array, templates: pa.Array, rules: TemplateRules) -> p
     )
 
 
-def _covered_blocks(
+def _block_reaches(
     blocks: Sequence[Block], hashes: np.ndarray, template: pa.Array, rules: TemplateRules
 ) -> np.ndarray:
-    """Which blocks of a page are template, given the hashes of all the page's runs."""
-    runs, in_articles = (field.to_numpy(False) for field in template.flatten())
+    """The greatest reach whose runs cover each block, given the hashes of all the page's runs."""
+    runs, run_reaches = (field.to_numpy() for field in template.flatten())
+    nearest = np.minimum(np.searchsorted(runs, hashes), len(runs) - 1)
+    starting = np.where(runs[nearest] == hashes, run_reaches[nearest], 0)
     words = np.array([_word_count(block) for block in blocks], np.int64)
     bounds = arrays.offsets_of(words + 1)
-
-    def covered_by(chosen: np.ndarray) -> np.ndarray:
-        covered = np.zeros(bounds[-1], bool)
-        covered[np.flatnonzero(np.isin(hashes, chosen))[:, None] + np.arange(rules.run_tokens)] = 1
-        before = arrays.offsets_of(covered)
-        return before[bounds[1:]] - before[bounds[:-1] + 1] >= rules.coverage * words
-
-    in_article = [block.zone is Zone.ARTICLE for block in blocks]
-    return np.where(in_article, covered_by(runs[in_articles]), covered_by(runs))
+    covering = np.zeros(bounds[-1], np.int8)
+    for step in range(rules.run_tokens):
+        tokens = covering[step : step + len(starting)]
+        np.maximum(tokens, starting, out=tokens)
+
+    reaches = np.zeros(len(blocks), np.int8)
+    for reach in range(_Reach.BOXES, covering.max(initial=0) + 1):
+        before = arrays.offsets_of(covering >= reach)
+        reaches[before[bounds[1:]] - before[bounds[:-1] + 1] >= rules.coverage * words] = reach
+    return reaches
+
+
+def _places(blocks: Sequence[Block], content: np.ndarray, reaches: np.ndarray) -> list[_Reach]:
+    """The reach that a run needs in order to remove each block."""
+    with_text, words = set(), Counter()
+    for at in np.flatnonzero(content & (reaches < _Reach.BESIDE_TEXT)):
+        words[blocks[at].parent] += _word_count(blocks[at])
+        if reaches[at] == _Reach.NOWHERE:
+            with_text.add(blocks[at].parent)
+    with_text.update(parent for parent, _ in words.most_common(1))
+
+    def place(block: Block) -> _Reach:
+        if block.zone is Zone.ARTICLE:
+            return _Reach.ARTICLE
+        return _Reach.BESIDE_TEXT if block.parent in with_text else _Reach.BOXES
+
+    return list(map(place, blocks))
 
 
 def _content_by_markup(blocks: Sequence[Block]) -> np.ndarray:
