@@ -117,12 +117,12 @@ def _find_groups(
     roots = _connect(verified_links(_stars(members, similarity), texts, similarity, tile_shingles))
     mixed = _mixed_buckets(_with_components(members.where(F.col("bucket_size") > 2), roots))
     mixed = _without_isolated(mixed, texts, similarity)
+    nodes = stage(_with_components(nodes, roots))
     if not mixed.isEmpty():
-        links = verified_links(_distinct_buckets(mixed), texts, similarity, tile_shingles)
-        if not (links := stage(links)).isEmpty():
-            roots = _connect(links.union(roots.where(F.col("node") != F.col("root"))))
+        links = verified_links(_merged_buckets(mixed), texts, similarity, tile_shingles)
+        joined = join_spread(nodes, _connect(links).toDF("component", "root"), "component", "left")
+        nodes = stage(joined.withColumn("component", F.coalesce("root", "component")))
 
-    nodes = stage(_with_components(nodes, roots))
     leader = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
     leaders = nodes.groupBy("component").agg(
         leader["doc_id"].alias("leader_id"), leader["key"].alias("leader_key")
@@ -148,8 +148,7 @@ def _sketch(rows: DataFrame, shingle_words: int, bands: int, band_size: int) ->
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """A row for each node in each bucket of two or more. A central node has large buckets."""
-    entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    entries = stage(entries)
+    entries = stage(nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket")))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
     shared = stage(sizes.where(F.col("bucket_size") > 1))
     centrality = F.sum("bucket_size").over(Window.partitionBy("node"))
@@ -260,6 +259,16 @@ def _most_shared(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> Data
     )
 
 
-def _distinct_buckets(mixed: DataFrame) -> DataFrame:
-    """Buckets with the same members have the same `group`, and are compared once."""
-    return mixed.select("group", "node", "n_shingles", "component", "is_probe").distinct()
+def _merged_buckets(mixed: DataFrame) -> DataFrame:
+    """Groups that cover the buckets, so that a text need not travel once for each of its bands.
+
+    Buckets with the same members are one group. So are all those with the same largest component,
+    if comparing their union takes no more pairs than comparing each.
+    """
+    is_probe, node = F.col("is_probe"), F.col("node")
+    pairs_apart = F.sum(F.when(is_probe, F.col("bucket_size").cast("double")))
+    pairs_merged = F.count_distinct(F.when(is_probe, node)) * F.count_distinct(node).cast("double")
+    choices = stage(mixed.groupBy("largest").agg((pairs_merged <= pairs_apart).alias("merges")))
+    group = F.when(F.col("merges"), F.col("largest")).otherwise(F.col("group")).alias("group")
+    grouped = join_spread(mixed, choices, "largest")
+    return grouped.select(group, "node", "n_shingles", "component", "is_probe").distinct()
