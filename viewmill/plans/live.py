@@ -6,6 +6,7 @@ it keeps running.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from viewmill.streaming.sinks import (
     Settings,
     await_all,
     checkpoint_path,
+    small_state,
 )
 from viewmill.streaming.surges import SURGE_ALERT, start_surge_alerts
 from viewmill.workspace import job_folder
@@ -124,9 +126,11 @@ def _append(
     work_dir: str | None,
     name: str,
     trigger: str,
-    settings: Settings | None = None,
+    large_state: Settings | None = None,
 ) -> DataFrame:
     spark = stream.sparkSession
     sink = AppendSink.under(spark, job_folder(spark, work_dir), name, stream.schema)
-    await_all(sink.start(stream, trigger, settings))
+    with nullcontext() if large_state else small_state(spark):
+        query = sink.start(stream, trigger, large_state)
+    await_all(query)
     return sink.table.read()

@@ -26,6 +26,7 @@ from viewmill.streaming.sinks import (
     after_first_trigger,
     await_all,
     checkpoint_path,
+    small_state,
     start_all,
     start_batch_writer,
 )
@@ -128,7 +129,9 @@ class Medallion:
         silver = self.silver.table.read_stream() if silver is None else silver
         gold, counts = self.gold[metric], count_views(silver, metric, self._delay)
         append = partial(gold.table.append, instead_of=OPEN_WINDOWS)
-        return start_batch_writer(counts, append, gold.checkpoint, trigger or GOLD_TRIGGERS[metric])
+        trigger = trigger or GOLD_TRIGGERS[metric]
+        with small_state(silver.sparkSession):
+            return start_batch_writer(counts, append, gold.checkpoint, trigger)
 
     def start_layer(self, name: str, trigger: str | None = None) -> StreamingQuery:
         """Start the stream of the silver or a gold layer alone, on the stored layer before it."""

@@ -16,7 +16,13 @@ from viewmill.model import Metric
 from viewmill.operators.gold import DEFAULT_DELAY, count_views
 from viewmill.session import session_settings
 from viewmill.sources.tables import Table
-from viewmill.streaming.sinks import AppendSink, running
+from viewmill.streaming.sinks import AppendSink, running, small_state
+
+_STAGING_SETTINGS = {
+    # With a file open for each of a few instalments, a task need not sort its rows by instalment.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 class Feed:
@@ -30,7 +36,8 @@ class Feed:
         spark = rows.sparkSession
         self._staged = Location(spark, f"{root}/staged")
         self._delivered = Location(spark, f"{root}/delivered")
-        rows.withColumn("due", instalment).write.partitionBy("due").parquet(self._staged.uri)
+        with session_settings(spark, _STAGING_SETTINGS, unless_set=True):
+            rows.withColumn("due", instalment).write.partitionBy("due").parquet(self._staged.uri)
         self._delivered.make_folder()
         numbers = (int(name.removeprefix("due=")) for name in self._staged.names())
         self._waiting = deque(sorted(numbers))
@@ -73,7 +80,8 @@ def count_in_arrival_order(
     needed = views.select("kafka_timestamp", "event_time", *metric.dimensions)
     feed = Feed(needed, period_number("kafka_timestamp", batch_span), f"{root}/feed")
     sink = AppendSink.under(spark, root, f"gold_{metric.name}", metric.gold_schema)
-    with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+    no_idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    with small_state(spark), session_settings(spark, no_idle_batches):
         query = sink.start(count_views(feed.table.read_stream(), metric, delay))
     with running([query]):
         while feed.deliver_next():

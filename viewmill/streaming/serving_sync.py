@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewmill.loads.serving import ServingTarget, incremental_load
 from viewmill.operators.gold import DEFAULT_DELAY, count_views
 from viewmill.sources.atomic import Load
-from viewmill.streaming.sinks import BACK_TO_BACK, start_batch_writer
+from viewmill.streaming.sinks import BACK_TO_BACK, small_state, start_batch_writer
 from viewmill.workspace import cached
 
 
@@ -30,4 +30,5 @@ def start_serving_sync(
             incremental_load(closed_windows, target)
 
     counts = count_views(silver, target.metric, delay)
-    return start_batch_writer(counts, load_batch, checkpoint, trigger)
+    with small_state(silver.sparkSession):
+        return start_batch_writer(counts, load_batch, checkpoint, trigger)

@@ -36,6 +36,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A cluster that is still starting up has few cores, and a checkpoint keeps its number for good.
+_MIN_STATE_PARTITIONS = 8
+
 Settings = Mapping[str, str]
 
 
@@ -77,6 +80,20 @@ def checkpoint_path(root: str, name: str) -> str:
     return f"{root}/checkpoints/{name}"
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Start queries whose state grows with time and categories, and not with the number of views.
+
+    Every batch saves a state file and writes an output file per shuffle partition, and Spark never
+    merges those of a stateful stream. One per core is enough, as tasks count their views before the
+    shuffle. A query that resumes keeps the number in its checkpoint.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    enough = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+    with session_settings(spark, {setting: str(min(int(spark.conf.get(setting)), enough))}):
+        yield
+
+
 def start_batch_writer(
     stream: DataFrame,
     write: Callable[[DataFrame, Load], object],

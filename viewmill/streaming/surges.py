@@ -11,7 +11,7 @@ from viewmill.functions.aggregates import overall
 from viewmill.model import CATEGORY_METRICS, schema_of
 from viewmill.operators.gold import DEFAULT_DELAY, count_views, flatten_window
 from viewmill.sources.atomic import AtomicTable, Load
-from viewmill.streaming.sinks import BACK_TO_BACK, start_batch_writer
+from viewmill.streaming.sinks import BACK_TO_BACK, small_state, start_batch_writer
 from viewmill.workspace import cached
 
 SURGE_ALERT = schema_of(
@@ -62,7 +62,8 @@ def start_surge_alerts(
                 alerts.append(surges(closed_windows, history), load)
 
     counts = count_views(silver, CATEGORY_METRICS, delay, length)
-    return start_batch_writer(counts, raise_alerts, checkpoint, trigger)
+    with small_state(counts.sparkSession):
+        return start_batch_writer(counts, raise_alerts, checkpoint, trigger)
 
 
 def _product(count: str, other: str) -> Column:
