@@ -158,9 +158,11 @@ def test_repeated_spans_match_brute_force_after_executors_are_lost(spark, sample
     rows = datasets.read(smallest, "documents")
     ids, texts = ([row[name] for row in rows] for name in ("doc_id", "text"))
     expected = []
-    for doc_id, text, spans in zip(ids, texts, plain.repeated_spans(texts, 400), strict=True):
+    removed, repeated = (plain.repeated_spans(texts, length) for length in (400, 250))
+    for doc_id, text, spans, passages in zip(ids, texts, removed, repeated, strict=True):
         size, kept = len(text.encode()), plain.without(text, spans)
-        expected.append((doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest()))
+        losses = (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        expected.append((*losses, sum(end - start for start, end in passages)))
 
     result = jobs.repeated_spans(spark, smallest)
     lose_executor_data(spark)
@@ -168,6 +170,19 @@ def test_repeated_spans_match_brute_force_after_executors_are_lost(spark, sample
     assert_same_rows(result, expected)
 
 
+def test_a_repeated_passage_of_51_words_is_reported_though_too_short_to_remove(spark, tmp_path):
+    # The texts are made up for the test.
+    short, long = (" ".join(f"{mark}{n:03}" for n in range(51)) for mark in ("s", "longer"))
+    rows = [(1, f"({short})"), (1, f"[{short}]"), (2, long), (None, long), (3, None)]
+    docs = table(spark, [*rows, (4, prose(1, 99))], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = jobs.repeated_spans(spark, str(tmp_path)).select("doc_id", "n_removed", "n_repeated")
+
+    copies = [(doc_id, len(long), len(long)) for doc_id in (2, None)]
+    assert_same_rows(found, [(1, 0, len(short))] * 2 + copies + [(3, 0, 0), (4, 0, 0)])
+
+
 def test_near_duplicates_match_brute_force_after_executors_are_lost(spark, sample_dir, docs):
     result = jobs.near_duplicates(spark, sample_dir)
     lose_executor_data(spark)

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from viewmill.llm.archive_reader import locate_records, read_records
 from viewmill.llm.archive_writer import write_archives
 from viewmill.llm.decontamination import find_contamination
-from viewmill.llm.frames import utf8
+from viewmill.llm.frames import content_key, utf8, with_lookup
 from viewmill.llm.language import identify_language, learn_dictionaries
 from viewmill.llm.licenses import scan_licenses
 from viewmill.llm.main_text import extract_main_text
 from viewmill.llm.near_duplicates import near_duplicate_groups
 from viewmill.llm.packing import cut_into_pieces, pack_pieces
 from viewmill.llm.quality import BASE_THRESHOLDS, judge_quality
-from viewmill.llm.repeats import remove_repeats
+from viewmill.llm.repeats import measure_repeats, remove_repeats
 from viewmill.llm.url_filter import filter_urls, host_word_rule, site_rule
 from viewmill.sources.inputs import input_path
 from viewmill.workspace import job_folder
@@ -40,6 +40,8 @@ BLOCKED_HOST_WORDS = "adult porn xxx bets betting casino poker pills viagra spam
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 FOLDS = 5
+# Even fifty short words, of four letters and a space, are this long.
+PASSAGE_BYTES = 250
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,15 +76,27 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document loses to strings of 400 bytes that occur more than once."""
-    docs = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """What every document loses to strings of 400 bytes that occur more than once.
+
+    A repeated passage of fifty words is often shorter, and then stays. `n_repeated` shows those
+    too: it counts the bytes, removed or not, in repeated strings of `PASSAGE_BYTES`.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     n_bytes = F.octet_length(utf8("text")).cast("long")
-    return docs.select(
+    key = content_key(utf8("text")).alias("key")
+    losses = remove_repeats(docs).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        key,
+    )
+    passages = measure_repeats(docs, PASSAGE_BYTES)
+    return (
+        with_lookup(losses, F.col("key"), passages, keys=docs.select(key))
+        .withColumn("n_repeated", F.zeroifnull("repeated_bytes"))
+        .drop("key", "repeated_bytes")
     )
 
 

@@ -21,7 +21,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.llm import arrays
@@ -53,6 +53,34 @@ def remove_repeats(
     any rows with equal texts; ids play no part. Texts of any length are searched whole, and an
     empty table gives an empty one. `bucket_bytes` bounds a task's memory, not the result.
     """
+    spans = _spans_by_key(docs, length, text, bucket_bytes)
+    result_type = f"removed_spans {_SPANS}, kept_bytes binary, kept_text string"
+    cut = map_texts(_cut_out, result_type, F.col(text).cast("binary"), F.col("removed_spans"))
+    return with_results(with_lookup(docs, content_key(utf8(text)), spans), cut)
+
+
+def measure_repeats(
+    docs: DataFrame, length: int = 400, text: str = "text", bucket_bytes: int = 2**20
+) -> DataFrame:
+    """The number of `repeated_bytes` that `remove_repeats` would remove, without cutting them out.
+
+    Returns one row per distinct text that has any, with the text's `content_key` as `key`.
+    """
+
+    def progress(total: Column, reach: Column) -> Column:
+        return F.struct(total.cast("long").alias("total"), reach.cast("long").alias("reach"))
+
+    def add(so_far: Column, span: Column) -> Column:
+        start, end = (F.greatest(span[edge], so_far["reach"]) for edge in ("start", "end"))
+        return progress(so_far["total"] + end - start, end)
+
+    covered = F.aggregate(F.sort_array("removed_spans"), progress(F.lit(0), F.lit(0)), add)
+    spans = _spans_by_key(docs, length, text, bucket_bytes)
+    return spans.select("key", covered["total"].alias("repeated_bytes"))
+
+
+def _spans_by_key(docs: DataFrame, length: int, text: str, bucket_bytes: int) -> DataFrame:
+    """The stored `removed_spans` of each distinct text that has any. They may still overlap."""
     if length < 1:
         raise ValueError("length must be positive")
     ship_package(docs.sparkSession)
@@ -66,10 +94,7 @@ def remove_repeats(
         by_text = _repeated_spans(texts, length, anchor_widths, bucket_bytes).groupBy("key")
         return by_text.agg(F.collect_list(F.struct("start", "end")).alias("removed_spans"))
 
-    spans = keep_only_result(docs.sparkSession, find_spans, stage)
-    result_type = f"removed_spans {_SPANS}, kept_bytes binary, kept_text string"
-    cut = map_texts(_cut_out, result_type, F.col(text).cast("binary"), F.col("removed_spans"))
-    return with_results(with_lookup(docs, key, spans), cut)
+    return keep_only_result(docs.sparkSession, find_spans, stage)
 
 
 def _repeated_spans(
