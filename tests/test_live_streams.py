@@ -205,6 +205,27 @@ class TestRepeatViews:
         assert self.feed("12:05", "12:52", **brief) == ["12:52:00", "13:00:00"]
         assert "groups of late rows" in caplog.text
 
+    def test_a_pair_is_signalled_once_wherever_it_lies_in_the_hour(self):
+        tick, span = timedelta(microseconds=1), timedelta(minutes=10)
+        starts = [NOON + step * span + nudge * tick for step in range(6) for nudge in (-1, 0, 1)]
+
+        def views(after: timedelta, user_id: int) -> list[dict]:
+            return [view(t + after, user_id=user_id, product_id=p) for p, t in enumerate(starts)]
+
+        first = views(timedelta(0), user_id=1) + views(timedelta(0), user_id=2)
+        second = views(span, user_id=1) + views(span + tick, user_id=2)
+        for delivery in (first, second, first + second):
+            signals = self.run(delivery)
+
+        assert_same_rows(signals, [(1, p, t + span) for p, t in enumerate(starts)])
+
+    def test_views_without_a_user_product_or_time_match_nothing(self):
+        gaps = ({"user_id": None}, {"product_id": None}, {"event_time": None})
+        views = [view(at(clock), **gap) for gap in gaps for clock in ("12:00", "12:01")]
+
+        assert self.feed() == []
+        assert self.feed(*views, "12:02") == []
+
     def test_views_before_1970_are_matched(self):
         views = [view(at(clock).replace(year=1969)) for clock in ("12:00", "12:01")]
 

@@ -14,9 +14,12 @@ from tests.support.datasets import at, drop_file, view
 from viewmill.model import BRONZE, EVENTS_PER_MINUTE
 from viewmill.plans import layers, live, serving
 from viewmill.session import session_settings
+from viewmill.sources.atomic import AtomicTable
 from viewmill.sources.tables import Table
 from viewmill.streaming.medallion import Medallion
+from viewmill.streaming.repeat_views import REPEAT_VIEW, start_repeat_views
 from viewmill.streaming.replay import Feed, count_in_arrival_order
+from viewmill.streaming.sinks import AVAILABLE_NOW, await_all
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -69,6 +72,17 @@ def test_a_checkpoint_keeps_its_number_of_partitions_and_its_open_windows(spark,
     assert_same_rows(lake.gold[EVENTS_PER_MINUTE].table.read().select("event_count"), [(2,)])
 
 
+def test_only_a_third_of_the_views_reach_the_repeat_state_twice(spark, tmp_path):
+    drop_file(tmp_path / "bronze", [view(at(f"12:{n:02}"), product_id=n) for n in range(60)])
+    views = Table(spark, f"{tmp_path}/bronze", BRONZE).read_stream()
+    signals = AtomicTable(spark, f"{tmp_path}/signals", REPEAT_VIEW)
+
+    matching = start_repeat_views(views, signals, f"{tmp_path}/state", AVAILABLE_NOW)
+    await_all(matching)
+
+    assert matching.recentProgress[0].stateOperators[0].numRowsUpdated == 60 + 20
+
+
 def test_a_feed_stages_times_as_plain_numbers_and_delivers_them_unchanged(spark, tmp_path):
     session = spark.newSession()
     session.conf.unset("spark.sql.parquet.outputTimestampType")

stream_repeat_views: shuffle most views once instead of twice

Symptom: The stream shuffled 75 MB for 0.07 GB of input, of which it needs only three columns.
Evidence: Its 20-minute stretches overlapped by half, so 1,498,802 scanned rows became 2,546,235 shuffled ones, each keyed by a struct of two times.
Fix: Stretches now last 40 minutes, overlap only by the ten that a match needs, and are keyed by one time; state lives up to 20 minutes longer, and Spark refuses existing checkpoints, so start in a new work_dir.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 922 -> 587 s, shuffle 0.84 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5050 -> 2300 s, shuffle 9.89 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 1.18 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 641 -> 597 s, shuffle 0.82 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -26,6 +26,10 @@ DEFAULT_ALLOWANCE = 2 * DAY
 # Spark's first watermark is 1970, so the state counts time from before the year 1.
 _EPOCH_SHIFT = 720_000 * DAY
 
+# Stretches overlap by one span, and the views in an overlap are shuffled and stored twice. A longer
+# stride copies fewer of them, but puts more of a user's views of one product into one state row.
+_SPANS_PER_STRIDE = 3
+
 
 def start_repeat_views(
     views: DataFrame,
@@ -42,15 +46,18 @@ def start_repeat_views(
     dropped, and the stream logs how many groups of them it met.
     """
     span = micros(within)
+    stride = _SPANS_PER_STRIDE * span
     # The clock is fixed for a batch, also for its retry, and so tells its views from older ones.
     batch = F.current_timestamp()
-    stretch = F.window("at", f"{2 * span} microseconds", f"{span} microseconds")
+    stretch = F.window("at", f"{span + stride} microseconds", f"{stride} microseconds")
     sighting = F.struct(F.unix_micros("at").alias("at"), "batch")
     changed = (
         views.select("user_id", "product_id", shift("event_time", _EPOCH_SHIFT).alias("at"))
         .withColumn("batch", batch)
         .withWatermark("at", f"{micros(allowance)} microseconds")
-        .groupBy("user_id", "product_id", stretch)
+        .select("*", stretch)
+        .withColumn("last_instant", F.window_time("window"))
+        .groupBy("user_id", "product_id", "last_instant")
         .agg(F.collect_set(sighting).alias("seen"))
     )
 
@@ -58,9 +65,9 @@ def start_repeat_views(
         return F.sort_array(F.array_distinct(seen["at"]))
 
     def repeats(name: str) -> Column:
-        """Stretches overlap by half, and each answers for the views of its second half."""
-        middle = F.unix_micros("window.start") + span
-        return F.filter(name, lambda at, i: (at >= middle) & (at - F.get(name, i - 1) <= span))
+        """Each stretch answers for the views after its overlap with the one before."""
+        overlap_end = F.unix_micros("last_instant") - stride
+        return F.filter(name, lambda at, i: (at > overlap_end) & (at - F.get(name, i - 1) <= span))
 
     older = F.filter("seen", lambda view: view["batch"] != F.col("batch"))
     fresh = (
