@@ -101,6 +101,18 @@ def test_ids_are_remembered_exactly_while_their_window_is_open(spark, tmp_path):
     assert state_rows(finished) == 1
 
 
+def test_events_differ_by_exact_id_and_time_and_incomplete_ones_do_not_count(spark, tmp_path):
+    ids = [view(event_id=name) for name in ("a", "a", "A", "a ", "", None)]
+    times = [view(at(clock), event_id="a") for clock in ("12:00:59.999999", "12:01", "12:02")]
+    incomplete = [view(None), view(product_id=None), view(at("13:00"), event_id="")]
+    views = [*ids, *times, *incomplete, view(event_id="a", product_id=11), view(at("12:03"))]
+    data_dir = datasets.write(tmp_path, bronze_views=views)
+
+    counts = live.stream_distinct_events_per_minute(spark, data_dir)
+
+    assert_same_rows(counts, [(at("12:00"), at("12:01"), 4), (at("12:01"), at("12:02"), 1)])
+
+
 def test_a_session_survives_a_restart_and_a_pause_of_exactly_thirty_minutes(spark, tmp_path):
     def run(*clocks):
         return run_once(spark, tmp_path, windows.closed_sessions, [view(at(c)) for c in clocks])

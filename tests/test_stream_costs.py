@@ -83,6 +83,28 @@ def test_only_a_third_of_the_views_reach_the_repeat_state_twice(spark, tmp_path)
     assert matching.recentProgress[0].stateOperators[0].numRowsUpdated == 60 + 20
 
 
+@pytest.mark.parametrize("partitions", [2, 5])
+def test_distinct_events_keep_state_rows_per_partition_not_per_event(spark, tmp_path, partitions):
+    data_dir = datasets.write(tmp_path, bronze_views=[view(event_id=str(n)) for n in range(500)])
+
+    with session_settings(spark, {PARTITIONS: str(partitions)}):
+        live.stream_distinct_events_per_minute(spark, data_dir, data_dir)
+
+    state = spark.read.format("statestore").option("operatorId", 1)
+    assert state.load(f"{data_dir}/checkpoints/distinct_events").count() == 2 * partitions
+
+
+def test_resent_events_are_recognized_after_a_restart_with_more_partitions(spark, tmp_path):
+    events = [view(event_id=str(n)) for n in range(50)]
+
+    for partitions, views in ((2, events), (5, [*events, view(at("12:30"))])):
+        drop_file(tmp_path / "bronze_views.parquet", views)
+        with session_settings(spark, {PARTITIONS: str(partitions)}):
+            counts = live.stream_distinct_events_per_minute(spark, str(tmp_path), str(tmp_path))
+
+    assert_same_rows(counts, [(at("12:00"), at("12:01"), 50)])
+
+
 def test_a_feed_stages_times_as_plain_numbers_and_delivers_them_unchanged(spark, tmp_path):
     session = spark.newSession()
     session.conf.unset("spark.sql.parquet.outputTimestampType")

stream_distinct_events_per_minute: keep fewer state rows

Symptom: Counting distinct events took 411 CPU seconds per GB, 406 of them in the JVM.
Evidence: Each event had its own state row to look up, write and delete; the stages that store and forget them took 16 and 8 CPU seconds for 1,435,158 rows, the scan 2.
Fix: A state row now holds a set of one minute's exact ids and times, two sets per shuffle partition as of the first start; Spark refuses existing checkpoints, so start in a new work_dir.
Effect: at 1 GB of input CPU 555 -> 461 s, shuffle 0.81 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 1706 -> 760 s, shuffle 4.72 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 235 MB; with hot keys, at 1 GB of input CPU 558 -> 444 s, shuffle 0.81 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -20,11 +20,11 @@ from viewmill.streaming import upserts, windows
 from viewmill.streaming.repeat_views import DEFAULT_ALLOWANCE, REPEAT_VIEW, start_repeat_views
 from viewmill.streaming.sinks import (
     AVAILABLE_NOW,
-    LARGE_STATE,
     AppendSink,
     Settings,
     await_all,
     checkpoint_path,
+    first_partition_count,
     small_state,
 )
 from viewmill.streaming.surges import SURGE_ALERT, start_surge_alerts
@@ -35,8 +35,11 @@ def stream_distinct_events_per_minute(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, trigger: str = AVAILABLE_NOW
 ) -> DataFrame:
     """Count views per minute without counting resent or replayed events twice."""
-    counts = windows.distinct_events_per_minute(timed_views(_bronze(spark, data_dir)))
-    return flatten_window(_append(counts, work_dir, "distinct_events", trigger, LARGE_STATE))
+    root, views = job_folder(spark, work_dir), timed_views(_bronze(spark, data_dir))
+    name = "distinct_events"
+    partitions = first_partition_count(spark, checkpoint_path(root, name))
+    counts = windows.distinct_events_per_minute(views, partitions=partitions)
+    return flatten_window(_append(counts, root, name, trigger, windows.DISTINCT_SETTINGS))
 
 
 def stream_sliding_category_counts(

@@ -94,6 +94,14 @@ def small_state(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def first_partition_count(spark: SparkSession, checkpoint: str) -> int:
+    """The session's shuffle partitions as of a query's first start, noted in its checkpoint."""
+    folder, name = Location(spark, checkpoint), "partitions"
+    if not (folder / name).exists():
+        folder.publish_text(name, spark.conf.get("spark.sql.shuffle.partitions"))
+    return int((folder / name).read_text())
+
+
 def start_batch_writer(
     stream: DataFrame,
     write: Callable[[DataFrame, Load], object],

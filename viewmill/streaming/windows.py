@@ -15,23 +15,40 @@ SESSION_SETTINGS = {
     # Merge views into sessions before the shuffle, or a crawler's views all meet in one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+DISTINCT_SETTINGS = {
+    **LARGE_STATE,
+    # Build one set at a time from sorted rows, which can spill, instead of many on the heap.
+    "spark.sql.execution.useObjectHashAggregateExec": "false",
+}
+
+# Sets find their partition by hash, so it takes more sets than partitions to spread a busy minute.
+_SETS_PER_PARTITION = 2
 
 
-def distinct_events_per_minute(views: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def distinct_events_per_minute(
+    views: DataFrame, delay: str = DEFAULT_DELAY, partitions: int = 200
+) -> DataFrame:
     """Events per minute, where views with the same id and time are one event.
 
     Copies are merged by an aggregation and not by `dropDuplicates`. That merges them before the
     shuffle, and it remembers an id exactly as long as its window is open. Start the stream with
-    the `LARGE_STATE` settings.
+    `DISTINCT_SETTINGS`.
+
+    Every state row costs a lookup, a write and a delete, so a row holds a set of a minute's events.
+    The number of sets follows the stream's shuffle `partitions`, which keeps each one small. A hash
+    picks an event's set, so `partitions` must stay the same for as long as a checkpoint is used.
     """
-    minute = F.window("event_time", WINDOW_LENGTH)
+    event = ["event_time", "event_id"]
+    bucket = F.pmod(F.xxhash64(*event), F.lit(_SETS_PER_PARTITION * partitions)).alias("bucket")
     return (
         views.where(has_event_id())
         .withWatermark("event_time", delay)
-        .groupBy(minute, "event_id", F.unix_micros("event_time"))
-        .count()
-        .groupBy("window")
-        .agg(F.count("*").alias("event_count"))
+        .select(*event, F.window("event_time", WINDOW_LENGTH))
+        .select(*event, F.window_time("window").alias("minute"), bucket)
+        .groupBy("minute", "bucket")
+        .agg(F.size(F.collect_set(F.struct(*event))).alias("events"))
+        .groupBy(F.window("minute", WINDOW_LENGTH))
+        .agg(F.sum("events").alias("event_count"))
         .select(stored_window(), "event_count")
     )
 
