@@ -7,8 +7,10 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.support import datasets
 from viewmill.catalogue import all_jobs
 from viewmill.layouts import load_layout, registered_layouts
+from viewmill.operators.audience import sessions
 from viewmill.operators.encoding import encode_events
 from viewmill.operators.gold import new_windows
 from viewmill.operators.journeys import steps
@@ -70,6 +72,24 @@ def test_the_steps_of_ordinary_users_take_one_shuffle(spark, sample_dir, explain
     assert not re.search("Join|Python", plan)
 
 
+def test_the_sessions_of_ordinary_users_take_one_shuffle(spark, sample_dir, explain):
+    plan = explain(all_jobs()["user_sessions"](spark, sample_dir), "simple")
+
+    assert plan.count("Exchange") == plan.count("ReadSchema") == 1
+    assert not re.search("Join|Python", plan)
+
+
+@pytest.mark.parametrize(("others", "hot_views"), [(100, 9), (5, 1_000)], ids=["count", "share"])
+def test_hot_users_stay_out_of_the_shuffle_by_user(spark, tmp_path, explain, others, hot_views):
+    views = [datasets.view(user_id=user_id) for user_id in [-1] * 10 + list(range(others))]
+    data_dir = datasets.write(tmp_path, bronze_views=views)
+
+    plan = explain(sessions(read_user_views(spark, data_dir), hot_user_views=hot_views))
+
+    assert "Not(EqualTo(user_id,-1))" in plan
+    assert "Broadcast" not in plan
+
+
 def test_view_filters_and_column_choice_reach_the_scan(spark, sample_dir, explain):
     plan = explain(all_jobs()["event_time_series"](spark, sample_dir))
 

@@ -11,8 +11,9 @@ from pyspark.sql.types import LongType
 
 from tests.support import datasets, plain
 from tests.support.compare import assert_same_rows, query, rows_of
-from tests.support.datasets import frame
+from tests.support.datasets import at, frame, view
 from viewmill.model import schema_of
+from viewmill.operators.audience import sessions
 from viewmill.operators.joins import HotKeys, join_lookup
 from viewmill.operators.journeys import steps
 from viewmill.operators.ordering import with_preceding_max, with_trailing_sum
@@ -67,6 +68,29 @@ def test_steps_with_any_hot_users_and_time_slice(spark, awkward_dir, reach, hot_
     assert_same_rows(found, plain.product_steps(datasets.read(awkward_dir, "bronze_views"), reach))
 
 
+@pytest.mark.parametrize("hot_views", [0, 100, 10**6])
+def test_sessions_with_any_hot_users(spark, awkward_dir, hot_views):
+    found = sessions(read_user_views(spark, awkward_dir), hot_user_views=hot_views)
+
+    assert_same_rows(found, query(awkward_dir, plain_sql("user_sessions")))
+
+
+@pytest.mark.parametrize("hot_views", [0, 100])
+def test_sessions_treat_nulls_copies_and_ties_alike_for_all_users(spark, hot_views):
+    tied = [view(at(clock), product_id=p) for clock in ("12:00", "12:30") for p in (3, None, 2)]
+    alone = at("13:00:00.000001")
+    views = [*tied, tied[0], view(alone, product_id=None), view(user_id=None), view(None)]
+    crowd = [view(user_id=user_id) for user_id in range(100, 150)]
+
+    found = sessions(frame(spark, views + crowd), hot_user_views=hot_views)
+
+    assert_same_rows(
+        found.where("user_id IS NULL OR user_id = 1"),
+        [(1, at("12:00"), at("12:30"), 7, 2, 2, 3), (1, alone, alone, 1, 0, None, None)],
+    )
+    assert sessions(frame(spark, []), hot_user_views=hot_views).isEmpty()
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 1_000], ids=["salted", "broadcast"])
 def test_a_lookup_joins_the_same_either_way(spark, rows, readings, max_broadcast_bytes):
     lookup = spark.sql("SELECT 1L AS key, 'one' AS name")

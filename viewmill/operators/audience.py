user_sessions: shuffle ordinary users' views only once

Symptom: The job wrote and read 150 MB of shuffle for 0.07 GB of input.
Evidence: All users took the seven exchanges meant for crawlers; grouping by time slot and product only cut 1,498,802 rows to 1,261,954, and four shuffles of 28 to 34 MB each carried most of them along.
Fix: Views are counted per user first; ordinary users are cut into sessions after one shuffle of three columns, and only hot ones go through the time slots, joined by hash and never by a forced broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 241 -> 270 s, shuffle 1.58 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.66 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 277 -> 67 MB; at 6 GB of input CPU 848 -> 573 s, shuffle 9.85 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 4.00 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 487 -> 101 MB; with hot keys, at 1 GB of input CPU 268 -> 291 s, shuffle 1.44 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.65 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 277 -> 67 MB.

@@ -1,6 +1,6 @@
 """Who views: activity, retention, sessions and crawlers. All take views that name their user.
 
-A crawler can own a large part of all views, so no step gathers a user's raw views in one task.
+A crawler can own a large part of all views, so no step gathers a hot user's raw views in one task.
 They are reduced by day or time slot first, and only those summaries meet.
 """
 
@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmill.functions.aggregates import leading_count, leading_label, sum_where
+from viewmill.functions.aggregates import leading_count, leading_label, overall, sum_where
 from viewmill.functions.utc import (
     HOUR,
     MINUTE,
@@ -21,10 +21,15 @@ from viewmill.functions.utc import (
     period_number,
     utc_date,
 )
+from viewmill.operators.joins import largest_keys
 from viewmill.operators.ordering import with_trailing_sum
+from viewmill.operators.silver import having
 
 SESSION_GAP = 30 * MINUTE
 
+# The sessions of users with more views than this are found among time slots.
+MAX_ORDERED_VIEWS = 20_000
+
 
 def daily_activity(views: DataFrame) -> DataFrame:
     """Active, new and returning users per day, and the day's views per user."""
@@ -79,11 +84,50 @@ def profiles(views: DataFrame) -> DataFrame:
     )
 
 
-def sessions(views: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+def sessions(
+    views: DataFrame, gap: timedelta = SESSION_GAP, hot_user_views: int = MAX_ORDERED_VIEWS
+) -> DataFrame:
     """One row per run of a user's views without a pause of more than `gap`.
 
-    Two views in one time slot of length `gap` always share a session. Sessions are therefore
-    found among slots, of which even a crawler has only a few dozen a day.
+    Ordinary users take one shuffle. Hot users, with more than `hot_user_views` or one partition's
+    share of all views, are looked up now. They take several shuffles that keep their views spread
+    over the tasks. The result does not depend on who is hot.
+    """
+    partitions = int(views.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = having(views, "user_id", "event_time").select("user_id", "product_id", "event_time")
+    counts = entries.groupBy("user_id").count()
+    share = overall(counts, F.sum("count")) / partitions
+    hot_users = largest_keys(counts, F.least(share, F.lit(hot_user_views)))
+    is_hot = F.col("user_id").isin(list(hot_users))
+    # These rows compress so well that, without a number, Spark would put too many into each task.
+    ordinary = entries.where(~is_hot).repartition(partitions, "user_id")
+    hot = entries.where(is_hot)
+    return _sessions_among_views(ordinary, gap).unionByName(_sessions_among_slots(hot, gap))
+
+
+def _sessions_among_views(views: DataFrame, gap: timedelta) -> DataFrame:
+    in_order = Window.partitionBy("user_id").orderBy("event_time")
+    continues = micros_between(F.lag("event_time").over(in_order), "event_time") <= micros(gap)
+    product = F.col("product_id")
+    return (
+        views.withColumn("opening", F.when(continues, None).otherwise(F.col("event_time")))
+        .withColumn("session_start", F.max("opening").over(in_order))
+        .groupBy("user_id", "session_start")
+        .agg(
+            F.max("event_time").alias("last_view"),
+            F.count("*").alias("event_count"),
+            F.size(F.collect_set(product)).cast("long").alias("product_count"),
+            F.min(F.when(F.expr("event_time = session_start"), product)).alias("entry_product_id"),
+            F.max(F.struct("event_time", product))["product_id"].alias("exit_product_id"),
+        )
+    )
+
+
+def _sessions_among_slots(views: DataFrame, gap: timedelta) -> DataFrame:
+    """Two views in one time slot of length `gap` always share a session.
+
+    Sessions are therefore found among slots, of which even a crawler has only a few dozen a day.
+    A task looks its few slots up by hash, which saves sorting their products.
     """
     slotted = views.withColumn("slot", period_number("event_time", gap))
     extent = (F.min("event_time").alias("first"), F.max("event_time").alias("last"))
@@ -102,7 +146,7 @@ def sessions(views: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     return (
         slotted.groupBy("user_id", "slot", product)
         .agg(F.count("*").alias("views"), *extent)
-        .join(session_of_slot, ["user_id", "slot"])
+        .join(session_of_slot.hint("shuffle_hash"), ["user_id", "slot"])
         .groupBy("user_id", "session_start", "last_view")
         .agg(
             F.sum("views").alias("event_count"),
